@@ -28,6 +28,7 @@ DEFAULT_GROUP_ROWS = 65_536
 
 POSITION = "_position"
 SLICE = "_slice"
+_SUMMARY = "_summary"
 
 _SAMPLED_ROWS_AT_LIMIT = 64
 _MOST_ROWS_PER_TASK = 8_000_000
@@ -44,9 +45,26 @@ def earlier_rows(key: Sequence[str], order: Sequence[str]) -> WindowSpec:
     return Window.partitionBy(*key).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
 
 
-def in_slices(heavy: DataFrame, size: int) -> DataFrame:
-    """Number runs of at most ``size`` consecutive rows, in rising order."""
-    return heavy.withColumn(SLICE, F.expr(f"{POSITION} div {size}"))
+def in_slices(
+    heavy: DataFrame,
+    key: Sequence[str],
+    size: int,
+    summary: Mapping[str, Column],
+    carry: Callable[[OrderedGroups], DataFrame],
+) -> tuple[DataFrame, WindowSpec]:
+    """Cut heavy groups into slices of at most ``size`` rows, and tell each slice what came before it.
+
+    Every slice is aggregated to one ``summary`` row. These form ordered groups in their turn, heavy ones if there
+    are many, and the columns that ``carry`` adds to them are given to all rows of their slices. Also returns the
+    window of a row's predecessors within its slice.
+    """
+    sliced = heavy.withColumn(SLICE, F.expr(f"{POSITION} div {size}"))
+    summaries = sliced.groupBy(*key, F.col(SLICE).alias(_SUMMARY)).agg(
+        *(aggregate.alias(name) for name, aggregate in summary.items())
+    )
+    carried = carry(OrderedGroups.of(measure(summaries), key, [_SUMMARY], size))
+    informed = sliced.join(carried.drop(*summary).withColumnRenamed(_SUMMARY, SLICE), [*key, SLICE])
+    return informed, earlier_rows([*key, SLICE], [POSITION])
 
 
 @dataclass(frozen=True)
@@ -134,19 +152,16 @@ class OrderedGroups:
             return rows.withColumns({name: scan.over(value, window) for name, value in values.items()})
 
         def by_slices(heavy: DataFrame) -> DataFrame:
-            sliced = in_slices(heavy, max_group_rows(heavy.sparkSession))
-            slice_key = [*self.key, SLICE]
-            summaries = sliced.groupBy(slice_key).agg(
-                *(scan.summary(value).alias(name) for name, value in values.items())
-            )
             carried = {f"_carried_{name}": F.col(name) for name in values}
-            carries = OrderedGroups.of(measure(summaries), self.key, [SLICE])._with_preceding(carried, scan)
-            return (
-                scanned(sliced, earlier_rows(slice_key, [POSITION]))
-                .join(carries.rows().select(*slice_key, *carried), slice_key)
-                .withColumns({name: scan.combine(F.col(f"_carried_{name}"), F.col(name)) for name in values})
-                .drop(SLICE, *carried)
+            sliced, window = in_slices(
+                heavy,
+                self.key,
+                max_group_rows(heavy.sparkSession),
+                summary={name: scan.summary(value) for name, value in values.items()},
+                carry=lambda summaries: summaries._with_preceding(carried, scan).rows(),
             )
+            combined = {name: scan.combine(F.col(f"_carried_{name}"), F.col(name)) for name in values}
+            return scanned(sliced, window).withColumns(combined).drop(SLICE, *carried)
 
         return self.map(lambda light: scanned(light, earlier_rows(self.key, self.order)), by_slices)
 

@@ -63,17 +63,15 @@ class StateMachine:
             return light.withColumn(_STATE, _walk(F.lit(self._start), earlier_rows(events.key, events.order)))
 
         def by_slices(heavy: DataFrame) -> DataFrame:
-            sliced, slice_key = in_slices(heavy, events.limit), [*events.key, SLICE]
             in_order = F.sort_array(F.collect_list(F.struct(POSITION, _EFFECT)))[_EFFECT]
-            summaries = sliced.groupBy(slice_key).agg(
-                F.aggregate(in_order, F.lit(self._no_effect), self._chain).alias(_EFFECT)
-            )
-            slices = self._with_state(OrderedGroups.of(measure(summaries), events.key, [SLICE], events.limit))
-            return (
-                sliced.join(slices.rows().select(*slice_key, F.col(_STATE).alias(_ENTERED)), slice_key)
-                .withColumn(_STATE, _walk(F.col(_ENTERED), earlier_rows(slice_key, [POSITION])))
-                .drop(SLICE, _ENTERED)
+            sliced, window = in_slices(
+                heavy,
+                events.key,
+                events.limit,
+                summary={_EFFECT: F.aggregate(in_order, F.lit(self._no_effect), self._chain)},
+                carry=lambda summaries: self._with_state(summaries).rows().withColumnRenamed(_STATE, _ENTERED),
             )
+            return sliced.withColumn(_STATE, _walk(F.col(_ENTERED), window)).drop(SLICE, _ENTERED)
 
         return events.map(by_window, by_slices)
 

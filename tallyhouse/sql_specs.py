@@ -1,7 +1,8 @@
 """What each job returns, stated a second time as plain DuckDB SQL over the input tables.
 
 The statements lie in ``sql`` folders beside the jobs. They are written for clarity, not speed, share no code
-with the jobs, and are what the tests hold the jobs to. A statement may use any other by its file name.
+with the jobs, and are what the tests hold the jobs to. A statement may use any other by its file name, and
+``as_money(column)``, ``as_integer``, ``as_date`` and ``as_time`` for the value of readable text.
 """
 
 from __future__ import annotations
@@ -11,10 +12,27 @@ from functools import cache
 from graphlib import TopologicalSorter
 from pathlib import Path
 
+from tallyhouse.contract import DATASETS
+
+# For each readable form, its pattern and the type of its values.
+_READABLE = {
+    "money": ("-?[0-9]+([.][0-9]+)?", "DECIMAL(18, 4)"),
+    "integer": ("-?[0-9]{1,9}", "INTEGER"),
+    "date": ("[0-9]{4}-[0-9]{2}-[0-9]{2}", "DATE"),
+    "time": ("[0-9]{4}-[0-9]{2}-[0-9]{2}T([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]Z", "TIMESTAMP"),
+}
+
+
+def _reading(call: re.Match) -> str:
+    (pattern, data_type), text = _READABLE[call[1]], call[2]
+    return f"if(regexp_full_match({text}, '{pattern}') AND {text} NOT LIKE '0000-%', TRY_CAST({text} AS {data_type}), NULL)"
+
 
 @cache
 def _statements() -> dict[str, str]:
-    return {path.stem: path.read_text(encoding="utf-8") for path in sorted(Path(__file__).parent.rglob("*.sql"))}
+    calls = re.compile(rf"\bas_({'|'.join(_READABLE)})\(([^()]+)\)")
+    files = sorted(Path(__file__).parent.rglob("*.sql"))
+    return {path.stem: calls.sub(_reading, path.read_text(encoding="utf-8")) for path in files}
 
 
 def has_spec(name: str) -> bool:
@@ -39,5 +57,18 @@ def with_definitions(statement: str) -> str:
     return f"WITH {definitions}\nSELECT * FROM (\n{statement})" if uses else statement
 
 
+def after_ingestion(name: str, ingested_at: str) -> str:
+    """The statement of that name, over raw tables that have grown by the acceptable landing files."""
+    grown = []
+    for dataset in DATASETS:
+        fields = ", ".join(f"fields[{place}]" for place in range(1, len(dataset.columns) + 1))
+        grown.append(f"""raw_{dataset.name} AS (
+            FROM main.raw_{dataset.name}
+            UNION ALL
+            SELECT {fields}, if(rescued, 'rescued', NULL), source_file, '{ingested_at}'
+            FROM arrivals WHERE dataset = '{dataset.name}')""")
+    return f"WITH arrivals AS ({spec('ingested_records')}), {', '.join(grown)}\nSELECT * FROM ({spec(name)})"
+
+
 def _used_by(statement: str) -> list[str]:
     return sorted(set(re.findall(r"\b(?:FROM|JOIN) (\w+)", statement)) & _statements().keys())
