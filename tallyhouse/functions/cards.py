@@ -19,8 +19,6 @@ TOKEN_FORM = r"tok_[0-9a-f]{40}"
 
 REDACTED = "***REDACTED***"
 
-_FREE_STANDING_PAN = rf"(?<![A-Za-z0-9_]){PAN_LIKE_FORM}(?![A-Za-z0-9_])"
-
 # The seventh digit of a run of 13 to 19, or a digit that follows a hidden one and is not among the last four.
 _DIGIT_TO_HIDE = r"(?:(?<=(?<![0-9])[0-9]{6})(?=[0-9]{7,13}(?![0-9]))|\G(?!\A)(?=[0-9]{5}))[0-9]"
 
@@ -29,7 +27,7 @@ _SHA256_BLOCK_BYTES = 64
 
 def holds_pan(text: ColumnOrName) -> Column:
     """The text holds 13 to 19 digits that are not part of a longer word or number."""
-    return as_column(text).rlike(_FREE_STANDING_PAN)
+    return F.concat(F.lit(" "), text).rlike(rf"\W{PAN_LIKE_FORM}(?!\w)")
 
 
 def mask_pans(text: ColumnOrName) -> Column:

@@ -31,6 +31,7 @@ SLICE = "_slice"
 _SUMMARY = "_summary"
 
 _SAMPLED_ROWS_AT_LIMIT = 64
+_SLICE_ROWS = 8192
 _MOST_ROWS_PER_TASK = 8_000_000
 
 Transform = Callable[[DataFrame], DataFrame]
@@ -45,28 +46,6 @@ def earlier_rows(key: Sequence[str], order: Sequence[str]) -> WindowSpec:
     return Window.partitionBy(*key).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
 
 
-def in_slices(
-    heavy: DataFrame,
-    key: Sequence[str],
-    size: int,
-    summary: Mapping[str, Column],
-    carry: Callable[[OrderedGroups], DataFrame],
-) -> tuple[DataFrame, WindowSpec]:
-    """Cut heavy groups into slices of at most ``size`` rows, and tell each slice what came before it.
-
-    Every slice is aggregated to one ``summary`` row. These form ordered groups in their turn, heavy ones if there
-    are many, and the columns that ``carry`` adds to them are given to all rows of their slices. Also returns the
-    window of a row's predecessors within its slice.
-    """
-    sliced = heavy.withColumn(SLICE, F.expr(f"{POSITION} div {size}"))
-    summaries = sliced.groupBy(*key, F.col(SLICE).alias(_SUMMARY)).agg(
-        *(aggregate.alias(name) for name, aggregate in summary.items())
-    )
-    carried = carry(OrderedGroups.of(measure(summaries), key, [_SUMMARY], size))
-    informed = sliced.join(carried.drop(*summary).withColumnRenamed(_SUMMARY, SLICE), [*key, SLICE])
-    return informed, earlier_rows([*key, SLICE], [POSITION])
-
-
 @dataclass(frozen=True)
 class OrderedGroups:
     """Rows grouped by a non-null ``key`` and ordered within each group. Start with :meth:`of`."""
@@ -147,16 +126,34 @@ class OrderedGroups:
         """Give every row the last non-null values among the earlier rows of its group."""
         return self._with_preceding(values, _LATEST)
 
+    def in_slices(
+        self, size: int, summary: Mapping[str, Column], carry: Callable[[OrderedGroups], DataFrame], limit: int | None = None
+    ) -> tuple[DataFrame, WindowSpec]:
+        """Cut the heavy groups into slices of at most ``size`` rows, and tell each slice what came before it.
+
+        Every slice is aggregated to one ``summary`` row. These form ordered groups in their turn, heavy ones beyond
+        ``limit``, and the columns that ``carry`` adds to them are given to all rows of their slices. Also returns
+        the window of a row's predecessors within its slice.
+        """
+        spark, slice_key = self.heavy.sparkSession, [*self.key, SLICE]
+        sliced = self.heavy.withColumn(SLICE, F.expr(f"{POSITION} div {min(size, max_group_rows(spark))}"))
+        summaries = sliced.groupBy(*self.key, F.col(SLICE).alias(_SUMMARY)).agg(
+            *(aggregate.alias(name) for name, aggregate in summary.items())
+        )
+        carried = carry(OrderedGroups.of(measure(summaries), self.key, [_SUMMARY], limit))
+        # Sorted rows compress so well that adaptive execution, left to choose, would put them back into one task.
+        spread = sliced.repartition(_tasks_for(spark, self.heavy_rows), *slice_key)
+        informed = spread.join(carried.drop(*summary).withColumnRenamed(_SUMMARY, SLICE), slice_key)
+        return informed, earlier_rows(slice_key, [POSITION])
+
     def _with_preceding(self, values: Mapping[str, Column], scan: _Scan) -> OrderedGroups:
         def scanned(rows: DataFrame, window: WindowSpec) -> DataFrame:
             return rows.withColumns({name: scan.over(value, window) for name, value in values.items()})
 
-        def by_slices(heavy: DataFrame) -> DataFrame:
+        def by_slices(_: DataFrame) -> DataFrame:
             carried = {f"_carried_{name}": F.col(name) for name in values}
-            sliced, window = in_slices(
-                heavy,
-                self.key,
-                max_group_rows(heavy.sparkSession),
+            sliced, window = self.in_slices(
+                _SLICE_ROWS,
                 summary={name: scan.summary(value) for name, value in values.items()},
                 carry=lambda summaries: summaries._with_preceding(carried, scan).rows(),
             )
@@ -198,9 +195,13 @@ def _split(rows: DataFrame, key: Sequence[str], limit: int) -> tuple[DataFrame,
     return light, heavy, math.ceil(large.figures["rows_in_all"])
 
 
+def _tasks_for(spark: SparkSession, rows: int) -> int:
+    """All cores, or more tasks if each would get too many rows, or fewer if each would get only a handful."""
+    tasks = max(spark.sparkContext.defaultParallelism, math.ceil(rows / _MOST_ROWS_PER_TASK))
+    return min(tasks, math.ceil(rows / _SLICE_ROWS))
+
+
 def _positioned(rows: DataFrame, order: Sequence[str], count: int) -> DataFrame:
     """Sort rows across tasks and give them rising positions, which the checkpoint fixes against retries."""
-    tasks = max(rows.sparkSession.sparkContext.defaultParallelism, math.ceil(count / _MOST_ROWS_PER_TASK))
-    tasks = min(tasks, math.ceil(count / DEFAULT_GROUP_ROWS))
-    ordered = rows.repartitionByRange(tasks, *order).sortWithinPartitions(*order)
+    ordered = rows.repartitionByRange(_tasks_for(rows.sparkSession, count), *order).sortWithinPartitions(*order)
     return checkpoint(ordered.withColumn(POSITION, F.monotonically_increasing_id()))

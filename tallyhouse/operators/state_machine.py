@@ -8,13 +8,13 @@ from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.common import holds, translated
-from tallyhouse.operators.groups import POSITION, SLICE, OrderedGroups, earlier_rows, in_slices
-from tallyhouse.sources.scratch import measure
+from tallyhouse.operators.groups import POSITION, SLICE, OrderedGroups, earlier_rows
 
-# Each row walks the rows before it in its group or slice, so both are kept short.
-WALK_ROWS = 128
+# In a light group each row walks through the rows before it, so light groups are kept short.
+WALK_ROWS = 256
 
-_EFFECT, _STATE, _ENTERED = "_effect", "_state", "_entered"
+_SLICE_ROWS = 256
+_EFFECT, _EFFECTS, _STATE, _TRAIL = "_effect", "_effects", "_state", "_trail"
 _FIRST_LETTER = ord("A")
 
 
@@ -60,18 +60,20 @@ class StateMachine:
 
     def _with_state(self, events: OrderedGroups) -> OrderedGroups:
         def by_window(light: DataFrame) -> DataFrame:
-            return light.withColumn(_STATE, _walk(F.lit(self._start), earlier_rows(events.key, events.order)))
-
-        def by_slices(heavy: DataFrame) -> DataFrame:
-            in_order = F.sort_array(F.collect_list(F.struct(POSITION, _EFFECT)))[_EFFECT]
-            sliced, window = in_slices(
-                heavy,
-                events.key,
-                events.limit,
-                summary={_EFFECT: F.aggregate(in_order, F.lit(self._no_effect), self._chain)},
-                carry=lambda summaries: self._with_state(summaries).rows().withColumnRenamed(_STATE, _ENTERED),
-            )
-            return sliced.withColumn(_STATE, _walk(F.col(_ENTERED), window)).drop(SLICE, _ENTERED)
+            earlier = F.collect_list(_EFFECT).over(earlier_rows(events.key, events.order))
+            return light.withColumn(_STATE, F.aggregate(earlier, F.lit(self._start), _apply))
+
+        def with_trail(slices: OrderedGroups) -> DataFrame:
+            """Add the word of the states that a slice goes through, from the one in which it is entered."""
+            trail = F.aggregate(_EFFECTS, _STATE, lambda word, effect: F.concat(_apply(word, effect), word))
+            return self._with_state(slices).rows().withColumn(_TRAIL, F.reverse(trail)).drop(_STATE)
+
+        def by_slices(_: DataFrame) -> DataFrame:
+            effects = F.sort_array(F.collect_list(F.struct(POSITION, _EFFECT)))[_EFFECT]
+            summary = {_EFFECTS: effects, _EFFECT: F.aggregate(effects, F.lit(self._no_effect), self._chain)}
+            sliced, window = events.in_slices(_SLICE_ROWS, summary, with_trail, events.limit)
+            state = F.substr(_TRAIL, F.count("*").over(window) + 1, F.lit(1))
+            return sliced.withColumn(_STATE, state).drop(SLICE, _TRAIL)
 
         return events.map(by_window, by_slices)
 
@@ -80,8 +82,5 @@ class StateMachine:
 
 
 def _apply(state: Column, effect: Column) -> Column:
+    """Where an effect leads from a state, or from the first state of a word."""
     return F.substr(effect, F.ascii(state) - (_FIRST_LETTER - 1), F.lit(1))
-
-
-def _walk(start: Column, window: WindowSpec) -> Column:
-    return F.aggregate(F.collect_list(_EFFECT).over(window), start, _apply)

@@ -56,7 +56,7 @@ def mask_for_analysts(payments: DataFrame, merchants: DataFrame) -> DataFrame:
 
 
 def _analyst_extract(lake: Lakehouse) -> Table:
-    return lake.rebuilt_table("analytics/analyst_payments", F.pmod(F.hash("audience"), F.lit(AUDIENCE_SHARDS)))
+    return lake.table("analytics/analyst_payments", F.pmod(F.hash("audience"), F.lit(AUDIENCE_SHARDS)))
 
 
 def payments_for(lake: Lakehouse, audience: str) -> DataFrame:

@@ -18,7 +18,7 @@ def archive_events(lake: Lakehouse, events: DataFrame) -> Table:
 
     A copy has its original's date, so only the dates of these events are searched for it.
     """
-    archive = lake.table("audit/archive", partition_by="business_date")
+    archive = Table(lake.spark, lake.folder("audit/archive"), partition_by="business_date")
     business_date = business_date_of("occurred_at")
     dated = events.distinct().withColumns(
         {"business_date": business_date, "retain_until": F.add_months(business_date, 12 * AUDIT_RETENTION_YEARS)}

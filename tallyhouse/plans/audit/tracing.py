@@ -50,7 +50,7 @@ def number_steps(records: DataFrame) -> DataFrame:
 
 
 def _traces(lake: Lakehouse) -> Table:
-    return lake.rebuilt_table("audit/traces", id_shard("correlation_id"))
+    return lake.table("audit/traces", id_shard("correlation_id"))
 
 
 def read_trace(lake: Lakehouse, correlation_id: str) -> DataFrame:

@@ -9,9 +9,11 @@ from pyspark.sql import functions as F
 
 from tallyhouse.contract import LEDGER_ENTRIES, RESCUED
 from tallyhouse.functions.common import all_matches, differs, missing, not_in, present, translated
+from tallyhouse.operators.joins import lookup
 from tallyhouse.plans.silver.balance import find_unbalanced
 from tallyhouse.plans.silver.build import read_silver
 from tallyhouse.sources.lakehouse import Lakehouse
+from tallyhouse.sources.scratch import measure
 from tallyhouse.vocabulary import CHART_OF_ACCOUNTS, JOURNAL_TYPES
 
 # The columns that say what an entry is, as opposed to how it was delivered.
@@ -40,10 +42,14 @@ def check_postings(entries: DataFrame) -> DataFrame:
 
 
 def find_mutations(raw: DataFrame, key: str, content: Sequence[str]) -> DataFrame:
-    """The keys of a Bronze table whose content is not the same in all their whole records, and what changed."""
-    delivery = F.struct("ingested_at", "source_file")
+    """The keys of a Bronze table whose content is not the same in all their whole records, and what changed.
+
+    Nearly all keys come once. A count over that one column rules them out before any content is compared.
+    """
+    delivery, whole = F.struct("ingested_at", "source_file"), raw.where(present(key) & missing(RESCUED))
+    repeated = measure(whole.groupBy(key).count().where("count > 1").select(key))
     variants = (
-        raw.where(present(key) & missing(RESCUED))
+        lookup(whole, repeated.join_side, key, how="left_semi")
         .groupBy(key, *content)
         .agg(F.count("*").alias("copies"), F.min(delivery).alias("first"), F.max(delivery).alias("last"))
     )

@@ -16,6 +16,7 @@ from tallyhouse.operators.joins import union_all
 from tallyhouse.operators.rules import violations
 from tallyhouse.plans.silver.build import all_silver
 from tallyhouse.sources.lakehouse import Lakehouse
+from tallyhouse.sources.scratch import checkpoint, measure
 
 # What senders write for a missing value when they should leave the field empty.
 NULL_LITERALS = ("NULL", "null", "None", "-", "\\N")
@@ -27,24 +28,31 @@ def pan_hits(rows: DataFrame, dataset: Dataset) -> DataFrame:
     Tokens are exempt. A row is taken apart only after one search of all its text has found something.
     """
     columns = [name for name, kind in rows.dtypes if kind == "string" and name != "card_token"]
-    place = [F.col("source_file").alias("file"), mask_pans(dataset.id_column).alias("record_id")]
-    values = rows.where(holds_pan(F.concat_ws(" ", *columns))).unpivot(place, columns, "column_name", "value")
-    return values.where(holds_pan("value")).select(
-        F.lit(dataset.name).alias("dataset"),
-        "file",
-        "record_id",
-        "column_name",
-        matches("value", PAN_LIKE_FORM).alias("whole"),
+    place = {"file": F.col("source_file"), "record_id": mask_pans(dataset.id_column), "key": _key_hash(dataset)}
+    suspects = rows.where(holds_pan(F.concat_ws(" ", *columns))).withColumns(place)
+    return suspects.unpivot(list(place), columns, "column_name", "value").where(holds_pan("value")).select(
+        F.lit(dataset.name).alias("dataset"), *place, "column_name", matches("value", PAN_LIKE_FORM).alias("whole")
     )
 
 
-def scan_for_pans(layers: Mapping[str, Mapping[Dataset, DataFrame]]) -> DataFrame:
-    """Count :func:`pan_hits` per layer, dataset and column."""
-    hits = union_all(
-        pan_hits(rows, dataset).withColumn("layer", F.lit(layer))
-        for layer, tables in layers.items()
-        for dataset, rows in tables.items()
+def _key_hash(dataset: Dataset) -> Column:
+    """Stands for a row's business key in both layers, in too few bits to give away a key that is a card number."""
+    return F.hash(dataset.key[0])
+
+
+def scan_for_pans(bronze: Mapping[Dataset, DataFrame], silver: Mapping[Dataset, DataFrame]) -> DataFrame:
+    """Count :func:`pan_hits` per layer, dataset and column.
+
+    Silver's text is Bronze's, so only the keys with a hit in Bronze can have one in Silver.
+    """
+    in_bronze = checkpoint(union_all(pan_hits(rows, dataset) for dataset, rows in bronze.items()))
+    leaking = measure(in_bronze.select("key").distinct()).join_side
+    in_silver = union_all(
+        pan_hits(rows.join(leaking, _key_hash(dataset) == F.col("key"), "left_semi"), dataset)
+        for dataset, rows in silver.items()
     )
+    layers = {"BRONZE": in_bronze, "SILVER": in_silver}
+    hits = union_all(rows.withColumn("layer", F.lit(layer)) for layer, rows in layers.items())
     return hits.groupBy("layer", "dataset", "column_name").agg(
         F.count_if("whole").alias("whole_hits"),
         F.count_if(~F.col("whole")).alias("embedded_hits"),
@@ -81,7 +89,7 @@ def count_convention_breaches(raw: Mapping[Dataset, DataFrame]) -> DataFrame:
 def raw_pan_scan(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
     """Sweep every text column of Bronze and Silver for values that look like a full card number."""
     lake = Lakehouse(spark, data_dir, lake_dir)
-    return scan_for_pans({"BRONZE": lake.all_raw(), "SILVER": all_silver(lake)})
+    return scan_for_pans(lake.all_raw(), all_silver(lake))
 
 
 def text_convention_audit(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:

@@ -11,9 +11,10 @@ import logging
 import uuid
 
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
+from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import FeatureHasher
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.common import missing, present
@@ -27,7 +28,7 @@ from tallyhouse.plans.risk.screening import VELOCITY_PERIOD
 from tallyhouse.plans.service_views import OPERATION_ORDER, operations_of
 from tallyhouse.sources.inputs import literal_frame
 from tallyhouse.sources.lakehouse import Lakehouse
-from tallyhouse.sources.scratch import checkpoint
+from tallyhouse.sources.scratch import checkpoint, measure
 from tallyhouse.vocabulary import CURRENCIES
 
 log = logging.getLogger(__name__)
@@ -36,9 +37,6 @@ MODEL_REGISTRY = "risk/model_registry"
 FEATURES = ("amount_band", "currency_code", "online", "time_of_day", "category", "attempts_band")
 HASHED_FEATURES = 4096
 
-# Scores are ranked in this many steps to measure the area under the curve.
-SCORE_STEPS = 10_000
-
 
 def _features() -> dict[str, Column]:
     """Only what is known when the request arrives. No issuer's answer is among it."""
@@ -88,15 +86,10 @@ def score(model: LogisticRegressionModel, requests: DataFrame) -> DataFrame:
     return model.transform(_vectorised(requests)).select("operation_id", "declined", probability)
 
 
-def area_under_roc(scored: DataFrame) -> float | None:
-    """The chance that a declined request outscores an approved one; None unless there are both."""
-    steps = scored.groupBy(F.round(F.col("decline_probability") * SCORE_STEPS).alias("step")).agg(
-        F.count_if("declined").cast("double").alias("declines"),
-        F.count_if(~F.col("declined")).cast("double").alias("approvals"),
-    )
-    outscored = F.sum("approvals").over(Window.orderBy("step")) - F.col("approvals") / 2
-    ranked = steps.withColumn("wins", F.col("declines") * outscored)
-    return ranked.agg(F.try_divide(F.sum("wins"), F.sum("declines") * F.sum("approvals"))).first()[0]
+def area_under_roc(scored: DataFrame) -> float:
+    """The chance that a declined request outscores an approved one."""
+    labelled = scored.withColumn("label", F.col("declined").cast("double"))
+    return BinaryClassificationEvaluator(rawPredictionCol="decline_probability").evaluate(labelled)
 
 
 def decline_model(
@@ -109,9 +102,9 @@ def decline_model(
     path = lake.folder(f"risk/models/{uuid.uuid4()}")
     train(known.where(is_history)).save(path)
 
-    scored = checkpoint(score(LogisticRegressionModel.load(path), known.where(~is_history)))
-    area = area_under_roc(scored)
+    scored = measure(score(LogisticRegressionModel.load(path), known.where(~is_history)))
+    area = area_under_roc(scored.rows) if scored.count else None
     log.info("the decline model at %s has an area under the ROC curve of %s", path, area)
     schema = "path string, trained_at string, train_before string, area_under_roc double"
     lake.table(MODEL_REGISTRY).append(literal_frame(spark, [(path, run_stamp(), train_before, area)], schema))
-    return scored
+    return scored.rows

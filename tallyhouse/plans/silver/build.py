@@ -105,7 +105,7 @@ def _build(lake: Lakehouse, dataset: Dataset, run_at: str, rules: RuleBook | Non
 
 
 def _stage_silver(lake: Lakehouse, raw: DataFrame, dataset: Dataset, rules: RuleBook | None = None) -> Contents:
-    table = lake.rebuilt_table(f"silver/{dataset.name}", silver_partitioning(dataset))
+    table = lake.table(f"silver/{dataset.name}", silver_partitioning(dataset))
     return table.stage(conform(raw, dataset, rules))
 
 

@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from contextlib import closing
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 
@@ -24,9 +26,12 @@ class FileSystem:
         """The sorted entries of a folder without the hidden ones; none if the folder is missing."""
         if not self.exists(folder):
             return []
-        names = (entry.getPath().getName() for entry in self._hadoop.listStatus(self._path(folder)))
+        names = (path.rpartition("/")[2] for path in _paths(self._hadoop.listStatus(self._path(folder))))
         return sorted(name for name in names if not name.startswith((".", "_")))
 
+    def glob(self, pattern: str) -> list[str]:
+        return _paths(self._hadoop.globStatus(self._path(pattern)))
+
     def size(self, path: str) -> int:
         return self._hadoop.getContentSummary(self._path(path)).getLength() if self.exists(path) else 0
 
@@ -49,3 +54,7 @@ class FileSystem:
     def read_text(self, path: str) -> str:
         with closing(self._hadoop.open(self._path(path))) as stream:
             return bytes(stream.readAllBytes()).decode()
+
+
+def _paths(entries: Iterable[JavaObject]) -> list[str]:
+    return [entry.getPath().toString() for entry in entries]

@@ -16,9 +16,9 @@ from tallyhouse.sources.table import Contents, Marks, Partitioning, Table
 
 log = logging.getLogger(__name__)
 
-# Below this much Bronze, partitioning a table that is rebuilt as a whole only yields tiny files.
+# Below this size, partitioning a table only yields tiny files.
 PARTITION_SETTING = "spark.tallyhouse.partitionFromBytes"
-DEFAULT_PARTITION_BYTES = 8 * 2**30
+DEFAULT_PARTITION_BYTES = 256 * 2**20
 
 
 class Lakehouse:
@@ -30,21 +30,24 @@ class Lakehouse:
 
     def __init__(self, spark: SparkSession, data_dir: str | None, lake_dir: str | None = None) -> None:
         self.spark = spark
-        self.data_dir = data_dir
+        self.data_dir = str(data_dir) if data_dir else None
         self.root = str(lake_dir).rstrip("/") if lake_dir else scratch_folder(spark, "lake")
 
     def input(self, name: str) -> DataFrame:
         return read_input(self.spark, self.data_dir, name)
 
+    def input_bytes(self, name: str) -> int:
+        return FileSystem(self.spark, self.data_dir).size(input_path(self.data_dir, name)) if self.data_dir else 0
+
     def folder(self, name: str) -> str:
         return f"{self.root}/{name}"
 
     def table(self, name: str, partition_by: Partitioning = None) -> Table:
-        return Table(self.spark, self.folder(name), partition_by)
-
-    def rebuilt_table(self, name: str, partition_by: Partitioning = None) -> Table:
-        """A table that is rebuilt from time to time, and partitioned once the lakehouse is large enough to gain."""
-        return self.table(name, partition_by if partition_by is not None and self._is_large else None)
+        """Open a table. ``partition_by`` takes effect once the table or the input is large enough to gain from it."""
+        table = Table(self.spark, self.folder(name))
+        if partition_by is not None and (table.is_partitioned or self._is_large(table)):
+            table.partition_by = partition_by
+        return table
 
     def continued(self, name: str, source: str) -> Table:
         """A table that starts out as the input table ``source``."""
@@ -55,7 +58,7 @@ class Lakehouse:
 
     def store(self, name: str, rows: DataFrame, partition_by: Partitioning = None) -> DataFrame:
         """Replace a table, and return its rows as stored."""
-        return self.rebuilt_table(name, partition_by).replace(rows).read(self.spark)
+        return self.table(name, partition_by).replace(rows).read(self.spark)
 
     def report(self, name: str, rows: DataFrame, finding: str, level: int = logging.WARNING) -> int:
         """Keep rows that need attention in ``findings/<name>`` and log how many there are, if any."""
@@ -102,11 +105,13 @@ class Lakehouse:
         return table.exists and self.bronze_marks(sources).items() <= table.head.marks.items()
 
     def _raw_bytes(self, dataset: Dataset) -> int:
-        head = self.table(f"bronze/{dataset.name}").head
-        inputs = [input_path(self.data_dir, f"raw_{dataset.name}")] if self.data_dir else []
-        return sum(FileSystem(self.spark, path).size(path) for path in (head.contents.folders if head else inputs))
+        table = self.table(f"bronze/{dataset.name}")
+        return table.size() if table.exists else self.input_bytes(f"raw_{dataset.name}")
 
     @cached_property
-    def _is_large(self) -> bool:
+    def _largest_input_bytes(self) -> int:
+        return max(map(self.input_bytes, SCHEMAS))
+
+    def _is_large(self, table: Table) -> bool:
         threshold = int(self.spark.conf.get(PARTITION_SETTING, str(DEFAULT_PARTITION_BYTES)))
-        return sum(map(self._raw_bytes, DATASETS)) >= threshold
+        return self._largest_input_bytes >= threshold or table.size() >= threshold

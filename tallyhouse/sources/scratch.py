@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import tempfile
+import threading
 import uuid
 from dataclasses import dataclass
 from functools import cache
@@ -18,17 +19,19 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 # Only frames of keys and figures are offered for broadcast, so this is some tens of megabytes at most.
 MAX_BROADCAST_ROWS = 200_000
 
+_SETTING_UP = threading.Lock()
+
 
 def scratch_root(spark: SparkSession) -> str:
     """The folder that the session names for checkpoints. Only a local session may go without one."""
     context = spark.sparkContext
-    root = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
-    if not root:
-        if context.master.partition("[")[0] != "local":
+    with _SETTING_UP:
+        root = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
+        if not root and not context.master.startswith("local"):
             raise ConfigurationError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
-        root = _local_folder().name
-    if not context.getCheckpointDir():
-        context.setCheckpointDir(root)
+        root = root or _local_folder().name
+        if not context.getCheckpointDir():
+            context.setCheckpointDir(root)
     return root.rstrip("/")
 
 

@@ -87,7 +87,7 @@ class Table:
         self.spark = spark
         self._files = FileSystem(spark, path)
         self.path = self._files.absolute(path)
-        self._partition_by = partition_by
+        self.partition_by = partition_by
         numbers = self._files.names(f"{self.path}/_versions")
         self.head: Version | None = self.version(int(numbers[-1])) if numbers else None
 
@@ -95,6 +95,15 @@ class Table:
     def exists(self) -> bool:
         return self.head is not None
 
+    @property
+    def is_partitioned(self) -> bool:
+        return self.exists and self.head.contents.partition_column is not None
+
+    def size(self) -> int:
+        """The bytes of the current version."""
+        folders = self.head.contents.folders if self.head else []
+        return sum(FileSystem(self.spark, folder).size(folder) for folder in folders)
+
     def version(self, number: int) -> Version:
         fields = json.loads(self._files.read_text(f"{self._version_folder(number)}/version.json"))
         return Version(**{**fields, "contents": Contents(**fields["contents"])})
@@ -121,7 +130,7 @@ class Table:
     def find(self, column: str, value: str) -> DataFrame:
         """The rows with one value in the text column that decides their partition. Only that one is read."""
         wanted = literal_frame(self.spark, [(value,)], f"{column} string")
-        partitions = None if self._partition_by is None else wanted.select(self._partition_by).first()
+        partitions = None if self.partition_by is None else wanted.select(self.partition_by).first()
         return self.read(partitions).where(F.col(column) == value)
 
     def read_version(self, number: int) -> DataFrame:
@@ -133,14 +142,25 @@ class Table:
 
     def locate(self, rows: DataFrame) -> tuple[Measured, list | None]:
         """Checkpoint rows and find their partitions on the way: one value per folder, or None for "anywhere"."""
-        if self._partition_by is None:
+        if self.partition_by is None:
             return measure(rows), None
-        measured = measure(rows, partitions=F.collect_set(F.struct(as_column(self._partition_by).cast("string"))))
+        measured = measure(rows, partitions=F.collect_set(F.struct(as_column(self.partition_by).cast("string"))))
         return measured, [value for (value,) in measured.figures["partitions"]]
 
     def stage(self, rows: DataFrame) -> Contents:
         """Write rows where no reader looks yet, so that they can be checked before :meth:`commit`."""
-        return self._write(rows, self._partition_by)
+        folder = f"{self.path}/data/write={uuid.uuid4()}"
+        schema, partition_by = rows.schema.jsonValue(), self.partition_by
+        if isinstance(partition_by, Column):
+            rows, partition_by = rows.withColumn(_SHARD, partition_by), _SHARD
+        if partition_by:
+            # Rebalancing gives a small partition one file and spreads a large one over many tasks.
+            rows = rows.hint("rebalance", partition_by)
+        observation = Observation()
+        rows.observe(observation, F.count("*").alias("rows")).write.parquet(folder, partitionBy=partition_by)
+        count = observation.get["rows"]
+        folders = [f"{folder}/{name}" for name in self._files.names(folder)] if partition_by else [folder]
+        return Contents(folders if count else [], schema, partition_by, count)
 
     def commit(self, contents: Contents, operation: str = "REPLACE", marks: Marks | None = None) -> None:
         """Make ``contents`` the next version."""
@@ -170,10 +190,11 @@ class Table:
         """Add rows with exactly the table's columns. Adding nothing makes no new version."""
         if not self.head:
             return self.replace(rows, operation, marks)
-        stored = self.head.contents
-        written = self._write(self._aligned(rows), self._partition_by if stored.partition_column else None)
+        if self.partition_by is not None and not self.is_partitioned:
+            self.replace(self.read(), "PARTITION")
+        written = self.stage(self._aligned(rows))
         if written.folders or marks:
-            self.commit(replace(written, folders=stored.folders + written.folders), operation, marks)
+            self.commit(replace(written, folders=self.head.contents.folders + written.folders), operation, marks)
         return written
 
     def append_new(self, rows: DataFrame, key: Sequence[str], marks: Marks | None = None) -> Contents:
@@ -212,24 +233,10 @@ class Table:
         return f"{self.path}/_versions/{number:010d}"
 
     def _aligned(self, rows: DataFrame) -> DataFrame:
-        stored = self.head.contents
-        if stored.partition_column and self._partition_by is None:
+        if self.is_partitioned and self.partition_by is None:
             raise ValueError(f"{self.path} is partitioned; open it with partition_by to change it")
-        types = {field.name: field.dataType.simpleString() for field in StructType.fromJson(stored.schema)}
+        schema = StructType.fromJson(self.head.contents.schema)
+        types = {field.name: field.dataType.simpleString() for field in schema}
         if dict(rows.dtypes) != types:
             raise ValueError(f"{self.path} has the columns {types}, not {dict(rows.dtypes)}")
         return rows if rows.columns == list(types) else rows.select(*types)
-
-    def _write(self, rows: DataFrame, partition_by: Partitioning) -> Contents:
-        folder = f"{self.path}/data/write={uuid.uuid4()}"
-        schema = rows.schema.jsonValue()
-        if isinstance(partition_by, Column):
-            rows, partition_by = rows.withColumn(_SHARD, partition_by), _SHARD
-        if partition_by:
-            # Rebalancing gives a small partition one file and spreads a large one over many tasks.
-            rows = rows.hint("rebalance", partition_by)
-        observation = Observation()
-        rows.observe(observation, F.count("*").alias("rows")).write.parquet(folder, partitionBy=partition_by)
-        count = observation.get["rows"]
-        folders = [f"{folder}/{name}" for name in self._files.names(folder)] if partition_by else [folder]
-        return Contents(folders if count else [], schema, partition_by, count)

@@ -12,7 +12,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tallyhouse.functions.dates import epoch_millis
 from tallyhouse.sources.filesystem import FileSystem
-from tallyhouse.sources.inputs import SCHEMAS, input_path
+from tallyhouse.sources.inputs import SCHEMAS
 from tallyhouse.sources.lakehouse import Lakehouse
 
 MIN_DELIVERIES = 3
@@ -48,8 +48,8 @@ def replay(
 
     Deliveries are equal spans of time. A table that has been replayed before is not delivered again.
     """
-    spark, inbox, source = lake.spark, lake.folder(f"streams/{name}/inbox"), input_path(lake.data_dir, table)
-    size, files = FileSystem(spark, source).size(source), FileSystem(spark, inbox)
+    spark, inbox = lake.spark, lake.folder(f"streams/{name}/inbox")
+    size, files = lake.input_bytes(table), FileSystem(spark, inbox)
     deliveries = max(MIN_DELIVERIES, math.ceil(size / BYTES_PER_DELIVERY))
 
     rows, arrival = lake.input(table), epoch_millis(arrived_at)
