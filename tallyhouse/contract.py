@@ -36,10 +36,6 @@ class Dataset:
     def raw_columns(self) -> tuple[str, ...]:
         return (*self.columns, RESCUED, *LINEAGE)
 
-    @property
-    def silver_columns(self) -> tuple[str, ...]:
-        return (*self.columns, *LINEAGE)
-
 
 # The column names of each dataset, in the order in which its files carry them.
 PAYMENTS = Dataset(

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.contract import DATASETS, SCHEMA_VERSION
@@ -89,6 +89,27 @@ def flag_late(files: DataFrame) -> DataFrame:
     return dated.withColumns({"late": late, "booked_date": F.date_add("file_date", late.cast("int"))})
 
 
+def missing_days(files: DataFrame) -> DataFrame:
+    """The runs of business dates for which a dataset has no file, although it has files before and after."""
+    days = flag_late(files).select("dataset", "file_date").dropna().distinct()
+    next_day = F.lead("file_date").over(Window.partitionBy("dataset").orderBy("file_date"))
+    gaps = days.select(
+        "dataset",
+        F.date_add("file_date", 1).alias("first_missing"),
+        F.date_sub(next_day, 1).alias("last_missing"),
+        (F.datediff(next_day, "file_date") - 1).alias("days_missing"),
+    )
+    return gaps.where("days_missing > 0")
+
+
+def _known_files(lake: Lakehouse) -> DataFrame:
+    """Every ``file_name`` that Bronze cites or that waits in the landing zone, with its ``rows_ingested``."""
+    ingested = (raw.select(F.col("source_file").alias("file_name"), "ingested_at") for raw in lake.all_raw().values())
+    mentions = union_all([*ingested, lake.input("landing_lines").select("file_name")])
+    # The checkpoint keeps tests of a name from being pushed down to every row of its file.
+    return checkpoint(mentions.groupBy("file_name").agg(F.count("ingested_at").alias("rows_ingested")))
+
+
 def landing_text_audit(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
     """Check every landing file against the transport rules."""
     return audit_transport(Lakehouse(spark, data_dir, lake_dir).input("landing_lines"))
@@ -104,9 +125,11 @@ def schema_drift(spark: SparkSession, data_dir: str, lake_dir: str | None = None
 
 def late_files(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
     """Flag the files, ingested or waiting, that missed their cut-off, and book them to the next business date."""
-    lake = Lakehouse(spark, data_dir, lake_dir)
-    ingested = (raw.select(F.col("source_file").alias("file_name"), "ingested_at") for raw in lake.all_raw().values())
-    mentions = union_all([*ingested, lake.input("landing_lines").select("file_name")])
-    return flag_late(mentions.groupBy("file_name").agg(F.count("ingested_at").alias("rows_ingested"))).select(
+    return flag_late(_known_files(Lakehouse(spark, data_dir, lake_dir))).select(
         "file_name", "dataset", "batch_id", "file_date", "batch_date", "late", "booked_date", "rows_ingested"
     )
+
+
+def delivery_gaps(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
+    """Find the business dates whose file never came, which no check of the rows that did come can notice."""
+    return missing_days(_known_files(Lakehouse(spark, data_dir, lake_dir)))

@@ -17,13 +17,15 @@ from tallyhouse.plans.bronze.landing_zone import file_names, lay_out_landing
 from tallyhouse.sources.lakehouse import Lakehouse
 from tallyhouse.sources.landing import contract_rows, read_records
 
+_COMPARED = ("source_file", "amount", "fields")
+
 
 def compare_files(sent: Mapping[Dataset, DataFrame], stored: Mapping[Dataset, DataFrame]) -> DataFrame:
     """Per source file, the counts and sums of two sets of records, and the surplus rows on each side."""
 
     def comparable(side: Mapping[Dataset, DataFrame]) -> DataFrame:
         return union_all(
-            rows.select("source_file", F.col(dataset.main_amount).alias("amount"), F.array(*dataset.columns).alias("fields"))
+            rows.select("source_file", dataset.main_amount, F.array(*dataset.columns)).toDF(*_COMPARED)
             for dataset, rows in side.items()
         )
 

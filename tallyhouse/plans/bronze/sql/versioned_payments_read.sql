@@ -1,5 +1,7 @@
 WITH headers AS (
-    SELECT file_name, [coalesce(name, '') FOR name IN [regexp_replace(fields[1], '^\x{FEFF}', '')] || fields[2:]] AS names
+    SELECT
+        file_name,
+        [coalesce(name, '') FOR name IN [regexp_replace(fields[1], '^\x{FEFF}', '')] || fields[2:]] AS names
     FROM landing_records
     WHERE record_no = 1
 )

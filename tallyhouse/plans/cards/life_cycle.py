@@ -12,7 +12,7 @@ from tallyhouse.functions.dates import instant, last_valid_day, run_stamp
 from tallyhouse.operators.groups import OrderedGroups
 from tallyhouse.operators.joins import lookup, union_all
 from tallyhouse.operators.state_machine import WALK_ROWS, StateMachine
-from tallyhouse.plans.service_views import EVENT_ORDER, events_of
+from tallyhouse.plans.service_views import EVENT_ORDER, OPERATION_ORDER, events_of, operations_of
 from tallyhouse.sources.lakehouse import Lakehouse
 from tallyhouse.sources.scratch import measure
 from tallyhouse.sources.table import Table
@@ -55,6 +55,21 @@ def status_periods(cards: DataFrame, events: DataFrame) -> DataFrame:
     )
 
 
+def status_when_used(periods: DataFrame, operations: DataFrame) -> DataFrame:
+    """Each authorisation request once, with the ``card_status`` and its start at that instant; null if it had none.
+
+    Requests and periods are laid on one time line per card, so they are never paired off against each other.
+    """
+    requests = operations_of(operations, "AUTHORIZE", "payment_id", "card_id", "occurred_at", "approved")
+    period = F.struct(F.col("status").alias("card_status"), F.col("valid_from").alias("status_since"))
+    starts = periods.select("card_id", F.col("valid_from").alias("occurred_at"), "period_no", period.alias("period"))
+    # A period has no operation id, so it comes before the requests of the instant at which it starts.
+    line = measure(union_all([requests.where(present("card_id")), starts]))
+    per_card = OrderedGroups.of(line, ["card_id"], [*OPERATION_ORDER, "period_no"], drop_copies=True)
+    dated = per_card.with_latest_before(current=F.col("period")).rows()
+    return dated.where(present("operation_id")).select(*requests.columns, "current.*")
+
+
 def with_expiry(cards: DataFrame, business_date: date) -> DataFrame:
     """Add each card's last valid day, the status that it has on a date, and whether it can then be used."""
     status, last_day = F.col("status"), last_valid_day()
@@ -76,6 +91,13 @@ def card_status_history(spark: SparkSession, data_dir: str, lake_dir: str | None
     return status_periods(lake.input("cards"), lake.input("audit_events"))
 
 
+def inactive_card_use(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
+    """Find the requests made, and the approvals given, while a card was blocked, expired or cancelled."""
+    lake = Lakehouse(spark, data_dir, lake_dir)
+    periods = status_periods(lake.input("cards"), lake.input("audit_events"))
+    return status_when_used(periods, lake.input("payment_operations")).where(F.col("card_status") != "ACTIVE")
+
+
 def card_expiry_sweep(
     spark: SparkSession, data_dir: str, lake_dir: str | None = None, business_date: str = "2026-04-30"
 ) -> DataFrame:

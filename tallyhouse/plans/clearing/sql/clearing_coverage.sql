@@ -1,6 +1,7 @@
 SELECT
     payment_id,
-    CASE WHEN records IS NULL THEN 'NOT_IN_CLEARING' WHEN status IS NULL THEN 'NO_PAYMENT' ELSE 'PAYMENT_NOT_CLEARED' END
+    CASE WHEN records IS NULL THEN 'NOT_IN_CLEARING' WHEN status IS NULL THEN 'NO_PAYMENT'
+        ELSE 'PAYMENT_NOT_CLEARED' END
         AS problem,
     status,
     coalesce(records, 0) AS clearing_records

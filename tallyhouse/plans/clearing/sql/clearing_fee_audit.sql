@@ -22,7 +22,10 @@ judged AS (
         merchant_id, currency,
         (list_sum(charged) - due[1]::DECIMAL(38, 4)) AS overcharge
     FROM (
-        SELECT *, [if(currency = 'JPY', round(gross * rate, 0), round(gross * rate, 2))::DECIMAL(24, 4) FOR rate IN rates] AS due
+        SELECT
+            *,
+            [if(currency = 'JPY', round(gross * rate, 0), round(gross * rate, 2))::DECIMAL(24, 4) FOR rate IN rates]
+                AS due
         FROM records
     )
 )

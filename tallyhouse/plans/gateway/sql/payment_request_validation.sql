@@ -29,6 +29,7 @@ SELECT
     request_id, verdict, plain || ' ' || currency AS amount_text,
     sha256(
         '{"cardId":"' || lower(card) || '","merchantId":"' || lower(merchant) || '","terminalId":'
-        || coalesce('"' || lower(terminal) || '"', 'null') || ',"amount":' || plain || ',"currency":"' || currency || '"}'
+        || coalesce('"' || lower(terminal) || '"', 'null')
+        || ',"amount":' || plain || ',"currency":"' || currency || '"}'
     ) AS request_hash
 FROM judged

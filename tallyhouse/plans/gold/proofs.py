@@ -29,6 +29,10 @@ def _measures(dataset: Dataset, read: Callable[[str], Column]) -> dict[str, Colu
     return {name: read(name) for name in (dataset.money if dataset is CLEARING else [dataset.main_amount])}
 
 
+def _mart_measures(dataset: Dataset) -> dict[str, Column]:
+    return {name: F.col(name) for name in _measures(dataset, F.col)}
+
+
 def totals_by_layer(bronze: Layer, silver: Layer, gold: Layer) -> DataFrame:
     """Each measure's total per currency in the three layers. Payments have no mart, and so no Gold total."""
 
@@ -42,7 +46,7 @@ def totals_by_layer(bronze: Layer, silver: Layer, gold: Layer) -> DataFrame:
         [
             *(sums("bronze", rows, _measures(dataset, read_money)) for dataset, rows in bronze.items()),
             *(sums("silver", rows, _measures(dataset, F.col)) for dataset, rows in silver.items()),
-            *(sums("gold", rows, {name: F.col(name) for name in _measures(dataset, F.col)}) for dataset, rows in gold.items()),
+            *(sums("gold", rows, _mart_measures(dataset)) for dataset, rows in gold.items()),
         ]
     )
     return stacked.groupBy("measure", "currency").agg(

@@ -1,6 +1,7 @@
 WITH clearing AS (
     SELECT 'bronze' AS layer, currency, [
-        as_money(part) FOR part IN [gross_amount, interchange_fee, scheme_fee, acquirer_margin, net_to_merchant]] AS parts
+        as_money(part)
+        FOR part IN [gross_amount, interchange_fee, scheme_fee, acquirer_margin, net_to_merchant]] AS parts
     FROM raw_clearing
     UNION ALL
     SELECT 'silver', currency, [gross_amount, interchange_fee, scheme_fee, acquirer_margin, net_to_merchant]

@@ -55,7 +55,7 @@ def expiry_events(expired: DataFrame, as_of: str) -> DataFrame:
 def _working_copy(lake: Lakehouse) -> Table:
     """The payments that sweeps change. Silver stays as exported, and is copied anew when Bronze has grown."""
     table = lake.table(SWEPT_PAYMENTS, id_shard("payment_id"))
-    if not lake.is_published(SWEPT_PAYMENTS, [PAYMENTS]):
+    if not lake.current(SWEPT_PAYMENTS, [PAYMENTS]):
         marks = lake.bronze_marks([PAYMENTS])
         table.replace(read_silver(lake, PAYMENTS), "LOAD", marks)
     return table

@@ -36,7 +36,8 @@ replay AS (
                     OR (operation_type = 'AUTHORIZE' AND currency IS NULL) THEN 'VALIDATION_FAILED'
                 WHEN status IS NULL THEN if(operation_type = 'AUTHORIZE', 'ACCEPTED', 'ENTITY_NOT_FOUND')
                 WHEN currency != own_currency THEN 'CURRENCY_MISMATCH'
-                WHEN (operation_type = 'CAPTURE' AND (occurred_at > created_at + INTERVAL 168 HOUR OR amount > requested))
+                WHEN (operation_type = 'CAPTURE'
+                        AND (occurred_at > created_at + INTERVAL 168 HOUR OR amount > requested))
                     OR (operation_type = 'REFUND' AND status = 'SETTLED' AND refunded + amount > captured)
                     THEN 'BUSINESS_RULE_VIOLATION'
                 WHEN status || ' ' || operation_type IN (

@@ -18,7 +18,8 @@ from tallyhouse.plans.gold.build import MARTS_WITH_LINEAGE, RECONCILIATION, curr
 from tallyhouse.plans.quality.text_audits import pan_hits
 from tallyhouse.plans.settlement.statements import conservation
 from tallyhouse.plans.silver.balance import find_unbalanced
-from tallyhouse.plans.silver.build import all_silver, build_silver, read_quarantine, read_silver, stale_datasets
+from tallyhouse.plans.silver.build import all_silver, read_quarantine, read_silver
+from tallyhouse.plans.silver.merge import refresh_silver
 from tallyhouse.session import side_by_side
 from tallyhouse.sources.inputs import literal_frame
 from tallyhouse.sources.lakehouse import Lakehouse
@@ -88,7 +89,7 @@ def run_check(lake: Lakehouse, name: str) -> int:
 def reconciliation_scorecard(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
     """Run the nine checks on one build of Silver, and store a PASS or FAIL for each beside its offending rows."""
     lake = Lakehouse(spark, data_dir, lake_dir)
-    build_silver(lake, stale_datasets(lake))
+    refresh_silver(lake)
     counts = side_by_side(spark, *(partial(run_check, lake, name) for name in CHECKS))
     verdicts = (
         (number, name, count, "FAIL" if count else "PASS")

@@ -7,7 +7,8 @@ FROM (
             CASE WHEN amount = 0 THEN 'ZERO_AMOUNT' END,
             CASE WHEN chart_type IS NULL THEN 'UNKNOWN_ACCOUNT'
                 WHEN account_type IS DISTINCT FROM chart_type THEN 'WRONG_ACCOUNT_TYPE' END,
-            CASE WHEN coalesce(journal_type, '') NOT IN ('CAPTURE', 'CLEARING', 'SETTLEMENT', 'REFUND', 'REVERSAL', 'FEE')
+            CASE WHEN coalesce(journal_type, '')
+                NOT IN ('CAPTURE', 'CLEARING', 'SETTLEMENT', 'REFUND', 'REVERSAL', 'FEE')
                 THEN 'UNKNOWN_JOURNAL_TYPE' END,
             CASE WHEN currency IS NULL THEN 'MISSING_CURRENCY' END
         ]) AS violation

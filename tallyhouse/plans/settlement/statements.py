@@ -7,9 +7,10 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.contract import CLEARING, SETTLEMENT
-from tallyhouse.functions.common import differs, first_match, missing, present
-from tallyhouse.functions.money import MONEY_TOTAL, is_yen, or_zero, total
+from tallyhouse.contract import CLEARING, LEDGER_ENTRIES, SETTLEMENT
+from tallyhouse.functions.common import differs, first_match, missing, present, translated
+from tallyhouse.functions.money import MONEY_TOTAL, is_yen, or_zero, signed_amount, total
+from tallyhouse.operators.joins import union_all
 from tallyhouse.plans.exception_queue import open_exceptions
 from tallyhouse.plans.settlement.netting import NETTING_COLUMNS, POSITION_KEY, net_positions, settled_by_bank
 from tallyhouse.plans.silver.build import read_silver
@@ -18,6 +19,9 @@ from tallyhouse.sources.lakehouse import Lakehouse
 from tallyhouse.sources.scratch import checkpoint
 from tallyhouse.vocabulary import YEN
 
+# The ledger account that each type of participant's settlement discharges. What it pays is credited there.
+SETTLEMENT_ACCOUNTS = {"DUE_FROM_ISSUER": "ISSUER", "DUE_TO_ACQUIRER": "ACQUIRER", "SETTLEMENT_CLEARING": "NETWORK"}
+
 
 def conservation(lines: DataFrame) -> DataFrame:
     """Per business date and currency, what participants pay and receive, and whether the two are equal."""
@@ -68,6 +72,19 @@ def statement_differences(positions: DataFrame, lines: DataFrame, raw_lines: Dat
     return compared.where(present("problem"))
 
 
+def tie_out(lines: DataFrame, entries: DataFrame) -> DataFrame:
+    """Per date, currency and type of participant, the net of the executed lines and of the settlement journals."""
+    key = ("business_date", "currency", "participant_type")
+    stated = lines.where(F.col("status") == "EXECUTED").select(*key, "net_amount")
+    posted = entries.where(F.col("journal_type") == "SETTLEMENT").withColumns(
+        {"participant_type": translated("account_code", SETTLEMENT_ACCOUNTS), "credited": -signed_amount()}
+    )
+    nets = union_all([stated, posted.select(*key, "credited")]).groupBy(*key).agg(
+        total("net_amount").alias("statement_net"), total("credited").alias("ledger_net")
+    )
+    return nets.withColumn("difference", F.col("ledger_net") - F.col("statement_net"))
+
+
 def settlement_conservation(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
     """Check that on each business date the statements neither create nor lose money, and report those that do."""
     lake = Lakehouse(spark, data_dir, lake_dir)
@@ -84,3 +101,9 @@ def settlement_exceptions(spark: SparkSession, data_dir: str, lake_dir: str | No
     settled = nettable.join(settled_by_bank(lake.raw(CLEARING), raw_lines), "clearing_record_id", "left_semi")
     found = statement_differences(net_positions(settled), read_silver(lake, SETTLEMENT), raw_lines)
     return open_exceptions(lake, "settlement", found, [*POSITION_KEY, "problem"])
+
+
+def settlement_ledger_tie_out(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
+    """Check that the cash which the bank says it moved is what the ledger's settlement journals record."""
+    lake = Lakehouse(spark, data_dir, lake_dir)
+    return tie_out(read_silver(lake, SETTLEMENT), read_silver(lake, LEDGER_ENTRIES))

@@ -24,7 +24,7 @@ from tallyhouse.session import side_by_side
 from tallyhouse.sources.inputs import literal_frame
 from tallyhouse.sources.lakehouse import Lakehouse
 from tallyhouse.sources.scratch import measure
-from tallyhouse.sources.table import Contents, Partitioning
+from tallyhouse.sources.table import Contents, Marks, Partitioning, Table
 
 log = logging.getLogger(__name__)
 
@@ -69,15 +69,6 @@ def all_silver(lake: Lakehouse) -> dict[Dataset, DataFrame]:
     return {dataset: read_silver(lake, dataset) for dataset in DATASETS}
 
 
-def stale_datasets(lake: Lakehouse) -> list[str]:
-    """The datasets whose Silver or quarantine table is missing, or was built before Bronze last grew."""
-    return [
-        dataset.name
-        for dataset in DATASETS
-        if not all(lake.current(f"{layer}/{dataset.name}", [dataset]) for layer in ("silver", "quarantine"))
-    ]
-
-
 def build_silver(
     lake: Lakehouse,
     datasets: str | Iterable[str] | None = None,
@@ -92,16 +83,22 @@ def build_silver(
 
 def _build(lake: Lakehouse, dataset: Dataset, run_at: str, rules: RuleBook | None) -> SilverOutcome:
     marks, raw, seen = lake.bronze_marks([dataset]), lake.raw(dataset), Observation()
-    counted = raw.observe(seen, F.count("*").alias("rows"))
+    offenders = quarantine(raw.observe(seen, F.count("*").alias("rows")), dataset, rules)
     clean, invalid = side_by_side(
         lake.spark,
         lambda: _stage_silver(lake, raw, dataset, rules),
-        lambda: _stage_quarantine(lake, counted, dataset, run_at, rules),
+        lambda: stage_quarantine(lake.table(f"quarantine/{dataset.name}"), offenders, dataset, run_at),
     )
+    failure = publish_silver(lake, dataset, clean, invalid, marks)
+    return SilverOutcome(dataset.name, seen.get["rows"], clean.rows_written, invalid.rows_written, failure)
+
+
+def publish_silver(lake: Lakehouse, dataset: Dataset, clean: Contents, invalid: Contents, marks: Marks) -> str | None:
+    """Publish a dataset's two staged tables, or neither. Returns what kept them back, if anything did."""
     failure = describe_unbalanced(find_unbalanced(clean.read(lake.spark))) if dataset is LEDGER_ENTRIES else None
     lake.publish(f"silver/{dataset.name}", clean, marks, failure)
     lake.publish(f"quarantine/{dataset.name}", invalid, marks, failure)
-    return SilverOutcome(dataset.name, seen.get["rows"], clean.rows_written, invalid.rows_written, failure)
+    return failure
 
 
 def _stage_silver(lake: Lakehouse, raw: DataFrame, dataset: Dataset, rules: RuleBook | None = None) -> Contents:
@@ -109,13 +106,11 @@ def _stage_silver(lake: Lakehouse, raw: DataFrame, dataset: Dataset, rules: Rule
     return table.stage(conform(raw, dataset, rules))
 
 
-def _stage_quarantine(
-    lake: Lakehouse, raw: DataFrame, dataset: Dataset, run_at: str, rules: RuleBook | None = None
-) -> Contents:
+def stage_quarantine(table: Table, invalid: DataFrame, dataset: Dataset, run_at: str) -> Contents:
+    """Write quarantined rows with their card numbers masked, and raise an alert if one came in ``pan_masked``."""
     leaks = Observation()
-    rows = safe_to_store(quarantine(raw, dataset, rules), dataset, run_at)
-    watched = rows.observe(leaks, F.count_if(F.col("reason") == "UNMASKED_PAN").alias("rows"))
-    staged = lake.table(f"quarantine/{dataset.name}").stage(watched)
+    watched = invalid.observe(leaks, F.count_if(F.col("reason") == "UNMASKED_PAN").alias("rows"))
+    staged = table.stage(safe_to_store(watched, dataset, run_at))
     if leaked := leaks.get["rows"]:
         log.critical("SECURITY ALERT: %d rows of %s arrived with an unmasked card number", leaked, dataset.name)
     return staged
@@ -133,9 +128,10 @@ def _replace_quarantine(lake: Lakehouse, dataset: Dataset, *shown: str) -> DataF
 
     In storage every long run of digits is masked, even in an overlong amount, so these come from Bronze.
     """
-    marks, raw = lake.bronze_marks([dataset]), lake.raw(dataset)
-    lake.publish(f"quarantine/{dataset.name}", _stage_quarantine(lake, raw, dataset, run_stamp()), marks)
-    return quarantine(raw, dataset).select(dataset.id_column, *shown, "batch_id", "source_file", "reason", "detail")
+    marks, name = lake.bronze_marks([dataset]), f"quarantine/{dataset.name}"
+    invalid = quarantine(lake.raw(dataset), dataset)
+    lake.publish(name, stage_quarantine(lake.table(name), invalid, dataset, run_stamp()), marks)
+    return invalid.select(dataset.id_column, *shown, "batch_id", "source_file", "reason", "detail")
 
 
 def silver_build(

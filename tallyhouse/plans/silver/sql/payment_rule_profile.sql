@@ -1,4 +1,6 @@
-SELECT batch_id, coalesce(array_to_string(rules, ','), '') AS reasons, len(rules)::INTEGER AS rule_count, count(*) AS row_count
+SELECT
+    batch_id, coalesce(array_to_string(rules, ','), '') AS reasons, len(rules)::INTEGER AS rule_count,
+    count(*) AS row_count
 FROM (
     SELECT
         batch_id,

@@ -20,6 +20,9 @@ log = logging.getLogger(__name__)
 PARTITION_SETTING = "spark.tallyhouse.partitionFromBytes"
 DEFAULT_PARTITION_BYTES = 256 * 2**20
 
+# The mark of an unpublished build that names the published version which it would have followed.
+_AHEAD_OF = "ahead of"
+
 
 class Lakehouse:
     """A folder of input tables, which is only ever read, and a folder of the tables that jobs write.
@@ -84,29 +87,50 @@ class Lakehouse:
         return {dataset: self.raw(dataset) for dataset in DATASETS}
 
     def bronze_marks(self, datasets: Sequence[Dataset]) -> Marks:
-        """What to record with a table built from these datasets now: their sizes, since Bronze only grows."""
-        return {f"bronze/{dataset.name}": self._raw_bytes(dataset) for dataset in datasets}
+        """What to record with a table that is built from these datasets now, to tell later whether it is current.
+
+        The size is recorded beside the version because a raw input table can grow without a new version.
+        """
+        marks = {}
+        for dataset in datasets:
+            table = self.table(f"bronze/{dataset.name}")
+            marks[f"{dataset.name} version"] = table.head.number if table.exists else 0
+            marks[f"{dataset.name} bytes"] = table.size() if table.exists else self.input_bytes(f"raw_{dataset.name}")
+        return marks
 
     def publish(self, name: str, staged: Contents, marks: Marks, failure: str | None = None) -> None:
         """Make staged rows a table's next version. Given a failure, keep them in ``unpublished/<name>`` instead."""
+        published = self.table(name)
         if failure:
             log.error("%s is not published: %s", name, failure)
-        self.table(f"unpublished/{name}" if failure else name).commit(staged, marks=marks)
-
-    def current(self, name: str, sources: Sequence[Dataset]) -> Table | None:
-        """The table, or its unpublished counterpart, if it was built from Bronze as it is now."""
-        candidates = (self.table(location) for location in (name, f"unpublished/{name}"))
-        return next((table for table in candidates if self._is_current(table, sources)), None)
-
-    def is_published(self, name: str, sources: Sequence[Dataset]) -> bool:
-        return self._is_current(self.table(name), sources)
+            self.table(f"unpublished/{name}").commit(staged, marks={**marks, _AHEAD_OF: _commit_id(published)})
+        else:
+            published.commit(staged, marks=marks)
 
-    def _is_current(self, table: Table, sources: Sequence[Dataset]) -> bool:
-        return table.exists and self.bronze_marks(sources).items() <= table.head.marks.items()
+    def latest(self, name: str, partition_by: Partitioning = None) -> Table:
+        """The last build of a table, whether it was published or not."""
+        published, held = (self.table(location, partition_by) for location in (name, f"unpublished/{name}"))
+        return held if held.mark(_AHEAD_OF) == _commit_id(published) else published
 
-    def _raw_bytes(self, dataset: Dataset) -> int:
-        table = self.table(f"bronze/{dataset.name}")
-        return table.size() if table.exists else self.input_bytes(f"raw_{dataset.name}")
+    def current(self, name: str, sources: Sequence[Dataset]) -> Table | None:
+        """The last build of a table, if it was made from Bronze as it is now."""
+        table = self.latest(name)
+        return table if table.exists and self.bronze_marks(sources).items() <= table.head.marks.items() else None
+
+    def is_published(self, name: str) -> bool:
+        """The last build of a table is the one that readers see."""
+        table = self.latest(name)
+        return table.exists and table.mark(_AHEAD_OF) is None
+
+    def ingested_since(self, name: str, dataset: Dataset) -> Contents | None:
+        """What Bronze has gained since the last build of a table; None if that cannot be told apart."""
+        built, bronze = self.latest(name), self.table(f"bronze/{dataset.name}")
+        version = built.mark(f"{dataset.name} version")
+        if version is None or not bronze.exists:
+            return None
+        seen = bronze.version(version).contents
+        intact = seen.size(self.spark) == built.mark(f"{dataset.name} bytes")
+        return bronze.since(version) if intact and not seen.besides(bronze.head.contents).folders else None
 
     @cached_property
     def _largest_input_bytes(self) -> int:
@@ -115,3 +139,7 @@ class Lakehouse:
     def _is_large(self, table: Table) -> bool:
         threshold = int(self.spark.conf.get(PARTITION_SETTING, str(DEFAULT_PARTITION_BYTES)))
         return self._largest_input_bytes >= threshold or table.size() >= threshold
+
+
+def _commit_id(table: Table) -> str:
+    return table.head.commit_id if table.exists else "nothing"

@@ -28,6 +28,7 @@ from tallyhouse.sources.scratch import Measured, measure
 Marks = Mapping[str, str | int]
 Partitioning = str | Column | None
 
+_NOTHING = frozenset()
 _SHARD = "shard"
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
@@ -51,6 +52,9 @@ class Contents:
         data_folder = self.folders[0].rsplit("/", 2)[0]
         return reader.option("basePath", data_folder).parquet(*self.folders).select(schema.names)
 
+    def size(self, spark: SparkSession) -> int:
+        return sum(FileSystem(spark, folder).size(folder) for folder in self.folders)
+
     def only(self, partitions: Collection | None) -> Contents:
         """The folders that can hold rows of the given partitions."""
         if partitions is None or self.partition_column is None:
@@ -101,8 +105,7 @@ class Table:
 
     def size(self) -> int:
         """The bytes of the current version."""
-        folders = self.head.contents.folders if self.head else []
-        return sum(FileSystem(self.spark, folder).size(folder) for folder in folders)
+        return self.head.contents.size(self.spark) if self.head else 0
 
     def version(self, number: int) -> Version:
         fields = json.loads(self._files.read_text(f"{self._version_folder(number)}/version.json"))
@@ -137,7 +140,7 @@ class Table:
         return self.version(number).contents.read(self.spark)
 
     def since(self, number: int | None) -> Contents:
-        """What has been appended after a version; everything for None."""
+        """What has been written after a version, in a table that is only appended to; everything for None."""
         return self.head.contents if number is None else self.head.contents.besides(self.version(number).contents)
 
     def locate(self, rows: DataFrame) -> tuple[Measured, list | None]:
@@ -147,6 +150,16 @@ class Table:
         measured = measure(rows, partitions=F.collect_set(F.struct(as_column(self.partition_by).cast("string"))))
         return measured, [value for (value,) in measured.figures["partitions"]]
 
+    def lacking(self, rows: DataFrame, key: Sequence[str]) -> DataFrame:
+        """The rows whose key, which must also decide their partition, is not stored yet."""
+        if not self.head:
+            return rows
+        partitions = None
+        if self.is_partitioned:
+            offered, partitions = self.locate(rows)
+            rows = offered.rows
+        return without(rows, self.read(partitions).select(*key).distinct(), key)
+
     def stage(self, rows: DataFrame) -> Contents:
         """Write rows where no reader looks yet, so that they can be checked before :meth:`commit`."""
         folder = f"{self.path}/data/write={uuid.uuid4()}"
@@ -162,6 +175,14 @@ class Table:
         folders = [f"{folder}/{name}" for name in self._files.names(folder)] if partition_by else [folder]
         return Contents(folders if count else [], schema, partition_by, count)
 
+    def including(self, staged: Contents, instead_of: Collection | None = _NOTHING) -> Contents:
+        """The present contents with staged rows added, or put in the place of ``read(instead_of)``."""
+        if not self.head:
+            return staged
+        stored = self.head.contents
+        kept = stored if instead_of is _NOTHING else stored.besides(stored.only(instead_of))
+        return replace(staged, folders=kept.folders + staged.folders)
+
     def commit(self, contents: Contents, operation: str = "REPLACE", marks: Marks | None = None) -> None:
         """Make ``contents`` the next version."""
         number, inherited = (self.head.number + 1, self.head.marks) if self.head else (0, {})
@@ -194,27 +215,15 @@ class Table:
             self.replace(self.read(), "PARTITION")
         written = self.stage(self._aligned(rows))
         if written.folders or marks:
-            self.commit(replace(written, folders=self.head.contents.folders + written.folders), operation, marks)
+            self.commit(self.including(written), operation, marks)
         return written
 
-    def append_new(self, rows: DataFrame, key: Sequence[str], marks: Marks | None = None) -> Contents:
-        """Add the rows whose key, which must also decide their partition, is not stored yet."""
-        if self.head:
-            offered, partitions = self.locate(rows)
-            rows = without(offered.rows, self.read(partitions).select(*key).distinct(), key)
-        return self.append(rows, marks=marks)
+    def append_new(self, rows: DataFrame, key: Sequence[str]) -> Contents:
+        return self.append(self.lacking(rows, key))
 
-    def replace_partitions(
-        self, rows: DataFrame, partitions: Collection | None, marks: Marks | None = None
-    ) -> Contents:
+    def replace_partitions(self, rows: DataFrame, partitions: Collection | None, marks: Marks | None = None) -> None:
         """Put rows in the place of ``read(partitions)``. The other partitions are not rewritten."""
-        if not self.head:
-            return self.replace(rows, "MERGE", marks)
-        stored = self.head.contents
-        written = self.stage(self._aligned(rows))
-        kept = stored.besides(stored.only(partitions))
-        self.commit(replace(written, folders=kept.folders + written.folders), "MERGE", marks)
-        return written
+        self.commit(self.including(self.stage(self._aligned(rows)), partitions), "MERGE", marks)
 
     def upsert(self, rows: DataFrame, key: Sequence[str]) -> None:
         """Add rows in place of those with the same key, which must also decide their partition."""
@@ -233,6 +242,8 @@ class Table:
         return f"{self.path}/_versions/{number:010d}"
 
     def _aligned(self, rows: DataFrame) -> DataFrame:
+        if not self.head:
+            return rows
         if self.is_partitioned and self.partition_by is None:
             raise ValueError(f"{self.path} is partitioned; open it with partition_by to change it")
         schema = StructType.fromJson(self.head.contents.schema)

@@ -2,7 +2,8 @@
 
 The statements lie in ``sql`` folders beside the jobs. They are written for clarity, not speed, share no code
 with the jobs, and are what the tests hold the jobs to. A statement may use any other by its file name, and
-``as_money(column)``, ``as_integer``, ``as_date`` and ``as_time`` for the value of readable text.
+``as_money(column)``, ``as_integer``, ``as_date`` and ``as_time`` for the value of readable text. One that
+starts with ``-- After ingestion at <stamp>`` sees the raw tables with the landing files appended.
 """
 
 from __future__ import annotations
@@ -25,7 +26,8 @@ _READABLE = {
 
 def _reading(call: re.Match) -> str:
     (pattern, data_type), text = _READABLE[call[1]], call[2]
-    return f"if(regexp_full_match({text}, '{pattern}') AND {text} NOT LIKE '0000-%', TRY_CAST({text} AS {data_type}), NULL)"
+    readable = f"regexp_full_match({text}, '{pattern}') AND {text} NOT LIKE '0000-%'"
+    return f"if({readable}, TRY_CAST({text} AS {data_type}), NULL)"
 
 
 @cache
@@ -41,7 +43,9 @@ def has_spec(name: str) -> bool:
 
 def spec(name: str) -> str:
     """The statement of that name, ready to run."""
-    return with_definitions(_statements()[name])
+    statement = _statements()[name]
+    stamp = re.match(r"-- After ingestion at (\S+)", statement)
+    return _after_ingestion(with_definitions(statement), stamp[1]) if stamp else with_definitions(statement)
 
 
 def with_definitions(statement: str) -> str:
@@ -57,8 +61,8 @@ def with_definitions(statement: str) -> str:
     return f"WITH {definitions}\nSELECT * FROM (\n{statement})" if uses else statement
 
 
-def after_ingestion(name: str, ingested_at: str) -> str:
-    """The statement of that name, over raw tables that have grown by the acceptable landing files."""
+def _after_ingestion(statement: str, ingested_at: str) -> str:
+    """A statement over raw tables that have grown by the acceptable landing files."""
     grown = []
     for dataset in DATASETS:
         fields = ", ".join(f"fields[{place}]" for place in range(1, len(dataset.columns) + 1))
@@ -67,7 +71,7 @@ def after_ingestion(name: str, ingested_at: str) -> str:
             UNION ALL
             SELECT {fields}, if(rescued, 'rescued', NULL), source_file, '{ingested_at}'
             FROM arrivals WHERE dataset = '{dataset.name}')""")
-    return f"WITH arrivals AS ({spec('ingested_records')}), {', '.join(grown)}\nSELECT * FROM ({spec(name)})"
+    return f"WITH arrivals AS ({spec('ingested_records')}), {', '.join(grown)}\nSELECT * FROM ({statement})"
 
 
 def _used_by(statement: str) -> list[str]:

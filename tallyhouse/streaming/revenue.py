@@ -63,8 +63,9 @@ def _bookings(records: DataFrame, sign: int) -> DataFrame:
 
 def _added_up(*bookings: DataFrame) -> DataFrame:
     stacked = union_all(bookings)
-    figures = (name for name in stacked.columns if name not in REVENUE_KEY)
-    return stacked.groupBy(*REVENUE_KEY).agg(*((total if name in AMOUNTS else F.sum)(name).alias(name) for name in figures))
+    figures = stacked.drop(*REVENUE_KEY).columns
+    sums = ((total(name) if name in AMOUNTS else F.sum(name)).alias(name) for name in figures)
+    return stacked.groupBy(*REVENUE_KEY).agg(*sums)
 
 
 def _merge(lake: Lakehouse, batch: DataFrame, number: int) -> None:

@@ -22,7 +22,9 @@ def test_the_archive_only_ever_grows(spark, lake_with):
     lake = lake_with(audit_events=[leap_day] * 2)
     for _ in range(2):
         assert values(run(audit_archive, lake), "event_count", "retain_until") == {(1, date(2038, 2, 28)): 1}
-    archive = archive_events(lake, frame(spark, "audit_events", [leap_day | {"reason": "edited"}, event("e2", "FAILED")]))
+    archive = archive_events(
+        lake, frame(spark, "audit_events", [leap_day | {"reason": "edited"}, event("e2", "FAILED")])
+    )
     assert by_key(archive.read(), "audit_event_id", "reason") == {"e1": "routine", "e2": "routine"}
     assert [folder.rpartition("/")[2] for folder in archive.version(1).contents.folders] == [
         "business_date=2028-02-29", "business_date=2026-03-02",
@@ -60,7 +62,9 @@ def test_payments_are_entangled_through_chains_of_ids(spark):
 def test_active_cards_are_estimated_within_three_percent(spark):
     chance, rows, cards, counts = random.Random(2), [], defaultdict(set), Counter()
     for number in range(30_000):
-        at, seller, card_id = after(hours=chance.randrange(1400)), chance.choice("aaaaab"), str(chance.randrange(20_000))
+        at, seller, card_id = after(hours=chance.randrange(1400)), chance.choice("aaaaab"), str(
+            chance.randrange(20_000)
+        )
         rows.append(operation(str(number), "AUTHORIZE", at=at, merchant_id=seller, card_id=card_id))
         for level in product([seller, None], [(at + timedelta(hours=11)).date().replace(day=1), None]):
             cards[level].add(card_id)
@@ -80,4 +84,6 @@ def test_latency_percentiles_are_values_of_nearly_the_right_rank(spark, count):
     (day,) = latency_percentiles(frame(spark, "audit_events", events)).collect()
     assert (day.payment_count, day.max_ms) == (count, latencies[-1])
     for share, estimate in ((0.5, day.p50_ms), (0.95, day.p95_ms), (0.99, day.p99_ms)):
-        assert math.floor((share - 0.002) * count) <= latencies.index(estimate) + 1 <= math.ceil((share + 0.002) * count)
+        assert math.floor((share - 0.002) * count) <= latencies.index(estimate) + 1 <= math.ceil(
+            (share + 0.002) * count
+        )

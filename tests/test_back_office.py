@@ -21,7 +21,19 @@ from tallyhouse.plans.settlement.fx import convert_foreign_records, store_rates
 from tallyhouse.plans.settlement.statements import settlement_exceptions
 from tallyhouse.plans.silver.build import read_silver
 from tallyhouse.sources.inputs import literal_frame
-from tests.rows import LATER_STAMP, by_key, card, category, clearing, entry, merchant, payment, run, statement_line, values
+from tests.rows import (
+    LATER_STAMP,
+    by_key,
+    card,
+    category,
+    clearing,
+    entry,
+    merchant,
+    payment,
+    run,
+    statement_line,
+    values,
+)
 
 
 def crash(*_):
@@ -76,7 +88,9 @@ def test_only_the_missing_journals_are_posted_and_only_once(lake_with):
 )
 def test_unsound_journals_are_not_written(spark, lake_with, credit, failure):
     rows = [("j", "DEBIT", "DUE_FROM_ISSUER", 5, "JPY"), ("j", "CREDIT", *credit, "JPY")]
-    legs = literal_frame(spark, rows, "journal_id string, direction string, account_code string, amount int, currency string")
+    legs = literal_frame(
+        spark, rows, "journal_id string, direction string, account_code string, amount int, currency string"
+    )
     lake = lake_with()
     with pytest.raises(failure):
         post(lake.table(POSTINGS), legs)
@@ -100,7 +114,9 @@ def test_exceptions_are_opened_once_and_stay_resolved(lake_with):
 def test_a_restarted_settlement_run_settles_everything_once(lake_with, monkeypatch, caplog):
     unsettled = {"batch_id": "B20260303001", "ingested_at": LATER_STAMP}
     records = [clearing("replayed"), *(clearing(name, **unsettled) for name in ("replayed", "new"))]
-    lake = lake_with(raw_clearing=[*records, clearing("odd", issuer_id=None, **unsettled)], raw_settlement=[statement_line()])
+    lake = lake_with(
+        raw_clearing=[*records, clearing("odd", issuer_id=None, **unsettled)], raw_settlement=[statement_line()]
+    )
     with monkeypatch.context() as patched, pytest.raises(SystemExit):
         patched.setattr(netting, "require_conserved", crash)
         run(netting.settlement_run, lake)
@@ -164,7 +180,9 @@ def test_foreign_records_are_converted_once_at_the_rate_in_force_and_then_settle
 
     dollars = dict(zip(CLEARING.money, ["10.01", "0.20", "0.03", "0.10", "9.68"], strict=True), currency="USD")
     days = {"early": 1, "same day": 2, "bridged": 3, "requoted": 4, "stale": 11}
-    lake = lake_with(raw_clearing=[clearing(name, business_date=f"2026-03-{day:02d}", **dollars) for name, day in days.items()])
+    lake = lake_with(
+        raw_clearing=[clearing(name, business_date=f"2026-03-{day:02d}", **dollars) for name, day in days.items()]
+    )
     quote((2, "150"), (4, "100"))
     assert by_key(convert_foreign_records(lake), "clearing_record_id", *CLEARING.money) == {
         "same day": (1502, 30, 5, 15, 1452), "bridged": (1502, 30, 5, 15, 1452), "requoted": (1001, 20, 3, 10, 968),

@@ -15,7 +15,19 @@ from tallyhouse.plans.bronze.redelivery import redelivery_parity
 from tallyhouse.plans.bronze.versioned_read import versioned_payments_read
 from tallyhouse.plans.silver.build import read_silver
 from tallyhouse.sources.lakehouse import Lakehouse
-from tests.rows import LATER_STAMP, PAN, STAMP, by_key, clearing, csv_text, file_name, landing_lines, payment, run, values
+from tests.rows import (
+    LATER_STAMP,
+    PAN,
+    STAMP,
+    by_key,
+    clearing,
+    csv_text,
+    file_name,
+    landing_lines,
+    payment,
+    run,
+    values,
+)
 
 NEW_BATCH = "B20260303001"
 OLD, NEW = file_name("payments"), file_name("payments", "2026-03-03", NEW_BATCH)
@@ -49,7 +61,8 @@ def test_each_file_is_judged_alone_and_appended_once(lake_with, landing, caplog)
     )
     first = ingest(lake, folder, ingested_at=LATER_STAMP)
     assert verdicts(first) == {
-        OLD: ("SKIPPED", 0, 0), NEW: ("INGESTED", 3, 1), mislabelled: ("REJECTED", 0, 0), NEW + ".tmp": ("IGNORED", 0, 0),
+        OLD: ("SKIPPED", 0, 0), NEW: ("INGESTED", 3, 1), mislabelled: ("REJECTED", 0, 0),
+        NEW + ".tmp": ("IGNORED", 0, 0),
     }
     assert mislabelled in caplog.text
     assert PAN not in caplog.text
@@ -68,7 +81,9 @@ def test_each_file_is_judged_alone_and_appended_once(lake_with, landing, caplog)
 def test_one_dataset_can_be_ingested_into_a_new_lakehouse(spark, landing, tmp_path):
     lake = Lakehouse(spark, None, str(tmp_path / "lake"))
     assert ingest(lake, str(tmp_path / "nowhere")).files == []
-    files = {OLD: csv_text(PAYMENTS.columns, [payment()]), file_name("clearing"): csv_text(CLEARING.columns, [clearing()])}
+    files = {
+        OLD: csv_text(PAYMENTS.columns, [payment()]), file_name("clearing"): csv_text(CLEARING.columns, [clearing()])
+    }
     ingest(lake, landing(files), "clearing")
     assert (lake.raw(PAYMENTS).count(), lake.raw(CLEARING).count()) == (0, 1)
     with pytest.raises(ValueError, match="unknown dataset"):
@@ -76,7 +91,10 @@ def test_one_dataset_can_be_ingested_into_a_new_lakehouse(spark, landing, tmp_pa
 
 
 def test_bronze_can_be_read_as_of_a_version(lake_with):
-    rows = [payment("a"), payment("b", source_file=NEW), payment("b", source_file=NEW), payment("c", ingested_at=LATER_STAMP)]
+    rows = [
+        payment("a"), payment("b", source_file=NEW), payment("b", source_file=NEW),
+        payment("c", ingested_at=LATER_STAMP)
+    ]
     lake = lake_with(raw_payments=rows)
     assert by_key(run(bronze_history, lake), "version", "rows_added", "rows_total") == {0: (1, 1), 1: (2, 3), 2: (1, 4)}
     assert [bronze_as_of(lake, PAYMENTS, version).count() for version in range(3)] == [1, 3, 4]
@@ -94,9 +112,13 @@ def test_a_changed_redelivery_is_noticed_and_not_ingested(lake_with):
 def test_a_drifted_layout_is_reported_and_still_readable(lake_with, caplog):
     sent = csv_text(["channel", *PAYMENTS.columns], [payment(channel="web")])
     lake = lake_with(landing_lines=landing_lines({OLD: sent}))
-    assert values(run(schema_drift, lake), "drift", "added_columns", "needs_version_bump") == {("REORDERED", "channel", True): 1}
+    assert values(run(schema_drift, lake), "drift", "added_columns", "needs_version_bump") == {
+        ("REORDERED", "channel", True): 1
+    }
     assert "1 files depart" in caplog.text
-    assert values(run(versioned_payments_read, lake), "payment_id", "extras", "malformed") == {("p1", "channel=web", False): 1}
+    assert values(run(versioned_payments_read, lake), "payment_id", "extras", "malformed") == {
+        ("p1", "channel=web", False): 1
+    }
     assert set(PAYMENTS.columns) < set(lake.table("bronze/payments_by_header").read().columns)
 
 

@@ -101,8 +101,12 @@ def test_settlement_waits_for_the_next_banking_day(spark):
 
 def test_a_card_is_good_through_its_expiry_month(spark):
     expiries, schema = [(2028, 2), (2028, 1), (2027, 13), (28, 2)], "expiry_year int, expiry_month int"
-    assert evaluate(spark, dates.last_valid_day(), expiries, schema) == [date(2028, 2, 29), date(2028, 1, 31), None, None]
-    assert evaluate(spark, dates.card_expired_on(F.lit(date(2028, 2, 29))), expiries, schema) == [False, True, True, True]
+    assert evaluate(spark, dates.last_valid_day(), expiries, schema) == [
+        date(2028, 2, 29), date(2028, 1, 31), None, None
+    ]
+    assert evaluate(spark, dates.card_expired_on(F.lit(date(2028, 2, 29))), expiries, schema) == [
+        False, True, True, True
+    ]
 
 
 def test_issued_ids_are_version_7_ordered_and_repeatable(spark):
@@ -187,10 +191,16 @@ def test_json_objects_are_told_from_everything_else(spark):
     # A made-up document, deliberately corrupted at every position in several ways.
     sound = '{"a": [1, -2.5e3, {"b": null}], "c": "x\\n\\u00e9", "a": true}'
     edits = ["", *'{}[],:"\\\'0x \t']
-    documents = [sound[:at] + edit + sound[at + cut :] for at in range(len(sound) + 1) for edit in edits for cut in (0, 1)]
-    documents += ["", "null", "[]", f"[{sound}]", f"{sound},{sound}", f"{sound}]", '{"a":NaN}', '{"_seal":"x"}', "{'a':1}"]
+    documents = [
+        sound[:at] + edit + sound[at + cut :] for at in range(len(sound) + 1) for edit in edits for cut in (0, 1)
+    ]
+    documents += [
+        "", "null", "[]", f"[{sound}]", f"{sound},{sound}", f"{sound}]", '{"a":NaN}', '{"_seal":"x"}', "{'a':1}"
+    ]
     found = evaluate(spark, json_text.is_json_object("value"), documents)
-    assert [document for document, verdict in zip(documents, found, strict=True) if verdict != is_object(document)] == []
+    assert [
+        document for document, verdict in zip(documents, found, strict=True) if verdict != is_object(document)
+    ] == []
 
 
 def test_json_values_compare_by_meaning(spark):

@@ -122,7 +122,10 @@ def test_a_card_s_history_skips_what_its_life_cycle_forbids(spark):
 
 def test_the_expiry_sweep_changes_only_lapsed_cards_and_only_once(lake_with):
     lapsed = {"expiry_year": 2026, "expiry_month": 3}
-    cards = [card("lapsed", **lapsed), card("gone", status="CANCELLED", **lapsed), card("good", expiry_year=2026, expiry_month=4)]
+    cards = [
+        card("lapsed", **lapsed), card("gone", status="CANCELLED", **lapsed),
+        card("good", expiry_year=2026, expiry_month=4)
+    ]
     lake = lake_with(cards=cards)
     assert values(run(card_expiry_sweep, lake).where("changed"), "card_id") == {"lapsed": 1}
     assert run(card_expiry_sweep, lake).where("changed").count() == 0

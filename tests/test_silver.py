@@ -13,10 +13,10 @@ from tallyhouse.plans.silver.balance import require_balanced
 from tallyhouse.plans.silver.build import build_silver, quarantine_payments, read_silver, silver_build
 from tallyhouse.plans.silver.conform import conform, quarantine
 from tallyhouse.plans.silver.faults import drill_outcomes, inject_faults
-from tallyhouse.plans.silver.merge import merge_increment
+from tallyhouse.plans.silver.merge import merge_increment, refresh_silver
 from tallyhouse.plans.silver.recovery import reconcile_versions, undo_last_change
 from tallyhouse.plans.silver.rules import standard_rules
-from tallyhouse.sources.lakehouse import PARTITION_SETTING
+from tallyhouse.sources.lakehouse import DEFAULT_PARTITION_BYTES, PARTITION_SETTING
 from tests.rows import (
     LATER_STAMP,
     MASKED_PAN,
@@ -102,7 +102,9 @@ def test_the_latest_valid_copy_wins_whatever_the_row_order(spark):
 def test_no_card_number_reaches_the_stored_quarantine(lake_with, caplog):
     token = f"tok_a{PAN}{'b' * 23}"
     leaking = payment(pan_masked=PAN, decline_reason=f"card{PAN}", card_token=token)
-    lake = lake_with(raw_payments=[leaking, payment("shifted", card_token=PAN, mcc=PAN, rescued_data=f"shifted,{PAN},")])
+    lake = lake_with(
+        raw_payments=[leaking, payment("shifted", card_token=PAN, mcc=PAN, rescued_data=f"shifted,{PAN},")]
+    )
     run(quarantine_payments, lake)
     stored = {row.reason: row for row in lake.table("quarantine/payments").read().collect()}
     assert PAN not in str(stored).replace(token, "") + caplog.text
@@ -149,6 +151,29 @@ def test_merging_twice_or_out_of_order_equals_a_rebuild(spark, lake_with):
     assert values(lake.table("quarantine/payments").read(), "reason") == {"MALFORMED_ROW": 2, "MALFORMED_AMOUNT": 1}
 
 
+@pytest.mark.parametrize("partition_from", [DEFAULT_PARTITION_BYTES, 0])
+def test_a_refresh_merges_what_is_new_and_publishes_a_ledger_once_it_balances(spark, lake_with, partition_from):
+    lake = lake_with(**sound_day())
+    assert set(refresh_silver(lake).values()) == {"REBUILT"}
+
+    def published_after(*entries):
+        lake.bronze(LEDGER_ENTRIES).append(frame(spark, "raw_ledger_entries", entries))
+        with settings(spark, {PARTITION_SETTING: partition_from}):
+            assert refresh_silver(lake) == dict.fromkeys(DATASETS, "CURRENT") | {LEDGER_ENTRIES: "MERGED"}
+        return tuple(lake.table(f"{layer}/ledger_entries").read().count() for layer in ("silver", "quarantine"))
+
+    assert published_after(entry("e3", "DEBIT", journal_id="j2"), entry(None, source_file="second")) == (2, 0)
+    assert published_after(entry("e4", "CREDIT", journal_id="j2")) == (4, 1)
+    assert values(read_silver(lake, LEDGER_ENTRIES)) == values(conform(lake.raw(LEDGER_ENTRIES), LEDGER_ENTRIES))
+
+
+def test_a_refresh_rebuilds_if_the_input_table_itself_has_changed(lake_with):
+    refresh_silver(lake_with(raw_payments=[payment()]))
+    lake = lake_with(raw_payments=[payment(), payment("p2")])
+    assert refresh_silver(lake)[PAYMENTS] == "REBUILT"
+    assert lake.table("silver/payments").read().count() == 2
+
+
 def test_injected_faults_are_caught(spark):
     faults = ["DUPLICATE", "MISSING", "NEGATIVE", "CURRENCY", "PAN", "TRUNCATED", "EXTRA_COLUMN", "LATE"]
     clean = frame(spark, "raw_payments", [payment(name) for name in [*faults, "untouched"]])
