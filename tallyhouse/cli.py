@@ -1,4 +1,4 @@
-"""The command line: ``python -m tallyhouse <job> --data DIR [--lake DIR] [options]``."""
+"""The command line: ``python -m tallyhouse <job> [--data DIR] [--lake DIR] [options]``."""
 
 from __future__ import annotations
 
@@ -33,7 +33,7 @@ def build_parser() -> argparse.ArgumentParser:
     for name, job in jobs().items():
         purpose = inspect.getdoc(job)
         command = commands.add_parser(name, help=purpose.splitlines()[0], description=purpose)
-        command.add_argument("--data", required=True, help="folder of the input tables")
+        command.add_argument("--data", help="folder of the input tables; without it, Bronze starts empty")
         command.add_argument("--lake", help="folder of the tables that jobs write; without it, a trial run")
         command.add_argument("--output", help="new folder for the result as Parquet; without it, a preview")
         for option in options_of(job):

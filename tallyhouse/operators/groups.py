@@ -127,7 +127,11 @@ class OrderedGroups:
         return self._with_preceding(values, _LATEST)
 
     def in_slices(
-        self, size: int, summary: Mapping[str, Column], carry: Callable[[OrderedGroups], DataFrame], limit: int | None = None
+        self,
+        size: int,
+        summary: Mapping[str, Column],
+        carry: Callable[[OrderedGroups], DataFrame],
+        limit: int | None = None,
     ) -> tuple[DataFrame, WindowSpec]:
         """Cut the heavy groups into slices of at most ``size`` rows, and tell each slice what came before it.
 

@@ -69,12 +69,13 @@ def entangled_payments(operations: DataFrame) -> DataFrame:
     components = connected_components(lookup(mentions, anchors, "payment_id").select("correlation_id", "node"))
 
     members = lookup(anchors, components, "node").withColumn("component", F.coalesce("component", "node"))
-    groups = (
+    shared = (
         members.groupBy("component")
         .agg(F.min("payment_id").alias("first_payment"), F.count("*").alias("payments"))
         .join(components.groupBy("component").agg(F.count("*").alias("linked_ids")), "component", "left")
+        .where("payments > 1 OR linked_ids > 1")
     )
-    sized = lookup(members, groups, "component").select(
+    sized = lookup(members, shared, "component").select(
         "payment_id",
         F.coalesce("first_payment", "payment_id").alias("group_id"),
         F.coalesce("payments", F.lit(1)).alias("group_payments"),

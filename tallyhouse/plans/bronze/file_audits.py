@@ -12,6 +12,7 @@ from tallyhouse.functions.file_names import name_fact
 from tallyhouse.functions.ids import batch_date
 from tallyhouse.functions.text import read_date
 from tallyhouse.operators.joins import union_all
+from tallyhouse.plans.bronze.landing_zone import waiting_lines
 from tallyhouse.sources.lakehouse import Lakehouse
 from tallyhouse.sources.scratch import checkpoint
 
@@ -110,15 +111,19 @@ def _known_files(lake: Lakehouse) -> DataFrame:
     return checkpoint(mentions.groupBy("file_name").agg(F.count("ingested_at").alias("rows_ingested")))
 
 
-def landing_text_audit(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
+def landing_text_audit(
+    spark: SparkSession, data_dir: str, lake_dir: str | None = None, landing_dir: str | None = None
+) -> DataFrame:
     """Check every landing file against the transport rules."""
-    return audit_transport(Lakehouse(spark, data_dir, lake_dir).input("landing_lines"))
+    return audit_transport(waiting_lines(Lakehouse(spark, data_dir, lake_dir), landing_dir))
 
 
-def schema_drift(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
+def schema_drift(
+    spark: SparkSession, data_dir: str, lake_dir: str | None = None, landing_dir: str | None = None
+) -> DataFrame:
     """Compare every landing file's header with the contract, and report the drifted ones without refusing them."""
     lake = Lakehouse(spark, data_dir, lake_dir)
-    files = checkpoint(compare_headers(lake.input("landing_lines")))
+    files = checkpoint(compare_headers(waiting_lines(lake, landing_dir)))
     lake.report("schema_drift", files.where(F.col("drift") != "NONE"), "files depart from the contract's columns")
     return files
 

@@ -1,20 +1,34 @@
-"""The landing zone in its two forms: a table with one row per line, and a folder of files."""
+"""The landing zone in its two forms: a folder of files, and the table ``landing_lines`` with one row per line.
+
+Jobs that take a ``landing_dir`` work on that folder, and on the table if they are given none.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 
 from tallyhouse.sources.file_writer import stage_lines
+from tallyhouse.sources.filesystem import FileSystem
 from tallyhouse.sources.lakehouse import Lakehouse
+from tallyhouse.sources.landing import read_lines
+from tallyhouse.sources.scratch import scratch_folder
+
+
+def waiting_files(lake: Lakehouse, landing_dir: str | None = None) -> list[str]:
+    """The listing of the landing zone: one name per file, however long the files are."""
+    if landing_dir:
+        return FileSystem(lake.spark, landing_dir).names(landing_dir)
+    return sorted(name for (name,) in lake.input("landing_lines").select("file_name").distinct().collect())
 
 
-def file_names(lines: DataFrame) -> list[str]:
-    """What a listing of the folder would show: one name per file, however long the files are."""
-    return sorted(name for (name,) in lines.select("file_name").distinct().collect())
+def waiting_lines(lake: Lakehouse, landing_dir: str | None = None) -> DataFrame:
+    if landing_dir:
+        return read_lines(lake.spark, landing_dir, waiting_files(lake, landing_dir))
+    return lake.input("landing_lines")
 
 
 def lay_out_landing(lake: Lakehouse, only: Column | None = None) -> str:
-    """Write the files of ``landing_lines``, or those that meet a condition, to a folder and return its path."""
-    lines, folder = lake.input("landing_lines"), lake.folder("landing")
+    """Write the files of ``landing_lines``, or those that meet a condition, to a new folder and return its path."""
+    lines, folder = lake.input("landing_lines"), scratch_folder(lake.spark, "landing")
     stage_lines(lines if only is None else lines.where(only), folder).publish()
     return folder

@@ -13,7 +13,7 @@ from tallyhouse.functions.money import total
 from tallyhouse.functions.text import read_money
 from tallyhouse.operators.joins import count_copies, union_all
 from tallyhouse.plans.bronze.ingest import already_ingested
-from tallyhouse.plans.bronze.landing_zone import file_names, lay_out_landing
+from tallyhouse.plans.bronze.landing_zone import lay_out_landing, waiting_files
 from tallyhouse.sources.lakehouse import Lakehouse
 from tallyhouse.sources.landing import contract_rows, read_records
 
@@ -46,11 +46,11 @@ def compare_files(sent: Mapping[Dataset, DataFrame], stored: Mapping[Dataset, Da
     )
 
 
-def compare_redeliveries(lake: Lakehouse) -> DataFrame:
+def compare_redeliveries(lake: Lakehouse, landing_dir: str | None = None) -> DataFrame:
     """:func:`compare_files` for the waiting files whose names Bronze already cites. Bronze is only read."""
     raw = lake.all_raw()
-    names = sorted(already_ingested(raw, file_names(lake.input("landing_lines"))))
-    records = read_records(lake.spark, lay_out_landing(lake, F.col("file_name").isin(names)), names)
+    names = sorted(already_ingested(raw, waiting_files(lake, landing_dir)))
+    records = read_records(lake.spark, landing_dir or lay_out_landing(lake, F.col("file_name").isin(names)), names)
     return compare_files(
         {dataset: contract_rows(records, dataset) for dataset in raw},
         {dataset: rows.where(F.col("source_file").isin(_own(names, dataset))) for dataset, rows in raw.items()},
@@ -61,6 +61,8 @@ def _own(names: list[str], dataset: Dataset) -> list[str]:
     return [name for name in names if name.startswith(dataset.name)]
 
 
-def redelivery_parity(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
+def redelivery_parity(
+    spark: SparkSession, data_dir: str, lake_dir: str | None = None, landing_dir: str | None = None
+) -> DataFrame:
     """Compare each file that was delivered again with the rows that Bronze holds under its name."""
-    return compare_redeliveries(Lakehouse(spark, data_dir, lake_dir))
+    return compare_redeliveries(Lakehouse(spark, data_dir, lake_dir), landing_dir)

@@ -52,10 +52,12 @@ def read_all_layouts(spark: SparkSession, landing_dir: str, dataset: Dataset) ->
     return align_by_header(read_records(spark, landing_dir, names), dataset)
 
 
-def versioned_payments_read(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
+def versioned_payments_read(
+    spark: SparkSession, data_dir: str, lake_dir: str | None = None, landing_dir: str | None = None
+) -> DataFrame:
     """Store the payments files of every layout in one table, keeping the columns that the contract lacks."""
     lake = Lakehouse(spark, data_dir, lake_dir)
-    landing = lay_out_landing(lake, F.col("file_name").startswith(PAYMENTS.name))
+    landing = landing_dir or lay_out_landing(lake, F.col("file_name").startswith(PAYMENTS.name))
     return lake.store("bronze/payments_by_header", read_all_layouts(spark, landing, PAYMENTS)).select(
         "source_file", "file_version", "payment_id", "amount", "currency", "status", "auth_code", "extras", "malformed"
     )

@@ -8,17 +8,23 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.dates import instant, interval
 from tallyhouse.functions.money import is_yen, or_zero, total
 from tallyhouse.operators.joins import lookup
-from tallyhouse.plans.payments.replay import rebuild_payments
+from tallyhouse.plans.payments.replay import REBUILD_COLUMNS, rebuild_payments
 from tallyhouse.plans.service_views import operations_of
 from tallyhouse.policy import RETAIL_VALIDITY
 from tallyhouse.sources.lakehouse import Lakehouse
+from tallyhouse.sources.scratch import checkpoint
 
 
-def active_holds(payments: DataFrame, as_of: str) -> DataFrame:
-    """Per card and currency, the number and amount of the authorisations that are uncaptured and unexpired."""
-    now = instant(as_of)
-    holding = (F.col("status") == "AUTHORIZED") & F.col("created_at").between(now - interval(RETAIL_VALIDITY), now)
-    return payments.where(holding).groupBy("card_id", F.col("currency").alias("hold_currency")).agg(
+def active_holds(operations: DataFrame, as_of: str) -> DataFrame:
+    """Per card and currency, the number and amount of the authorisations that are uncaptured and unexpired.
+
+    Only a payment with an approval in the last week can hold anything, so only those are replayed.
+    """
+    week = instant(as_of) - interval(RETAIL_VALIDITY), instant(as_of)
+    recent = operations.where(F.col("approved") & F.col("occurred_at").between(*week)).select("payment_id").distinct()
+    histories = checkpoint(lookup(operations.select(*REBUILD_COLUMNS), recent, "payment_id", how="left_semi"))
+    holding = (F.col("status") == "AUTHORIZED") & F.col("created_at").between(*week)
+    return rebuild_payments(histories).where(holding).groupBy("card_id", F.col("currency").alias("hold_currency")).agg(
         F.count("*").alias("holds"), F.sum("authorized_amount").alias("held")
     )
 
@@ -74,7 +80,7 @@ def available_balances(
 ) -> DataFrame:
     """Derive what each account can spend at a UTC time: its settled balance less the holds on its cards."""
     lake = Lakehouse(spark, data_dir, lake_dir)
-    holds = active_holds(rebuild_payments(lake.input("payment_operations")), as_of)
+    holds = active_holds(lake.input("payment_operations"), as_of)
     return subtract_holds(lake.input("accounts"), lake.input("cards"), holds)
 
 

@@ -20,18 +20,22 @@ SALE = ("card_id", "merchant_id", "amount", "currency")
 
 
 def repeated_sales(operations: DataFrame, within: timedelta) -> DataFrame:
-    """The approvals that closely follow one for the same card, merchant and amount under another payment id."""
+    """The approvals that closely follow one for the same card, merchant and amount.
+
+    Under the same payment id the repeat holds the money twice. As a ``new_payment`` it can also be captured twice.
+    """
     approved = operations.where(F.col("approved") & present(*SALE))
     approvals = operations_of(approved, "AUTHORIZE", "payment_id", "occurred_at", *SALE)
     sales = OrderedGroups.of(approvals, SALE, OPERATION_ORDER, drop_copies=True)
     earlier_payment, earlier_time = F.col("earlier.payment_id"), F.col("earlier.occurred_at")
-    repeats = (F.col("payment_id") != earlier_payment) & (F.col("occurred_at") <= earlier_time + interval(within))
+    repeats = F.col("occurred_at") <= earlier_time + interval(within)
     return sales.with_latest_before(earlier=F.struct("payment_id", "occurred_at")).rows().where(repeats).select(
         "operation_id",
         "payment_id",
         earlier_payment.alias("earlier_payment_id"),
         *SALE,
         millis_between(earlier_time, "occurred_at").alias("gap_ms"),
+        (F.col("payment_id") != earlier_payment).alias("new_payment"),
     )
 
 

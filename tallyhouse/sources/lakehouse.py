@@ -9,6 +9,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.contract import DATASETS, Dataset
+from tallyhouse.errors import ConfigurationError
 from tallyhouse.sources.filesystem import FileSystem
 from tallyhouse.sources.inputs import SCHEMAS, input_path, literal_frame, read_input
 from tallyhouse.sources.scratch import scratch_folder
@@ -37,6 +38,8 @@ class Lakehouse:
         self.root = str(lake_dir).rstrip("/") if lake_dir else scratch_folder(spark, "lake")
 
     def input(self, name: str) -> DataFrame:
+        if not self.data_dir:
+            raise ConfigurationError(f"this job needs a folder of input tables, to read {name} from")
         return read_input(self.spark, self.data_dir, name)
 
     def input_bytes(self, name: str) -> int:

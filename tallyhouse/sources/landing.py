@@ -9,15 +9,17 @@ A landing file is a plain file, or a folder of that name whose ``part-<n>`` file
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.contract import Dataset
 from tallyhouse.functions.common import holds
-from tallyhouse.functions.csv_text import QUOTE, ends_inside_quotes, parse_record, without_line_ending
+from tallyhouse.functions.csv_text import BOM, QUOTE, ends_inside_quotes, parse_record, without_bom, without_line_ending
 from tallyhouse.functions.money import or_zero
+from tallyhouse.functions.text import matches
 from tallyhouse.operators.groups import OrderedGroups, earlier_rows
 from tallyhouse.sources.inputs import SCHEMAS, literal_frame
 from tallyhouse.sources.scratch import checkpoint, measure
@@ -27,39 +29,59 @@ MAX_RECORD_LINES = 100_000
 
 HEADER_LINE = 1
 
-_LANDING_NAME = r"([^/]+)(?:/part-[0-9]+)?\z"
+_PART_NAME_FORM = r"part-[0-9]+"
+_GLOB_CHARACTER = r"[*?{}\[\]\\]"
 
 
 def located(text: DataFrame) -> DataFrame:
     """Tag the lines of a text source, batch or streaming, with the file and the split that they come from."""
-    path = F.col("_metadata.file_path")
-    return text.select(
-        F.regexp_extract(F.substring_index(path, "/", -2), _LANDING_NAME, 1).alias("file_name"),
-        F.struct(F.col("_metadata.file_name"), F.col("_metadata.file_block_start")).alias("split"),
-        F.concat("value", F.lit("\n")).alias("line_text"),
-    )
+    own_name = F.col("_metadata.file_name")
+    folder_name = F.split_part("_metadata.file_path", F.lit("/"), F.lit(-2))
+    in_uri = F.when(matches(own_name, _PART_NAME_FORM), folder_name).otherwise(own_name)
+    name = F.when(in_uri.contains("%"), F.url_decode(F.replace(in_uri, F.lit("+"), F.lit("%2B")))).otherwise(in_uri)
+    split = F.struct(own_name, "_metadata.file_block_start", "_metadata.file_size")
+    return text.select(name.alias("file_name"), split.alias("split"), "value")
 
 
 def numbered(lines: DataFrame) -> DataFrame:
-    """Turn :func:`located` lines into ``file_name``, ``line_no`` and ``line_text``, without shuffling them."""
+    """Turn :func:`located` lines into ``file_name``, ``line_no`` and ``line_text``, without shuffling them.
+
+    The text source drops a byte order mark and every LF. A file's size shows whether it had the former, and
+    whether its last line had the latter, so the lines come out exactly as they are in the file.
+    """
     lines = checkpoint(lines.withColumn("row_id", F.monotonically_increasing_id()))
-    splits = lines.groupBy("file_name", "split").agg(F.count("*").alias("lines"), F.min("row_id").alias("first_id"))
-    lines_before = or_zero(F.sum("lines").over(earlier_rows(["file_name"], ["split"])))
-    offsets = measure(splits.select("file_name", "split", (lines_before + 1 - F.col("first_id")).alias("offset")))
-    return lines.join(offsets.join_side, ["file_name", "split"]).select(
-        "file_name", (F.col("row_id") + F.col("offset")).alias("line_no"), "line_text"
+    splits = lines.groupBy("file_name", "split").agg(
+        F.count("*").alias("lines"), F.min("row_id").alias("first_id"), F.sum(F.octet_length("value")).alias("bytes")
+    )
+    whole_file, earlier_splits = Window.partitionBy("file_name"), earlier_rows(["file_name"], ["split"])
+    size = F.when(F.col("split.file_block_start") == 0, F.col("split.file_size")).otherwise(0)
+    places = splits.select(
+        "file_name",
+        "split",
+        (or_zero(F.sum("lines").over(earlier_splits)) + 1 - F.col("first_id")).alias("offset"),
+        F.sum("lines").over(whole_file).alias("last_line"),
+        F.sum(size - F.col("bytes") - F.col("lines")).over(whole_file).alias("unexplained_bytes"),
+    )
+    line_no, unexplained = F.col("row_id") + F.col("offset"), F.col("unexplained_bytes")
+    opening = F.when((line_no == HEADER_LINE) & (unexplained > 0), BOM)
+    ending = F.when((line_no < F.col("last_line")) | (unexplained % len(BOM.encode()) == 0), "\n")
+    return lines.join(measure(places).join_side, ["file_name", "split"]).select(
+        "file_name", line_no.alias("line_no"), F.concat_ws("", opening, "value", ending).alias("line_text")
     )
 
 
 def read_lines(spark: SparkSession, folder: str, names: Sequence[str]) -> DataFrame:
-    """The numbered lines of some files in a landing folder, each ending in LF, without byte order mark."""
+    """The numbered lines of some files in a landing folder, in the form of the table ``landing_lines``."""
     if not names:
         return literal_frame(spark, [], SCHEMAS["landing_lines"])
-    return numbered(located(spark.read.text([f"{folder}/{name}" for name in names], lineSep="\n")))
+    paths = [re.sub(_GLOB_CHARACTER, r"\\\g<0>", f"{folder}/{name}") for name in names]
+    return numbered(located(spark.read.text(paths, lineSep="\n")))
 
 
 def assemble_records(lines: DataFrame) -> DataFrame:
     """``file_name``, first ``line_no`` and ``record`` text of every record and header; empty lines give none."""
+    text = F.col("line_text")
+    lines = lines.withColumn("line_text", F.when(F.col("line_no") == HEADER_LINE, without_bom(text)).otherwise(text))
     continued = measure(_lines_of_long_records(lines))
     records = lines
     if continued.count:
@@ -72,7 +94,7 @@ def assemble_records(lines: DataFrame) -> DataFrame:
             .withColumnRenamed("first_line", "line_no")
         )
         records = lines.join(continued.join_side, line_key, "left_anti").unionByName(long_records)
-    records = records.where(~F.col("line_text").isin("", "\n", "\r\n"))
+    records = records.where(~text.isin("", "\n", "\r\n"))
     return checkpoint(records.select("file_name", "line_no", without_line_ending("line_text").alias("record")))
 
 

@@ -17,6 +17,7 @@ from tallyhouse.sources.lakehouse import Lakehouse
 
 MIN_DELIVERIES = 3
 BYTES_PER_DELIVERY = 256 * 2**30
+BYTES_PER_STATE_PARTITION = 64 * 2**20
 
 
 def start_stream(
@@ -36,6 +37,22 @@ def start_stream(
     return writer.start(checkpointLocation=lake.folder(f"streams/{name}/checkpoint"))
 
 
+def session_for_state(spark: SparkSession, feed_bytes: int) -> SparkSession:
+    """A copy of a session in which to replay a feed of some size through a stateful stream.
+
+    Adaptive execution cannot resize state, and each partition of it costs a commit in every batch, so their
+    number is chosen from the size of a delivery. Batches without data would only evict state, and are skipped.
+    """
+    session = spark.newSession()
+    for name, value in spark.conf.getAll.items() - session.conf.getAll.items():
+        if spark.conf.isModifiable(name) or name.startswith("spark.tallyhouse."):
+            session.conf.set(name, value)
+    partitions = math.ceil(min(feed_bytes, BYTES_PER_DELIVERY) / BYTES_PER_STATE_PARTITION)
+    session.conf.set("spark.sql.shuffle.partitions", max(partitions, spark.sparkContext.defaultParallelism))
+    session.conf.set("spark.sql.streaming.noDataMicroBatches.enabled", False)
+    return session
+
+
 def read_feed(spark: SparkSession, inbox: str, table: str) -> DataFrame:
     """The Parquet files that appear in a folder, as a stream with an input table's schema."""
     return spark.readStream.schema(SCHEMAS[table]).parquet(inbox, recursiveFileLookup=True)

@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from datetime import timedelta
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -15,12 +17,25 @@ from tallyhouse.plans.risk.screening import positive_yen
 from tallyhouse.plans.service_views import operations_of
 from tallyhouse.policy import DEFAULT_LIMITS, RiskLimits
 from tallyhouse.sources.lakehouse import Lakehouse
-from tallyhouse.streaming.feeds import replay, start_stream
+from tallyhouse.streaming.feeds import replay, session_for_state, start_stream
 
 STREAM = "velocity"
 WINDOWS = "streams/velocity/windows"
 
 
+def _with_fewer_copies(rows: DataFrame) -> DataFrame:
+    """Drop the copies within each Arrow batch.
+
+    A stream's ``dropDuplicates`` does nothing before its shuffle, so a redelivery storm would all go to one task.
+    """
+
+    def distinct(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield from pa.table(batch).group_by(batch.schema.names, use_threads=False).aggregate([]).to_batches()
+
+    return rows.mapInArrow(distinct, rows.schema)
+
+
 def card_windows(
     operations: DataFrame, limits: RiskLimits = DEFAULT_LIMITS, max_lateness: timedelta | None = None
 ) -> DataFrame:
@@ -32,6 +47,7 @@ def card_windows(
     event_time = F.timestamp_millis(epoch_millis("occurred_at")).alias("event_time")
     with_card = operations.where(present("card_id"))
     requests = operations_of(with_card, "AUTHORIZE", "card_id", event_time, positive_yen().alias("yen"))
+    requests = _with_fewer_copies(requests)
     if max_lateness is not None:
         requests = requests.withWatermark("event_time", f"{max_lateness.total_seconds():.0f} seconds")
     windows = (
@@ -76,9 +92,10 @@ def stream_card_velocity(spark: SparkSession, data_dir: str, lake_dir: str | Non
     lake = Lakehouse(spark, data_dir, lake_dir)
     operations = lake.input("payment_operations")
     lateness = observed_lateness(operations)
+    stateful = Lakehouse(session_for_state(spark, lake.input_bytes("payment_operations")), data_dir, lake.root)
 
     def start(feed: DataFrame) -> StreamingQuery:
         return start_velocity(lake, feed, max_lateness=lateness)
 
-    replay(lake, STREAM, "payment_operations", F.col("received_at"), start)
+    replay(stateful, STREAM, "payment_operations", F.col("received_at"), start)
     return lake.table(WINDOWS).read(or_like=card_windows(operations))

@@ -17,7 +17,8 @@ MONEY = [
 ]
 TIMES = [
     None, "2026-03-08T02:30:00Z", "2026-03-02T12:59:59Z", "2026-03-02T13:00:00Z", "2026-02-30T00:00:00Z",
-    "2026-03-02T24:00:00Z", "2026-03-02T03:00:60Z", "2026-03-02 03:00:00", "2026-04-16T00:00:00Z", "1500-01-01T00:00:00Z",
+    "2026-03-02T24:00:00Z", "2026-03-02T03:00:60Z", "2026-03-02 03:00:00", "2026-04-16T00:00:00Z",
+    "1500-01-01T00:00:00Z",
 ]
 DATES = [None, "2026-03-19", "2026-05-01", "2024-02-29", "2026-02-29", "2026-3-2", "2026-03-02\n", "0000-01-01", "-"]
 INTEGERS = [None, "101", "-1", "007", "1234567890", "1.0", ""]
@@ -106,7 +107,8 @@ class AwkwardTables:
     def _raw(self, dataset, count):
         pools = {"currency": CURRENCIES}
         for names, pool in zip(
-            (dataset.money, dataset.times, dataset.dates, dataset.integers), (MONEY, TIMES, DATES, INTEGERS), strict=True
+            (dataset.money, dataset.times, dataset.dates, dataset.integers), (MONEY, TIMES, DATES, INTEGERS),
+            strict=True
         ):
             pools |= dict.fromkeys(names, pool)
         built = []
@@ -134,8 +136,12 @@ class AwkwardTables:
             layouts = [columns, columns, [*columns, "tier"], columns[:-1], [columns[0], *columns], columns[::-1]]
             for number, layout in enumerate(layouts if dataset is PAYMENTS else layouts[:3]):
                 batch = f"B2026050100{number}"
-                records = [row | {"batch_id": batch, "schema_version": "1", "tier": "a,b"} for row in self._raw(dataset, 16)]
-                text = rows.csv_text(layout, records, self.pick(["\n", "\r\n"])) + self.pick(["", "\n\r\n", "cut", " \n"])
+                records = [
+                    row | {"batch_id": batch, "schema_version": "1", "tier": "a,b"} for row in self._raw(dataset, 16)
+                ]
+                text = rows.csv_text(layout, records, self.pick(["\n", "\r\n"])) + self.pick(
+                    ["", "\n\r\n", "cut", " \n"]
+                )
                 files[rows.file_name(dataset.name, "2026-04-30", batch)] = self.pick(["", BOM]) + text
             files[rows.file_name(dataset.name, "2026-02-30", "B20260502001")] = ",".join(columns)
             files[rows.file_name(dataset.name, "2026-05-03", "B20260503001", 2)] = rows.csv_text(columns, stored[:3])
@@ -148,9 +154,12 @@ class AwkwardTables:
             start = self.pick([datetime(2026, 3, 8, 2), datetime(2026, 4, 24), datetime(2026, 4, 28, 12, 45)])
             for kind, at in zip(usual, self._times(len(usual), start), strict=True):
                 kind = self._mostly(kind, [*vocabulary.OPERATION_TYPES, "REVERSE", "capture"], 0.85)
-                amount = {"AUTHORIZE": self.pick([5000, 1_500_000]), "REFUND": self.pick([50, 500, 2500, 4000])}.get(kind)
+                amount = {
+                    "AUTHORIZE": self.pick([5000, 1_500_000]), "REFUND": self.pick([50, 500, 2500, 4000])
+                }.get(kind)
                 row = rows.operation(
-                    uuid(self.random.getrandbits(40)), kind, self._mostly(amount, [None, 0, -5, "0.005", 6000], 0.9), at,
+                    uuid(self.random.getrandbits(40)), kind, self._mostly(amount, [None, 0, -5, "0.005", 6000], 0.9),
+                    at,
                     payment_id=payment_id,
                     correlation_id=self._mostly(f"trace{number}", [None, f"trace{number + 1}"], 0.85),
                     received_at=at + self._mostly(timedelta(0), [timedelta(days=40), timedelta(days=-3)]),
@@ -163,19 +172,25 @@ class AwkwardTables:
                         "merchant_id": self._one_of("m", 6), "terminal_id": self._one_of("t", 4),
                     }
                 built.append(row)
-        burst = (rows.operation(f"b{n}", "AUTHORIZE", 5, rows.after(minutes=n // 2 * 10), payment_id=f"b{n}") for n in range(18))
+        burst = (
+            rows.operation(f"b{n}", "AUTHORIZE", 5, rows.after(minutes=n // 2 * 10), payment_id=f"b{n}")
+            for n in range(18)
+        )
         return [*built, *burst]
 
     def _events(self):
         payloads = [
-            None, "", "[]", "null", '"text"', '{"risk":{"score":1}} and more', '{"issuer":{"responseCode":"00"},"risk":',
+            None, "", "[]", "null", '"text"', '{"risk":{"score":1}} and more',
+            '{"issuer":{"responseCode":"00"},"risk":',
             '{"issuer":{"responseCode":"57"},"risk":{"score":41,"rules":["A","B","A",7,null,["C"]]}}',
             ' {\n"risk": {"rules": [], "score": -3}, "other": [1, {}], "issuer": {"responseCode": "00"}} ',
             '{"issuer":{"responseCode":57},"risk":{"score":"41","rules":"A"}}',
             '{"issuer":"57","risk":{"score":4.5,"rules":{"a":"A"}}}',
             '{"issuer":null,"risk":[{"score":1}]}',
         ]
-        walk = ["RECEIVED", "VALIDATED", "RISK_CHECK", "AUTHORIZED", "CAPTURED", "CLEARED", "SETTLED", "REFUNDED", "FAILED"]
+        walk = [
+            "RECEIVED", "VALIDATED", "RISK_CHECK", "AUTHORIZED", "CAPTURED", "CLEARED", "SETTLED", "REFUNDED", "FAILED"
+        ]
         trails = [("PAYMENT", payment_id, walk[: self.pick([1, 4, 4, 6, 9])]) for payment_id in PAYMENT_IDS[5:]]
         trails += [("CARD", f"card{number}", ["BLOCKED", "ACTIVE"] * number) for number in range(13)]
         strays = [*vocabulary.PAYMENT_STATES, *vocabulary.CARD_STATUSES, "DECLINED", "EXPIRED", "authorized"]
@@ -199,7 +214,9 @@ class AwkwardTables:
         ids = [json.dumps(uuid(10)), json.dumps(uuid(10).upper()), "null", "7", '"shop"']
         payment = {
             "cardId": ids, "merchantId": ids, "terminalId": ids, "note": ['"x"', "[1]"],
-            "amount": ["100", "100.0", "1e2", '"100"', "100.5", "0.001", "0", "-1", "99999999999999", "100000000000000"],
+            "amount": [
+                "100", "100.0", "1e2", '"100"', "100.5", "0.001", "0", "-1", "99999999999999", "100000000000000"
+            ],
             "currency": ['"JPY"', '"USD"', '"USD"', '"GBP"', '"jpy"', "392"],
         }
         enrolment = {
@@ -214,7 +231,8 @@ class AwkwardTables:
                 rows.request(
                     number, body(enrolment if endpoint == "POST /cards" else payment), at, endpoint=endpoint,
                     idempotency_key=self._mostly("key", [None, "", " \t\v", "　", "k" * 255, "k" * 256, "KEY"]),
-                    completed_at=self._mostly(at + self.pick(SHORT_GAPS), [None]), correlation_id=self._one_of("Trace", 9),
+                    completed_at=self._mostly(at + self.pick(SHORT_GAPS), [None]),
+                    correlation_id=self._one_of("Trace", 9),
                 )
             )
         return built
@@ -223,7 +241,8 @@ class AwkwardTables:
         return rows.card(
             f"card{number}", account_id=f"account{self.random.randrange(9)}", card_token=f"tok_{number % 8}",
             status=self._mostly("ACTIVE", [*vocabulary.CARD_STATUSES, "active"], 0.6),
-            pan_masked=self._mostly(rows.MASKED_PAN, [PAN]), created_at=self.pick([rows.START, datetime(2026, 3, 7, 12)]),
+            pan_masked=self._mostly(rows.MASKED_PAN, [PAN]),
+            created_at=self.pick([rows.START, datetime(2026, 3, 7, 12)]),
             expiry_month=self.pick([0, 3, 4, 12, 13]), expiry_year=self.pick([26, 2026, 2026, 2030, 2**31 - 1]),
         )
 
@@ -241,5 +260,6 @@ class AwkwardTables:
         ]
         return rows.merchant(
             f"m{number}", mcc=self.pick(MCCS), country=self.pick(["JP", "JPN"]), acquirer_id=self._one_of("bank", 2),
-            status=self._mostly("ACTIVE", ["SUSPENDED", "?"]), terminals=self._mostly(terminals, [None, [], [None]], 0.6),
+            status=self._mostly("ACTIVE", ["SUSPENDED", "?"]),
+            terminals=self._mostly(terminals, [None, [], [None]], 0.6),
         )

@@ -1,8 +1,9 @@
 import pytest
 
 from tallyhouse.cli import EXIT_FAILED, EXIT_NEEDS_ATTENTION, main
+from tallyhouse.contract import CLEARING
 from tallyhouse.plans.cards.enrolment import KEY_VARIABLE
-from tests.rows import clearing, entry, values
+from tests.rows import clearing, csv_text, entry, file_name, values
 
 
 @pytest.fixture(autouse=True)
@@ -22,3 +23,12 @@ def test_the_exit_code_tells_a_scheduler_what_happened(lake_with, monkeypatch):
     assert main(["silver_build", *folders, "--dataset", "ledger_entries"]) == EXIT_NEEDS_ATTENTION
     monkeypatch.setenv(KEY_VARIABLE, " ")
     assert main(["card_tokenisation", *folders]) == EXIT_FAILED
+
+
+def test_a_lakehouse_can_start_from_nothing_but_a_landing_folder(tmp_path, capsys):
+    (tmp_path / file_name("clearing")).write_text(csv_text(CLEARING.columns, [clearing(merchant_id="diner")]))
+    lake = ["--lake", str(tmp_path / "_lake")]
+    assert main(["bronze_ingest", *lake, "--landing-dir", str(tmp_path)]) == 0
+    assert main(["top_merchants", *lake]) == 0
+    assert "diner" in capsys.readouterr().out
+    assert main(["card_status_history", *lake]) == EXIT_FAILED

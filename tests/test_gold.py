@@ -28,7 +28,9 @@ from tests.rows import (
 
 def test_marts_are_stored_with_their_lineage_and_rebuilt_as_a_whole(lake_with):
     refund = {name: f"-{clearing()[name]}" for name in CLEARING.money} | {"transaction_type": "REFUND"}
-    lake = lake_with(raw_clearing=[clearing(source_file="b"), clearing("c2", source_file="b"), clearing("c3", **refund)])
+    lake = lake_with(
+        raw_clearing=[clearing(source_file="b"), clearing("c2", source_file="b"), clearing("c3", **refund)]
+    )
     assert values(run(gold_build, lake)) == values(run(gold_build, lake))
     (revenue,) = read_gold(lake, "merchant_revenue").collect()
     assert (revenue.purchase_count, revenue.refund_count, revenue.net_to_merchant) == (2, 1, 4835)
@@ -85,7 +87,9 @@ def test_a_sound_day_passes_all_nine_checks(lake_with):
 
 def test_all_nine_checks_can_fail_at_once(lake_with):
     lake = lake_with(
-        raw_payments=[payment("uncleared", auth_code=PAN), payment("uncleared", auth_code=PAN, ingested_at=LATER_STAMP)],
+        raw_payments=[
+            payment("uncleared", auth_code=PAN), payment("uncleared", auth_code=PAN, ingested_at=LATER_STAMP)
+        ],
         raw_ledger_entries=[entry(journal_id=PAN)],
         raw_clearing=[clearing(scheme_fee="16", issuer_id=PAN)],
         raw_settlement=[statement_line(batch_id=None)],

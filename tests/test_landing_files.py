@@ -11,7 +11,7 @@ from tallyhouse.functions.csv_text import BOM
 from tallyhouse.operators.groups import GROUP_ROWS_SETTING
 from tallyhouse.sources.file_writer import stage_lines, write_contract_files
 from tallyhouse.sources.inputs import literal_frame
-from tallyhouse.sources.landing import assemble_records, contract_rows, read_records
+from tallyhouse.sources.landing import assemble_records, contract_rows, read_lines, read_records
 from tests.rows import by_key, csv_text, file_name, frame, landing_lines, settings, values
 
 NAME = file_name("settlement")
@@ -43,6 +43,16 @@ def test_records_survive_splits_in_the_middle_of_quoted_fields(spark, tmp_path,
         assert read_back(spark, tmp_path) == as_rows(records)
 
 
+def test_a_folder_reads_as_exactly_the_lines_in_it(spark, tmp_path):
+    texts = [start + "héader\r\n\nlone\rcr" + end for start in ("", BOM) for end in ("", "\r", "\n", "\n\n")]
+    files = {f"odd [name] {number}%.txt": text for number, text in enumerate(texts)}
+    for name, text in files.items():
+        (tmp_path / name).write_bytes(text.encode())
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": 7}):
+        lines = read_lines(spark, str(tmp_path), list(files))
+    assert values(lines) == values(frame(spark, "landing_lines", landing_lines(files)))
+
+
 def test_a_long_file_is_laid_out_in_parts_that_read_as_one(spark, tmp_path):
     records = tangled_records(30)
     text = csv_text(SETTLEMENT.columns, records)

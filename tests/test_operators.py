@@ -142,7 +142,9 @@ def test_the_first_row_per_key_is_chosen_before_the_shuffle(spark, capsys):
 
 
 def test_a_hot_key_s_lookup_is_split_even_when_the_other_side_was_just_grouped(spark, capsys):
-    facts = spark.range(0, 60_000, 1, 8).select("id", F.when(F.col("id") % 10 > 0, 0).otherwise(F.col("id")).alias("key"))
+    facts = spark.range(0, 60_000, 1, 8).select(
+        "id", F.when(F.col("id") % 10 > 0, 0).otherwise(F.col("id")).alias("key")
+    )
     sizes = spark.range(0, 60_000, 1, 8).groupBy((F.col("id") * 10).alias("key")).count()
     as_if_large = {
         "spark.sql.autoBroadcastJoinThreshold": -1,

@@ -47,7 +47,9 @@ def scored_sample(spark, sample_data):
 
 def test_the_model_ranks_and_is_calibrated_on_requests_it_has_not_seen(scored_sample):
     lake, scored = scored_sample
-    declines, approvals = (sorted(chance for declined, chance in scored.values() if declined == side) for side in (True, False))
+    declines, approvals = (
+        sorted(chance for declined, chance in scored.values() if declined == side) for side in (True, False)
+    )
     wins = sum(bisect_left(approvals, chance) + bisect_right(approvals, chance) for chance in declines) / 2
     area = wins / len(declines) / len(approvals)
     assert area > 0.72
@@ -57,7 +59,8 @@ def test_the_model_ranks_and_is_calibrated_on_requests_it_has_not_seen(scored_sa
 
 def test_scores_depend_on_neither_the_answers_nor_what_comes_later(scored_sample, sample_data, lake_with):
     operations, merchants = (
-        pq.read_table(sample_data / "sf0.1" / f"{name}.parquet").to_pylist() for name in ("payment_operations", "merchants")
+        pq.read_table(sample_data / "sf0.1" / f"{name}.parquet").to_pylist()
+        for name in ("payment_operations", "merchants")
     )
     refused = {"approved": False, "auth_code": None, "issuer_response_code": "05"}
     altered = [

@@ -9,7 +9,19 @@ from tallyhouse.contract import CLEARING, PAYMENTS
 from tallyhouse.sources.table import Table
 from tallyhouse.streaming import bronze, captures, consumer, life_cycle, revenue, velocity
 from tallyhouse.streaming.feeds import read_feed
-from tests.rows import LATER_STAMP, after, by_key, clearing, csv_text, event, file_name, frame, operation, payment, values
+from tests.rows import (
+    LATER_STAMP,
+    after,
+    by_key,
+    clearing,
+    csv_text,
+    event,
+    file_name,
+    frame,
+    operation,
+    payment,
+    values,
+)
 
 
 @pytest.fixture

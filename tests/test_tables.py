@@ -41,7 +41,9 @@ def test_every_version_stays_readable_and_can_be_restored(open_table, rows):
     assert values(table.read()) == {("a", MONDAY, 1): 1}
     assert table.mark("feed") is None
     assert table.read_version(1).count() == 2
-    assert by_key(table.history(), "version", "operation", "rows") == {0: ("LOAD", 1), 1: ("APPEND", 1), 2: ("RESTORE", 0)}
+    assert by_key(table.history(), "version", "operation", "rows") == {
+        0: ("LOAD", 1), 1: ("APPEND", 1), 2: ("RESTORE", 0)
+    }
 
 
 def test_upserts_replace_by_key_and_new_keys_are_appended_once(open_table, rows):
