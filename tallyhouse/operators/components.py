@@ -2,8 +2,8 @@
 
 In each pass every node is renamed after the lowest-hashed node that it is seen to be connected to, and edges
 inside one name are dropped. That removes a constant share of the nodes whatever the graph's shape, so even one
-long chain takes a logarithmic number of passes. Tasks look along all the edges that they hold, not only at
-direct neighbours, and most graphs are done in one or two.
+long chain takes a logarithmic number of passes. Tasks are given ranges of ids and look along all the edges that
+they hold, so a graph whose links join ids of about the same age is done in two or three.
 """
 
 from __future__ import annotations
@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.joins import lookup
-from tallyhouse.sources.scratch import checkpoint, measure
+from tallyhouse.sources.scratch import checkpoint, spill
 
 # The most edges that a task holds in memory at a time.
 EDGES_AT_ONCE = 500_000
@@ -27,13 +27,13 @@ def connected_components(edges: DataFrame, edges_at_once: int = EDGES_AT_ONCE) -
 
     A component is named after one of its nodes.
     """
-    remaining = measure(_proper(edges.toDF("a", "b")))
+    remaining = spill(_proper(edges.toDF("a", "b")))
     labels = remaining.rows.limit(0).toDF("node", "component")
     salt = 0
     while remaining.count:
         renames = checkpoint(_renames(remaining.rows, salt, edges_at_once))
         labels = checkpoint(_renamed(labels, "component", renames)) if salt else renames.toDF("node", "component")
-        remaining = measure(_proper(_renamed(_renamed(remaining.rows, "a", renames), "b", renames)))
+        remaining = spill(_proper(_renamed(_renamed(remaining.rows, "a", renames), "b", renames)))
         salt += 1
     return labels
 
@@ -49,7 +49,8 @@ def _renamed(rows: DataFrame, column: str, renames: DataFrame) -> DataFrame:
 
 
 def _renames(edges: DataFrame, salt: int, edges_at_once: int) -> DataFrame:
-    hashed = edges.withColumns({f"{end}_hash": F.xxhash64(end, F.lit(salt)) for end in ("a", "b")})
+    nearby = edges.repartitionByRange("a", "b").sortWithinPartitions("a")
+    hashed = nearby.withColumns({f"{end}_hash": F.xxhash64(end, F.lit(salt)) for end in ("a", "b")})
     seen = hashed.mapInPandas(_local_leaders(edges_at_once), "node string, leader string, leader_hash bigint")
     return seen.groupBy("node").agg(F.min(F.struct("leader_hash", "leader"))["leader"].alias("leader"))
 

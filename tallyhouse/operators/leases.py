@@ -15,7 +15,7 @@ from tallyhouse.functions.common import holds
 from tallyhouse.functions.dates import interval
 from tallyhouse.operators.groups import POSITION, OrderedGroups, earlier_rows
 from tallyhouse.operators.joins import lookup, union_all
-from tallyhouse.sources.scratch import checkpoint, measure
+from tallyhouse.sources.scratch import checkpoint, spill
 
 # In a light group each row goes through the rows before it, so light groups are kept short.
 LEASE_ROWS = 2048
@@ -71,11 +71,11 @@ def _reachable(starts: DataFrame, links: DataFrame) -> DataFrame:
 
     Links are joined to themselves to span 2, 4, 8... leases, so ten years of daily leases take twelve passes.
     """
-    reached, jumps = checkpoint(starts), measure(links)
+    reached, jumps = checkpoint(starts), spill(links)
     while jumps.count:
         further = jumps.rows.join(reached, POSITION, "left_semi").select(F.col("_next").alias(POSITION))
         reached = checkpoint(union_all([reached, further]))
         second_leg = jumps.join_side.select(F.col(POSITION).alias("_next"), F.col("_next").alias("_beyond"))
         doubled = lookup(jumps.rows, second_leg, "_next", how="inner")
-        jumps = measure(doubled.select(POSITION, F.col("_beyond").alias("_next")))
+        jumps = spill(doubled.select(POSITION, F.col("_beyond").alias("_next")))
     return reached

@@ -1,24 +1,19 @@
 WITH RECURSIVE mentions AS (SELECT DISTINCT payment_id, correlation_id FROM payment_operations),
-links AS (
-    SELECT DISTINCT one.correlation_id AS source, other.correlation_id AS target
-    FROM mentions AS one
-    JOIN mentions AS other USING (payment_id)
-    WHERE source IS NOT NULL AND target IS NOT NULL
-),
-reach AS (
-    FROM links
-    UNION SELECT reach.source, links.target FROM reach JOIN links ON links.source = reach.target
-),
-members AS (
-    SELECT payment_id, coalesce('id ' || min(root), 'payment ' || payment_id) AS root, coalesce(max(ids), 0) AS ids
-    FROM mentions
-    LEFT JOIN (SELECT source, min(target) AS root, count(*) AS ids FROM reach GROUP BY ALL) ON source = correlation_id
+spread (payment_id, group_id) USING KEY (payment_id) AS (
+    SELECT DISTINCT payment_id, payment_id FROM mentions
+    UNION ALL
+    SELECT payment_id, min(offered)
+    FROM (SELECT correlation_id, min(group_id) AS offered FROM spread JOIN mentions USING (payment_id) GROUP BY ALL)
+    JOIN mentions USING (correlation_id)
+    JOIN recurring.spread AS known USING (payment_id)
+    WHERE offered < known.group_id
     GROUP BY payment_id
 )
-SELECT
-    payment_id,
-    min(payment_id) OVER (PARTITION BY root) AS group_id,
-    count(*) OVER (PARTITION BY root) AS group_payments,
-    ids AS group_correlations,
-    group_payments = 1 AND ids = 1 AS traceable
-FROM members
+SELECT payment_id, group_id, group_payments, group_correlations, group_payments * group_correlations = 1 AS traceable
+FROM spread
+JOIN (
+    SELECT group_id, count(DISTINCT payment_id) AS group_payments, count(DISTINCT correlation_id) AS group_correlations
+    FROM spread
+    JOIN mentions USING (payment_id)
+    GROUP BY ALL
+) USING (group_id)

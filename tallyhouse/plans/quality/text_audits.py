@@ -7,14 +7,14 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.contract import Dataset
+from tallyhouse.contract import DATASETS, Dataset
 from tallyhouse.functions.cards import PAN_LIKE_FORM, holds_pan, mask_pans
 from tallyhouse.functions.ids import UUID7_FORM
 from tallyhouse.functions.money import is_yen
 from tallyhouse.functions.text import matches
 from tallyhouse.operators.joins import union_all
 from tallyhouse.operators.rules import violations
-from tallyhouse.plans.silver.build import all_silver
+from tallyhouse.plans.silver.build import read_silver
 from tallyhouse.sources.lakehouse import Lakehouse
 from tallyhouse.sources.scratch import checkpoint, measure
 
@@ -40,18 +40,20 @@ def _key_hash(dataset: Dataset) -> Column:
     return F.hash(dataset.key[0])
 
 
-def scan_for_pans(bronze: Mapping[Dataset, DataFrame], silver: Mapping[Dataset, DataFrame]) -> DataFrame:
-    """Count :func:`pan_hits` per layer, dataset and column.
-
-    Silver's text is Bronze's, so only the keys with a hit in Bronze can have one in Silver.
-    """
-    in_bronze = checkpoint(union_all(pan_hits(rows, dataset) for dataset, rows in bronze.items()))
+def hits_by_layer(lake: Lakehouse) -> dict[str, DataFrame]:
+    """The :func:`pan_hits` of Bronze and of Silver, where only a key with a hit in Bronze can have one."""
+    in_bronze = checkpoint(union_all(pan_hits(rows, dataset) for dataset, rows in lake.all_raw().items()))
     leaking = measure(in_bronze.select("key").distinct()).join_side
-    in_silver = union_all(
-        pan_hits(rows.join(leaking, _key_hash(dataset) == F.col("key"), "left_semi"), dataset)
-        for dataset, rows in silver.items()
-    )
-    layers = {"BRONZE": in_bronze, "SILVER": in_silver}
+
+    def in_silver(dataset: Dataset) -> DataFrame:
+        same_key = _key_hash(dataset) == F.col("key")
+        return pan_hits(read_silver(lake, dataset, lambda rows: rows.join(leaking, same_key, "left_semi")), dataset)
+
+    return {"BRONZE": in_bronze, "SILVER": union_all(map(in_silver, DATASETS))}
+
+
+def count_hits(layers: Mapping[str, DataFrame]) -> DataFrame:
+    """The hits and the files with hits, per layer, dataset and column."""
     hits = union_all(rows.withColumn("layer", F.lit(layer)) for layer, rows in layers.items())
     return hits.groupBy("layer", "dataset", "column_name").agg(
         F.count_if("whole").alias("whole_hits"),
@@ -88,8 +90,7 @@ def count_convention_breaches(raw: Mapping[Dataset, DataFrame]) -> DataFrame:
 
 def raw_pan_scan(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
     """Sweep every text column of Bronze and Silver for values that look like a full card number."""
-    lake = Lakehouse(spark, data_dir, lake_dir)
-    return scan_for_pans(lake.all_raw(), all_silver(lake))
+    return count_hits(hits_by_layer(Lakehouse(spark, data_dir, lake_dir)))
 
 
 def text_convention_audit(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:

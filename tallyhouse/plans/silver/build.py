@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from tallyhouse.contract import CLEARING, DATASETS, LEDGER_ENTRIES, PAYMENTS, SETTLEMENT, Dataset, datasets_named
 from tallyhouse.functions.dates import run_stamp
 from tallyhouse.functions.ids import id_shard
+from tallyhouse.operators.groups import Transform
 from tallyhouse.operators.rules import RuleBook
 from tallyhouse.plans.silver.balance import describe_unbalanced, find_unbalanced, with_balance_flag
 from tallyhouse.plans.silver.conform import conform, quarantine, safe_to_store
@@ -53,10 +54,13 @@ def silver_partitioning(dataset: Dataset) -> Partitioning:
     return "business_date" if "business_date" in dataset.key else id_shard(dataset.id_column)
 
 
-def read_silver(lake: Lakehouse, dataset: Dataset) -> DataFrame:
-    """A dataset's cleaned rows, published or not: as stored if that is up to date, else straight from Bronze."""
+def read_silver(lake: Lakehouse, dataset: Dataset, keys: Transform = lambda rows: rows) -> DataFrame:
+    """A dataset's cleaned rows, published or not: as stored if that is up to date, else straight from Bronze.
+
+    ``keys`` picks rows by their business key. It is applied first, so that the others are never shuffled.
+    """
     stored = lake.current(f"silver/{dataset.name}", [dataset])
-    return stored.read() if stored else conform(lake.raw(dataset), dataset)
+    return keys(stored.read()) if stored else conform(keys(lake.raw(dataset)), dataset)
 
 
 def read_quarantine(lake: Lakehouse, dataset: Dataset) -> DataFrame:

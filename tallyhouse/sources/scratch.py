@@ -72,3 +72,15 @@ def measure(rows: DataFrame, **aggregates: Column) -> Measured:
     saved = checkpoint(rows.observe(observation, F.count("*").alias("_rows"), *figures))
     observed = dict(observation.get)
     return Measured(saved, observed.pop("_rows"), observed)
+
+
+def spill(rows: DataFrame) -> Measured:
+    """Write rows to a scratch table, for the state that a loop carries from pass to pass.
+
+    A checkpoint keeps the planner's size estimate. Every join multiplies that, until after a dozen passes the
+    number alone takes minutes to compute. A written table starts again from its real size.
+    """
+    spark, observation = rows.sparkSession, Observation()
+    folder = scratch_folder(spark, "pass")
+    rows.observe(observation, F.count("*").alias("rows")).write.parquet(folder)
+    return Measured(spark.read.schema(rows.schema).parquet(folder), observation.get["rows"], {})

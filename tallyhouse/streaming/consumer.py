@@ -16,6 +16,7 @@ from tallyhouse.functions.json_text import is_json_object
 from tallyhouse.operators.joins import union_all
 from tallyhouse.session import side_by_side
 from tallyhouse.sources.lakehouse import Lakehouse
+from tallyhouse.sources.scratch import checkpoint
 from tallyhouse.streaming.feeds import replay, start_stream
 from tallyhouse.vocabulary import PAYMENT_STATES
 
@@ -36,15 +37,15 @@ def start_consumer(lake: Lakehouse, events: DataFrame, every: str | None = None)
     """Store each event once and whole, among the processed ones or the dead letters."""
 
     def store(name: str, rows: DataFrame) -> None:
-        lake.table(name, id_shard("audit_event_id")).append_new(rows.distinct(), ["audit_event_id"])
+        lake.table(name, id_shard("audit_event_id")).append_new(rows, ["audit_event_id"])
 
     def consume(batch: DataFrame, _: int) -> None:
-        sound = F.col("outcome") == "PROCESSED"
+        judged, sound = checkpoint(with_outcome(batch.distinct())), F.col("outcome") == "PROCESSED"
         side_by_side(
-            lake.spark, lambda: store(PROCESSED, batch.where(sound)), lambda: store(DEAD_LETTERS, batch.where(~sound))
+            lake.spark, lambda: store(PROCESSED, judged.where(sound)), lambda: store(DEAD_LETTERS, judged.where(~sound))
         )
 
-    return start_stream(lake, STREAM, with_outcome(events), consume, every)
+    return start_stream(lake, STREAM, events, consume, every)
 
 
 def stream_event_consumer(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:

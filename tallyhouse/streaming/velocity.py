@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tallyhouse.functions.common import present
-from tallyhouse.functions.dates import epoch_millis, from_epoch_millis, millis_between
+from tallyhouse.functions.dates import EPOCH, epoch_millis, from_epoch_millis, millis_between
 from tallyhouse.functions.money import total
 from tallyhouse.plans.risk.screening import positive_yen
 from tallyhouse.plans.service_views import operations_of
@@ -80,11 +80,14 @@ def start_velocity(
     return start_stream(lake, STREAM, card_windows(operations, limits, max_lateness), store, every, "update")
 
 
-def observed_lateness(operations: DataFrame) -> timedelta:
-    """A delay by which no operation in a table lags behind one that was received before it."""
+def observed_lateness(operations: DataFrame) -> timedelta | None:
+    """A delay by which no operation in a table lags behind one that was received before it.
+
+    None if an operation is dated 1970 or earlier, as by a clock never set: any watermark would drop that.
+    """
     transit = millis_between("occurred_at", "received_at")
-    (spread,) = operations.agg(F.max(transit) - F.min(transit)).first()
-    return timedelta(minutes=1, milliseconds=spread or 0)
+    spread, earliest = operations.agg(F.max(transit) - F.min(transit), F.min("occurred_at")).first()
+    return timedelta(minutes=1, milliseconds=spread) if earliest and earliest.year > EPOCH.year else None
 
 
 def stream_card_velocity(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:

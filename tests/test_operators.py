@@ -92,6 +92,13 @@ def test_refused_requests_use_up_no_allowance(spark, bound):
     assert by_key(found.rows(), "id", "drawn_before", "granted") == expected
 
 
+def test_an_allowance_that_is_halved_again_and_again_still_plans_quickly(spark):
+    amounts = [2**power for power in range(11, -1, -1)]
+    rows = [("hot", START, number, Decimal(amount)) for number, amount in enumerate([*amounts, *[1] * 600])]
+    found = draw_down(grouped(spark, rows, "decimal(18,4)", ALLOWANCE_ROWS), F.col("value"), F.lit(sum(amounts)))
+    assert sorted(values(found.rows().where("granted"), "id")) == list(range(len(amounts)))
+
+
 def test_leases_are_never_extended(spark, bound):
     rows, leases, expected = sequences(lambda chance: None), {}, {}
     for key, at, number, _ in rows:
