@@ -25,7 +25,7 @@ from tallyhouse.sources.filesystem import FileSystem
 from tallyhouse.sources.inputs import literal_frame
 from tallyhouse.sources.scratch import Measured, measure
 
-Marks = Mapping[str, str | int]
+Marks = Mapping[str, str | int | None]
 Partitioning = str | Column | None
 
 _NOTHING = frozenset()
@@ -74,7 +74,7 @@ class Version:
     operation: str
     committed_at: str
     commit_id: str
-    marks: dict[str, str | int]
+    marks: Marks
     contents: Contents
 
 

@@ -19,6 +19,9 @@ from tallyhouse.streaming.feeds import start_stream
 
 WAVES = 2
 
+# CSV files and the parts of long ones. Anything else, such as a damaged archive, is never opened.
+WATCHED = "{*.csv,part-*}"
+
 
 def start_ingest(lake: Lakehouse, landing_dir: str, every: str | None = None) -> StreamingQuery:
     """Ingest files as they appear. If a batch is handled twice, its files are found in Bronze and skipped."""
@@ -28,7 +31,7 @@ def start_ingest(lake: Lakehouse, landing_dir: str, every: str | None = None) ->
         ingest_files(lake, names, lambda new: assemble_records(numbered(lines.where(F.col("file_name").isin(new)))))
 
     FileSystem(lake.spark, landing_dir).make_folder(landing_dir)
-    text = lake.spark.readStream.text(landing_dir, lineSep="\n", recursiveFileLookup=True)
+    text = lake.spark.readStream.text(landing_dir, lineSep="\n", recursiveFileLookup=True, pathGlobFilter=WATCHED)
     return start_stream(lake, "bronze", located(text), ingest_batch, every)
 
 

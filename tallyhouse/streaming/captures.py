@@ -10,6 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tallyhouse.functions.common import present
 from tallyhouse.functions.dates import epoch_millis, interval, millis_between
+from tallyhouse.operators.joins import union_all
 from tallyhouse.plans.service_views import operations_of
 from tallyhouse.policy import RETAIL_VALIDITY
 from tallyhouse.sources.lakehouse import Lakehouse
@@ -40,7 +41,10 @@ def match_captures(operations: DataFrame) -> DataFrame:
         F.col("week") == F.col("authorized_in"),
         F.col("captured_at").between(authorized_at, authorized_at + interval(RETAIL_VALIDITY)),
     ]
-    return authorizations.join(captures, belongs, "left").select(
+    # Unlike an outer join, an inner one can be split on either side, such as that of a flood of captures.
+    pairs = authorizations.join(captures, belongs)
+    uncaptured = authorizations.join(pairs.select("authorization_id").distinct(), "authorization_id", "left_anti")
+    return union_all([pairs, uncaptured]).select(
         "authorization_id",
         "capture_id",
         "payment_id",

@@ -63,15 +63,15 @@ def replay(
 ) -> None:
     """Deliver an input table to a stream in order of arrival, stopping and restarting the stream in between.
 
-    Deliveries are equal spans of time. A table that has been replayed before is not delivered again.
+    Deliveries are of about equal size. A table that has been replayed before is not delivered again.
     """
     spark, inbox = lake.spark, lake.folder(f"streams/{name}/inbox")
     size, files = lake.input_bytes(table), FileSystem(spark, inbox)
     deliveries = max(MIN_DELIVERIES, math.ceil(size / BYTES_PER_DELIVERY))
 
     rows, arrival = lake.input(table), epoch_millis(arrived_at)
-    first, last = (bound or 0 for bound in rows.agg(F.min(arrival), F.max(arrival)).first())
-    delivery = F.floor((F.coalesce(arrival, F.lit(first)) - first) * deliveries / (last - first + 1))
+    (cuts,) = rows.agg(F.percentile_approx(arrival, [part / deliveries for part in range(1, deliveries)])).first()
+    delivery = F.size(F.filter(F.lit(cuts or [0]), lambda cut: cut < arrival))
     waiting = f"{inbox}/_waiting-{uuid.uuid4().hex}"
     rows.withColumn("delivery", F.format_string("%06d", delivery)).write.parquet(waiting, partitionBy="delivery")
 

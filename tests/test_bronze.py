@@ -5,7 +5,7 @@ from pathlib import Path
 
 import pytest
 
-from tallyhouse.contract import CLEARING, PAYMENTS
+from tallyhouse.contract import CLEARING, DATASETS, PAYMENTS
 from tallyhouse.errors import MislabelledFileError
 from tallyhouse.plans.bronze.export import contract_export
 from tallyhouse.plans.bronze.file_audits import schema_drift
@@ -26,6 +26,7 @@ from tests.rows import (
     landing_lines,
     payment,
     run,
+    sound_day,
     values,
 )
 
@@ -133,3 +134,12 @@ def test_exported_files_are_ingested_unchanged(spark, lake_with, tmp_path, caplo
     receiver = Lakehouse(spark, None, str(tmp_path / "receiver"))
     assert verdicts(ingest(receiver, lake.folder("export"), ingested_at=STAMP)) == {OLD: ("INGESTED", 2, 0)}
     assert values(read_silver(receiver, PAYMENTS)) == values(read_silver(lake, PAYMENTS).dropna(subset="business_date"))
+
+
+def test_every_dataset_survives_export_and_ingestion(spark, lake_with, tmp_path):
+    lake, receiver = lake_with(**sound_day()), Lakehouse(spark, None, str(tmp_path / "receiver"))
+    for dataset in DATASETS:
+        run(contract_export, lake, dataset=dataset.name)
+    ingest(receiver, lake.folder("export"), ingested_at=STAMP)
+    for dataset in DATASETS:
+        assert values(receiver.raw(dataset)) == values(lake.raw(dataset))

@@ -1,12 +1,13 @@
 """The marts and the whole run: right on a sound day, and the same after any interruption."""
 
 import pytest
+from pyspark.sql import functions as F
 
-from tallyhouse.contract import CLEARING, DATASETS
+from tallyhouse.contract import CLEARING, DATASETS, LEDGER_ENTRIES
 from tallyhouse.plans.end_to_end import run_lakehouse, table_totals
 from tallyhouse.plans.gold.build import gold_build, gold_ledger_balance, read_gold
 from tallyhouse.plans.quality.scorecard import CHECKS, reconciliation_scorecard
-from tallyhouse.sources.lakehouse import Lakehouse
+from tallyhouse.sources.lakehouse import PARTITION_SETTING, Lakehouse
 from tallyhouse.sources.table import Table
 from tests.rows import (
     LATER_STAMP,
@@ -20,6 +21,7 @@ from tests.rows import (
     landing_lines,
     payment,
     run,
+    settings,
     sound_day,
     statement_line,
     values,
@@ -81,6 +83,29 @@ def test_a_run_survives_failures_and_restarts(spark, tmp_path, monkeypatch):
     assert totals["GOLD", "reconciliation"] == (4, 0, True)
 
 
+def test_a_later_run_rewrites_only_the_dates_that_its_rows_touch(spark, lake_with, tmp_path):
+    days = {"untouched": "2026-03-01", "moved": "2026-03-02", "undated": None}
+    lake = lake_with(
+        raw_clearing=[clearing(name, business_date=day) for name, day in days.items()],
+        raw_ledger_entries=[entry("debit")],
+    )
+    arrivals = {
+        CLEARING: [clearing(name, business_date="2026-03-03") for name in ("moved", "undated", "new")],
+        LEDGER_ENTRIES: [entry("credit", "CREDIT", business_date="2026-03-03")],
+    }
+    with settings(spark, {PARTITION_SETTING: 0}):
+        run_lakehouse(lake, str(tmp_path), STAMP)
+        before = set(read_gold(lake, "merchant_revenue").inputFiles())
+        for dataset, rows in arrivals.items():
+            (tmp_path / file_name(dataset.name, "2026-03-03")).write_text(csv_text(dataset.columns, rows))
+        run_lakehouse(lake, str(tmp_path), LATER_STAMP)
+
+    revenue = read_gold(lake, "merchant_revenue")
+    assert by_key(revenue, F.day("business_date"), "transaction_count") == {1: 1, 3: 3}
+    assert len(before & set(revenue.inputFiles())) == 1
+    assert values(read_gold(lake, "ledger_balance"), "imbalance") == {5000: 1, -5000: 1}
+
+
 def test_a_sound_day_passes_all_nine_checks(lake_with):
     assert values(run(reconciliation_scorecard, lake_with(**sound_day())), "verdict") == {"PASS": 9}
 

@@ -68,7 +68,7 @@ def test_files_are_ingested_once_across_crashes_and_idle_restarts(lake, tmp_path
 
     catch_up(start)
     (landing / file_name("clearing")).write_text(csv_text(CLEARING.columns, [clearing()]))
-    for name in (file_name("payments"), mislabelled, "notes 100%.txt"):
+    for name in (file_name("payments"), mislabelled, "notes 100%.csv", "no archive.gz"):
         (landing / name).write_text(csv_text(PAYMENTS.columns, [payment(decline_reason="two\nlines")] * 2))
     lake.bronze(CLEARING)
     catch_up(start, crash_at="bronze/clearing")
