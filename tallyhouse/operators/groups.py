@@ -73,10 +73,15 @@ class OrderedGroups:
         rows, count = (rows.rows, rows.count) if isinstance(rows, Measured) else (rows, math.inf)
         limit = min(limit or math.inf, max_group_rows(rows.sparkSession))
         light, heavy, heavy_rows = _split(rows, key, limit) if count > limit else (rows, None, 0)
+        if drop_copies and heavy is not None:
+            distinct = measure(heavy.distinct())
+            heavy, heavy_rows = distinct.rows, distinct.count
+            if heavy_rows <= limit:
+                light, heavy = light.unionByName(heavy), None
         if drop_copies:
             light = light.repartition(*key).distinct()
         if heavy is not None:
-            heavy = _positioned(heavy.distinct() if drop_copies else heavy, [*key, *order], heavy_rows)
+            heavy = _positioned(heavy, [*key, *order], heavy_rows)
         return cls(tuple(key), tuple(order), limit, light, heavy, heavy_rows)
 
     def rows(self) -> DataFrame:

@@ -16,7 +16,7 @@ from tallyhouse.vocabulary import AUTHORIZED_STATES
 OPERATED_STATES = (*AUTHORIZED_STATES, "REVERSED", "REFUNDED")
 
 
-def coverage_gaps(judged: DataFrame, events: DataFrame) -> DataFrame:
+def audit_gaps(judged: DataFrame, events: DataFrame) -> DataFrame:
     """Per payment and status, where judged operations and the audit trail disagree on its having been entered once."""
     entered = judged.where(F.col("verdict") == "ACCEPTED").withColumnRenamed("status_after", "status")
     audited = events_of(events, "PAYMENT").select("audit_event_id", "payment_id", F.col("action").alias("status"))
@@ -37,4 +37,4 @@ def coverage_gaps(judged: DataFrame, events: DataFrame) -> DataFrame:
 def audit_coverage(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
     """Find status changes that were not audited or audited twice, and audited ones that no operation explains."""
     lake = Lakehouse(spark, data_dir, lake_dir)
-    return coverage_gaps(judge_operations(lake.input("payment_operations")), lake.input("audit_events"))
+    return audit_gaps(judge_operations(lake.input("payment_operations")), lake.input("audit_events"))

@@ -70,7 +70,7 @@ def status_when_used(periods: DataFrame, operations: DataFrame) -> DataFrame:
     return dated.where(present("operation_id")).select(*requests.columns, "current.*")
 
 
-def with_expiry(cards: DataFrame, business_date: date) -> DataFrame:
+def with_card_expiry(cards: DataFrame, business_date: date) -> DataFrame:
     """Add each card's last valid day, the status that it has on a date, and whether it can then be used."""
     status, last_day = F.col("status"), last_valid_day()
     lapses = holds(CARD_LIFE_CYCLE.allows(status, F.lit("EXPIRED")) & (last_day < business_date))
@@ -104,7 +104,7 @@ def card_expiry_sweep(
     """Mark stored cards as EXPIRED once the last day of their expiry month lies before a business date."""
     table = stored_cards(Lakehouse(spark, data_dir, lake_dir))
     cards = table.read()
-    swept = with_expiry(cards, date.fromisoformat(business_date))
+    swept = with_card_expiry(cards, date.fromisoformat(business_date))
     updates = swept.where("changed").withColumns({"status": F.col("new_status"), "updated_at": instant(run_stamp())})
     table.upsert(updates.select(cards.columns), ["card_id"])
     return swept.select("card_id", "last_valid_day", "old_status", "new_status", "changed", "usable")

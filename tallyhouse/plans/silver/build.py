@@ -7,7 +7,7 @@ Tables are written first, checked second and published last. A ledger that does
 from __future__ import annotations
 
 import logging
-from collections.abc import Iterable, Mapping
+from collections.abc import Callable, Iterable, Mapping
 from dataclasses import dataclass
 from functools import partial
 
@@ -17,7 +17,6 @@ from pyspark.sql import functions as F
 from tallyhouse.contract import CLEARING, DATASETS, LEDGER_ENTRIES, PAYMENTS, SETTLEMENT, Dataset, datasets_named
 from tallyhouse.functions.dates import run_stamp
 from tallyhouse.functions.ids import id_shard
-from tallyhouse.operators.groups import Transform
 from tallyhouse.operators.rules import RuleBook
 from tallyhouse.plans.silver.balance import describe_unbalanced, find_unbalanced, with_balance_flag
 from tallyhouse.plans.silver.conform import conform, quarantine, safe_to_store
@@ -54,7 +53,9 @@ def silver_partitioning(dataset: Dataset) -> Partitioning:
     return "business_date" if "business_date" in dataset.key else id_shard(dataset.id_column)
 
 
-def read_silver(lake: Lakehouse, dataset: Dataset, keys: Transform = lambda rows: rows) -> DataFrame:
+def read_silver(
+    lake: Lakehouse, dataset: Dataset, keys: Callable[[DataFrame], DataFrame] = lambda rows: rows
+) -> DataFrame:
     """A dataset's cleaned rows, published or not: as stored if that is up to date, else straight from Bronze.
 
     ``keys`` picks rows by their business key. It is applied first, so that the others are never shuffled.

@@ -11,8 +11,6 @@ from pyspark.sql import SparkSession
 
 Result = TypeVar("Result")
 
-_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-
 # Results depend on none of these; they are what the jobs run best with.
 SETTINGS = {
     "spark.ui.enabled": "false",
@@ -26,10 +24,6 @@ SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.artifact.isolation.enabled": "false",
-    # Streaming state may outgrow the heap, and is evicted soon enough by the next batch that has data.
-    "spark.sql.streaming.stateStore.providerClass": _ROCKSDB,
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    "spark.sql.streaming.noDataMicroBatches.enabled": "false",
 }
 
 

@@ -19,6 +19,15 @@ MIN_DELIVERIES = 3
 BYTES_PER_DELIVERY = 256 * 2**30
 BYTES_PER_STATE_PARTITION = 64 * 2**20
 
+# State on the heap is about twice as fast, but a feed beyond this size could outgrow it.
+MAX_BYTES_FOR_HEAP_STATE = 2**30
+OFF_HEAP_STATE = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 
 def start_stream(
     lake: Lakehouse,
@@ -44,12 +53,16 @@ def session_for_state(spark: SparkSession, feed_bytes: int) -> SparkSession:
     number is chosen from the size of a delivery. Batches without data would only evict state, and are skipped.
     """
     session = spark.newSession()
-    for name, value in spark.conf.getAll.items() - session.conf.getAll.items():
-        if spark.conf.isModifiable(name) or name.startswith("spark.tallyhouse."):
-            session.conf.set(name, value)
+    changed = spark.conf.getAll.items() - session.conf.getAll.items()
     partitions = math.ceil(min(feed_bytes, BYTES_PER_DELIVERY) / BYTES_PER_STATE_PARTITION)
-    session.conf.set("spark.sql.shuffle.partitions", max(partitions, spark.sparkContext.defaultParallelism))
-    session.conf.set("spark.sql.streaming.noDataMicroBatches.enabled", False)
+    settings = {
+        **{name: value for name, value in changed if spark.conf.isModifiable(name)},
+        **(OFF_HEAP_STATE if feed_bytes > MAX_BYTES_FOR_HEAP_STATE else {}),
+        "spark.sql.shuffle.partitions": str(max(partitions, spark.sparkContext.defaultParallelism)),
+        "spark.sql.streaming.noDataMicroBatches.enabled": "false",
+    }
+    for name, value in settings.items():
+        session.conf.set(name, value)
     return session
 
 

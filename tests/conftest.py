@@ -10,9 +10,9 @@ from tests.rows import write_inputs
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
-    """A session in a zone with daylight saving, so that any dependence on the session's zone shows."""
+    """A session that retries a failed task, in a zone with daylight saving so that any dependence on it shows."""
     session = build_session(
-        "local[*]",
+        "local[*, 2]",
         {
             "spark.sql.shuffle.partitions": "4",
             "spark.sql.session.timeZone": "America/New_York",

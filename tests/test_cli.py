@@ -28,7 +28,7 @@ def test_the_exit_code_tells_a_scheduler_what_happened(lake_with, monkeypatch):
 def test_a_lakehouse_can_start_from_nothing_but_a_landing_folder(tmp_path, capsys):
     (tmp_path / file_name("clearing")).write_text(csv_text(CLEARING.columns, [clearing(merchant_id="diner")]))
     lake = ["--lake", str(tmp_path / "_lake")]
-    assert main(["bronze_ingest", *lake, "--landing-dir", str(tmp_path)]) == 0
+    assert main(["lakehouse_run", *lake, "--landing-dir", str(tmp_path)]) == 0
     assert main(["top_merchants", *lake]) == 0
     assert "diner" in capsys.readouterr().out
     assert main(["card_status_history", *lake]) == EXIT_FAILED

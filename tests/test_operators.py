@@ -6,6 +6,7 @@ from datetime import timedelta
 from decimal import Decimal
 
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import interval
@@ -19,6 +20,7 @@ from tallyhouse.operators.rules import RuleBook, violations
 from tallyhouse.operators.state_machine import WALK_ROWS, StateMachine
 from tallyhouse.operators.timeline import Contribution, with_standing_totals
 from tallyhouse.sources.inputs import literal_frame
+from tallyhouse.sources.scratch import measure
 from tests.rows import START, by_key, settings, values
 
 GROUP_SIZES = {"hot": 300, "warm": 40, "pair": 2, "single": 1}
@@ -70,6 +72,26 @@ def test_a_heavy_group_is_numbered_across_tasks(spark):
     assert numbered.agg(F.count_if(F.col("earlier") == F.col("id"))).first()[0] == 3 * DEFAULT_GROUP_ROWS
 
 
+def test_counts_and_positions_survive_tasks_that_die_half_way(spark):
+    def dying_once(batches):
+        for number, batch in enumerate(batches):
+            if number == 1 and TaskContext.get().attemptNumber() == 0:
+                raise OSError("the executor was lost")
+            yield batch
+
+    rows = spark.range(0, 2 * DEFAULT_GROUP_ROWS, 1, 2).select(F.lit("hot").alias("key"), "id")
+    fragile = rows.mapInArrow(dying_once, rows.schema)
+    assert measure(fragile).count == 2 * DEFAULT_GROUP_ROWS
+    numbered = OrderedGroups.of(fragile, ["key"], ["id"]).with_sums_before(earlier=F.lit(1)).rows()
+    assert numbered.where("earlier = id").count() == 2 * DEFAULT_GROUP_ROWS
+
+
+def test_a_group_that_is_large_only_in_copies_stays_light(spark):
+    copies = spark.range(DEFAULT_GROUP_ROWS).select(F.lit("hot").alias("key"), F.lit(1).alias("id"))
+    groups = OrderedGroups.of(copies, ["key"], ["id"], drop_copies=True)
+    assert (groups.heavy, groups.rows().count()) == (None, 1)
+
+
 def test_a_state_machine_with_cycles_ignores_refused_events(spark, bound):
     moves = {None: ["a"], "a": ["b", "c"], "b": ["c"], "c": ["a"]}
     rows = sequences(lambda chance: chance.choice(["a", "b", "c", "unknown", None]))

@@ -139,6 +139,16 @@ def test_stored_silver_is_used_only_while_it_is_current(spark, lake_with):
     assert "p2" in values(read_silver(lake, PAYMENTS), "payment_id")
 
 
+def test_stored_silver_is_read_with_pruning_and_without_a_shuffle(lake_with, capsys):
+    lake = lake_with(raw_payments=[payment()])
+    build_silver(lake, "payments")
+    read_silver(lake, PAYMENTS).where("status = 'SETTLED'").select("amount").explain("formatted")
+    plan = capsys.readouterr().out
+    assert "ReadSchema: struct<amount:decimal(18,4),status:string>" in plan
+    assert "EqualTo(status,SETTLED)" in plan
+    assert "Exchange" not in plan
+
+
 def test_merging_twice_or_out_of_order_equals_a_rebuild(spark, lake_with):
     lake = lake_with()
     early = [payment("a-kept"), payment("b-updated", status="CAPTURED"), payment("c", amount="x")]
