@@ -24,14 +24,14 @@ from tallyhouse.sources.scratch import Measured, checkpoint, measure
 
 # The most rows that one window holds. A session can set another bound.
 GROUP_ROWS_SETTING = "spark.tallyhouse.maxGroupRows"
-DEFAULT_GROUP_ROWS = 65_536
+DEFAULT_GROUP_ROWS = 8192
 
 POSITION = "_position"
 SLICE = "_slice"
 _SUMMARY = "_summary"
 
 _SAMPLED_ROWS_AT_LIMIT = 64
-_SLICE_ROWS = 8192
+_FEWEST_ROWS_PER_TASK = 2048
 _MOST_ROWS_PER_TASK = 8_000_000
 
 Transform = Callable[[DataFrame], DataFrame]
@@ -159,10 +159,10 @@ class OrderedGroups:
         def scanned(rows: DataFrame, window: WindowSpec) -> DataFrame:
             return rows.withColumns({name: scan.over(value, window) for name, value in values.items()})
 
-        def by_slices(_: DataFrame) -> DataFrame:
+        def by_slices(heavy: DataFrame) -> DataFrame:
             carried = {f"_carried_{name}": F.col(name) for name in values}
             sliced, window = self.in_slices(
-                _SLICE_ROWS,
+                max_group_rows(heavy.sparkSession),
                 summary={name: scan.summary(value) for name, value in values.items()},
                 carry=lambda summaries: summaries._with_preceding(carried, scan).rows(),
             )
@@ -207,7 +207,7 @@ def _split(rows: DataFrame, key: Sequence[str], limit: int) -> tuple[DataFrame,
 def _tasks_for(spark: SparkSession, rows: int) -> int:
     """All cores, or more tasks if each would get too many rows, or fewer if each would get only a handful."""
     tasks = max(spark.sparkContext.defaultParallelism, math.ceil(rows / _MOST_ROWS_PER_TASK))
-    return min(tasks, math.ceil(rows / _SLICE_ROWS))
+    return min(tasks, math.ceil(rows / _FEWEST_ROWS_PER_TASK))
 
 
 def _positioned(rows: DataFrame, order: Sequence[str], count: int) -> DataFrame:

@@ -34,7 +34,7 @@ def refresh_payments(
     shard = id_shard("payment_id")
     log = lake.table(log_name, shard)
     arrived, partitions = log.locate(messages.distinct())
-    touched = arrived.rows.select("payment_id").distinct()
+    touched = measure(arrived.rows.select("payment_id").distinct()).join_side
     earlier = lookup(log.read(partitions, or_like=messages), touched, "payment_id", how="left_semi")
     results = derive(measure(earlier.unionByName(arrived.rows).distinct()))
 

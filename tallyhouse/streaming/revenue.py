@@ -73,13 +73,14 @@ def _merge(lake: Lakehouse, batch: DataFrame, number: int) -> None:
     records, totals = lake.table(RECORDS, silver_partitioning(CLEARING)), lake.table(TOTALS, "business_date")
     candidates, shards = records.locate(_candidates(batch))
     key, stored = list(CLEARING.key), records.read(shards, or_like=candidates.rows)
-    holders = stored.join(candidates.rows, key, "left_semi")
+    contested = candidates.join_side.select(key)
+    holders = stored.join(contested, key, "left_semi")
     winners = checkpoint(keep_first(holders.unionByName(candidates.rows), key, [*latest_delivery_first(), "as_sent"]))
     if totals.mark(LAST_BATCH) != number:
         change, dates = totals.locate(_added_up(_bookings(winners, 1), _bookings(holders, -1)))
         updated = _added_up(totals.read(dates, or_like=change.rows), change.rows).where("transaction_count > 0")
         totals.replace_partitions(updated, dates, {LAST_BATCH: number})
-    records.replace_partitions(stored.join(candidates.rows, key, "left_anti").unionByName(winners), shards)
+    records.replace_partitions(stored.join(contested, key, "left_anti").unionByName(winners), shards)
 
 
 def _set_aside(lake: Lakehouse, batch: DataFrame, number: int) -> None:

@@ -79,11 +79,11 @@ def test_counts_and_positions_survive_tasks_that_die_half_way(spark):
                 raise OSError("the executor was lost")
             yield batch
 
-    rows = spark.range(0, 2 * DEFAULT_GROUP_ROWS, 1, 2).select(F.lit("hot").alias("key"), "id")
+    rows = spark.range(0, 50_000, 1, 2).select(F.lit("hot").alias("key"), "id")
     fragile = rows.mapInArrow(dying_once, rows.schema)
-    assert measure(fragile).count == 2 * DEFAULT_GROUP_ROWS
+    assert measure(fragile).count == 50_000
     numbered = OrderedGroups.of(fragile, ["key"], ["id"]).with_sums_before(earlier=F.lit(1)).rows()
-    assert numbered.where("earlier = id").count() == 2 * DEFAULT_GROUP_ROWS
+    assert numbered.where("earlier = id").count() == 50_000
 
 
 def test_a_group_that_is_large_only_in_copies_stays_light(spark):
