@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.errors import ConfigurationError
 from tallyhouse.functions.cards import PAN_FORM, hmac_pads, mask_pans, tokenise_pan
-from tallyhouse.functions.common import first_match, missing, present
+from tallyhouse.functions.common import first_match, missing, present, record
 from tallyhouse.functions.dates import valid_expiry
 from tallyhouse.functions.ids import uuid7
 from tallyhouse.functions.json_text import as_integer, as_text, json_members
@@ -42,7 +42,10 @@ _MEMBERS = {
 
 
 def tokenise_requests(requests: DataFrame, key: str) -> DataFrame:
-    """The enrolment calls with their members, but no number. Token and masked form are null if a call is invalid."""
+    """The enrolment calls with a token and a masked form in place of the number.
+
+    Nothing is kept of an invalid call's body, where the number may be in any member.
+    """
     # As a subquery the key reaches the tasks as data. A literal would be printed in plans and event logs.
     pads = literal_frame(requests.sparkSession, [(hmac_pads(key),)], "pads binary").scalar()
     body = json_members("body", [member for member, _ in _MEMBERS.values()])
@@ -54,14 +57,18 @@ def tokenise_requests(requests: DataFrame, key: str) -> DataFrame:
         & F.col("card_scheme").isin(*CARD_SCHEMES)
         & valid_expiry("expiry_year", "expiry_month")
     )
-    protected = {"card_token": F.when(valid, tokenise_pan("pan", pads)), "pan_masked": F.when(valid, mask_pans("pan"))}
-    return members.withColumns(protected).drop("body", "pan")
+    kept = {name: F.col(name) for name in _MEMBERS if name != "pan"}
+    kept |= {"card_token": tokenise_pan("pan", pads), "pan_masked": mask_pans("pan")}
+    return members.select("request_id", "received_at", F.when(valid, record(**kept)).alias("card")).select(
+        "request_id", "received_at", "card.*"
+    )
 
 
 def judge_enrolments(requests: DataFrame, accounts: DataFrame, cards: DataFrame, key: str) -> DataFrame:
     """Each enrolment call with its ``verdict``. Of several sound calls for one number, the first is ISSUED."""
     known = accounts.select("account_id", F.lit(True).alias("has_account"))
-    calls = checkpoint(lookup(tokenise_requests(requests, key), known, "account_id"))
+    matched = lookup(tokenise_requests(requests, key), known, "account_id")
+    calls = checkpoint(matched.withColumn("account_id", F.when(F.col("has_account"), F.col("account_id"))))
     sound = calls.where(present("card_token", "has_account"))
     firsts = keep_first(sound, ["card_token"], ["received_at", "request_id"])
     issued = firsts.join(cards.select("card_token").distinct(), "card_token", "left_anti")

@@ -76,7 +76,7 @@ def replay(
 ) -> None:
     """Deliver an input table to a stream in order of arrival, stopping and restarting the stream in between.
 
-    Deliveries are of about equal size. A table that has been replayed before is not delivered again.
+    Deliveries are of about equal size. A table is not delivered again unless it has changed, and then all of it is.
     """
     spark, inbox = lake.spark, lake.folder(f"streams/{name}/inbox")
     size, files = lake.input_bytes(table), FileSystem(spark, inbox)

@@ -8,7 +8,7 @@ import pytest
 from tallyhouse.errors import ConfigurationError
 from tallyhouse.functions.cards import hmac_pads
 from tallyhouse.plans.cards.accounts import available_balances
-from tallyhouse.plans.cards.enrolment import KEY_VARIABLE, card_tokenisation, tokenise_requests
+from tallyhouse.plans.cards.enrolment import KEY_VARIABLE, card_tokenisation, judge_enrolments, tokenise_requests
 from tallyhouse.plans.cards.life_cycle import card_expiry_sweep, status_periods, stored_cards
 from tallyhouse.plans.payments.expiry import EXPIRY_EVENTS, SWEPT_PAYMENTS, authorization_expiry_sweep
 from tallyhouse.plans.payments.replay import operation_replay, payment_rebuild
@@ -157,6 +157,13 @@ def test_a_card_number_is_enrolled_once_and_never_stored(lake_with, monkeypatch)
     assert PAN not in str(stored)
 
 
+def test_a_number_in_the_wrong_member_is_not_carried_along(spark):
+    calls = [enrolment(1, accountId=PAN), enrolment(2, cardScheme=PAN), enrolment(3, expiryYear=int(PAN))]
+    tables = (frame(spark, "api_requests", calls), frame(spark, "accounts", [account()]), frame(spark, "cards", []))
+    # The key is made up for the test.
+    assert PAN not in str(judge_enrolments(*tables, "made-up-key").collect())
+
+
 def test_the_key_does_not_show_in_a_plan(spark, capsys):
     # The key is made up for the test.
     tokenise_requests(frame(spark, "api_requests", [enrolment(1)]), "made-up-key").explain(extended=True)
