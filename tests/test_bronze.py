@@ -52,6 +52,7 @@ def verdicts(report):
 
 def test_each_file_is_judged_alone_and_appended_once(lake_with, landing, caplog):
     lake, mislabelled = lake_with(raw_payments=[payment()]), file_name("payments", batch="B20260302009")
+    # The files are made up, and some deliberately cut off or mislabelled.
     folder = landing(
         {
             OLD: csv_text(PAYMENTS.columns, [payment("changed")]),

@@ -111,6 +111,7 @@ def test_a_sound_day_passes_all_nine_checks(lake_with):
 
 
 def test_all_nine_checks_can_fail_at_once(lake_with):
+    # Every row is deliberately wrong, and the card number in them is made up.
     lake = lake_with(
         raw_payments=[
             payment("uncleared", auth_code=PAN), payment("uncleared", auth_code=PAN, ingested_at=LATER_STAMP)

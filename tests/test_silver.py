@@ -100,6 +100,7 @@ def test_the_latest_valid_copy_wins_whatever_the_row_order(spark):
 
 
 def test_no_card_number_reaches_the_stored_quarantine(lake_with, caplog):
+    # A made-up token that happens to hold a long run of digits, and rows that deliberately leak the test number.
     token = f"tok_a{PAN}{'b' * 23}"
     leaking = payment(pan_masked=PAN, decline_reason=f"card{PAN}", card_token=token)
     lake = lake_with(
