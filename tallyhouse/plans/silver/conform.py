@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from functools import cache
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -13,9 +11,10 @@ from tallyhouse.functions.text import matches, read_date, read_integer, read_mon
 from tallyhouse.operators.ranking import keep_first
 from tallyhouse.operators.rules import RuleBook
 from tallyhouse.plans.silver.rules import standard_rules
+from tallyhouse.session import once_per_application
 
 
-@cache
+@once_per_application
 def typed_columns(dataset: Dataset) -> dict[str, Column]:
     """For each contract column that is not text, its typed value; null where the text is unreadable."""
     readers = (
@@ -70,7 +69,7 @@ def safe_to_store(quarantined: DataFrame, dataset: Dataset, quarantined_at: str)
     return quarantined.withColumns({**_masked_columns(dataset), "quarantined_at": F.lit(quarantined_at)})
 
 
-@cache
+@once_per_application
 def _masked_columns(dataset: Dataset) -> dict[str, Column]:
     """Tokens stay usable. So does the batch id, which ingestion has checked against the file's name."""
     masked = {name: mask_pans(name) for name in (*dataset.columns, RESCUED) if name != "batch_id"}

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import operator
 from collections.abc import Callable, Sequence
-from functools import cache, reduce
+from functools import reduce
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -21,6 +21,7 @@ from tallyhouse.functions.common import any_of, missing, not_in, present
 from tallyhouse.functions.money import is_yen
 from tallyhouse.functions.text import blank, matches, read_date, read_money, read_time
 from tallyhouse.operators.rules import RuleBook
+from tallyhouse.session import once_per_application
 
 
 def malformed(dataset: Dataset) -> Column:
@@ -112,7 +113,7 @@ _RULES = {
 }
 
 
-@cache
+@once_per_application
 def standard_rules(dataset: Dataset) -> RuleBook:
     """A dataset's rules. Add your own with ``standard_rules(dataset).plus(name, condition)``."""
     return RuleBook(_RULES[dataset]())

@@ -1,12 +1,13 @@
-"""Session set-up, and a way to run independent Spark jobs side by side."""
+"""Session set-up, and helpers for building expressions once and running independent jobs side by side."""
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Hashable, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from functools import lru_cache, wraps
 from typing import TypeVar
 
-from pyspark import inheritable_thread_target
+from pyspark import SparkContext, inheritable_thread_target
 from pyspark.sql import SparkSession
 
 Result = TypeVar("Result")
@@ -33,6 +34,20 @@ def build_session(master: str | None = None, overrides: Mapping[str, str] | None
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def once_per_application(build: Callable[..., Result]) -> Callable[..., Result]:
+    """Cache expressions that are slow to build. They live in the JVM, so a new application builds its own."""
+
+    @lru_cache(maxsize=32)
+    def cached(_: SparkContext, *arguments: Hashable) -> Result:
+        return build(*arguments)
+
+    @wraps(build)
+    def in_current_application(*arguments: Hashable) -> Result:
+        return cached(SparkContext.getOrCreate(), *arguments)
+
+    return in_current_application
+
+
 def side_by_side(spark: SparkSession, *steps: Callable[[], Result]) -> list[Result]:
     """Run a handful of independent steps at once, so that one job's last tasks do not idle the cluster.
 

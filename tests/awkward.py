@@ -139,9 +139,8 @@ class AwkwardTables:
                 records = [
                     row | {"batch_id": batch, "schema_version": "1", "tier": "a,b"} for row in self._raw(dataset, 16)
                 ]
-                text = rows.csv_text(layout, records, self.pick(["\n", "\r\n"])) + self.pick(
-                    ["", "\n\r\n", "cut", " \n"]
-                )
+                text = rows.csv_text(layout, records, self.pick(["\n", "\r\n"]))
+                text += self.pick(["", "\n\r\n", "cut", " \n"])
                 files[rows.file_name(dataset.name, "2026-04-30", batch)] = self.pick(["", BOM]) + text
             files[rows.file_name(dataset.name, "2026-02-30", "B20260502001")] = ",".join(columns)
             files[rows.file_name(dataset.name, "2026-05-03", "B20260503001", 2)] = rows.csv_text(columns, stored[:3])
@@ -154,11 +153,11 @@ class AwkwardTables:
             start = self.pick([datetime(2026, 3, 8, 2), datetime(2026, 4, 24), datetime(2026, 4, 28, 12, 45)])
             for kind, at in zip(usual, self._times(len(usual), start), strict=True):
                 kind = self._mostly(kind, [*vocabulary.OPERATION_TYPES, "REVERSE", "capture"], 0.85)
-                amount = {
-                    "AUTHORIZE": self.pick([5000, 1_500_000]), "REFUND": self.pick([50, 500, 2500, 4000])
-                }.get(kind)
+                amounts = {"AUTHORIZE": self.pick([5000, 1_500_000]), "REFUND": self.pick([50, 500, 2500, 4000])}
                 row = rows.operation(
-                    uuid(self.random.getrandbits(40)), kind, self._mostly(amount, [None, 0, -5, "0.005", 6000], 0.9),
+                    uuid(self.random.getrandbits(40)),
+                    kind,
+                    self._mostly(amounts.get(kind), [None, 0, -5, "0.005", 6000], 0.9),
                     at,
                     payment_id=payment_id,
                     correlation_id=self._mostly(f"trace{number}", [None, f"trace{number + 1}"], 0.85),
