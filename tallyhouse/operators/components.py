@@ -8,6 +8,7 @@ they hold, so a graph whose links join ids of about the same age is done in two
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -23,7 +24,7 @@ EDGES_AT_ONCE = 500_000
 
 
 def connected_components(edges: DataFrame, edges_at_once: int = EDGES_AT_ONCE) -> DataFrame:
-    """``node`` and ``component`` for every node that a two-column frame of text ids links to another.
+    """``node`` and ``component`` for every node that a two-column frame of ids links to another.
 
     A component is named after one of its nodes.
     """
@@ -31,8 +32,11 @@ def connected_components(edges: DataFrame, edges_at_once: int = EDGES_AT_ONCE) -
     labels = remaining.rows.limit(0).toDF("node", "component")
     salt = 0
     while remaining.count:
-        renames = checkpoint(_renames(remaining.rows, salt, edges_at_once))
+        tasks = math.ceil(remaining.count / edges_at_once)
+        renames = checkpoint(_renames(remaining.rows, tasks, salt, edges_at_once))
         labels = checkpoint(_renamed(labels, "component", renames)) if salt else renames.toDF("node", "component")
+        if tasks == 1:
+            break
         remaining = spill(_proper(_renamed(_renamed(remaining.rows, "a", renames), "b", renames)))
         salt += 1
     return labels
@@ -48,10 +52,11 @@ def _renamed(rows: DataFrame, column: str, renames: DataFrame) -> DataFrame:
     return joined.withColumn(column, F.coalesce("_new_name", column)).select(rows.columns)
 
 
-def _renames(edges: DataFrame, salt: int, edges_at_once: int) -> DataFrame:
-    nearby = edges.repartitionByRange("a", "b").sortWithinPartitions("a")
+def _renames(edges: DataFrame, tasks: int, salt: int, edges_at_once: int) -> DataFrame:
+    nearby = edges.repartitionByRange(tasks, "a", "b").sortWithinPartitions("a") if tasks > 1 else edges.coalesce(1)
     hashed = nearby.withColumns({f"{end}_hash": F.xxhash64(end, F.lit(salt)) for end in ("a", "b")})
-    seen = hashed.mapInPandas(_local_leaders(edges_at_once), "node string, leader string, leader_hash bigint")
+    id_type = edges.schema["a"].dataType.simpleString()
+    seen = hashed.mapInPandas(_local_leaders(edges_at_once), f"node {id_type}, leader {id_type}, leader_hash bigint")
     return seen.groupBy("node").agg(F.min(F.struct("leader_hash", "leader"))["leader"].alias("leader"))
 
 

@@ -47,9 +47,12 @@ class FileSystem:
         if not self.try_rename(source, target):
             raise OSError(f"cannot rename {source} to {target}")
 
-    def write_text(self, path: str, text: str) -> None:
+    def write_bytes(self, path: str, content: bytes) -> None:
         with closing(self._hadoop.create(self._path(path), False)) as stream:
-            stream.write(text.encode())
+            stream.write(content)
+
+    def write_text(self, path: str, text: str) -> None:
+        self.write_bytes(path, text.encode())
 
     def read_text(self, path: str) -> str:
         with closing(self._hadoop.open(self._path(path))) as stream:

@@ -5,6 +5,8 @@ from __future__ import annotations
 import tempfile
 import threading
 import uuid
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import cache
 from typing import Any
@@ -16,9 +18,10 @@ from tallyhouse.errors import ConfigurationError
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
-# Only frames of keys and figures are offered for broadcast, so this is some tens of megabytes at most.
 MAX_BROADCAST_ROWS = 200_000
+MAX_BROADCAST_BYTES = 32 << 20
 
+_SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _SETTING_UP = threading.Lock()
 
 
@@ -57,30 +60,59 @@ class Measured:
 
     rows: DataFrame
     count: int
+    size_in_bytes: int
     figures: dict[str, Any]
 
+    @property
+    def is_small(self) -> bool:
+        return self.count <= MAX_BROADCAST_ROWS and self.size_in_bytes <= MAX_BROADCAST_BYTES
+
     @property
     def join_side(self) -> DataFrame:
-        """The rows, broadcast if they proved to be few and left to a shuffle join if not."""
-        return F.broadcast(self.rows) if self.count <= MAX_BROADCAST_ROWS else self.rows
+        """The rows, broadcast if they proved to be few and small, and left to a shuffle join if not."""
+        return F.broadcast(self.rows) if self.is_small else self.rows
 
 
 def measure(rows: DataFrame, **aggregates: Column) -> Measured:
     """Checkpoint rows, and count and aggregate them in the same pass."""
-    observation = Observation()
-    figures = (aggregate.alias(name) for name, aggregate in aggregates.items())
-    saved = checkpoint(rows.observe(observation, F.count("*").alias("_rows"), *figures))
-    observed = dict(observation.get)
-    return Measured(saved, observed.pop("_rows"), observed)
+    return _measured(rows, checkpoint, aggregates)
 
 
-def spill(rows: DataFrame) -> Measured:
+def spill(rows: DataFrame, **aggregates: Column) -> Measured:
     """Write rows to a scratch table, for the state that a loop carries from pass to pass.
 
     A checkpoint keeps the planner's size estimate. Every join multiplies that, until after a dozen passes the
     number alone takes minutes to compute. A written table starts again from its real size.
     """
-    spark, observation = rows.sparkSession, Observation()
-    folder = scratch_folder(spark, "pass")
-    rows.observe(observation, F.count("*").alias("rows")).write.parquet(folder)
-    return Measured(spark.read.schema(rows.schema).parquet(folder), observation.get["rows"], {})
+    return _measured(rows, _written, aggregates)
+
+
+@contextmanager
+def short_lived_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Have Spark free the shuffle files of each query in the block when it ends, not at some later collection."""
+    before = spark.conf.get(_SHUFFLE_CLEANUP_SETTING)
+    spark.conf.set(_SHUFFLE_CLEANUP_SETTING, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(_SHUFFLE_CLEANUP_SETTING, before)
+
+
+def _written(rows: DataFrame) -> DataFrame:
+    folder = scratch_folder(rows.sparkSession, "pass")
+    rows.write.parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+
+
+def _measured(rows: DataFrame, save: Callable[[DataFrame], DataFrame], aggregates: dict[str, Column]) -> Measured:
+    observation = Observation()
+    figures = {"_rows": F.count("*"), "_bytes": F.sum(_row_bytes(rows)), **aggregates}
+    saved = save(rows.observe(observation, *(figure.alias(name) for name, figure in figures.items())))
+    observed = dict(observation.get)
+    return Measured(saved, observed.pop("_rows"), observed.pop("_bytes") or 0, observed)
+
+
+def _row_bytes(rows: DataFrame) -> Column:
+    """About what a row takes in memory: a word for each column, and the length of its texts."""
+    texts = (rows[name] for name, data_type in rows.dtypes if data_type in ("string", "binary"))
+    return sum((F.zeroifnull(F.octet_length(text)) for text in texts), F.lit(8 * len(rows.columns)).cast("bigint"))
