@@ -78,6 +78,7 @@ def raw_bytes(strings: pa.Array) -> tuple[np.ndarray, bytes]:
     """The offsets and the joined bytes of a string or binary array without nulls."""
     if not len(strings):
         return np.zeros(1, np.int64), b""
-    _, offset_buffer, data = strings.cast(pa.large_binary()).buffers()
+    strings = strings.cast(pa.large_binary())
+    _, offset_buffer, data = strings.buffers()
     offsets = np.frombuffer(offset_buffer, np.int64, len(strings) + 1, 8 * strings.offset)
     return offsets - offsets[0], data[offsets[0] : offsets[-1]].to_pybytes()
