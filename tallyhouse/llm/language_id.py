@@ -40,7 +40,7 @@ _POOLED_SHARE, _EVEN_SHARE = 0.009, 0.001
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """``log_probabilities`` has a row for each piece and a column for each language."""
+    """``log_probabilities`` has a row for each language and a column for each piece."""
 
     languages: tuple[str, ...]
     pieces: Pieces
@@ -52,12 +52,12 @@ class LanguageModel:
         encoded = words.strings().dictionary_encode()
         lattice, occurrences = Lattice(self.pieces, encoded.dictionary), encoded.indices.to_numpy()
         at_once = max(_LATTICE_CELLS // max(lattice.nodes, 1), 1)
-        totals = [
-            np.bincount(words.owners, by_word[occurrences], len(texts))
-            for first in range(0, len(self.languages), at_once)
-            for by_word in lattice.log_likelihoods(self.log_probabilities[:, first : first + at_once].copy()).T
-        ]
-        return np.column_stack(totals)
+        totals, has_words = np.zeros((len(texts), len(self.languages))), words.counts > 0
+        for first in range(0, len(self.languages), at_once):
+            group = lattice.log_likelihoods(self.log_probabilities[first : first + at_once])
+            for language, by_word in enumerate(group, first):
+                totals[has_words, language] = np.add.reduceat(by_word.take(occurrences), words.bounds[:-1][has_words])
+        return totals
 
     def predict(self, texts: pa.Array) -> Columns:
         """The likeliest language of each text and its posterior probability, all languages being equally likely."""
@@ -90,7 +90,7 @@ def fit_languages(
     words = spill(counted.groupBy("language", "word").agg(F.sum("uses").alias("uses"))).rows
 
     pieces = Pieces(read_ranks(vocabulary))
-    even = np.full((len(pieces), len(sizes)), -np.log(len(pieces)))
+    even = np.full((len(sizes), len(pieces)), -np.log(len(pieces)))
     model = LanguageModel(tuple(lang for lang, _ in sizes), pieces, even)
     for _ in range(passes if sizes else 0):
         model = replace(model, log_probabilities=_smoothed(_expected_counts(words, model)))
@@ -138,8 +138,8 @@ def _expected_counts(words: DataFrame, model: LanguageModel) -> np.ndarray:
         for chunk in chunks:
             for language in chunk["language"].unique().to_pylist():
                 own = chunk.filter(pc.equal(chunk["language"], language))
-                lattice, chances = Lattice(current.pieces, own["word"]), current.log_probabilities[:, language].copy()
-                counts[:, language] += lattice.expected_counts(chances, own["uses"].to_numpy())
+                lattice, chances = Lattice(current.pieces, own["word"]), current.log_probabilities[language]
+                counts[language] += lattice.expected_counts(chances, own["uses"].to_numpy())
         yield [np.flatnonzero(counts), counts[counts != 0]]
 
     totals = map_chunks(words, expect, "cell bigint, uses bigint").groupBy("cell").sum("uses").toArrow()
@@ -149,6 +149,6 @@ def _expected_counts(words: DataFrame, model: LanguageModel) -> np.ndarray:
 
 
 def _smoothed(counts: np.ndarray) -> np.ndarray:
-    own = counts / np.maximum(counts.sum(axis=0), 1)
-    pooled = own.mean(axis=1, keepdims=True)
-    return np.log((1 - _POOLED_SHARE - _EVEN_SHARE) * own + _POOLED_SHARE * pooled + _EVEN_SHARE / len(counts))
+    own = counts / np.maximum(counts.sum(axis=1, keepdims=True), 1)
+    pooled, even = own.mean(axis=0), 1 / counts.shape[1]
+    return np.log((1 - _POOLED_SHARE - _EVEN_SHARE) * own + _POOLED_SHARE * pooled + _EVEN_SHARE * even)

@@ -67,12 +67,12 @@ class Lattice:
         self._firsts, self._lasts = offsets[:-1], offsets[1:] - 1
 
     def log_likelihoods(self, log_probabilities: np.ndarray) -> np.ndarray:
-        """For each word, and each column of piece probabilities, the sum over all its segmentations."""
-        return self._forward(log_probabilities)[self._lasts]
+        """For each row of piece probabilities, and each word, the sum over all the word's segmentations."""
+        return self._forward(log_probabilities).take(self._lasts, axis=1)
 
     def expected_counts(self, log_probabilities: np.ndarray, word_counts: np.ndarray) -> np.ndarray:
         """How often each piece is expected to be used in spelling the words, times ``COUNT_SCALE``."""
-        forward = self._forward(log_probabilities)
+        (forward,) = self._forward(log_probabilities[None])
         passing, counts = np.zeros(self.nodes), np.zeros(len(self._pieces), np.int64)
         passing[self._lasts] = word_counts * float(COUNT_SCALE)
         for layer in reversed(list(self._layers())):
@@ -83,12 +83,13 @@ class Lattice:
         return counts
 
     def _forward(self, log_probabilities: np.ndarray) -> np.ndarray:
-        forward = np.zeros((self.nodes, *log_probabilities.shape[1:]))
+        forwards = np.zeros((len(log_probabilities), self.nodes))
         for layer in self._layers():
             for turn, (starts, ends, pieces) in enumerate(self._edges_into(layer)):
-                through = forward.take(starts, axis=0) + log_probabilities.take(pieces, axis=0)
-                forward[ends] = np.logaddexp(forward.take(ends, axis=0), through) if turn else through
-        return forward
+                for forward, chances in zip(forwards, log_probabilities, strict=True):
+                    through = forward[starts] + chances[pieces]
+                    forward[ends] = _log_sum(forward[ends], through) if turn else through
+        return forwards
 
     def _layers(self) -> Iterator[np.ndarray]:
         """The nodes after the first byte of every word, then those after the second, and so on."""
@@ -104,3 +105,8 @@ class Lattice:
             yield ends - self._pieces.lengths[pieces], ends, pieces
             pieces = self._pieces.shorter[pieces]
             ends, pieces = ends[pieces != _NONE], pieces[pieces != _NONE]
+
+
+def _log_sum(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """``numpy.logaddexp``, in operations that numpy vectorises."""
+    return np.maximum(left, right) + np.log1p(np.exp(-np.abs(left - right)))
