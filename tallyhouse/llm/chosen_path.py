@@ -26,7 +26,7 @@ from tallyhouse.llm.tasks import Columns, map_groups, parts_for
 from tallyhouse.operators.groups import max_group_rows
 from tallyhouse.operators.joins import union_all
 from tallyhouse.operators.skew import salted_lookup
-from tallyhouse.sources.scratch import spill
+from tallyhouse.sources.scratch import measure, spill
 
 SAMPLES = 128
 
@@ -51,7 +51,7 @@ class ChosenPath:
 
     @cached_property
     def least_agreement(self) -> int:
-        """The samples that two sketches must share. Rejecting the rest uses up at most a tenth of the allowed misses."""
+        """The samples that two sketches must share. Rejecting the rest costs at most a tenth of the allowed misses."""
         return int(np.searchsorted(np.cumsum(self._agreement_chances), (1 - self.recall) / 10, "right"))
 
     def miss_chance(self, depths: Iterable[int]) -> float:
@@ -89,7 +89,7 @@ def candidate_links(sets: DataFrame, plan: ChosenPath) -> DataFrame:
     while more := plan.runs_needed(depths):
         new_runs = range(len(depths), len(depths) + more)
         deepest = {f"run_{run}": F.max(F.when(F.col("run") == run, F.col("depth"))) for run in new_runs}
-        found = spill(union_all(_descend(sets, new_runs, plan)), **deepest)
+        found = measure(union_all(_descend(sets, new_runs, plan)), **deepest)
         depths += [depth or 1 for depth in found.figures.values()]
         links.append(found.rows.select("key", "partner"))
     return union_all(links)
@@ -104,7 +104,7 @@ def _descend(sets: DataFrame, new_runs: range, plan: ChosenPath) -> Iterator[Dat
         members = _split(crowded, plan)
         sizes = members.groupBy("path").count().where(F.col("count") > 1)
         too_large = F.col("count") > task_rows
-        shared = spill(salted_lookup(members, sizes, "path", how="inner"), crowded=F.count_if(too_large))
+        shared = measure(salted_lookup(members, sizes, "path", how="inner"), crowded=F.count_if(too_large))
 
         call = F.pmod("path", F.lit(parts_for(shared.count, _ROWS_PER_CALL)))
         held = shared.rows.where(~too_large).join(sets.select("key", "sketch"), "key").withColumn("call", call)
@@ -133,7 +133,7 @@ def _with_dense_partner(members: DataFrame, plan: ChosenPath) -> DataFrame:
     agreement = F.size(F.array_remove(F.zip_with("tokens", "first", lambda own, other: own == other), False))
     compared = salted_lookup(members, firsts, "path").groupBy("path", "partner").agg(F.avg(agreement).alias("mean"))
     dense = compared.where(F.col("mean") >= plan.least_agreement).drop("mean")
-    return salted_lookup(members, spill(dense), "path")
+    return salted_lookup(members, measure(dense), "path")
 
 
 def _finish(plan: ChosenPath, buckets: pa.RecordBatch) -> Columns:

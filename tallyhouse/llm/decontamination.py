@@ -128,7 +128,7 @@ def _merged(ordered_spans: Column) -> Column:
     def add(spans: Column, span: Column) -> Column:
         last = F.try_element_at(spans, F.lit(-1))
         longer = F.struct(last["start"].alias("start"), F.greatest(last["end"], span["end"]).alias("end"))
-        others = F.slice(spans, 1, F.size(spans) - 1)
-        return F.when(span["start"] < last["end"], F.array_append(others, longer)).otherwise(F.array_append(spans, span))
+        extended = F.array_append(F.slice(spans, 1, F.size(spans) - 1), longer)
+        return F.when(span["start"] < last["end"], extended).otherwise(F.array_append(spans, span))
 
     return F.aggregate(ordered_spans, F.array().cast(SPANS_TYPE), add)

@@ -64,7 +64,7 @@ def restored_words(texts: pa.Array, character_costs: np.ndarray) -> pa.ListArray
 
 
 def readings_of(character: str, repetition: int) -> dict[str, float]:
-    """What a byte may stand for, with the channel's cost. The plain reading comes first; an empty one drops the byte."""
+    """What a byte may stand for, with the channel's cost. The plain reading is first; an empty one drops it."""
     is_stray = character in LOOKALIKES and character not in _PUNCTUATION
     readings = {character: 0.0} if SYMBOL_OF[ord(character)] != BOUNDARY else {" ": _STRAY_SYMBOL * is_stray}
     readings |= dict.fromkeys(LOOKALIKES.get(character, ""), _IMITATION)

@@ -63,7 +63,7 @@ class Encoder:
         return np.flatnonzero(cut)
 
     def _ids_of(self, parts: pa.Array) -> pa.Array:
-        """Look distinct parts up, encoding the new ones. A full memory keeps its older half: common words come early."""
+        """Look distinct parts up and encode new ones. A full memory keeps its older half: common words come early."""
         while self._known_parts.nbytes + self._known_ids.nbytes > _MEMORY_BYTES:
             half = len(self._known_parts) // 2
             self._known_parts, self._known_ids = self._known_parts[:half], self._known_ids[:half]

@@ -24,7 +24,7 @@ from tallyhouse.llm.shingles import ShingleSets
 from tallyhouse.llm.tasks import Columns, map_groups
 from tallyhouse.operators.components import connected_components
 from tallyhouse.operators.skew import salted_lookup
-from tallyhouse.sources.scratch import measure, short_lived_shuffles, spill
+from tallyhouse.sources.scratch import checkpoint, measure, short_lived_shuffles, spill
 
 _BLOCK_SHINGLES = 500_000
 _TILE = ["component", "low", "high"]
@@ -41,12 +41,12 @@ class JaccardJoin:
     _tiles: DataFrame
 
     def classes(self) -> DataFrame:
-        """For every row: ``doc_id``, ``class_id`` (the smallest id in its class) and ``n_links`` (other similar rows)."""
+        """For every row: ``doc_id``, ``class_id`` (its class's smallest id) and ``n_links`` (other similar rows)."""
         class_id = F.coalesce("head.doc_id", "doc_id").alias("class_id")
         return self._classified.select("doc_id", class_id, F.zeroifnull("n_links").alias("n_links"))
 
     def pairs(self) -> DataFrame:
-        """``doc_id``, ``other_id`` and ``similarity`` of every link between different sets, named by their first rows."""
+        """``doc_id``, ``other_id`` and ``similarity`` of every link between different sets, by their first rows."""
         schema = "doc_id bigint, other_id bigint, similarity double"
         return map_groups(self._tiles, _TILE, partial(_list_links, self.threshold), schema)
 
@@ -56,7 +56,7 @@ class JaccardJoin:
             F.count("*").alias("rows"), F.bool_and(F.col("head").isNull() | (F.col("head") == _rank())).alias("stays")
         )
         repeated = F.col("stays") & (F.col("rows") > 1)
-        touched = spill(names.where(~F.col("stays") | repeated), repeated=F.count_if(repeated))
+        touched = measure(names.where(~F.col("stays") | repeated), repeated=F.count_if(repeated))
         kept = without_rows(self.docs, touched.rows)
         if not touched.figures["repeated"]:
             return kept
@@ -66,7 +66,7 @@ class JaccardJoin:
     def _classified(self) -> DataFrame:
         """Every row with the ``head`` of its class and its ``n_links``; both are null if it has no link."""
         schema = "key binary, leader binary, links bigint"
-        linked = spill(map_groups(self._tiles, _TILE, partial(_count_links, self.threshold), schema)).rows
+        linked = checkpoint(map_groups(self._tiles, _TILE, partial(_count_links, self.threshold), schema))
         components = connected_components(linked.select("key", "leader")).withColumnRenamed("node", "key")
         links = linked.groupBy("key").agg(F.sum("links").alias("links")).join(components, "key")
         sets = self._sets.join(links, "key", "left").select(
@@ -75,9 +75,9 @@ class JaccardJoin:
             F.coalesce("component", "key").alias("component"),
             (F.col("copies") - 1 + F.zeroifnull("links")).alias("n_links"),
         )
-        shared = spill(sets.where(F.col("n_links") > 0)).rows
-        heads = spill(shared.groupBy("component").agg(F.min("first").alias("head")))
-        verdicts = spill(salted_lookup(shared, heads, "component").select("key", "head", "n_links"))
+        shared = checkpoint(sets.where(F.col("n_links") > 0))
+        heads = measure(shared.groupBy("component").agg(F.min("first").alias("head")))
+        verdicts = measure(salted_lookup(shared, heads, "component").select("key", "head", "n_links"))
         return salted_lookup(self._rows, verdicts, "key")
 
 
@@ -99,7 +99,7 @@ def jaccard_join(
         copies = rows.where(F.col("key").isNotNull()).groupBy("key")
         sets = spill(copies.agg(F.count("*").alias("copies"), F.min(_rank()).alias("first"), *same_in_copies)).rows
         neighbourhoods = connected_components(candidate_links(sets, plan)).withColumnRenamed("node", "key")
-        members = spill(neighbourhoods.join(sets.select("key", "copies", "first", "size"), "key")).rows
+        members = checkpoint(neighbourhoods.join(sets.select("key", "copies", "first", "size"), "key"))
     tiles = _tiles(docs, members, width, block_sets)
     return JaccardJoin(docs, threshold, rows.select("doc_id", "text_hash", "key"), sets, tiles)
 

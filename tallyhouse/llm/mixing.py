@@ -37,7 +37,7 @@ _ROUTES = """
 class Mix:
     """A mix of ``docs``. The ``plan`` has a row for each of theirs.
 
-    Its columns are ``doc_id``, ``sources``, ``size``, ``copies``, and ``credited``: the source that each copy counts for.
+    Its columns are ``doc_id``, ``sources``, ``size``, ``copies``, and the source ``credited`` with each copy.
     """
 
     docs: DataFrame
@@ -144,7 +144,8 @@ def _select(rows: DataFrame, routes: DataFrame, seed: int) -> DataFrame:
     )
 
     def source_of(epoch: Column) -> Column:
-        middle = epoch * F.col("capacity") + F.when(fits | (epoch < F.col("epochs")), start).otherwise(filled) + size / 2
+        place = F.when(fits | (epoch < F.col("epochs")), start).otherwise(filled)
+        middle = epoch * F.col("capacity") + place + size / 2
         paid = F.size(F.filter("shares", lambda share: share["until"] < middle))
         return F.get("shares", F.least(paid, F.size("shares") - 1))["source"]
 

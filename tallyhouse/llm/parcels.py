@@ -50,7 +50,9 @@ class Post:
         ]
         return [here + unit * digits[order[starts]].astype(np.int64), parcels]
 
-    def deliver(self, parcels: DataFrame, fields: int, work: Callable[[np.ndarray, int], Columns], schema: str) -> DataFrame:
+    def deliver(
+        self, parcels: DataFrame, fields: int, work: Callable[[np.ndarray, int], Columns], schema: str
+    ) -> DataFrame:
         """Call ``work`` with the records, of so many ``fields`` each, and the address of every group that gets any."""
 
         def opening(then: Callable[[np.ndarray, int], Columns]) -> Callable[[pa.RecordBatch], Columns]:

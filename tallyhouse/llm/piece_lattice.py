@@ -27,7 +27,8 @@ class Pieces:
 
     def __init__(self, vocabulary: Iterable[bytes]) -> None:
         offered = {*vocabulary, *(bytes([byte]) for byte in range(256))}
-        self.spellings = sorted(piece for piece in offered if piece.translate(LETTERS) == piece and b" " not in piece[1:])
+        in_words = (piece for piece in offered if piece.translate(LETTERS) == piece and b" " not in piece[1:])
+        self.spellings = sorted(in_words)
         self.lengths = np.array([len(piece) for piece in self.spellings])
         suffixes = sorted({piece[cut:] for piece in self.spellings for cut in range(len(piece))})
         state_of = {suffix: state for state, suffix in enumerate(suffixes)} | {b"": _NONE}

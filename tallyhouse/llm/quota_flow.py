@@ -19,7 +19,7 @@ COST_STEPS_PER_EPOCH = 8
 def capped_targets(
     sizes: Mapping[Source, int], weights: Mapping[Source, float], budget: Fraction | int, max_epochs: int
 ) -> dict[Source, Fraction]:
-    """Share a budget by weight. No source gives more than ``max_epochs`` times its size; the others share the excess."""
+    """Share a budget by weight. No source gives more than ``max_epochs`` times its size; others share the excess."""
     weight_of = {source: Fraction(weights[source]) for source in sizes if weights.get(source, 0) > 0}
     targets = dict.fromkeys(sizes, Fraction(0))
     budget_left, weight_left = Fraction(budget), sum(weight_of.values())

@@ -22,13 +22,16 @@ WITH texts AS (
         regexp_extract_all(
             translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
             '[^\x00-\x2F\x3A-\x60\x7B-\x7F]+') AS words
-    FROM (SELECT false AS is_item, doc_id AS id, text FROM documents UNION ALL SELECT true, item_id, text FROM benchmark)
+    FROM (
+        SELECT false AS is_item, doc_id AS id, text FROM documents UNION ALL SELECT true, item_id, text FROM benchmark
+    )
 ), lengths AS (
     SELECT DISTINCT least(len(words), 10) AS length FROM texts WHERE is_item AND len(words) > 0
 ), places AS (
     SELECT is_item, id, len(words) AS n_words, unnest(words) AS word, generate_subscripts(words, 1) AS place FROM texts
 ), ahead AS (
-    SELECT *, list(word) OVER (PARTITION BY is_item, id ORDER BY place ROWS BETWEEN CURRENT ROW AND 9 FOLLOWING) AS words
+    SELECT
+        *, list(word) OVER (PARTITION BY is_item, id ORDER BY place ROWS BETWEEN CURRENT ROW AND 9 FOLLOWING) AS words
     FROM places
 ), windows AS (
     SELECT is_item, id, place, length, array_to_string(words[1:length], ' ') AS words
@@ -55,13 +58,16 @@ WITH texts AS (
     SELECT doc_id, len(words) AS n_words, unnest(words) AS word, generate_subscripts(words, 1) AS place FROM texts
 ), windows AS (
     SELECT
-        *, string_agg(word, ' ') OVER (PARTITION BY doc_id ORDER BY place ROWS BETWEEN CURRENT ROW AND 12 FOLLOWING) AS words
+        *,
+        string_agg(word, ' ')
+            OVER (PARTITION BY doc_id ORDER BY place ROWS BETWEEN CURRENT ROW AND 12 FOLLOWING) AS words
     FROM places
 ), judged AS (
     SELECT *, place + 12 <= n_words AND doc_id > min(doc_id) OVER (PARTITION BY words) AS repeated FROM windows
 ), marked AS (
     SELECT
-        *, bool_or(repeated) OVER (PARTITION BY doc_id ORDER BY place ROWS BETWEEN 12 PRECEDING AND CURRENT ROW) AS removed
+        *,
+        bool_or(repeated) OVER (PARTITION BY doc_id ORDER BY place ROWS BETWEEN 12 PRECEDING AND CURRENT ROW) AS removed
     FROM judged
 )
 SELECT

@@ -29,7 +29,9 @@ Columns = Sequence[pa.Array | np.ndarray | list]
 Value = TypeVar("Value")
 
 
-def map_chunks(rows: DataFrame, work: Callable[[Iterator[pa.RecordBatch]], Iterable[Columns]], schema: str) -> DataFrame:
+def map_chunks(
+    rows: DataFrame, work: Callable[[Iterator[pa.RecordBatch]], Iterable[Columns]], schema: str
+) -> DataFrame:
     """Hand each partition to ``work`` in chunks; rows with a ``text`` are chunked by its size."""
     as_batch = _batch_maker(rows.sparkSession, schema)
     return rows.mapInArrow(lambda batches: map(as_batch, work(_chunks(batches))), schema)
@@ -40,7 +42,9 @@ def map_each_chunk(rows: DataFrame, work: Callable[[pa.RecordBatch], Columns], s
     return map_chunks(rows, lambda chunks: map(work, chunks), schema)
 
 
-def map_groups(rows: DataFrame, key: Sequence[str], work: Callable[[pa.RecordBatch], Columns], schema: str) -> DataFrame:
+def map_groups(
+    rows: DataFrame, key: Sequence[str], work: Callable[[pa.RecordBatch], Columns], schema: str
+) -> DataFrame:
     """Turn every group of rows into the columns of ``schema``. The key must keep the groups small."""
     as_batch = _batch_maker(rows.sparkSession, schema)
 

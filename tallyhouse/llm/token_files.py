@@ -1,10 +1,10 @@
 """A corpus as one stream of bit-packed token ids, written and read by many tasks.
 
 ``blocks/`` holds one Parquet file for each *shard*, a range of document ids. A row is a block of whole documents: the
-``packed`` ids at ``width`` bits each, the ``doc_ids`` and their ``lengths``, and the ``offset`` and ``end`` of the block
-among the shard's ids. ``shards/`` says where each shard starts and stops in the stream. It is written last, so a folder
-that has it is complete. Parquet is only the envelope: it lets any file system commit a task's output exactly once,
-and its statistics let a reader skip to a block.
+``packed`` ids at ``width`` bits each, the ``doc_ids`` and their ``lengths``, and the ``offset`` and ``end`` of the
+block among the shard's ids. ``shards/`` says where each shard starts and stops in the stream. It is written last, so a
+folder that has it is complete. Parquet is only the envelope: it lets any file system commit a task's output exactly
+once, and its statistics let a reader skip to a block.
 """
 
 from __future__ import annotations

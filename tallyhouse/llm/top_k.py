@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from tallyhouse.llm.ball_tree import HIGHEST, LOWEST, BallTree, Search
 from tallyhouse.llm.tasks import Columns, map_groups, parts_for
 from tallyhouse.sources.inputs import literal_frame
-from tallyhouse.sources.scratch import spill
+from tallyhouse.sources.scratch import checkpoint, measure
 
 _HITS = "query_id bigint, vec_id bigint, score bigint"
 _WAVE_GROWTH = 8
@@ -48,10 +48,10 @@ def top_k_search(
     """
     if k < 1:
         raise ValueError("k must be at least 1")
-    asked, offered = spill(_usable(queries)), spill(_usable(candidates))
+    asked, offered = measure(_usable(queries)), measure(_usable(candidates))
     shards, blocks = parts_for(offered.count, shard_rows), parts_for(asked.count, block_rows)
     sharded = offered.rows.withColumn("shard", _dealt_to(shards))
-    trees = spill(map_groups(sharded, ["shard"], partial(_grow, leaf_rows), "shard bigint, tree binary")).rows
+    trees = checkpoint(map_groups(sharded, ["shard"], partial(_grow, leaf_rows), "shard bigint, tree binary"))
 
     best = literal_frame(queries.sparkSession, [], f"{_HITS}, rank int")
     by_score = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
@@ -61,7 +61,7 @@ def top_k_search(
         tiles = _tiles(asked.rows.join(floors, "vec_id", "left"), trees, wave, blocks)
         hits = map_groups(tiles, ["shard", "block"], partial(_search, k, exclude_self), _HITS)
         ranked = best.drop("rank").unionByName(hits).withColumn("rank", F.row_number().over(by_score))
-        best = spill(ranked.where(F.col("rank") <= k)).rows
+        best = checkpoint(ranked.where(F.col("rank") <= k))
         wave = range(wave.stop, min(wave.stop * _WAVE_GROWTH, shards))
     return best.select("query_id", "rank", "vec_id", "score")
 

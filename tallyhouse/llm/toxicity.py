@@ -20,7 +20,7 @@ from tallyhouse.llm.corpus import annotate
 from tallyhouse.llm.deobfuscation import restored_words
 from tallyhouse.llm.tasks import share
 from tallyhouse.sources.inputs import literal_frame
-from tallyhouse.sources.scratch import Measured, measure, spill
+from tallyhouse.sources.scratch import Measured, measure
 
 # A word is a possible term if its G statistic passes this, the 0.1% point of chi-squared.
 _MIN_EVIDENCE = 10.83
@@ -45,7 +45,9 @@ class ToxicityModel:
         return -np.expm1(-self.base_weight - np.bincount(uses[0], self.weights[uses[1]], len(texts)))
 
 
-def fit_toxicity(docs: DataFrame, labels: DataFrame, max_examples: int = 10_000, max_terms: int = 2000) -> ToxicityModel:
+def fit_toxicity(
+    docs: DataFrame, labels: DataFrame, max_examples: int = 10_000, max_terms: int = 2000
+) -> ToxicityModel:
     """Count the character model on all ``docs``, and learn at most ``max_terms`` terms from the labelled ones.
 
     ``labels`` has ``doc_id`` and ``toxic`` (0 or 1); other values, null included, teach nothing. At most
@@ -57,8 +59,8 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, max_examples: int = 10_000,
     drawn = F.broadcast(measure(known.orderBy(F.xxhash64("doc_id"), "toxic").limit(max_examples)).rows)
     restored = restore_texts(docs.select("doc_id", "text").join(drawn, "doc_id", "left_semi"), character_costs)
     words = F.array_distinct(F.split("restored", " ")).alias("words")
-    distinct = restored.join(drawn, "doc_id").select(F.col("text_hash").alias("example"), "toxic", "restored").distinct()
-    examples = spill(distinct.select("example", "toxic", words), toxic=F.sum("toxic"))
+    distinct = restored.join(drawn, "doc_id").drop("doc_id").withColumnRenamed("text_hash", "example").distinct()
+    examples = measure(distinct.select("example", "toxic", words), toxic=F.sum("toxic"))
     if not examples.figures["toxic"]:
         return ToxicityModel(character_costs, [], np.zeros(0), 0.0)
 

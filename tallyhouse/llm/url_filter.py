@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.operators.joins import lookup
 from tallyhouse.operators.skew import salted_lookup
-from tallyhouse.sources.scratch import Measured, spill
+from tallyhouse.sources.scratch import Measured, checkpoint, measure, spill
 
 ALLOW, BLOCK = "allow", "block"
 WILDCARD, ANY_TAIL = "{*}", "{**}"
@@ -41,7 +41,7 @@ class Rule:
 
 @dataclass(frozen=True)
 class TemplateTree:
-    """For each level the branches that stay literal, and the ``templates`` with their counts and smoothed ``purity``."""
+    """For each level the branches that stay literal, and the ``templates`` with their counts and ``purity``."""
 
     max_depth: int
     literals: tuple[Measured, ...]
@@ -82,14 +82,14 @@ def grow_templates(
     url, bad = F.col("url"), F.col("bad")
     shapes = examples.groupBy(host_of(url).alias("host"), _segments(path_of(url), max_depth).alias("segments"))
     counted = shapes.agg(F.count("*").alias("urls"), F.count(bad).alias("labelled"), F.count_if(bad).alias("bad"))
-    leaves = spill(counted, depth=F.max(F.size("segments")))
+    leaves = measure(counted, depth=F.max(F.size("segments")))
     paths, literals = leaves.rows, []
     for level in range(1, (leaves.figures["depth"] or 0) + 1):
-        literals.append(spill(_literal_branches(paths, level, min_support, max_z)))
+        literals.append(measure(_literal_branches(paths, level, min_support, max_z)))
         paths = spill(_summed(_generalised(paths, level, literals[-1]), "host", "segments")).rows
     purity = (bad + smoothing / 2) / (F.col("labelled") + smoothing)
     templates = paths.select("host", _template().alias("template"), *_COUNTS, purity.alias("purity"))
-    return TemplateTree(max_depth, tuple(literals), spill(templates))
+    return TemplateTree(max_depth, tuple(literals), measure(templates))
 
 
 def judge_urls(pages: DataFrame, tree: TemplateTree, rules: Iterable[Rule] = (), min_purity: float = 0.8) -> DataFrame:
@@ -101,11 +101,11 @@ def judge_urls(pages: DataFrame, tree: TemplateTree, rules: Iterable[Rule] = (),
     """
     parts = pages.select("page_id", host_of(F.col("url")).alias("host"), path_of(F.col("url")).alias("path"))
     shaped = parts.withColumn("shape", _segments(F.col("path"), tree.max_depth))
-    walked = spill(shaped.select("host", "shape", F.col("shape").alias("segments")).distinct()).rows
+    walked = checkpoint(shaped.select("host", "shape", F.col("shape").alias("segments")).distinct())
     for level, literals in enumerate(tree.literals, 1):
         walked = _generalised(walked, level, literals)
     templates = walked.select("host", "shape", _template().alias("template"))
-    judged = salted_lookup(shaped, spill(salted_lookup(templates, tree.templates, "host", "template")), "host", "shape")
+    judged = salted_lookup(shaped, measure(salted_lookup(templates, tree.templates, "host", "template")), "host", "shape")
 
     rule = fitting_rule(F.col("host"), F.col("path"), rules)
     verdict = F.coalesce(rule["verdict"], F.when(F.col("purity") >= min_purity, BLOCK).otherwise(ALLOW))
