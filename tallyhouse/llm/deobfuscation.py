@@ -7,6 +7,7 @@ algorithm finds the cheapest path through that lattice, for thousands of distinc
 
 from __future__ import annotations
 
+import unicodedata
 from functools import cache
 
 import numpy as np
@@ -104,7 +105,8 @@ def _with_spaced_letters_joined(words: Words) -> Words:
 def _normalised(tokens: pa.Array) -> pa.Array:
     """Fold styled letters to plain ones, and let other non-ASCII marks, visible or not, be fillers."""
     unusual = pc.invert(pc.string_is_ascii(tokens))
-    plain = pc.utf8_lower(pc.utf8_normalize(tokens.filter(unusual), "NFKC"))
+    composed = [unicodedata.normalize("NFKC", token) for token in tokens.filter(unusual).to_pylist()]
+    plain = pc.utf8_lower(pa.array(composed, pa.string()))
     folded = pc.replace_with_mask(tokens, unusual, pc.replace_substring_regex(plain, r"[^\pL\pM\x00-\x7F]", "."))
     return pc.ascii_trim(folded, ".,")
 

@@ -105,7 +105,8 @@ def judge_urls(pages: DataFrame, tree: TemplateTree, rules: Iterable[Rule] = (),
     for level, literals in enumerate(tree.literals, 1):
         walked = _generalised(walked, level, literals)
     templates = walked.select("host", "shape", _template().alias("template"))
-    judged = salted_lookup(shaped, measure(salted_lookup(templates, tree.templates, "host", "template")), "host", "shape")
+    records = measure(salted_lookup(templates, tree.templates, "host", "template"))
+    judged = salted_lookup(shaped, records, "host", "shape")
 
     rule = fitting_rule(F.col("host"), F.col("path"), rules)
     verdict = F.coalesce(rule["verdict"], F.when(F.col("purity") >= min_purity, BLOCK).otherwise(ALLOW))
