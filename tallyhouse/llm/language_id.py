@@ -7,8 +7,10 @@ expectation-maximisation (Kudo, ACL 2018), each pass of which is a Spark job ove
 
 from __future__ import annotations
 
+import string
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
+from itertools import compress
 
 import numpy as np
 import pyarrow as pa
@@ -40,19 +42,22 @@ _POOLED_SHARE, _EVEN_SHARE = 0.009, 0.001
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """``log_probabilities`` has a row for each language and a column for each piece."""
+    """``log_probabilities`` has a row for each language and a column for each piece.
+
+    ``known_initials`` are the first bytes of the letters in the examples, which tell their scripts apart.
+    """
 
     languages: tuple[str, ...]
     pieces: Pieces
     log_probabilities: np.ndarray
+    known_initials: tuple[int, ...] = ()
 
-    def log_likelihoods(self, texts: pa.Array) -> np.ndarray:
+    def log_likelihoods(self, words: Words) -> np.ndarray:
         """A row for each text and a column for each language."""
-        words = _words(texts)
         encoded = words.strings().dictionary_encode()
         lattice, occurrences = Lattice(self.pieces, encoded.dictionary), encoded.indices.to_numpy()
         at_once = max(_LATTICE_CELLS // max(lattice.nodes, 1), 1)
-        totals, has_words = np.zeros((len(texts), len(self.languages))), words.counts > 0
+        totals, has_words = np.zeros((len(words.counts), len(self.languages))), words.counts > 0
         for first in range(0, len(self.languages), at_once):
             group = lattice.log_likelihoods(self.log_probabilities[first : first + at_once])
             for language, by_word in enumerate(group, first):
@@ -60,14 +65,17 @@ class LanguageModel:
         return totals
 
     def predict(self, texts: pa.Array) -> Columns:
-        """The likeliest language of each text and its posterior probability, all languages being equally likely."""
+        """Each text's likeliest language, and its posterior probability times the share of words in a known script."""
         if not self.languages:
             return [[UNDETERMINED] * len(texts), np.zeros(len(texts))]
-        likelihoods = self.log_likelihoods(texts)
+        words = _words(texts)
+        likelihoods = self.log_likelihoods(words)
         posterior = 1 / np.exp(likelihoods - likelihoods.max(axis=1, keepdims=True)).sum(axis=1)
+        foreign = ~np.isin(np.frombuffer(words.data, np.uint8)[words.starts], self.known_initials)
+        known = 1 - np.bincount(words.owners[foreign], minlength=len(texts)) / np.maximum(words.counts, 1)
         has_letter = pc.match_substring_regex(texts, r"\pL").fill_null(False)
         likeliest = pa.array(self.languages).take(likelihoods.argmax(axis=1))
-        return [pc.if_else(has_letter, likeliest, UNDETERMINED), pc.if_else(has_letter, posterior, 0.0)]
+        return [pc.if_else(has_letter, likeliest, UNDETERMINED), pc.if_else(has_letter, posterior * known, 0.0)]
 
 
 def fit_languages(
@@ -93,7 +101,8 @@ def fit_languages(
     even = np.full((len(sizes), len(pieces)), -np.log(len(pieces)))
     model = LanguageModel(tuple(lang for lang, _ in sizes), pieces, even)
     for _ in range(passes if sizes else 0):
-        model = replace(model, log_probabilities=_smoothed(_expected_counts(words, model)))
+        counts = _expected_counts(words, model)
+        model = replace(model, log_probabilities=_smoothed(counts), known_initials=_initials(pieces, counts))
     return model
 
 
@@ -148,6 +157,12 @@ def _expected_counts(words: DataFrame, model: LanguageModel) -> np.ndarray:
     return counts
 
 
+def _initials(pieces: Pieces, counts: np.ndarray) -> tuple[int, ...]:
+    """One plain Latin letter vouches for all, as the first byte of any other letter does for its neighbours."""
+    used, latin = set(b"".join(compress(pieces.spellings, counts.any(axis=0)))), set(string.ascii_lowercase.encode())
+    return tuple(sorted(used | latin if used & latin else used))
+
+
 def _smoothed(counts: np.ndarray) -> np.ndarray:
     own = counts / np.maximum(counts.sum(axis=1, keepdims=True), 1)
     pooled, even = own.mean(axis=0), 1 / counts.shape[1]
