@@ -131,6 +131,27 @@ class OrderedGroups:
         """Give every row the last non-null values among the earlier rows of its group."""
         return self._with_preceding(values, _LATEST)
 
+    def fold_light(
+        self, name: str, value: Column, start: Column, step: Callable[[Column, Column], Column]
+    ) -> DataFrame:
+        """The light rows, each with the state that ``step`` reaches over the non-null values of the rows before it.
+
+        A group is folded once, on its first row, and every row then picks its own state from the trail.
+        """
+        in_order = Window.partitionBy(*self.key).orderBy(*self.order)
+        whole_group = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+        listed = self.light.withColumns(
+            {
+                "_values": F.when(F.row_number().over(in_order) == 1, F.collect_list(value).over(whole_group)),
+                "_steps": F.count(value).over(earlier_rows(self.key, self.order)).cast("int"),
+            }
+        )
+        trail = F.aggregate(
+            "_values", F.array(start), lambda states, new: F.array_append(states, step(F.element_at(states, -1), new))
+        )
+        state = F.get(F.first("_values").over(whole_group), "_steps")
+        return listed.withColumn("_values", trail).withColumn(name, state).drop("_values", "_steps")
+
     def in_slices(
         self,
         size: int,

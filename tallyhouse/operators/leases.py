@@ -13,11 +13,11 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.common import holds
 from tallyhouse.functions.dates import interval
-from tallyhouse.operators.groups import POSITION, OrderedGroups, earlier_rows
+from tallyhouse.operators.groups import POSITION, OrderedGroups
 from tallyhouse.operators.joins import lookup, union_all
 from tallyhouse.sources.scratch import checkpoint, spill
 
-# In a light group each row goes through the rows before it, so light groups are kept short.
+# A light group is folded as one array, so light groups are kept short.
 LEASE_ROWS = 2048
 
 
@@ -28,13 +28,12 @@ def take_leases(rows: OrderedGroups, length: timedelta) -> OrderedGroups:
     def covers(lease: Column, later: Column) -> Column:
         return holds(later <= lease + interval(length))
 
-    def by_window(light: DataFrame) -> DataFrame:
-        current = F.aggregate(
-            F.collect_list(moment).over(earlier_rows(rows.key, rows.order)),
-            F.lit(None).cast("timestamp_ntz"),
-            lambda lease, later: F.when(covers(lease, later), lease).otherwise(later),
-        )
-        return light.withColumn("takes_lease", ~covers(current, moment))
+    def renewed(lease: Column, later: Column) -> Column:
+        return F.when(covers(lease, later), lease).otherwise(later)
+
+    def by_window(_: DataFrame) -> DataFrame:
+        held = rows.fold_light("_lease", moment, F.lit(None).cast("timestamp_ntz"), renewed)
+        return held.withColumn("takes_lease", ~covers(F.col("_lease"), moment)).drop("_lease")
 
     def by_doubling(heavy: DataFrame) -> DataFrame:
         firsts = heavy.groupBy(*rows.key).agg(F.min(POSITION).alias(POSITION)).select(POSITION)

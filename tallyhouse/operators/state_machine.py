@@ -8,9 +8,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.common import holds, translated
-from tallyhouse.operators.groups import POSITION, SLICE, OrderedGroups, earlier_rows
+from tallyhouse.operators.groups import POSITION, SLICE, OrderedGroups
 
-# In a light group each row walks through the rows before it, so light groups are kept short.
+# A light group is folded as one array, so light groups are kept short.
 WALK_ROWS = 256
 
 _SLICE_ROWS = 256
@@ -59,9 +59,8 @@ class StateMachine:
         )
 
     def _with_state(self, events: OrderedGroups) -> OrderedGroups:
-        def by_window(light: DataFrame) -> DataFrame:
-            earlier = F.collect_list(_EFFECT).over(earlier_rows(events.key, events.order))
-            return light.withColumn(_STATE, F.aggregate(earlier, F.lit(self._start), _apply))
+        def by_window(_: DataFrame) -> DataFrame:
+            return events.fold_light(_STATE, F.col(_EFFECT), F.lit(self._start), _apply)
 
         def with_trail(slices: OrderedGroups) -> DataFrame:
             """Add the word of the states that a slice goes through, from the one in which it is entered."""
