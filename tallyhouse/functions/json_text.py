@@ -11,6 +11,7 @@ from tallyhouse.functions.common import ColumnOrName, holds
 
 NUMBER = "decimal(38,20)"
 
+_NUMBER_PARTS = r"([0-9]+)[.]?([0-9]*)[eE]?(.*)"
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
@@ -56,6 +57,18 @@ def as_number(value: Column, data_type: str = NUMBER) -> Column:
     return F.when(F.schema_of_variant(value).rlike(r"\A(BIGINT|DECIMAL|DOUBLE)"), value.try_cast(data_type))
 
 
+def decimal_places(text: ColumnOrName, name: str) -> Column:
+    """How many decimal places the number in an object's member needs; at most 0 if it is whole.
+
+    Parsers round a long number, so numbers are put in quotes first and judged as they were written.
+    """
+    quoted = F.regexp_replace(text, r'"((?:[^"\\]++|\\.)*+)"|(-?[0-9][0-9.eE+-]*+)', '"$1$2"')
+    written = F.from_json(quoted, f"`{name}` string")[name]
+    whole, fraction, exponent = (F.regexp_extract(written, _NUMBER_PARTS, part) for part in (1, 2, 3))
+    significant = F.length(F.rtrim(F.concat(whole, fraction), F.lit("0")))
+    return significant - F.length(whole) - F.zeroifnull(exponent.try_cast("double"))
+
+
 def as_texts(value: Column) -> Column:
     """The strings in a JSON array; null if the value is no array."""
     return F.array_compact(F.transform(value.try_cast("array<variant>"), as_text))

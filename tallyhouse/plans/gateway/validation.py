@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.common import first_match, holds, not_in
 from tallyhouse.functions.ids import UUID_FORM
-from tallyhouse.functions.json_text import as_number, as_text, is_absent, json_members
-from tallyhouse.functions.money import format_money, money_text, valid_minor_units
+from tallyhouse.functions.json_text import as_integer, as_number, as_text, decimal_places, is_absent, json_members
+from tallyhouse.functions.money import format_money, is_yen, money_text
 from tallyhouse.functions.text import CURRENCY_FORM, matches
 from tallyhouse.sources.lakehouse import Lakehouse
 from tallyhouse.vocabulary import CURRENCIES
@@ -25,13 +25,14 @@ _CANONICAL_BODY = '{"cardId":"%s","merchantId":"%s","terminalId":%s,"amount":%s,
 def validate_payment_requests(requests: DataFrame) -> DataFrame:
     """Each call that creates a payment with its verdict and, if VALID, its amount and a hash of its meaning."""
     calls = requests.where(F.col("endpoint") == PAYMENTS_ENDPOINT)
-    body = F.col("body")
-    members = calls.select("request_id", json_members("body", (*_TEXT_MEMBERS, "amount")).alias("body")).select(
+    body = F.col("members")
+    members = calls.withColumn("members", json_members("body", (*_TEXT_MEMBERS, "amount"))).select(
         "request_id",
         *(as_text(body[name]).alias(name) for name in _TEXT_MEMBERS),
         is_absent(body["terminalId"]).alias("online"),
         as_number(body["amount"]).alias("amount"),
         (as_number(body["amount"], "double") > 0).alias("positive"),
+        F.when(as_integer(body["amount"]).isNull(), decimal_places("body", "amount")).alias("places"),
     )
     amount = F.col("amount")
     well_formed = (
@@ -45,7 +46,7 @@ def validate_payment_requests(requests: DataFrame) -> DataFrame:
     verdicts = {
         "VALIDATION_FAILED": ~holds(well_formed),
         "UNSUPPORTED_CURRENCY": not_in("currency", CURRENCIES),
-        "INVALID_MINOR_UNITS": (amount == 0) | ~valid_minor_units(amount),
+        "INVALID_MINOR_UNITS": F.col("places") > F.when(is_yen(), 0).otherwise(2),
     }
     terminal = F.coalesce(F.concat(F.lit('"'), F.lower("terminalId"), F.lit('"')), F.lit("null"))
     canonical = F.format_string(
