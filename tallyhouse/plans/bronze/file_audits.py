@@ -12,37 +12,64 @@ from tallyhouse.functions.file_names import name_fact
 from tallyhouse.functions.ids import batch_date
 from tallyhouse.functions.text import read_date
 from tallyhouse.operators.joins import union_all
-from tallyhouse.plans.bronze.landing_zone import waiting_lines
+from tallyhouse.plans.bronze.landing_zone import waiting_files
+from tallyhouse.sources.inputs import literal_frame
 from tallyhouse.sources.lakehouse import Lakehouse
+from tallyhouse.sources.landing import LandingFolder
 from tallyhouse.sources.scratch import checkpoint
 
 
-def _file_profiles(lines: DataFrame) -> DataFrame:
-    """One row per file, from aggregates that every task works out for its own lines first."""
+def file_profiles(lake: Lakehouse, landing_dir: str | None = None) -> DataFrame:
+    """One row per waiting file, from aggregates that every task works out for its own lines first."""
+    if landing_dir:
+        profiles = _profiles_of_folder(LandingFolder(lake.spark, landing_dir))
+    else:
+        profiles = _profiles_of_lines(lake.input("landing_lines"))
+    return profiles.withColumn("dataset", name_fact("file_name", "dataset"))
+
+
+def _profiles_of_lines(lines: DataFrame) -> DataFrame:
     text = F.col("line_text")
     place = F.when(text != "", F.col("line_no"))
-    profiles = lines.groupBy("file_name").agg(
+    first_line = F.coalesce(F.min_by(text, place), F.lit(""))
+    return lines.groupBy("file_name").agg(
         F.sum(F.octet_length(text)).alias("byte_count"),
-        F.bool_or(text.contains("\r")).alias("has_cr"),
+        first_line.startswith(BOM).alias("has_bom"),
         holds(F.max_by(text.endswith("\n"), place)).alias("final_newline"),
-        F.coalesce(F.min_by(text, place), F.lit("")).alias("first_line"),
+        F.bool_or(text.contains("\r")).alias("has_cr"),
+        without_line_ending(without_bom(first_line)).alias("header"),
     )
-    return profiles.withColumns(
-        {"dataset": name_fact("file_name", "dataset"), "header": without_line_ending(without_bom("first_line"))}
+
+
+def _profiles_of_folder(landing: LandingFolder) -> DataFrame:
+    """Spark's text source hides a byte order mark and the last LF, so those few bytes are looked at directly."""
+
+    def ends(name: str) -> tuple[str, int, bool, bool]:
+        files, path, mark = landing.files, landing.paths[name], BOM.encode()
+        size = files.size(path)
+        return name, size, files.peek(path, 0, len(mark)) == mark, files.peek(path, max(size - 1, 0), 1) == b"\n"
+
+    schema = "file_name string, byte_count bigint, has_bom boolean, final_newline boolean"
+    lines = landing.lines(landing.names).withColumn("place", F.struct("split", F.monotonically_increasing_id()))
+    contents = lines.groupBy("file_name").agg(
+        F.bool_or(F.col("value").contains("\r")).alias("has_cr"), F.min_by("value", "place").alias("header")
     )
+    profiles = literal_frame(landing.spark, map(ends, landing.names), schema).join(contents, "file_name", "left")
+    header = without_line_ending(F.concat_ws("", "header", F.lit("\n")))
+    return profiles.withColumns({"has_cr": holds("has_cr"), "header": header})
 
 
 def _contract_header() -> Column:
     return translated("dataset", {dataset.name: dataset.header for dataset in DATASETS})
 
 
-def audit_transport(lines: DataFrame) -> DataFrame:
+def audit_transport(profiles: DataFrame) -> DataFrame:
     """Per file, whether it has the exact header, LF endings only, no byte order mark and a final newline."""
-    checks = _file_profiles(lines).select(
+    checks = profiles.select(
         "file_name",
         "dataset",
         "byte_count",
-        F.col("first_line").startswith(BOM).alias("has_bom"),
+        "has_bom",
         "has_cr",
         "final_newline",
         holds(F.col("header") == _contract_header()).alias("header_ok"),
@@ -50,13 +77,13 @@ def audit_transport(lines: DataFrame) -> DataFrame:
     return checks.withColumn("conforms", F.expr("header_ok AND final_newline AND NOT has_bom AND NOT has_cr"))
 
 
-def compare_headers(lines: DataFrame) -> DataFrame:
+def compare_headers(profiles: DataFrame) -> DataFrame:
     """Per contract-named file, how its columns depart from the contract's.
 
     Columns appended at the end harm nobody. Any other change moves values under the wrong names, and needs a
     new schema version.
     """
-    files = _file_profiles(lines).where(F.isnotnull("dataset"))
+    files = profiles.where(F.isnotnull("dataset"))
     files = files.withColumns({"found": F.split("header", ","), "agreed": F.split(_contract_header(), ",")})
     found, agreed = F.col("found"), F.col("agreed")
     absent = F.array_except(agreed, found)
@@ -103,10 +130,10 @@ def missing_days(files: DataFrame) -> DataFrame:
     return gaps.where("days_missing > 0")
 
 
-def _known_files(lake: Lakehouse) -> DataFrame:
+def known_files(lake: Lakehouse, landing_dir: str | None = None) -> DataFrame:
     """Every ``file_name`` that Bronze cites or that waits in the landing zone, with its ``rows_ingested``."""
     ingested = (raw.select(F.col("source_file").alias("file_name"), "ingested_at") for raw in lake.all_raw().values())
-    mentions = union_all([*ingested, lake.input("landing_lines").select("file_name")])
+    mentions = union_all([*ingested, waiting_files(lake, landing_dir)])
     # The checkpoint keeps tests of a name from being pushed down to every row of its file.
     return checkpoint(mentions.groupBy("file_name").agg(F.count("ingested_at").alias("rows_ingested")))
 
@@ -115,7 +142,7 @@ def landing_text_audit(
     spark: SparkSession, data_dir: str, lake_dir: str | None = None, landing_dir: str | None = None
 ) -> DataFrame:
     """Check every landing file against the transport rules."""
-    return audit_transport(waiting_lines(Lakehouse(spark, data_dir, lake_dir), landing_dir))
+    return audit_transport(file_profiles(Lakehouse(spark, data_dir, lake_dir), landing_dir))
 
 
 def schema_drift(
@@ -123,18 +150,22 @@ def schema_drift(
 ) -> DataFrame:
     """Compare every landing file's header with the contract, and report the drifted ones without refusing them."""
     lake = Lakehouse(spark, data_dir, lake_dir)
-    files = checkpoint(compare_headers(waiting_lines(lake, landing_dir)))
+    files = checkpoint(compare_headers(file_profiles(lake, landing_dir)))
     lake.report("schema_drift", files.where(F.col("drift") != "NONE"), "files depart from the contract's columns")
     return files
 
 
-def late_files(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
+def late_files(
+    spark: SparkSession, data_dir: str, lake_dir: str | None = None, landing_dir: str | None = None
+) -> DataFrame:
     """Flag the files, ingested or waiting, that missed their cut-off, and book them to the next business date."""
-    return flag_late(_known_files(Lakehouse(spark, data_dir, lake_dir))).select(
+    return flag_late(known_files(Lakehouse(spark, data_dir, lake_dir), landing_dir)).select(
         "file_name", "dataset", "batch_id", "file_date", "batch_date", "late", "booked_date", "rows_ingested"
     )
 
 
-def delivery_gaps(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
+def delivery_gaps(
+    spark: SparkSession, data_dir: str, lake_dir: str | None = None, landing_dir: str | None = None
+) -> DataFrame:
     """Find the business dates whose file never came, which no check of the rows that did come can notice."""
-    return missing_days(_known_files(Lakehouse(spark, data_dir, lake_dir)))
+    return missing_days(known_files(Lakehouse(spark, data_dir, lake_dir), landing_dir))

@@ -8,27 +8,21 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 
 from tallyhouse.sources.file_writer import stage_lines
-from tallyhouse.sources.filesystem import FileSystem
+from tallyhouse.sources.inputs import literal_frame
 from tallyhouse.sources.lakehouse import Lakehouse
-from tallyhouse.sources.landing import read_lines
+from tallyhouse.sources.landing import LandingFolder
 from tallyhouse.sources.scratch import scratch_folder
 
 
-def waiting_files(lake: Lakehouse, landing_dir: str | None = None) -> list[str]:
-    """The listing of the landing zone: one name per file, however long the files are."""
+def waiting_files(lake: Lakehouse, landing_dir: str | None = None) -> DataFrame:
+    """The listing of the landing zone: one ``file_name`` per file, however long the files are."""
     if landing_dir:
-        return FileSystem(lake.spark, landing_dir).names(landing_dir)
-    return sorted(name for (name,) in lake.input("landing_lines").select("file_name").distinct().collect())
+        return literal_frame(lake.spark, zip(LandingFolder(lake.spark, landing_dir).names), "file_name string")
+    return lake.input("landing_lines").select("file_name").distinct()
 
 
-def waiting_lines(lake: Lakehouse, landing_dir: str | None = None) -> DataFrame:
-    if landing_dir:
-        return read_lines(lake.spark, landing_dir, waiting_files(lake, landing_dir))
-    return lake.input("landing_lines")
-
-
-def lay_out_landing(lake: Lakehouse, only: Column | None = None) -> str:
-    """Write the files of ``landing_lines``, or those that meet a condition, to a new folder and return its path."""
-    lines, folder = lake.input("landing_lines"), scratch_folder(lake.spark, "landing")
+def lay_out_landing(lake: Lakehouse, only: Column | None = None, table: str = "landing_lines") -> str:
+    """Write the files of a table of lines, or those that meet a condition, to a new folder and return its path."""
+    lines, folder = lake.input(table), scratch_folder(lake.spark, "landing")
     stage_lines(lines if only is None else lines.where(only), folder).publish()
     return folder

@@ -12,10 +12,10 @@ from tallyhouse.functions.file_names import name_fact
 from tallyhouse.functions.money import total
 from tallyhouse.functions.text import read_money
 from tallyhouse.operators.joins import count_copies, union_all
-from tallyhouse.plans.bronze.ingest import already_ingested
+from tallyhouse.plans.bronze.ingest import already_ingested, rows_of_files
 from tallyhouse.plans.bronze.landing_zone import lay_out_landing, waiting_files
 from tallyhouse.sources.lakehouse import Lakehouse
-from tallyhouse.sources.landing import contract_rows, read_records
+from tallyhouse.sources.landing import LandingFolder, contract_rows
 
 _COMPARED = ("source_file", "amount", "fields")
 
@@ -49,11 +49,12 @@ def compare_files(sent: Mapping[Dataset, DataFrame], stored: Mapping[Dataset, Da
 def compare_redeliveries(lake: Lakehouse, landing_dir: str | None = None) -> DataFrame:
     """:func:`compare_files` for the waiting files whose names Bronze already cites. Bronze is only read."""
     raw = lake.all_raw()
-    names = sorted(already_ingested(raw, waiting_files(lake, landing_dir)))
-    records = read_records(lake.spark, landing_dir or lay_out_landing(lake, F.col("file_name").isin(names)), names)
+    names = sorted(already_ingested(raw, [name for (name,) in waiting_files(lake, landing_dir).collect()]))
+    landing = LandingFolder(lake.spark, landing_dir or lay_out_landing(lake, F.col("file_name").isin(names)))
+    records = landing.records(names)
     return compare_files(
         {dataset: contract_rows(records, dataset) for dataset in raw},
-        {dataset: rows.where(F.col("source_file").isin(_own(names, dataset))) for dataset, rows in raw.items()},
+        {dataset: rows_of_files(rows, _own(names, dataset)) for dataset, rows in raw.items()},
     )
 
 

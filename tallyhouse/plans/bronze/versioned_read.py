@@ -10,9 +10,8 @@ from tallyhouse.functions.csv_text import split_record
 from tallyhouse.functions.file_names import name_fact, parse_file_name
 from tallyhouse.operators.joins import lookup
 from tallyhouse.plans.bronze.landing_zone import lay_out_landing
-from tallyhouse.sources.filesystem import FileSystem
 from tallyhouse.sources.lakehouse import Lakehouse
-from tallyhouse.sources.landing import HEADER_LINE, read_records
+from tallyhouse.sources.landing import HEADER_LINE, LandingFolder
 from tallyhouse.sources.scratch import measure
 
 
@@ -47,9 +46,9 @@ def align_by_header(records: DataFrame, dataset: Dataset) -> DataFrame:
 
 def read_all_layouts(spark: SparkSession, landing_dir: str, dataset: Dataset) -> DataFrame:
     """All of a dataset's files in a landing folder, of whatever version, aligned by header."""
-    listing = FileSystem(spark, landing_dir).names(landing_dir)
-    names = [name for name in listing if parse_file_name(name).get("dataset") == dataset.name]
-    return align_by_header(read_records(spark, landing_dir, names), dataset)
+    landing = LandingFolder(spark, landing_dir)
+    names = [name for name in landing.names if parse_file_name(name).get("dataset") == dataset.name]
+    return align_by_header(landing.records(names), dataset)
 
 
 def versioned_payments_read(

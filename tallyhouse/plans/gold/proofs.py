@@ -13,6 +13,7 @@ from tallyhouse.functions.money import MONEY_TOTAL, total
 from tallyhouse.functions.text import blank, read_money
 from tallyhouse.operators.joins import lookup, union_all
 from tallyhouse.operators.ranking import keep_first
+from tallyhouse.plans.bronze.landing_zone import waiting_files
 from tallyhouse.plans.gold.build import MARTS_WITH_LINEAGE, MERCHANT_REVENUE, current_rows
 from tallyhouse.plans.gold.marts import REVENUE_KEY
 from tallyhouse.plans.silver.build import all_silver, read_silver
@@ -98,11 +99,13 @@ def layer_totals(spark: SparkSession, data_dir: str, lake_dir: str | None = None
     return totals_by_layer(lake.all_raw(), all_silver(lake), gold)
 
 
-def gold_lineage_audit(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
+def gold_lineage_audit(
+    spark: SparkSession, data_dir: str, lake_dir: str | None = None, landing_dir: str | None = None
+) -> DataFrame:
     """Check that mart rows name their batch, and that the files they cite are still in the landing zone."""
     lake = Lakehouse(spark, data_dir, lake_dir)
     marts = {mart.name: current_rows(lake, mart) for mart in MARTS_WITH_LINEAGE}
-    return audit_lineage(marts, lake.input("landing_lines"))
+    return audit_lineage(marts, waiting_files(lake, landing_dir))
 
 
 def gold_drilldown(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:

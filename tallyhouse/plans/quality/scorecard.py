@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Callable
 from functools import partial
 
@@ -24,9 +25,11 @@ from tallyhouse.session import side_by_side
 from tallyhouse.sources.inputs import literal_frame
 from tallyhouse.sources.lakehouse import Lakehouse
 
+log = logging.getLogger(__name__)
 
-def _miscounted_files(lake: Lakehouse) -> DataFrame:
-    return compare_redeliveries(lake).where("file_rows != raw_rows")
+
+def _miscounted_files(lake: Lakehouse, landing_dir: str | None = None) -> DataFrame:
+    return compare_redeliveries(lake, landing_dir).where("file_rows != raw_rows")
 
 
 def _batches_that_lost_money(lake: Lakehouse) -> DataFrame:
@@ -79,18 +82,24 @@ CHECKS: dict[str, Callable[[Lakehouse], DataFrame]] = {
 }
 
 
-def run_check(lake: Lakehouse, name: str) -> int:
-    """Store a check's offending rows in ``scorecard/<check>``, with card numbers masked, and count them."""
-    offenders = CHECKS[name](lake)
+def run_check(lake: Lakehouse, name: str, check: Callable[[Lakehouse], DataFrame]) -> int:
+    """Store a check's offending rows in ``scorecard/<check>``, with card numbers masked; report and count them."""
+    offenders = check(lake)
     masked = offenders.withColumns({column: mask_pans(column) for column, kind in offenders.dtypes if kind == "string"})
-    return lake.table(f"scorecard/{name.lower()}").replace(masked).rows_written
+    table = lake.table(f"scorecard/{name.lower()}")
+    if count := table.replace(masked).rows_written:
+        log.error("check %s failed with %d offenders; see %s", name, count, table.path)
+    return count
 
 
-def reconciliation_scorecard(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
+def reconciliation_scorecard(
+    spark: SparkSession, data_dir: str, lake_dir: str | None = None, landing_dir: str | None = None
+) -> DataFrame:
     """Run the nine checks on one build of Silver, and store a PASS or FAIL for each beside its offending rows."""
     lake = Lakehouse(spark, data_dir, lake_dir)
     refresh_silver(lake)
-    counts = side_by_side(spark, *(partial(run_check, lake, name) for name in CHECKS))
+    checks = CHECKS | {"COUNT": partial(_miscounted_files, landing_dir=landing_dir)}
+    counts = side_by_side(spark, *(partial(run_check, lake, name, check) for name, check in checks.items()))
     verdicts = (
         (number, name, count, "FAIL" if count else "PASS")
         for number, (name, count) in enumerate(zip(CHECKS, counts, strict=True), start=1)

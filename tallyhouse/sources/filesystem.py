@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+import hashlib
 from contextlib import closing
 
 from py4j.java_gateway import JavaObject
@@ -24,13 +24,24 @@ class FileSystem:
 
     def names(self, folder: str) -> list[str]:
         """The sorted entries of a folder without the hidden ones; none if the folder is missing."""
-        if not self.exists(folder):
-            return []
-        names = (path.rpartition("/")[2] for path in _paths(self._hadoop.listStatus(self._path(folder))))
-        return sorted(name for name in names if not name.startswith((".", "_")))
+        return list(self._entries(folder))
+
+    def file_names(self, folder: str) -> list[str]:
+        """Like :meth:`names`, without subfolders."""
+        return [name for name, entry in self._entries(folder).items() if not entry.isDirectory()]
+
+    def fingerprint(self, path: str) -> str:
+        """A digest of the names, lengths and modification times of a file or of all below a folder."""
+        facts = [
+            (name, self.fingerprint(f"{path}/{name}"))
+            if entry.isDirectory()
+            else (name, entry.getLen(), entry.getModificationTime())
+            for name, entry in self._entries(path).items()
+        ]
+        return hashlib.sha256(repr(facts).encode()).hexdigest()[:32]
 
     def glob(self, pattern: str) -> list[str]:
-        return _paths(self._hadoop.globStatus(self._path(pattern)))
+        return [entry.getPath().toString() for entry in self._hadoop.globStatus(self._path(pattern))]
 
     def size(self, path: str) -> int:
         return self._hadoop.getContentSummary(self._path(path)).getLength() if self.exists(path) else 0
@@ -58,6 +69,13 @@ class FileSystem:
         with closing(self._hadoop.open(self._path(path))) as stream:
             return bytes(stream.readAllBytes()).decode()
 
+    def peek(self, path: str, offset: int, length: int) -> bytes:
+        """A few bytes of a file."""
+        with closing(self._hadoop.open(self._path(path))) as stream:
+            stream.seek(offset)
+            return bytes(stream.readNBytes(length))
 
-def _paths(entries: Iterable[JavaObject]) -> list[str]:
-    return [entry.getPath().toString() for entry in entries]
+    def _entries(self, folder: str) -> dict[str, JavaObject]:
+        listed = self._hadoop.listStatus(self._path(folder)) if self.exists(folder) else ()
+        named = {entry.getPath().getName(): entry for entry in listed}
+        return {name: named[name] for name in sorted(named) if not name.startswith((".", "_"))}

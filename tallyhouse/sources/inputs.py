@@ -17,6 +17,7 @@ SCHEMAS = {
         for dataset in DATASETS
     },
     "landing_lines": "file_name string, line_no bigint, line_text string",
+    "followup_lines": "file_name string, line_no bigint, line_text string",
     "payment_operations": """
         operation_id string, payment_id string, correlation_id string, operation_type string, card_id string,
         merchant_id string, terminal_id string, amount decimal(18,4), currency string, approved boolean,
@@ -44,6 +45,13 @@ SCHEMAS = {
     "merchant_categories": """
         mcc string, category_name string, travel boolean, merchant_discount_rate decimal(5,4),
         interchange_rate decimal(5,4), scheme_fee_rate decimal(5,4)""",
+    "fx_rates": "currency string, rate_date date, yen_per_unit decimal(12,6), published_at timestamp_ntz",
+    "settlement_approvals": """
+        approval_id bigint, business_date date, participant_type string, participant_id string, decision string,
+        operator_id string, decided_at timestamp_ntz""",
+    "transfer_results": """
+        result_id bigint, business_date date, participant_type string, participant_id string, attempt int,
+        outcome string, reason string, answered_at timestamp_ntz""",
 }
 
 

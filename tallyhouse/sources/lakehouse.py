@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import json
 import logging
+import uuid
 from collections.abc import Sequence
 from functools import cached_property
 
@@ -45,6 +47,10 @@ class Lakehouse:
     def input_bytes(self, name: str) -> int:
         return FileSystem(self.spark, self.data_dir).size(input_path(self.data_dir, name)) if self.data_dir else 0
 
+    def input_fingerprint(self, name: str) -> str:
+        """Changes whenever a file of an input table is added, removed or rewritten."""
+        return self._fingerprint([input_path(self.data_dir, name)] if self.data_dir else [])
+
     def folder(self, name: str) -> str:
         return f"{self.root}/{name}"
 
@@ -92,15 +98,26 @@ class Lakehouse:
     def bronze_marks(self, datasets: Sequence[Dataset]) -> Marks:
         """What to record with a table that is built from these datasets now, to tell later whether it is current.
 
-        The size is recorded beside the version because a raw input table can grow without a new version.
+        The input's files are recorded beside the version because a raw input table can change without a new version.
         """
-        marks = {}
+        marks, version_of_input = {}, 0 if self.data_dir else None
         for dataset in datasets:
             table = self.table(f"bronze/{dataset.name}")
-            marks[f"{dataset.name} version"] = table.head.number if table.exists else 0
-            marks[f"{dataset.name} bytes"] = table.size() if table.exists else self.input_bytes(f"raw_{dataset.name}")
+            marks[f"{dataset.name} version"] = table.head.number if table.exists else version_of_input
+            marks |= self._basis(dataset, table)
         return marks
 
+    def added_rules(self, dataset: Dataset) -> dict[str, str]:
+        """The names and SQL conditions of the validation rules that this lake has beyond the standard ones."""
+        files, folder = FileSystem(self.spark, self.root), self.folder(f"rules/{dataset.name}")
+        return dict(json.loads(files.read_text(f"{folder}/{name}")) for name in files.names(folder))
+
+    def add_rule(self, dataset: Dataset, name: str, condition: str) -> None:
+        files, folder = FileSystem(self.spark, self.root), self.folder(f"rules/{dataset.name}")
+        draft = f"{folder}/_{uuid.uuid4().hex}"
+        files.write_text(draft, json.dumps([name, condition]))
+        files.rename(draft, f"{folder}/{len(files.names(folder)):06d}.json")
+
     def publish(self, name: str, staged: Contents, marks: Marks, failure: str | None = None) -> None:
         """Make staged rows a table's next version. Given a failure, keep them in ``unpublished/<name>`` instead."""
         published = self.table(name)
@@ -132,9 +149,21 @@ class Lakehouse:
         if version is None or not bronze.exists:
             return None
         seen = bronze.version(version).contents
-        intact = seen.size(self.spark) == built.mark(f"{dataset.name} bytes")
+        intact = self._basis(dataset, bronze).items() <= built.head.marks.items()
         return bronze.since(version) if intact and not seen.besides(bronze.head.contents).folders else None
 
+    def _basis(self, dataset: Dataset, bronze: Table) -> Marks:
+        """What a build depends on besides Bronze's own files, which never change."""
+        if bronze.exists:
+            adopted = [folder for folder in bronze.head.contents.folders if not folder.startswith(f"{bronze.path}/")]
+            files = self._fingerprint(adopted)
+        else:
+            files = self.input_fingerprint(f"raw_{dataset.name}")
+        return {f"{dataset.name} input": files, f"{dataset.name} rules": json.dumps(self.added_rules(dataset))}
+
+    def _fingerprint(self, paths: Sequence[str]) -> str:
+        return ",".join(FileSystem(self.spark, path).fingerprint(path) for path in paths)
+
     @cached_property
     def _largest_input_bytes(self) -> int:
         return max(map(self.input_bytes, SCHEMAS))

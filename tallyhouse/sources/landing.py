@@ -1,101 +1,86 @@
 """Reading CSV files of any length from a landing folder.
 
 Spark's CSV source reads a file in one task as soon as quoted fields may span lines. Here files are read as
-splittable text instead, the few lines that continue a record are joined to it, and Spark's CSV parser then
-reads each record with the dataset's all-text schema.
-
-A landing file is a plain file, or a folder of that name whose ``part-<n>`` files follow each other.
+splittable text instead. Nearly every line is a record and goes straight to Spark's CSV parser; only the lines inside
+an open quote are shuffled, to be joined first.
 """
 
 from __future__ import annotations
 
 import re
-from collections.abc import Sequence
+from collections.abc import Iterable
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.contract import Dataset
+from tallyhouse.contract import DATASETS, Dataset
 from tallyhouse.functions.common import holds
-from tallyhouse.functions.csv_text import BOM, QUOTE, ends_inside_quotes, parse_record, without_bom, without_line_ending
+from tallyhouse.functions.csv_text import QUOTE, ends_inside_quotes, parse_record, without_line_ending
 from tallyhouse.functions.money import or_zero
-from tallyhouse.functions.text import matches
 from tallyhouse.operators.groups import OrderedGroups, earlier_rows
-from tallyhouse.sources.inputs import SCHEMAS, literal_frame
+from tallyhouse.sources.filesystem import FileSystem
+from tallyhouse.sources.inputs import literal_frame
 from tallyhouse.sources.scratch import checkpoint, measure
 
-# A quote still open after this many lines is a stray one. Its lines are kept, each as a record of its own.
-MAX_RECORD_LINES = 100_000
-
 HEADER_LINE = 1
 
-_PART_NAME_FORM = r"part-[0-9]+"
 _GLOB_CHARACTER = r"[*?{}\[\]\\]"
 
 
-def located(text: DataFrame) -> DataFrame:
-    """Tag the lines of a text source, batch or streaming, with the file and the split that they come from."""
-    own_name = F.col("_metadata.file_name")
-    folder_name = F.split_part("_metadata.file_path", F.lit("/"), F.lit(-2))
-    in_uri = F.when(matches(own_name, _PART_NAME_FORM), folder_name).otherwise(own_name)
-    name = F.when(in_uri.contains("%"), F.url_decode(F.replace(in_uri, F.lit("+"), F.lit("%2B")))).otherwise(in_uri)
-    split = F.struct(own_name, "_metadata.file_block_start", "_metadata.file_size")
-    return text.select(name.alias("file_name"), split.alias("split"), "value")
+class LandingFolder:
+    """The files that lie in a folder's subfolder for each dataset, or in the folder itself. It may be missing."""
 
+    def __init__(self, spark: SparkSession, folder: str) -> None:
+        self.spark, self.files = spark, FileSystem(spark, folder)
+        places = [folder, *(f"{folder}/{dataset.name}" for dataset in DATASETS)]
+        self.paths = {name: f"{place}/{name}" for place in places for name in self.files.file_names(place)}
+        self.names = sorted(self.paths)
 
-def numbered(lines: DataFrame) -> DataFrame:
-    """Turn :func:`located` lines into ``file_name``, ``line_no`` and ``line_text``, without shuffling them.
+    def lines(self, names: Iterable[str]) -> DataFrame:
+        return read_lines(self.spark, [self.paths[name] for name in names])
 
-    The text source drops a byte order mark and every LF. A file's size shows whether it had the former, and
-    whether its last line had the latter, so the lines come out exactly as they are in the file.
-    """
-    lines = checkpoint(lines.withColumn("row_id", F.monotonically_increasing_id()))
-    splits = lines.groupBy("file_name", "split").agg(
-        F.count("*").alias("lines"), F.min("row_id").alias("first_id"), F.sum(F.octet_length("value")).alias("bytes")
-    )
-    whole_file, earlier_splits = Window.partitionBy("file_name"), earlier_rows(["file_name"], ["split"])
-    size = F.when(F.col("split.file_block_start") == 0, F.col("split.file_size")).otherwise(0)
-    places = splits.select(
-        "file_name",
-        "split",
-        (or_zero(F.sum("lines").over(earlier_splits)) + 1 - F.col("first_id")).alias("offset"),
-        F.sum("lines").over(whole_file).alias("last_line"),
-        F.sum(size - F.col("bytes") - F.col("lines")).over(whole_file).alias("unexplained_bytes"),
-    )
-    line_no, unexplained = F.col("row_id") + F.col("offset"), F.col("unexplained_bytes")
-    opening = F.when((line_no == HEADER_LINE) & (unexplained > 0), BOM)
-    ending = F.when((line_no < F.col("last_line")) | (unexplained % len(BOM.encode()) == 0), "\n")
-    return lines.join(measure(places).join_side, ["file_name", "split"]).select(
-        "file_name", line_no.alias("line_no"), F.concat_ws("", opening, "value", ending).alias("line_text")
-    )
+    def records(self, names: Iterable[str]) -> DataFrame:
+        return assemble_records(self.lines(names))
 
 
-def read_lines(spark: SparkSession, folder: str, names: Sequence[str]) -> DataFrame:
-    """The numbered lines of some files in a landing folder, in the form of the table ``landing_lines``."""
-    if not names:
-        return literal_frame(spark, [], SCHEMAS["landing_lines"])
-    paths = [re.sub(_GLOB_CHARACTER, r"\\\g<0>", f"{folder}/{name}") for name in names]
-    return numbered(located(spark.read.text(paths, lineSep="\n")))
+def located(text: DataFrame) -> DataFrame:
+    """Tag each ``value`` of a text source, batch or streaming, with its ``file_name`` and ``split`` offset."""
+    in_uri = F.col("_metadata.file_name")
+    name = F.when(in_uri.contains("%"), F.url_decode(F.replace(in_uri, F.lit("+"), F.lit("%2B")))).otherwise(in_uri)
+    return text.select(name.alias("file_name"), F.col("_metadata.file_block_start").alias("split"), "value")
+
+
+def read_lines(spark: SparkSession, paths: list[str]) -> DataFrame:
+    """The :func:`located` lines of some files, without byte order mark or LF."""
+    if not paths:
+        return literal_frame(spark, [], "file_name string, split bigint, value string")
+    return located(spark.read.text([re.sub(_GLOB_CHARACTER, r"\\\g<0>", path) for path in paths], lineSep="\n"))
 
 
 def assemble_records(lines: DataFrame) -> DataFrame:
-    """``file_name``, first ``line_no`` and ``record`` text of every record and header; empty lines give none."""
-    text = F.col("line_text")
-    lines = lines.withColumn("line_text", F.when(F.col("line_no") == HEADER_LINE, without_bom(text)).otherwise(text))
+    """``file_name``, first ``line_no`` and ``record`` text of every record and header; empty lines give none.
+
+    A quoted field may span any number of lines. The lines after a quote that is never closed are records of their own.
+    """
+    lines, line_key = _numbered(lines), ["file_name", "line_no"]
     continued = measure(_lines_of_long_records(lines))
-    records = lines
     if continued.count:
-        line_key = ["file_name", "line_no"]
-        in_order = F.sort_array(F.collect_list(F.struct("line_no", "line_text")))["line_text"]
-        long_records = (
-            lines.join(continued.join_side, line_key)
-            .groupBy("file_name", "first_line")
-            .agg(F.array_join(in_order, "").alias("line_text"))
-            .withColumnRenamed("first_line", "line_no")
-        )
-        records = lines.join(continued.join_side, line_key, "left_anti").unionByName(long_records)
-    records = records.where(~text.isin("", "\n", "\r\n"))
-    return checkpoint(records.select("file_name", "line_no", without_line_ending("line_text").alias("record")))
+        in_order = F.sort_array(F.collect_list(F.struct("line_no", "value")))["value"]
+        long_records = lines.join(continued.join_side, line_key).groupBy("file_name", "first_line")
+        joined = checkpoint(long_records.agg(F.array_join(in_order, "\n")))
+        lines = lines.join(continued.join_side, line_key, "left_anti").union(joined)
+    record = without_line_ending(F.concat("value", F.lit("\n"))).alias("record")
+    return lines.where(~F.col("value").isin("", "\r")).select(*line_key, record)
+
+
+def _numbered(lines: DataFrame) -> DataFrame:
+    """Number each file's lines without shuffling them. The checkpoint fixes their order against retries."""
+    lines = checkpoint(lines.withColumn("row_id", F.monotonically_increasing_id()))
+    splits = lines.groupBy("file_name", "split").agg(F.count("*").alias("lines"), F.min("row_id").alias("first_id"))
+    lines_before = or_zero(F.sum("lines").over(earlier_rows(["file_name"], ["split"])))
+    offsets = splits.select("file_name", "split", (lines_before + HEADER_LINE - F.col("first_id")).alias("offset"))
+    placed = lines.join(measure(offsets).join_side, ["file_name", "split"])
+    return placed.select("file_name", (F.col("row_id") + F.col("offset")).alias("line_no"), "value")
 
 
 def _lines_of_long_records(lines: DataFrame) -> DataFrame:
@@ -105,12 +90,12 @@ def _lines_of_long_records(lines: DataFrame) -> DataFrame:
     inside a field or not; counting restarts at each of these, so a stray quote spoils no more than its
     neighbourhood.
     """
-    opens = ends_inside_quotes("line_text")
-    quoted = lines.where(F.col("line_text").contains(QUOTE)).select(
+    opens = ends_inside_quotes("value")
+    quoted = lines.where(F.col("value").contains(QUOTE)).select(
         "file_name",
         "line_no",
         opens.cast("int").alias("flip"),
-        (opens == ends_inside_quotes("line_text", starts_inside=True)).alias("restarts"),
+        (opens == ends_inside_quotes("value", starts_inside=True)).alias("restarts"),
     )
     restart = F.when(F.col("restarts"), F.col("flips"))
     since_restart = F.col("flips") + F.col("flip") - F.coalesce(restart, "last_restart", F.lit(0))
@@ -123,16 +108,11 @@ def _lines_of_long_records(lines: DataFrame) -> DataFrame:
         .with_latest_before(was_inside=is_inside)
         .with_latest_before(first_line=F.when(is_inside & ~was_inside, F.col("line_no")))
         .rows()
-        .where(was_inside & ~is_inside & (F.col("line_no") - F.col("first_line") < MAX_RECORD_LINES))
+        .where(was_inside & ~is_inside)
     )
     return closing.select("file_name", "first_line", F.explode(F.sequence("first_line", "line_no")).alias("line_no"))
 
 
-def read_records(spark: SparkSession, folder: str, names: Sequence[str]) -> DataFrame:
-    """The records and headers of some files in a landing folder."""
-    return assemble_records(read_lines(spark, folder, names))
-
-
 def contract_rows(records: DataFrame, dataset: Dataset) -> DataFrame:
     """A dataset's records as its contract columns, ``rescued_data`` and ``source_file``, all text."""
     own = records.where(F.col("file_name").startswith(f"{dataset.name}_") & (F.col("line_no") != HEADER_LINE))

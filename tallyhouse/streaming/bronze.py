@@ -14,13 +14,13 @@ from tallyhouse.plans.bronze.ingest import ingest_files
 from tallyhouse.sources.file_writer import stage_lines
 from tallyhouse.sources.filesystem import FileSystem
 from tallyhouse.sources.lakehouse import Lakehouse
-from tallyhouse.sources.landing import assemble_records, located, numbered
+from tallyhouse.sources.landing import assemble_records, located
 from tallyhouse.streaming.feeds import start_stream
 
 WAVES = 2
 
-# CSV files and the parts of long ones. Anything else, such as a damaged archive, is never opened.
-WATCHED = "{*.csv,part-*}"
+# Anything else, such as a damaged archive, is never opened.
+WATCHED = "*.csv"
 
 
 def start_ingest(lake: Lakehouse, landing_dir: str, every: str | None = None) -> StreamingQuery:
@@ -28,7 +28,7 @@ def start_ingest(lake: Lakehouse, landing_dir: str, every: str | None = None) ->
 
     def ingest_batch(lines: DataFrame, _: int) -> None:
         names = sorted(name for (name,) in lines.select("file_name").distinct().collect())
-        ingest_files(lake, names, lambda new: assemble_records(numbered(lines.where(F.col("file_name").isin(new)))))
+        ingest_files(lake, names, lambda new: assemble_records(lines.where(F.col("file_name").isin(new))))
 
     FileSystem(lake.spark, landing_dir).make_folder(landing_dir)
     text = lake.spark.readStream.text(landing_dir, lineSep="\n", recursiveFileLookup=True, pathGlobFilter=WATCHED)

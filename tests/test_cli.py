@@ -1,9 +1,9 @@
 import pytest
 
 from tallyhouse.cli import EXIT_FAILED, EXIT_NEEDS_ATTENTION, main
-from tallyhouse.contract import CLEARING
+from tallyhouse.contract import DATASETS, PAYMENTS
 from tallyhouse.plans.cards.enrolment import KEY_VARIABLE
-from tests.rows import clearing, csv_text, entry, file_name, values
+from tests.rows import DAY, clearing, csv_text, entry, file_name, payment, sound_day, values
 
 
 @pytest.fixture(autouse=True)
@@ -25,10 +25,20 @@ def test_the_exit_code_tells_a_scheduler_what_happened(lake_with, monkeypatch):
     assert main(["card_tokenisation", *folders]) == EXIT_FAILED
 
 
-def test_a_lakehouse_can_start_from_nothing_but_a_landing_folder(tmp_path, capsys):
-    (tmp_path / file_name("clearing")).write_text(csv_text(CLEARING.columns, [clearing(merchant_id="diner")]))
-    lake = ["--lake", str(tmp_path / "_lake")]
-    assert main(["lakehouse_run", *lake, "--landing-dir", str(tmp_path)]) == 0
+def test_a_lakehouse_is_built_and_checked_from_nothing_but_a_landing_folder(tmp_path, capsys):
+    def deliver(dataset, rows, day=DAY):
+        (tmp_path / dataset.name).mkdir(exist_ok=True)
+        (tmp_path / dataset.name / file_name(dataset.name, day)).write_text(csv_text(dataset.columns, rows))
+
+    for dataset in DATASETS:
+        deliver(dataset, [row | {"merchant_id": "diner"} for row in sound_day()[f"raw_{dataset.name}"]])
+    lake, landing = ["--lake", str(tmp_path / "_lake")], ["--landing-dir", str(tmp_path)]
+    for job in ("lakehouse_run", "reconciliation_scorecard", "gold_lineage_audit", "late_files", "delivery_gaps"):
+        assert main([job, *lake, *landing]) == 0
     assert main(["top_merchants", *lake]) == 0
     assert "diner" in capsys.readouterr().out
     assert main(["card_status_history", *lake]) == EXIT_FAILED
+
+    deliver(PAYMENTS, [payment("never cleared")], "2026-03-03")
+    assert main(["bronze_ingest", *lake, *landing]) == 0
+    assert main(["reconciliation_scorecard", *lake, *landing]) == EXIT_NEEDS_ATTENTION

@@ -5,14 +5,17 @@ import random
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from tallyhouse.contract import PAYMENTS, SETTLEMENT
+from tallyhouse.errors import IntegrityError
 from tallyhouse.functions.csv_text import BOM
 from tallyhouse.operators.groups import GROUP_ROWS_SETTING
-from tallyhouse.sources.file_writer import stage_lines, write_contract_files
-from tallyhouse.sources.inputs import literal_frame
-from tallyhouse.sources.landing import assemble_records, contract_rows, read_lines, read_records
-from tests.rows import by_key, csv_text, file_name, frame, landing_lines, settings, values
+from tallyhouse.plans.bronze.file_audits import file_profiles
+from tallyhouse.plans.bronze.ingest import bronze_ingest
+from tallyhouse.sources.file_writer import LINES_PER_PART, stage_lines, write_contract_files
+from tallyhouse.sources.landing import LandingFolder, contract_rows
+from tests.rows import by_key, csv_text, file_name, frame, landing_lines, payment, run, settings, values
 
 NAME = file_name("settlement")
 
@@ -28,7 +31,7 @@ def tangled_records(count):
 
 
 def read_back(spark, folder):
-    return values(contract_rows(read_records(spark, str(folder), [NAME]), SETTLEMENT))
+    return values(contract_rows(LandingFolder(spark, str(folder)).records([NAME]), SETTLEMENT))
 
 
 def as_rows(records):
@@ -43,47 +46,62 @@ def test_records_survive_splits_in_the_middle_of_quoted_fields(spark, tmp_path,
         assert read_back(spark, tmp_path) == as_rows(records)
 
 
-def test_a_folder_reads_as_exactly_the_lines_in_it(spark, tmp_path):
+def test_a_folder_is_audited_like_the_table_of_its_lines(spark, lake_with, tmp_path):
     texts = [start + "héader\r\n\nlone\rcr" + end for start in ("", BOM) for end in ("", "\r", "\n", "\n\n")]
     files = {f"odd [name] {number}%.txt": text for number, text in enumerate(texts)}
+    lake, landing = lake_with(landing_lines=landing_lines(files)), tmp_path / "landing"
+    landing.mkdir()
     for name, text in files.items():
-        (tmp_path / name).write_bytes(text.encode())
+        (landing / name).write_bytes(text.encode())
     with settings(spark, {"spark.sql.files.maxPartitionBytes": 7}):
-        lines = read_lines(spark, str(tmp_path), list(files))
-    assert values(lines) == values(frame(spark, "landing_lines", landing_lines(files)))
+        assert values(file_profiles(lake, str(landing))) == values(file_profiles(lake))
 
 
-def test_a_long_file_is_laid_out_in_parts_that_read_as_one(spark, tmp_path):
-    records = tangled_records(30)
+def test_a_long_file_is_written_in_parts_and_laid_out_as_one(spark, tmp_path):
+    records, landing = tangled_records(30), tmp_path / "landing 100%"
     text = csv_text(SETTLEMENT.columns, records)
     lines = frame(spark, "landing_lines", landing_lines({NAME: text, "short.txt": "one\r\n"})[::-1])
-    assert stage_lines(lines, str(tmp_path), lines_per_part=25).publish() == [NAME, "short.txt"]
+    assert stage_lines(lines, str(landing), lines_per_part=25).publish() == [NAME, "short.txt"]
+    assert (landing / "settlement" / NAME).read_bytes() == text.encode()
+    assert (landing / "short.txt").read_bytes() == b"one\r\n"
+    assert read_back(spark, landing) == as_rows(records)
 
-    parts = sorted((tmp_path / NAME).glob("part-*"))
-    assert len(parts) > 10
-    assert b"".join(part.read_bytes() for part in parts) == text.encode()
-    assert (tmp_path / "short.txt").read_bytes() == b"one\r\n"
-    assert read_back(spark, tmp_path) == as_rows(records)
 
-
-def test_a_stray_quote_spoils_only_its_neighbourhood(spark):
+def test_a_stray_quote_spoils_only_its_neighbourhood(spark, tmp_path):
     # Deliberately corrupted: a quote inside a field, a line cut inside a quoted field, and one never closed.
     text = 'header\n5" nail,x\ncut,"here\nnext,"a, b",x\nlong,"one\ntwo",x\nplain\nlast,"open\nend'
-    records = assemble_records(frame(spark, "landing_lines", landing_lines({"file": text})))
-    assert by_key(records, "line_no", "record") == {
+    (tmp_path / "file").write_text(text)
+    assert by_key(LandingFolder(spark, str(tmp_path)).records(["file"]), "line_no", "record") == {
         1: "header", 2: '5" nail,x', 3: 'cut,"here\nnext,"a, b",x', 5: 'long,"one\ntwo",x', 7: "plain",
         8: 'last,"open', 9: "end",
     }
 
 
-def test_written_files_have_one_header_and_are_never_overwritten(spark, tmp_path):
-    def write(records):
-        rows = literal_frame(spark, (("out.csv", record) for record in records), "file_name string, csv_record string")
-        return write_contract_files(rows, PAYMENTS, str(tmp_path), lines_per_part=10)
+def test_no_record_is_too_long_or_too_wide_and_long_names_are_ingested(spark, lake_with):
+    version, reason = "1" * 180, "line\n" * 100_001
+    name, long_name = file_name("payments"), file_name("payments", version=version)
+    wide = csv_text(PAYMENTS.columns, [payment("wide", decline_reason='a,"b')]).splitlines()[1] + "," * 25_000
+    files = {
+        name: csv_text(PAYMENTS.columns, [payment("long", decline_reason=reason)]) + wide,
+        long_name: csv_text(PAYMENTS.columns, [payment("named", schema_version=version)]),
+    }
+    lake = lake_with(landing_lines=landing_lines(files))
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": 100_000}):
+        assert by_key(run(bronze_ingest, lake), F.length("file_name"), "rows_ingested") == {len(name): 2, 218: 1}
+    assert by_key(lake.raw(PAYMENTS), "payment_id", "decline_reason", "schema_version", "rescued_data") == {
+        "long": (reason, "1", None), "wide": ('a,"b', "1", wide), "named": (None, version, None),
+    }
+
+
+def test_a_file_of_any_size_is_plain_and_is_never_delivered_again_with_other_records(spark, tmp_path):
+    def write(count):
+        rows = spark.range(count).selectExpr("'out.csv' AS file_name", "string(id) AS csv_record")
+        return write_contract_files(rows, PAYMENTS, str(tmp_path))
 
-    assert write(map(str, range(50))) == ["out.csv"]
-    assert write(["other"]) == []
-    text = "".join(part.read_text() for part in sorted((tmp_path / "out.csv").glob("part-*")))
-    header, *records = csv.reader(text.splitlines())
+    assert write(LINES_PER_PART + 1) == ["out.csv"]
+    assert write(LINES_PER_PART + 1) == []
+    with pytest.raises(IntegrityError, match="out.csv"):
+        write(LINES_PER_PART)
+    header, *records = csv.reader((tmp_path / "out.csv").read_text().splitlines())
     assert tuple(header) == PAYMENTS.columns
-    assert sorted(int(number) for (number,) in records) == list(range(50))
+    assert sorted(int(number) for (number,) in records) == list(range(LINES_PER_PART + 1))
