@@ -2,45 +2,36 @@
 
 State held in the stream would have to forget a payment at some point, and could then not place a straggler.
 So messages are logged in a table instead, and each batch works out the payments that it touches anew from
-their whole history. Tables are partitioned by the age of the payment, so a batch reads and rewrites only a few
-partitions.
+their whole history, and stores what that changes.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping
+from dataclasses import replace
+from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from tallyhouse.functions.ids import id_shard
-from tallyhouse.operators.joins import lookup
+from tallyhouse.operators.joins import count_copies
 from tallyhouse.session import side_by_side
 from tallyhouse.sources.lakehouse import Lakehouse
 from tallyhouse.sources.scratch import Measured, measure
-from tallyhouse.sources.table import Marks
+from tallyhouse.streaming.changelog import MicroBatch, age_of_id
 
 
 def refresh_payments(
     lake: Lakehouse,
+    number: int,
     log_name: str,
     messages: DataFrame,
     derive: Callable[[Measured], Mapping[str, DataFrame]],
-    marks: Marks | None = None,
 ) -> None:
-    """Log messages, and replace their payments' rows in each table that ``derive`` makes of their histories.
-
-    Copies are dropped from a history, so it does no harm if a batch is handled again, wholly or in part.
-    """
-    shard = id_shard("payment_id")
-    log = lake.table(log_name, shard)
-    arrived, partitions = log.locate(messages.distinct())
-    touched = measure(arrived.rows.select("payment_id").distinct()).join_side
-    earlier = lookup(log.read(partitions, or_like=messages), touched, "payment_id", how="left_semi")
-    results = derive(measure(earlier.unionByName(arrived.rows).distinct()))
-
-    def replace(name: str) -> Callable[[], object]:
-        table = lake.table(name, shard)
-        others = lookup(table.read(partitions, or_like=results[name]), touched, "payment_id", how="left_anti")
-        return lambda: table.replace_partitions(results[name].unionByName(others), partitions, marks)
-
-    side_by_side(lake.spark, lambda: log.append(arrived.rows), *map(replace, results))
+    """Log a batch's new messages, and replace their payments' rows in each table that ``derive`` makes of histories."""
+    batch = MicroBatch(lake, number, messages, ["payment_id"], age_of_id("payment_id"))
+    known = measure(count_copies(batch.stored(log_name), batch.rows))
+    new = known.rows.where(F.col("left_copies") == 0).select(messages.columns)
+    results = derive(replace(known, rows=known.rows.select(messages.columns)))
+    updates = (partial(batch.write, name, rows, batch.stored(name, rows)) for name, rows in results.items())
+    side_by_side(lake.spark, partial(batch.write, log_name, new), *updates)

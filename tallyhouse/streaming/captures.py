@@ -15,6 +15,7 @@ from tallyhouse.plans.service_views import operations_of
 from tallyhouse.policy import RETAIL_VALIDITY
 from tallyhouse.sources.lakehouse import Lakehouse
 from tallyhouse.streaming.by_payment import refresh_payments
+from tallyhouse.streaming.changelog import read_changelog
 from tallyhouse.streaming.feeds import replay, start_stream
 
 STREAM = "captures"
@@ -60,8 +61,8 @@ def start_capture_match(lake: Lakehouse, operations: DataFrame, every: str | Non
         "payment_id", "operation_id", "operation_type", "approved", "occurred_at", "amount"
     )
 
-    def match_batch(batch: DataFrame, _: int) -> None:
-        refresh_payments(lake, MESSAGES, batch, lambda history: {PAIRS: match_captures(history.rows)})
+    def match_batch(batch: DataFrame, number: int) -> None:
+        refresh_payments(lake, number, MESSAGES, batch, lambda history: {PAIRS: match_captures(history.rows)})
 
     return start_stream(lake, STREAM, relevant, match_batch, every)
 
@@ -70,4 +71,4 @@ def stream_capture_match(spark: SparkSession, data_dir: str, lake_dir: str | Non
     """Replay the operations through the capture matcher, surfacing the authorisations never captured in time."""
     lake = Lakehouse(spark, data_dir, lake_dir)
     replay(lake, STREAM, "payment_operations", F.col("received_at"), lambda feed: start_capture_match(lake, feed))
-    return lake.table(PAIRS).read(or_like=match_captures(lake.input("payment_operations")))
+    return read_changelog(lake, PAIRS, like=match_captures(lake.input("payment_operations")))

@@ -1,7 +1,7 @@
 """An idempotent consumer of the at-least-once audit feed, with a dead-letter table for poison messages.
 
 The stored tables are its memory of what it has seen. Unlike state behind a watermark they never forget, so a
-copy is recognised however late it comes, and only the partitions that could hold the original are searched.
+copy is recognised however late it comes, and only the files that could hold the original are searched.
 """
 
 from __future__ import annotations
@@ -11,12 +11,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tallyhouse.functions.common import first_match, not_in, present
-from tallyhouse.functions.ids import id_shard
 from tallyhouse.functions.json_text import is_json_object
 from tallyhouse.operators.joins import union_all
 from tallyhouse.session import side_by_side
 from tallyhouse.sources.lakehouse import Lakehouse
-from tallyhouse.sources.scratch import checkpoint
+from tallyhouse.streaming.changelog import MicroBatch, age_of_id, read_appended
 from tallyhouse.streaming.feeds import replay, start_stream
 from tallyhouse.vocabulary import PAYMENT_STATES
 
@@ -36,13 +35,13 @@ def with_outcome(events: DataFrame) -> DataFrame:
 def start_consumer(lake: Lakehouse, events: DataFrame, every: str | None = None) -> StreamingQuery:
     """Store each event once and whole, among the processed ones or the dead letters."""
 
-    def store(name: str, rows: DataFrame) -> None:
-        lake.table(name, id_shard("audit_event_id")).append_new(rows, ["audit_event_id"])
-
-    def consume(batch: DataFrame, _: int) -> None:
-        judged, sound = checkpoint(with_outcome(batch.distinct())), F.col("outcome") == "PROCESSED"
+    def consume(arrived: DataFrame, number: int) -> None:
+        judged, sound = with_outcome(arrived.distinct()), F.col("outcome") == "PROCESSED"
+        batch = MicroBatch(lake, number, judged, ["audit_event_id"], age_of_id("audit_event_id"))
         side_by_side(
-            lake.spark, lambda: store(PROCESSED, judged.where(sound)), lambda: store(DEAD_LETTERS, judged.where(~sound))
+            lake.spark,
+            lambda: batch.write(PROCESSED, batch.unseen(PROCESSED).where(sound)),
+            lambda: batch.write(DEAD_LETTERS, batch.unseen(DEAD_LETTERS).where(~sound)),
         )
 
     return start_stream(lake, STREAM, events, consume, every)
@@ -53,6 +52,6 @@ def stream_event_consumer(spark: SparkSession, data_dir: str, lake_dir: str | No
     lake = Lakehouse(spark, data_dir, lake_dir)
     replay(lake, STREAM, "audit_events", F.col("published_at"), lambda feed: start_consumer(lake, feed))
     shape = with_outcome(lake.input("audit_events"))
-    return union_all(lake.table(name).read(or_like=shape) for name in (PROCESSED, DEAD_LETTERS)).select(
+    return union_all(read_appended(lake, name, like=shape) for name in (PROCESSED, DEAD_LETTERS)).select(
         "audit_event_id", "entity_type", "entity_id", "action", "occurred_at", "outcome"
     )

@@ -17,55 +17,20 @@ from tallyhouse.sources.lakehouse import Lakehouse
 
 MIN_DELIVERIES = 3
 BYTES_PER_DELIVERY = 256 * 2**30
-BYTES_PER_STATE_PARTITION = 64 * 2**20
-
-# State on the heap is about twice as fast, but a feed beyond this size could outgrow it.
-MAX_BYTES_FOR_HEAP_STATE = 2**30
-OFF_HEAP_STATE = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-}
 
 
 def start_stream(
-    lake: Lakehouse,
-    name: str,
-    rows: DataFrame,
-    handle: Callable[[DataFrame, int], None],
-    every: str | None = None,
-    output_mode: str = "append",
+    lake: Lakehouse, name: str, rows: DataFrame, handle: Callable[[DataFrame, int], None], every: str | None = None
 ) -> StreamingQuery:
     """Hand each micro-batch to ``handle``, which gets a batch again, under the same number, after a crash.
 
     The stream runs until it has caught up or, given an interval such as ``"1 minute"``, until it is stopped.
     """
     trigger = {"processingTime": every} if every else {"availableNow": True}
-    writer = rows.writeStream.foreachBatch(handle).outputMode(output_mode).trigger(**trigger)
+    writer = rows.writeStream.foreachBatch(handle).trigger(**trigger)
     return writer.start(checkpointLocation=lake.folder(f"streams/{name}/checkpoint"))
 
 
-def session_for_state(spark: SparkSession, feed_bytes: int) -> SparkSession:
-    """A copy of a session in which to replay a feed of some size through a stateful stream.
-
-    Adaptive execution cannot resize state, and each partition of it costs a commit in every batch, so their
-    number is chosen from the size of a delivery. Batches without data would only evict state, and are skipped.
-    """
-    session = spark.newSession()
-    changed = spark.conf.getAll.items() - session.conf.getAll.items()
-    partitions = math.ceil(min(feed_bytes, BYTES_PER_DELIVERY) / BYTES_PER_STATE_PARTITION)
-    settings = {
-        **{name: value for name, value in changed if spark.conf.isModifiable(name)},
-        **(OFF_HEAP_STATE if feed_bytes > MAX_BYTES_FOR_HEAP_STATE else {}),
-        "spark.sql.shuffle.partitions": str(max(partitions, spark.sparkContext.defaultParallelism)),
-        "spark.sql.streaming.noDataMicroBatches.enabled": "false",
-    }
-    for name, value in settings.items():
-        session.conf.set(name, value)
-    return session
-
-
 def read_feed(spark: SparkSession, inbox: str, table: str) -> DataFrame:
     """The Parquet files that appear in a folder, as a stream with an input table's schema."""
     return spark.readStream.schema(SCHEMAS[table]).parquet(inbox, recursiveFileLookup=True)
@@ -79,15 +44,19 @@ def replay(
     Deliveries are of about equal size. A table is not delivered again unless it has changed, and then all of it is.
     """
     spark, inbox = lake.spark, lake.folder(f"streams/{name}/inbox")
-    size, files = lake.input_bytes(table), FileSystem(spark, inbox)
-    deliveries = max(MIN_DELIVERIES, math.ceil(size / BYTES_PER_DELIVERY))
-
-    rows, arrival = lake.input(table), epoch_millis(arrived_at)
-    (cuts,) = rows.agg(F.percentile_approx(arrival, [part / deliveries for part in range(1, deliveries)])).first()
-    delivery = F.size(F.filter(F.lit(cuts or [0]), lambda cut: cut < arrival))
-    waiting = f"{inbox}/_waiting-{uuid.uuid4().hex}"
-    rows.withColumn("delivery", F.format_string("%06d", delivery)).write.parquet(waiting, partitionBy="delivery")
-
-    for folder in files.names(waiting):
-        files.try_rename(f"{waiting}/{folder}", f"{inbox}/{size}-{folder.removeprefix('delivery=')}")
+    identity, files = lake.input_fingerprint(table), FileSystem(spark, inbox)
+    deliveries = max(MIN_DELIVERIES, math.ceil(lake.input_bytes(table) / BYTES_PER_DELIVERY))
+
+    # The cuts are estimates, so they are made once: a run that resumes must deliver the rest of the same ones.
+    waiting = f"{inbox}/_waiting-{identity}"
+    if not files.exists(waiting):
+        rows, arrival, draft = lake.input(table), epoch_millis(arrived_at), f"{inbox}/_draft-{uuid.uuid4().hex}"
+        (cuts,) = rows.agg(F.percentile_approx(arrival, [part / deliveries for part in range(1, deliveries)])).first()
+        delivery = F.size(F.filter(F.lit(cuts or [0]), lambda cut: cut < arrival))
+        rows.withColumn("delivery", F.format_string("%06d", delivery)).write.parquet(draft, partitionBy="delivery")
+        files.rename(draft, waiting)
+
+    for folder in files.names(waiting) or [None]:
+        if folder:
+            files.rename(f"{waiting}/{folder}", f"{inbox}/{identity}-{folder.removeprefix('delivery=')}")
         start(read_feed(spark, inbox, table)).awaitTermination()

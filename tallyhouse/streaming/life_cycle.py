@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tallyhouse.functions.common import holds
-from tallyhouse.functions.dates import instant, interval
+from tallyhouse.functions.dates import interval
 from tallyhouse.operators.groups import OrderedGroups
 from tallyhouse.operators.state_machine import WALK_ROWS
 from tallyhouse.plans.payments.states import PAYMENT_LIFE_CYCLE
@@ -17,6 +17,7 @@ from tallyhouse.sources.inputs import literal_frame
 from tallyhouse.sources.lakehouse import Lakehouse
 from tallyhouse.sources.scratch import Measured, checkpoint
 from tallyhouse.streaming.by_payment import refresh_payments
+from tallyhouse.streaming.changelog import append_batch, read_appended, read_changelog
 from tallyhouse.streaming.feeds import replay, start_stream
 
 STREAM = "life_cycle"
@@ -28,8 +29,8 @@ STATE_SCHEMA = """
     payment_id string, status string, changed_at timestamp_ntz, accepted_events bigint, rejected_events bigint,
     timed_out boolean"""
 
-# The mark that holds the latest time at which any event occurred. Timeouts go by it, not by the wall clock.
-CLOCK = "clock"
+# The latest time at which an event of each batch occurred. Timeouts go by that, not by the wall clock.
+CLOCK = "streams/life_cycle/clock"
 
 
 def apply_events(histories: Measured) -> dict[str, DataFrame]:
@@ -50,11 +51,9 @@ def apply_events(histories: Measured) -> dict[str, DataFrame]:
 def start_life_cycle(lake: Lakehouse, events: DataFrame, every: str | None = None) -> StreamingQuery:
     """Keep the states and the rejected events in tables. A late event can make a rejected one legal after all."""
 
-    def track(batch: DataFrame, _: int) -> None:
-        (latest,) = batch.agg(F.max("occurred_at")).first()
-        if latest is not None:
-            clock = max(latest.isoformat(timespec="microseconds"), lake.table(STATES).mark(CLOCK) or "")
-            refresh_payments(lake, EVENTS, events_of(batch, "PAYMENT"), apply_events, {CLOCK: clock})
+    def track(batch: DataFrame, number: int) -> None:
+        append_batch(lake, CLOCK, number, batch.agg(F.max("occurred_at").alias("now")))
+        refresh_payments(lake, number, EVENTS, events_of(batch, "PAYMENT"), apply_events)
 
     needed = events.select("audit_event_id", "entity_type", "entity_id", "action", "occurred_at")
     return start_stream(lake, STREAM, needed, track, every)
@@ -66,12 +65,11 @@ def payment_states(lake: Lakehouse) -> DataFrame:
     A timeout is applied on reading. That way it takes no rewrite when the clock moves, and no repair when a
     capture that was made in time turns up late.
     """
-    table = lake.table(STATES)
-    if not table.exists:
-        return literal_frame(lake.spark, [], STATE_SCHEMA)
+    shape = literal_frame(lake.spark, [], STATE_SCHEMA)
+    ticks = read_appended(lake, CLOCK, like=shape.select(F.col("changed_at").alias("now")))
     deadline = F.col("changed_at") + interval(RETAIL_VALIDITY)
-    timed_out = holds((F.col("status") == "AUTHORIZED") & (deadline < instant(table.mark(CLOCK))))
-    return table.read().withColumns(
+    timed_out = holds((F.col("status") == "AUTHORIZED") & (deadline < ticks.agg(F.max("now")).scalar()))
+    return read_changelog(lake, STATES, like=shape.drop("timed_out")).withColumns(
         {
             "status": F.when(timed_out, "EXPIRED").otherwise(F.col("status")),
             "changed_at": F.when(timed_out, deadline).otherwise(F.col("changed_at")),

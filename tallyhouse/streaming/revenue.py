@@ -15,7 +15,6 @@ from tallyhouse.functions.dates import run_stamp
 from tallyhouse.functions.money import total
 from tallyhouse.operators.joins import union_all
 from tallyhouse.operators.ranking import keep_first
-from tallyhouse.plans.silver.build import silver_partitioning
 from tallyhouse.plans.silver.conform import (
     latest_delivery_first,
     quarantine,
@@ -27,6 +26,7 @@ from tallyhouse.plans.silver.conform import (
 from tallyhouse.session import side_by_side
 from tallyhouse.sources.lakehouse import Lakehouse
 from tallyhouse.sources.scratch import checkpoint
+from tallyhouse.streaming.changelog import MicroBatch, age_of_id, append_batch, read_changelog
 from tallyhouse.streaming.feeds import replay, start_stream
 
 STREAM = "revenue"
@@ -37,9 +37,6 @@ TOTALS = "streams/revenue/totals"
 REVENUE_KEY = ("merchant_id", "business_date", "currency")
 AMOUNTS = ("gross_amount", "net_to_merchant")
 
-# The mark that holds the last micro-batch in a table, for the tables that must not take one twice.
-LAST_BATCH = "last_batch"
-
 
 def _candidates(raw: DataFrame) -> DataFrame:
     """A batch's Silver rows. They keep their text, which decides between copies of one file that arrive apart."""
@@ -68,25 +65,23 @@ def _added_up(*bookings: DataFrame) -> DataFrame:
     return stacked.groupBy(*REVENUE_KEY).agg(*sums)
 
 
-def _merge(lake: Lakehouse, batch: DataFrame, number: int) -> None:
-    """Totals are committed before records: the change is worked out from the records as they were."""
-    records, totals = lake.table(RECORDS, silver_partitioning(CLEARING)), lake.table(TOTALS, "business_date")
-    candidates, shards = records.locate(_candidates(batch))
-    key, stored = list(CLEARING.key), records.read(shards, or_like=candidates.rows)
-    contested = candidates.join_side.select(key)
-    holders = stored.join(contested, key, "left_semi")
-    winners = checkpoint(keep_first(holders.unionByName(candidates.rows), key, [*latest_delivery_first(), "as_sent"]))
-    if totals.mark(LAST_BATCH) != number:
-        change, dates = totals.locate(_added_up(_bookings(winners, 1), _bookings(holders, -1)))
-        updated = _added_up(totals.read(dates, or_like=change.rows), change.rows).where("transaction_count > 0")
-        totals.replace_partitions(updated, dates, {LAST_BATCH: number})
-    records.replace_partitions(stored.join(contested, key, "left_anti").unionByName(winners), shards)
+def _merge(lake: Lakehouse, raw: DataFrame, number: int) -> None:
+    records = MicroBatch(lake, number, _candidates(raw), CLEARING.key, age_of_id(CLEARING.id_column))
+    holders = checkpoint(records.stored(RECORDS))
+    rivals = holders.unionByName(records.rows)
+    winners = checkpoint(keep_first(rivals, CLEARING.key, [*latest_delivery_first(), "as_sent"]))
+
+    def book() -> None:
+        change = _added_up(_bookings(winners, 1), _bookings(holders, -1))
+        totals = MicroBatch(lake, number, change, REVENUE_KEY, F.col("business_date"))
+        before = totals.stored(TOTALS)
+        totals.write(TOTALS, _added_up(before, totals.rows).where("transaction_count > 0"), instead_of=before)
+
+    side_by_side(lake.spark, book, lambda: records.write(RECORDS, winners, instead_of=holders))
 
 
-def _set_aside(lake: Lakehouse, batch: DataFrame, number: int) -> None:
-    table = lake.table(QUARANTINE)
-    if table.mark(LAST_BATCH) != number:
-        table.append(safe_to_store(quarantine(batch, CLEARING), CLEARING, run_stamp()), marks={LAST_BATCH: number})
+def _set_aside(lake: Lakehouse, raw: DataFrame, number: int) -> None:
+    append_batch(lake, QUARANTINE, number, safe_to_store(quarantine(raw, CLEARING), CLEARING, run_stamp()))
 
 
 def start_revenue(lake: Lakehouse, raw_clearing: DataFrame, every: str | None = None) -> StreamingQuery:
@@ -100,8 +95,7 @@ def start_revenue(lake: Lakehouse, raw_clearing: DataFrame, every: str | None =
 
 def current_revenue(lake: Lakehouse) -> DataFrame:
     """The stored totals per merchant, business date and currency."""
-    table = lake.table(TOTALS)
-    totals = table.read() if table.exists else _added_up(_bookings(_candidates(lake.raw(CLEARING).limit(0)), 1))
+    totals = read_changelog(lake, TOTALS, like=_added_up(_bookings(_candidates(lake.raw(CLEARING)), 1)))
     amounts = (F.when(F.col(f"stated_{name}") > 0, F.col(name)).alias(name) for name in AMOUNTS)
     return totals.select(*REVENUE_KEY, "transaction_count", "refund_count", *amounts)
 

@@ -1,104 +1,76 @@
-"""Each card's authorisations over sliding one-hour windows, as a stateful streaming aggregation."""
+"""Each card's authorisations over sliding one-hour windows.
+
+A batch counts the requests that it is the first to bring, and adds them to the stored windows that they fall in.
+No window is ever closed, so a request counts however late it comes.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from datetime import timedelta
+from functools import partial
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tallyhouse.functions.common import present
-from tallyhouse.functions.dates import EPOCH, epoch_millis, from_epoch_millis, millis_between
 from tallyhouse.functions.money import total
+from tallyhouse.operators.joins import union_all
 from tallyhouse.plans.risk.screening import positive_yen
 from tallyhouse.plans.service_views import operations_of
 from tallyhouse.policy import DEFAULT_LIMITS, RiskLimits
+from tallyhouse.session import side_by_side
 from tallyhouse.sources.lakehouse import Lakehouse
-from tallyhouse.streaming.feeds import replay, session_for_state, start_stream
+from tallyhouse.streaming.changelog import MicroBatch, age_of_id, read_changelog
+from tallyhouse.streaming.feeds import replay, start_stream
 
 STREAM = "velocity"
+REQUESTS = "streams/velocity/requests"
 WINDOWS = "streams/velocity/windows"
 
+_WINDOW_KEY = ("card_id", "window_start")
 
-def _with_fewer_copies(rows: DataFrame) -> DataFrame:
-    """Drop the copies within each Arrow batch.
 
-    A stream's ``dropDuplicates`` does nothing before its shuffle, so a redelivery storm would all go to one task.
-    """
+def _requests(operations: DataFrame) -> DataFrame:
+    with_card = operations.where(present("card_id"))
+    return operations_of(with_card, "AUTHORIZE", "card_id", "occurred_at", positive_yen().alias("yen"))
 
-    def distinct(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield from pa.table(batch).group_by(batch.schema.names, use_threads=False).aggregate([]).to_batches()
 
-    return rows.mapInArrow(distinct, rows.schema)
+def _added_up(limits: RiskLimits, *parts: DataFrame) -> DataFrame:
+    count = F.sum("authorization_count")
+    return union_all(parts).groupBy(*_WINDOW_KEY).agg(
+        count.alias("authorization_count"),
+        total("jpy_value").alias("jpy_value"),
+        (count > limits.hourly_count).alias("over_limit"),
+    )
 
 
-def card_windows(
-    operations: DataFrame, limits: RiskLimits = DEFAULT_LIMITS, max_lateness: timedelta | None = None
-) -> DataFrame:
-    """Count and yen value per card and window, copies once, for a stream or a table.
-
-    ``max_lateness`` is a promise that no operation comes later than that, and lets a stream drop older state.
-    Without it nothing is ever too late, and state is kept for good.
-    """
-    event_time = F.timestamp_millis(epoch_millis("occurred_at")).alias("event_time")
-    with_card = operations.where(present("card_id"))
-    requests = operations_of(with_card, "AUTHORIZE", "card_id", event_time, positive_yen().alias("yen"))
-    requests = _with_fewer_copies(requests)
-    if max_lateness is not None:
-        requests = requests.withWatermark("event_time", f"{max_lateness.total_seconds():.0f} seconds")
-    windows = (
-        requests.dropDuplicates(["operation_id", "event_time"])
-        .groupBy("card_id", F.window("event_time", "1 hour", "15 minutes"))
-        .agg(F.count("*").alias("authorization_count"), total("yen").alias("jpy_value"))
-    )
-    return windows.select(
-        "card_id",
-        from_epoch_millis(F.unix_millis("window.start")).alias("window_start"),
-        "authorization_count",
-        "jpy_value",
-        (F.col("authorization_count") > limits.hourly_count).alias("over_limit"),
-    )
+def card_windows(requests: DataFrame, limits: RiskLimits = DEFAULT_LIMITS) -> DataFrame:
+    """Count and ``yen`` value of distinct requests per card and window."""
+    start = F.window("occurred_at", "1 hour", "15 minutes")["start"].alias("window_start")
+    counted = F.lit(1).alias("authorization_count"), F.col("yen").alias("jpy_value")
+    return _added_up(limits, requests.select("card_id", start, *counted))
 
 
 def start_velocity(
-    lake: Lakehouse,
-    operations: DataFrame,
-    every: str | None = None,
-    limits: RiskLimits = DEFAULT_LIMITS,
-    max_lateness: timedelta | None = None,
+    lake: Lakehouse, operations: DataFrame, every: str | None = None, limits: RiskLimits = DEFAULT_LIMITS
 ) -> StreamingQuery:
     """Keep the windows in a table. Open windows are there too, and are replaced whenever they change."""
 
-    def store(changed: DataFrame, _: int) -> None:
-        day = F.unix_date(F.col("window_start").cast("date"))
-        lake.table(WINDOWS, day).upsert(changed, ["card_id", "window_start"])
-
-    return start_stream(lake, STREAM, card_windows(operations, limits, max_lateness), store, every, "update")
-
+    def count(new: DataFrame, number: int) -> None:
+        gains = MicroBatch(lake, number, card_windows(new, limits), _WINDOW_KEY, F.col("window_start").cast("date"))
+        before = gains.stored(WINDOWS)
+        gains.write(WINDOWS, _added_up(limits, before, gains.rows), instead_of=before)
 
-def observed_lateness(operations: DataFrame) -> timedelta | None:
-    """A delay by which no operation in a table lags behind one that was received before it.
+    def handle(requests: DataFrame, number: int) -> None:
+        batch = MicroBatch(lake, number, requests.distinct(), ["operation_id"], age_of_id("operation_id"))
+        new = batch.unseen(REQUESTS)
+        side_by_side(lake.spark, partial(batch.write, REQUESTS, new), partial(count, new, number))
 
-    None if an operation is dated 1970 or earlier, as by a clock never set: any watermark would drop that.
-    """
-    transit = millis_between("occurred_at", "received_at")
-    spread, earliest = operations.agg(F.max(transit) - F.min(transit), F.min("occurred_at")).first()
-    return timedelta(minutes=1, milliseconds=spread) if earliest and earliest.year > EPOCH.year else None
+    return start_stream(lake, STREAM, _requests(operations), handle, every)
 
 
 def stream_card_velocity(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
     """Replay the operations through the velocity stream, flagging the windows in which a card exceeds the limit."""
     lake = Lakehouse(spark, data_dir, lake_dir)
-    operations = lake.input("payment_operations")
-    lateness = observed_lateness(operations)
-    stateful = Lakehouse(session_for_state(spark, lake.input_bytes("payment_operations")), data_dir, lake.root)
-
-    def start(feed: DataFrame) -> StreamingQuery:
-        return start_velocity(lake, feed, max_lateness=lateness)
-
-    replay(stateful, STREAM, "payment_operations", F.col("received_at"), start)
-    return lake.table(WINDOWS).read(or_like=card_windows(operations))
+    replay(lake, STREAM, "payment_operations", F.col("received_at"), lambda feed: start_velocity(lake, feed))
+    return read_changelog(lake, WINDOWS, like=card_windows(_requests(lake.input("payment_operations"))))

@@ -4,10 +4,12 @@ from itertools import count
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from tallyhouse.contract import CLEARING, PAYMENTS
-from tallyhouse.sources.table import Table
+from tallyhouse.sources.filesystem import FileSystem
 from tallyhouse.streaming import bronze, captures, consumer, life_cycle, revenue, velocity
+from tallyhouse.streaming.changelog import read_appended, read_changelog
 from tallyhouse.streaming.feeds import read_feed
 from tests.rows import (
     LATER_STAMP,
@@ -20,6 +22,8 @@ from tests.rows import (
     frame,
     operation,
     payment,
+    run,
+    uuid,
     values,
 )
 
@@ -32,17 +36,17 @@ def lake(lake_with):
 @pytest.fixture
 def catch_up(monkeypatch):
     """Runs a stream until it has caught up. With ``crash_at``, a first try dies on committing that table."""
-    commit = Table.commit
+    rename = FileSystem.rename
 
     def run(start, crash_at=None):
-        def fragile_commit(table, *arguments, **options):
-            if table.path.endswith(crash_at):
+        def fragile_rename(files, source, target):
+            if crash_at in target:
                 raise OSError("the machine was lost")
-            commit(table, *arguments, **options)
+            rename(files, source, target)
 
         if crash_at:
             with monkeypatch.context() as patched, pytest.raises(StreamingQueryException, match="machine was lost"):
-                patched.setattr(Table, "commit", fragile_commit)
+                patched.setattr(FileSystem, "rename", fragile_rename)
                 start().awaitTermination()
         start().awaitTermination()
 
@@ -83,8 +87,8 @@ def test_events_are_consumed_once_and_poison_is_kept_aside(lake, deliver):
     sound, poison = event("sound", "RECEIVED", payload="{}"), event("poison", "RECEIVED", payload='{"cut":')
     deliver(consumer.start_consumer, "audit_events", [sound, sound, poison], crash_at=consumer.DEAD_LETTERS)
     deliver(consumer.start_consumer, "audit_events", [event("years on", "paid", after(days=900)), sound, poison])
-    assert values(lake.table(consumer.PROCESSED).read(), "audit_event_id") == {"sound": 1}
-    dead = by_key(lake.table(consumer.DEAD_LETTERS).read(), "outcome", "payload")
+    assert values(read_appended(lake, consumer.PROCESSED), "audit_event_id") == {"sound": 1}
+    dead = by_key(read_appended(lake, consumer.DEAD_LETTERS), "outcome", "payload")
     assert dead == {"BAD_PAYLOAD": '{"cut":', "UNKNOWN_ACTION": None}
 
 
@@ -93,11 +97,33 @@ def test_a_very_late_authorisation_still_counts_in_its_own_windows(lake, deliver
     much_later = operation("later", "AUTHORIZE", 10, after(days=90), card_id="other")
     deliver(velocity.start_velocity, "payment_operations", [*burst[:10], much_later])
     deliver(velocity.start_velocity, "payment_operations", burst[9:], crash_at=velocity.WINDOWS)
-    windows = lake.table(velocity.WINDOWS).read().where("card_id = 'card1'")
+    windows = read_changelog(lake, velocity.WINDOWS).where("card_id = 'card1'")
     expected = {after(minutes=-back): (11, 110, True) for back in (0, 15, 30, 45)}
     assert by_key(windows, "window_start", "authorization_count", "jpy_value", "over_limit") == expected
 
 
+def test_a_replay_notices_a_table_of_the_same_size_and_counts_its_late_row(lake_with):
+    def replayed(*operations):
+        lake = lake_with(payment_operations=list(operations))
+        return lake.input_bytes("payment_operations"), values(run(velocity.stream_card_velocity, lake), "jpy_value")
+
+    size, windows = replayed(operation("a", "AUTHORIZE", 10, after(days=4)))
+    assert windows == {10: 4}
+    assert replayed(operation("b", "AUTHORIZE", 20)) == (size, {10: 4, 20: 4})
+
+
+def test_a_small_batch_writes_few_rows_however_much_its_day_already_holds(spark, lake, tmp_path, catch_up):
+    one = frame(spark, "payment_operations", [operation("id", "AUTHORIZE", 10)])
+    for delivery, size in enumerate((25_000, 10)):
+        numbered = one.withColumn("number", F.explode(F.sequence(F.lit(1), F.lit(size))))
+        card_id = F.col("number").cast("string")
+        names = {"operation_id": F.concat(F.lit(f"{uuid(0)}/{delivery}/"), card_id), "card_id": card_id}
+        numbered.withColumns(names).drop("number").write.parquet(str(tmp_path / "inbox" / str(delivery)))
+        catch_up(lambda: velocity.start_velocity(lake, read_feed(spark, str(tmp_path / "inbox"), "payment_operations")))
+    assert values(spark.read.parquet(lake.folder(velocity.WINDOWS)), "batch") == {0: 100_000, 1: 80}
+    assert values(read_changelog(lake, velocity.WINDOWS), "authorization_count") == {1: 99_960, 2: 40}
+
+
 def test_captures_and_authorisations_find_each_other_in_either_order(lake, deliver):
     def authorization(name):
         return operation(name, "AUTHORIZE", 100, payment_id=name)
@@ -108,7 +134,7 @@ def test_captures_and_authorisations_find_each_other_in_either_order(lake, deliv
     first = [authorization("a"), capture("b", days=7), authorization("c"), capture("c", days=7, microseconds=1)]
     deliver(captures.start_capture_match, "payment_operations", first)
     deliver(captures.start_capture_match, "payment_operations", [capture("a"), authorization("b")], captures.MESSAGES)
-    pairs = by_key(lake.table(captures.PAIRS).read(), "payment_id", "delay_ms", "captured_amount")
+    pairs = by_key(read_changelog(lake, captures.PAIRS), "payment_id", "delay_ms", "captured_amount")
     assert pairs == {"a": (0, 100), "b": (604_800_000, 100), "c": (None, None)}
 
 
@@ -120,7 +146,7 @@ def test_late_events_revise_rejections_and_timeouts(lake, deliver):
     def state_after(rows, crash_at=None):
         deliver(life_cycle.start_life_cycle, "audit_events", rows, crash_at)
         (state,) = life_cycle.payment_states(lake).collect()
-        assert lake.table(life_cycle.REJECTED).read().count() == state.rejected_events
+        assert read_changelog(lake, life_cycle.REJECTED).count() == state.rejected_events
         return state.status, state.rejected_events, state.timed_out
 
     assert state_after([events[0], *events[2:4], clock]) == ("RECEIVED", 2, False)
@@ -140,4 +166,4 @@ def test_a_replaced_record_takes_its_revenue_with_it(lake, deliver):
     deliver(revenue.start_revenue, "raw_clearing", second + first, crash_at=revenue.RECORDS)
     totals = by_key(revenue.current_revenue(lake), "merchant_id", "transaction_count", "gross_amount")
     assert totals == {"m2": (1, 5000), "m3": (1, None), "m4": (1, 5000)}
-    assert values(lake.table(revenue.QUARANTINE).read(), "reason") == {"UNKNOWN_CURRENCY": 2}
+    assert values(read_appended(lake, revenue.QUARANTINE), "reason") == {"UNKNOWN_CURRENCY": 2}
