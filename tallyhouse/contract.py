@@ -10,6 +10,9 @@ SCHEMA_VERSION = 1
 RESCUED = "rescued_data"
 LINEAGE = ("source_file", "ingested_at")
 
+# How the ``source_file`` of ledger entries starts that were posted by this library. No file name has a slash.
+POSTINGS = "postings/"
+
 
 @dataclass(frozen=True)
 class Dataset:

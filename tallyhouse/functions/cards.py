@@ -20,7 +20,7 @@ TOKEN_FORM = r"tok_[0-9a-f]{40}"
 REDACTED = "***REDACTED***"
 
 # The seventh digit of a run of 13 to 19, or a digit that follows a hidden one and is not among the last four.
-_DIGIT_TO_HIDE = r"(?:(?<=(?<![0-9])[0-9]{6})(?=[0-9]{7,13}(?![0-9]))|\G(?!\A)(?=[0-9]{5}))[0-9]"
+_DIGIT_TO_HIDE = r"(?:(?<=(?<!{edge})[0-9]{{6}})(?=[0-9]{{7,13}}(?!{edge}))|\G(?!\A)(?=[0-9]{{5}}))[0-9]"
 
 _SHA256_BLOCK_BYTES = 64
 
@@ -32,7 +32,12 @@ def holds_pan(text: ColumnOrName) -> Column:
 
 def mask_pans(text: ColumnOrName) -> Column:
     """Hide all but the first six and last four digits of every run of 13 to 19 digits."""
-    return F.regexp_replace(text, _DIGIT_TO_HIDE, "*")
+    return F.regexp_replace(text, _DIGIT_TO_HIDE.format(edge="[0-9]"), "*")
+
+
+def mask_separate_pans(text: ColumnOrName) -> Column:
+    """Like :func:`mask_pans`, but only for the runs that :func:`holds_pan` finds, so that ids stay whole."""
+    return F.regexp_replace(text, _DIGIT_TO_HIDE.format(edge=r"\w"), "*")
 
 
 def redact_unless_masked(pan: ColumnOrName) -> Column:

@@ -7,7 +7,7 @@ Tables are written first, checked second and published last. A ledger that does
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Iterable
 from dataclasses import dataclass
 from functools import partial
 
@@ -15,11 +15,12 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.contract import CLEARING, DATASETS, LEDGER_ENTRIES, PAYMENTS, SETTLEMENT, Dataset, datasets_named
+from tallyhouse.functions.cards import mask_separate_pans
 from tallyhouse.functions.dates import run_stamp
 from tallyhouse.functions.ids import id_shard
-from tallyhouse.operators.rules import RuleBook
 from tallyhouse.plans.silver.balance import describe_unbalanced, find_unbalanced, with_balance_flag
 from tallyhouse.plans.silver.conform import conform, quarantine, safe_to_store
+from tallyhouse.plans.silver.rules import rules_in_force
 from tallyhouse.session import side_by_side
 from tallyhouse.sources.inputs import literal_frame
 from tallyhouse.sources.lakehouse import Lakehouse
@@ -28,6 +29,9 @@ from tallyhouse.sources.table import Contents, Marks, Partitioning, Table
 
 log = logging.getLogger(__name__)
 
+# The mark that counts a stored quarantine's rows whose batch, file or main amount had to be masked.
+OBSCURED = "obscured rows"
+
 
 @dataclass(frozen=True)
 class SilverOutcome:
@@ -61,13 +65,15 @@ def read_silver(
     ``keys`` picks rows by their business key. It is applied first, so that the others are never shuffled.
     """
     stored = lake.current(f"silver/{dataset.name}", [dataset])
-    return keys(stored.read()) if stored else conform(keys(lake.raw(dataset)), dataset)
+    return keys(stored.read()) if stored else conform(keys(lake.raw(dataset)), dataset, rules_in_force(lake, dataset))
 
 
 def read_quarantine(lake: Lakehouse, dataset: Dataset) -> DataFrame:
-    """A dataset's invalid rows: as stored if that is up to date, else straight from Bronze."""
+    """A dataset's invalid rows: as stored if that is up to date and can be added up, else straight from Bronze."""
     stored = lake.current(f"quarantine/{dataset.name}", [dataset])
-    return stored.read() if stored else quarantine(lake.raw(dataset), dataset)
+    if stored and not stored.mark(OBSCURED):
+        return stored.read()
+    return quarantine(lake.raw(dataset), dataset, rules_in_force(lake, dataset))
 
 
 def all_silver(lake: Lakehouse) -> dict[Dataset, DataFrame]:
@@ -75,26 +81,22 @@ def all_silver(lake: Lakehouse) -> dict[Dataset, DataFrame]:
 
 
 def build_silver(
-    lake: Lakehouse,
-    datasets: str | Iterable[str] | None = None,
-    run_at: str | None = None,
-    rules: Mapping[Dataset, RuleBook] | None = None,
+    lake: Lakehouse, datasets: str | Iterable[str] | None = None, run_at: str | None = None
 ) -> list[SilverOutcome]:
     """Rebuild both tables of the named datasets, or of all. One dataset's failure does not stop the others."""
-    run_at, rules = run_at or run_stamp(), rules or {}
-    builds = (partial(_build, lake, dataset, run_at, rules.get(dataset)) for dataset in datasets_named(datasets))
-    return side_by_side(lake.spark, *builds)
+    run_at = run_at or run_stamp()
+    return side_by_side(lake.spark, *(partial(_build, lake, dataset, run_at) for dataset in datasets_named(datasets)))
 
 
-def _build(lake: Lakehouse, dataset: Dataset, run_at: str, rules: RuleBook | None) -> SilverOutcome:
+def _build(lake: Lakehouse, dataset: Dataset, run_at: str) -> SilverOutcome:
     marks, raw, seen = lake.bronze_marks([dataset]), lake.raw(dataset), Observation()
-    offenders = quarantine(raw.observe(seen, F.count("*").alias("rows")), dataset, rules)
-    clean, invalid = side_by_side(
+    offenders = quarantine(raw.observe(seen, F.count("*").alias("rows")), dataset, rules_in_force(lake, dataset))
+    clean, (invalid, obscured) = side_by_side(
         lake.spark,
-        lambda: _stage_silver(lake, raw, dataset, rules),
+        lambda: _stage_silver(lake, raw, dataset),
         lambda: stage_quarantine(lake.table(f"quarantine/{dataset.name}"), offenders, dataset, run_at),
     )
-    failure = publish_silver(lake, dataset, clean, invalid, marks)
+    failure = publish_silver(lake, dataset, clean, invalid, {**marks, OBSCURED: obscured})
     return SilverOutcome(dataset.name, seen.get["rows"], clean.rows_written, invalid.rows_written, failure)
 
 
@@ -106,19 +108,26 @@ def publish_silver(lake: Lakehouse, dataset: Dataset, clean: Contents, invalid:
     return failure
 
 
-def _stage_silver(lake: Lakehouse, raw: DataFrame, dataset: Dataset, rules: RuleBook | None = None) -> Contents:
+def _stage_silver(lake: Lakehouse, raw: DataFrame, dataset: Dataset) -> Contents:
     table = lake.table(f"silver/{dataset.name}", silver_partitioning(dataset))
-    return table.stage(conform(raw, dataset, rules))
+    return table.stage(conform(raw, dataset, rules_in_force(lake, dataset)))
+
 
+def stage_quarantine(table: Table, invalid: DataFrame, dataset: Dataset, run_at: str) -> tuple[Contents, int]:
+    """Write quarantined rows with their card numbers masked, and raise an alert if one came in ``pan_masked``.
 
-def stage_quarantine(table: Table, invalid: DataFrame, dataset: Dataset, run_at: str) -> Contents:
-    """Write quarantined rows with their card numbers masked, and raise an alert if one came in ``pan_masked``."""
-    leaks = Observation()
-    watched = invalid.observe(leaks, F.count_if(F.col("reason") == "UNMASKED_PAN").alias("rows"))
-    staged = table.stage(safe_to_store(watched, dataset, run_at))
-    if leaked := leaks.get["rows"]:
+    Also returns the number of rows that masking has made unfit for totals per batch or file.
+    """
+    seen, figures = Observation(), F.concat_ws(" ", "batch_id", "source_file", dataset.main_amount)
+    watched = safe_to_store(invalid, dataset, run_at).observe(
+        seen,
+        F.count_if(F.col("reason") == "UNMASKED_PAN").alias("leaked"),
+        F.count_if(figures.contains("***")).alias("obscured"),
+    )
+    staged = table.stage(watched)
+    if leaked := seen.get["leaked"]:
         log.critical("SECURITY ALERT: %d rows of %s arrived with an unmasked card number", leaked, dataset.name)
-    return staged
+    return staged, seen.get["obscured"]
 
 
 def _replace_silver(lake: Lakehouse, dataset: Dataset) -> DataFrame:
@@ -134,8 +143,9 @@ def _replace_quarantine(lake: Lakehouse, dataset: Dataset, *shown: str) -> DataF
     In storage every long run of digits is masked, even in an overlong amount, so these come from Bronze.
     """
     marks, name = lake.bronze_marks([dataset]), f"quarantine/{dataset.name}"
-    invalid = quarantine(lake.raw(dataset), dataset)
-    lake.publish(name, stage_quarantine(lake.table(name), invalid, dataset, run_stamp()), marks)
+    invalid = quarantine(lake.raw(dataset), dataset, rules_in_force(lake, dataset))
+    staged, obscured = stage_quarantine(lake.table(name), invalid, dataset, run_stamp())
+    lake.publish(name, staged, {**marks, OBSCURED: obscured})
     return invalid.select(dataset.id_column, *shown, "batch_id", "source_file", "reason", "detail")
 
 
@@ -181,7 +191,8 @@ def silver_ledger_entries(spark: SparkSession, data_dir: str, lake_dir: str | No
 def quarantine_payments(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
     """Set invalid payment rows aside with their reason, and raise an alert if a card number came unmasked."""
     lake = Lakehouse(spark, data_dir, lake_dir)
-    return _replace_quarantine(lake, PAYMENTS, "pan_masked", "amount", "currency", "status")
+    invalid = _replace_quarantine(lake, PAYMENTS, "pan_masked", "amount", "currency", "status")
+    return invalid.withColumns({name: mask_separate_pans(name) for name in invalid.columns})
 
 
 def quarantine_ledger_entries(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:

@@ -52,7 +52,7 @@ def conform(raw: DataFrame, dataset: Dataset, rules: RuleBook | None = None) ->
 def quarantine(raw: DataFrame, dataset: Dataset, rules: RuleBook | None = None) -> DataFrame:
     """Every invalid row, repeats included, with the first rule that it breaks and where it came from.
 
-    ``amount_held`` is its main amount, if readable, so that totals do not depend on text that storage masks.
+    ``amount_held`` is its main amount, if readable.
     """
     added = {
         "reason": (rules or standard_rules(dataset)).first_broken,
@@ -71,8 +71,9 @@ def safe_to_store(quarantined: DataFrame, dataset: Dataset, quarantined_at: str)
 
 @once_per_application
 def _masked_columns(dataset: Dataset) -> dict[str, Column]:
-    """Tokens stay usable. So does the batch id, which ingestion has checked against the file's name."""
-    masked = {name: mask_pans(name) for name in (*dataset.columns, RESCUED) if name != "batch_id"}
+    """Tokens stay usable. An amount that looks like a card number is not kept as a number either."""
+    masked = {name: mask_pans(name) for name in (*dataset.raw_columns, "detail")}
+    masked["amount_held"] = F.when(masked[dataset.main_amount] == F.col(dataset.main_amount), F.col("amount_held"))
     if "card_token" in masked:
         token = F.col("card_token")
         masked["card_token"] = F.when(matches(token, TOKEN_FORM), token).otherwise(masked["card_token"])

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -11,15 +11,15 @@ from tallyhouse.contract import PAYMENTS, Dataset
 from tallyhouse.functions.common import missing
 from tallyhouse.operators.joins import union_all
 from tallyhouse.operators.rules import RuleBook
-from tallyhouse.plans.silver.rules import standard_rules
+from tallyhouse.plans.silver.rules import rules_in_force, standard_rules
 from tallyhouse.sources.lakehouse import Lakehouse
 
 
-def losses_by_file(raw: Mapping[Dataset, DataFrame]) -> DataFrame:
+def losses_by_file(raw: Mapping[Dataset, DataFrame], rules_of: Callable[[Dataset], RuleBook]) -> DataFrame:
     """Per file and quarantine reason, the rows lost and their share. The window sees one row per reason."""
     judged = union_all(
         rows.select(
-            F.lit(dataset.name).alias("dataset"), "source_file", standard_rules(dataset).first_broken.alias("reason")
+            F.lit(dataset.name).alias("dataset"), "source_file", rules_of(dataset).first_broken.alias("reason")
         )
         for dataset, rows in raw.items()
     )
@@ -41,7 +41,8 @@ def rule_profile(raw: DataFrame, rules: RuleBook) -> DataFrame:
 
 def quarantine_summary(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
     """Show which files lose how many rows to quarantine, and for what reason."""
-    return losses_by_file(Lakehouse(spark, data_dir, lake_dir).all_raw())
+    lake = Lakehouse(spark, data_dir, lake_dir)
+    return losses_by_file(lake.all_raw(), lambda dataset: rules_in_force(lake, dataset))
 
 
 def payment_rule_profile(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:

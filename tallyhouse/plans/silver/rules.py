@@ -15,13 +15,14 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from tallyhouse import vocabulary
-from tallyhouse.contract import CLEARING, LEDGER_ENTRIES, PAYMENTS, RESCUED, SETTLEMENT, SHARES, Dataset
+from tallyhouse.contract import CLEARING, LEDGER_ENTRIES, PAYMENTS, POSTINGS, RESCUED, SETTLEMENT, SHARES, Dataset
 from tallyhouse.functions.cards import MASKED_PAN_FORM
-from tallyhouse.functions.common import any_of, missing, not_in, present
+from tallyhouse.functions.common import any_of, holds, missing, not_in, present
 from tallyhouse.functions.money import is_yen
 from tallyhouse.functions.text import blank, matches, read_date, read_money, read_time
 from tallyhouse.operators.rules import RuleBook
 from tallyhouse.session import once_per_application
+from tallyhouse.sources.lakehouse import Lakehouse
 
 
 def malformed(dataset: Dataset) -> Column:
@@ -71,14 +72,20 @@ def _payment_rules() -> dict[str, Column]:
     }
 
 
+def posted_here() -> Column:
+    """A ledger entry was not delivered, but posted by this library."""
+    return holds(F.col("source_file").startswith(POSTINGS))
+
+
 def _ledger_rules() -> dict[str, Column]:
+    """A posting keeps even a fraction of a yen that its payment has: without one leg its journal would not balance."""
     return {
         "MALFORMED_ROW": malformed(LEDGER_ENTRIES),
         "MISSING_REQUIRED_FIELD": missing("journal_id", "amount", "direction"),
         "UNKNOWN_CURRENCY": not_in("currency", vocabulary.CURRENCIES),
         "MALFORMED_AMOUNT": unreadable("amount"),
         "NEGATIVE_AMOUNT": negative("amount"),
-        "INVALID_MINOR_UNITS": fractional_yen("amount"),
+        "INVALID_MINOR_UNITS": fractional_yen("amount") & ~posted_here(),
         "UNKNOWN_DIRECTION": not_in("direction", vocabulary.DIRECTIONS),
     }
 
@@ -115,5 +122,25 @@ _RULES = {
 
 @once_per_application
 def standard_rules(dataset: Dataset) -> RuleBook:
-    """A dataset's rules. Add your own with ``standard_rules(dataset).plus(name, condition)``."""
+    """The rules that a dataset has in every lake. Add your own with :func:`register_rule`."""
     return RuleBook(_RULES[dataset]())
+
+
+def rules_in_force(lake: Lakehouse, dataset: Dataset) -> RuleBook:
+    """The standard rules, followed by those registered with the lake."""
+    rules = standard_rules(dataset)
+    for name, condition in lake.added_rules(dataset).items():
+        rules = rules.plus(name, F.expr(condition))
+    return rules
+
+
+def register_rule(lake: Lakehouse, dataset: Dataset, name: str, broken_if: str) -> None:
+    """Quarantine from now on, in every build and refresh of this lake, the raw rows that meet a SQL condition.
+
+    What was built without the rule is out of date, and the next refresh rebuilds it. Registering twice does no harm.
+    A name that is taken, or a condition that Spark cannot evaluate on the raw columns, is refused.
+    """
+    if lake.added_rules(dataset).get(name) != broken_if:
+        stricter = rules_in_force(lake, dataset).plus(name, F.expr(broken_if))
+        lake.raw(dataset).limit(0).select(stricter.first_broken).collect()
+        lake.add_rule(dataset, name, broken_if)

@@ -10,12 +10,12 @@ from tallyhouse.errors import UnbalancedLedgerError
 from tallyhouse.plans.bronze.file_audits import flag_late
 from tallyhouse.plans.settlement.statements import conservation
 from tallyhouse.plans.silver.balance import require_balanced
-from tallyhouse.plans.silver.build import build_silver, quarantine_payments, read_silver, silver_build
+from tallyhouse.plans.silver.build import build_silver, quarantine_payments, read_quarantine, read_silver, silver_build
 from tallyhouse.plans.silver.conform import conform, quarantine
 from tallyhouse.plans.silver.faults import drill_outcomes, inject_faults
 from tallyhouse.plans.silver.merge import merge_increment, refresh_silver
 from tallyhouse.plans.silver.recovery import reconcile_versions, undo_last_change
-from tallyhouse.plans.silver.rules import standard_rules
+from tallyhouse.plans.silver.rules import register_rule, standard_rules
 from tallyhouse.sources.lakehouse import DEFAULT_PARTITION_BYTES, PARTITION_SETTING
 from tests.rows import (
     LATER_STAMP,
@@ -131,13 +131,38 @@ def test_an_unbalanced_ledger_is_held_back_and_the_rest_goes_ahead(spark, lake_w
     assert "lone5" not in caplog.text
 
 
-def test_stored_silver_is_used_only_while_it_is_current(spark, lake_with):
+def test_an_added_rule_outdates_silver_and_then_survives_every_refresh(spark, lake_with):
     lake = lake_with(raw_payments=[payment(), payment("online", merchant_id=None)])
-    stricter = standard_rules(PAYMENTS).plus("MERCHANT_REQUIRED", F.isnull("merchant_id"))
-    build_silver(lake, "payments", rules={PAYMENTS: stricter})
+    build_silver(lake, "payments")
+    for _ in range(2):
+        register_rule(lake, PAYMENTS, "MERCHANT_REQUIRED", "merchant_id IS NULL")
+    assert refresh_silver(lake, datasets=[PAYMENTS]) == {PAYMENTS: "REBUILT"}
     assert values(read_silver(lake, PAYMENTS), "payment_id") == {"p1": 1}
-    lake.bronze(PAYMENTS).append(frame(spark, "raw_payments", [payment("p2")]))
-    assert "p2" in values(read_silver(lake, PAYMENTS), "payment_id")
+
+    arrived = [payment("p2", ingested_at=LATER_STAMP), payment("p3", merchant_id=None, ingested_at=LATER_STAMP)]
+    lake.bronze(PAYMENTS).append(frame(spark, "raw_payments", arrived))
+    assert values(read_silver(lake, PAYMENTS), "payment_id") == {"p1": 1, "p2": 1}
+    assert refresh_silver(lake, datasets=[PAYMENTS]) == {PAYMENTS: "MERGED"}
+    assert values(lake.table("silver/payments").read(), "payment_id") == {"p1": 1, "p2": 1}
+    assert values(lake.table("quarantine/payments").read(), "reason") == {"MERCHANT_REQUIRED": 2}
+
+
+def test_stored_silver_is_not_used_once_the_input_is_replaced_by_one_of_equal_size(lake_with):
+    lake = lake_with(raw_payments=[payment("p1")])
+    size = lake.input_bytes("raw_payments")
+    build_silver(lake, "payments")
+    lake = lake_with(raw_payments=[payment("p2")])
+    assert lake.input_bytes("raw_payments") == size
+    assert values(read_silver(lake, PAYMENTS), "payment_id") == {"p2": 1}
+
+
+def test_no_column_of_the_stored_quarantine_keeps_a_card_number_and_totals_stay_right(lake_with):
+    number = PAN[:14]
+    rows = [payment(rescued_data="cut") | {name: number} for name in (*PAYMENTS.columns, "rescued_data", "source_file")]
+    lake = lake_with(raw_payments=rows)
+    assert number not in str(run(quarantine_payments, lake).collect())
+    assert number not in str(lake.table("quarantine/payments").read().collect())
+    assert values(read_quarantine(lake, PAYMENTS), "amount_held") == {5000: len(rows) - 1, int(number): 1}
 
 
 def test_stored_silver_is_read_with_pruning_and_without_a_shuffle(lake_with, capsys):
