@@ -16,17 +16,19 @@ MAX_SALTS = 4096
 _SAMPLED_ROWS_PER_SALT = 32
 
 
-def salted_lookup(facts: DataFrame, dimension: DataFrame | Measured, *key: str, how: str = "left") -> DataFrame:
+def salted_lookup(
+    facts: DataFrame, dimension: DataFrame | Measured, *key: str, how: str = "left", keys_like: DataFrame | None = None
+) -> DataFrame:
     """Join facts to a side with one row per key, dealing the facts of each hot key, null included, over many tasks.
 
-    A sample of the facts' keys decides how they are routed and nothing else. The facts are therefore read twice,
-    and should come from a scan or a checkpoint. A dimension that was measured and proved small is broadcast instead.
+    A sample of the facts' keys decides how they are routed and nothing else. If the facts are costly to compute twice,
+    ``keys_like`` names a cheaper frame to sample. A dimension that was measured and proved small is broadcast instead.
     """
     if isinstance(dimension, Measured):
         if dimension.is_small:
             return facts.join(dimension.join_side, list(key), how)
         dimension = dimension.rows
-    hot = _hot_keys(facts, key)
+    hot = _hot_keys(facts if keys_like is None else keys_like, key)
     if not hot.count:
         return lookup(facts, dimension, *key, how=how)
 

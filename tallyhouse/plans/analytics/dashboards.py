@@ -48,14 +48,15 @@ def rank_merchants(clearing: DataFrame, places: int) -> DataFrame:
     return ranked.select("month_start", "currency", "place", "merchant_id", "gross_amount", "transaction_count")
 
 
-def account_balances(entries: DataFrame) -> DataFrame:
-    """Each ledger account's daily movement and closing balance, positive on its normal side.
+def account_balances(entries: DataFrame, **aggregates: Column) -> DataFrame:
+    """Each ledger account's daily movement and closing balance, positive on its normal side, and any aggregates.
 
     Entries are added up first, so the running total goes over one row per day.
     """
     account, chart_type = ("account_code", "currency"), translated("account_code", CHART_OF_ACCOUNTS)
+    further = (aggregate.alias(name) for name, aggregate in aggregates.items())
     days = entries.groupBy(*account, "business_date").agg(
-        chart_type.alias("account_type"), F.count("*").alias("entry_count"), *debits_and_credits()
+        chart_type.alias("account_type"), F.count("*").alias("entry_count"), *debits_and_credits(), *further
     )
     net_debit = F.col("debits") - F.col("credits")
     movement = F.when(F.col("account_type").isin(*CREDIT_NORMAL_TYPES), -net_debit).otherwise(net_debit)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,6 +11,8 @@ from tallyhouse.contract import PAYMENTS
 from tallyhouse.functions.cards import mask_pans, redact_unless_masked
 from tallyhouse.functions.common import present
 from tallyhouse.operators.joins import lookup
+from tallyhouse.operators.skew import salted_lookup
+from tallyhouse.plans.cards.life_cycle import current_cards
 from tallyhouse.plans.service_views import cards_by_token, terminals
 from tallyhouse.plans.silver.build import read_silver
 from tallyhouse.sources.lakehouse import Lakehouse
@@ -18,11 +22,17 @@ AUDIENCE_SHARDS = 256
 
 
 def enrich_payments(
-    payments: DataFrame, cards: DataFrame, accounts: DataFrame, merchants: DataFrame, categories: DataFrame
+    payments: DataFrame,
+    cards: DataFrame,
+    accounts: DataFrame,
+    merchants: DataFrame,
+    categories: DataFrame,
+    keys_like: DataFrame | None = None,
 ) -> DataFrame:
     """Each payment with its card, account, merchant, category and terminal; null for whatever is not found.
 
-    Every side is reduced to one row per key, and joined to its own parent, before it meets the payments.
+    Every side is reduced to one row per key, and joined to its own parent, before it meets the payments. Hot merchants,
+    terminals and cards are found in ``keys_like``, by default the payments, and salted.
     """
     cardholders = lookup(
         cards_by_token(cards).select("card_token", "card_id", F.col("status").alias("card_status"), "account_id"),
@@ -37,9 +47,9 @@ def enrich_payments(
         "category_name",
     )
     tills = terminals(merchants).groupBy("merchant_id", "terminal_id").agg(F.min("terminal_ref").alias("terminal_ref"))
-    wide = lookup(payments, tills, "merchant_id", "terminal_id")
-    wide = lookup(wide, cardholders, "card_token")
-    return lookup(wide, sellers, "merchant_id").select(
+    salted = partial(salted_lookup, keys_like=payments if keys_like is None else keys_like)
+    wide = salted(salted(payments, tills, "merchant_id", "terminal_id"), cardholders, "card_token")
+    return salted(wide, sellers, "merchant_id").select(
         "payment_id", "amount", "currency", "card_id", "card_status", "customer_id", "account_status",
         *sellers.columns[1:], "terminal_ref",
     )
@@ -67,8 +77,8 @@ def payments_for(lake: Lakehouse, audience: str) -> DataFrame:
 def payment_enrichment(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
     """Build the wide payment fact, in which no payment is lost or multiplied."""
     lake = Lakehouse(spark, data_dir, lake_dir)
-    sides = map(lake.input, ("cards", "accounts", "merchants", "merchant_categories"))
-    return enrich_payments(read_silver(lake, PAYMENTS), *sides)
+    sides = map(lake.input, ("accounts", "merchants", "merchant_categories"))
+    return enrich_payments(read_silver(lake, PAYMENTS), current_cards(lake), *sides, keys_like=lake.raw(PAYMENTS))
 
 
 def analyst_payment_view(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:

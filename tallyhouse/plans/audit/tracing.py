@@ -11,6 +11,7 @@ from tallyhouse.functions.ids import id_shard
 from tallyhouse.operators.components import connected_components
 from tallyhouse.operators.groups import OrderedGroups
 from tallyhouse.operators.joins import lookup, union_all
+from tallyhouse.operators.skew import salted_lookup
 from tallyhouse.plans.silver.build import read_silver
 from tallyhouse.sources.lakehouse import Lakehouse
 from tallyhouse.sources.scratch import checkpoint, measure
@@ -68,14 +69,15 @@ def entangled_payments(operations: DataFrame) -> DataFrame:
     anchors = checkpoint(mentions.groupBy("payment_id").agg(F.min("correlation_id").alias("node")))
     components = connected_components(lookup(mentions, anchors, "payment_id").select("correlation_id", "node"))
 
-    members = lookup(anchors, components, "node").withColumn("component", F.coalesce("component", "node"))
+    linked = salted_lookup(anchors, components, "node")
+    members = checkpoint(linked.withColumn("component", F.coalesce("component", "node")))
     shared = (
         members.groupBy("component")
         .agg(F.min("payment_id").alias("first_payment"), F.count("*").alias("payments"))
         .join(components.groupBy("component").agg(F.count("*").alias("linked_ids")), "component", "left")
         .where("payments > 1 OR linked_ids > 1")
     )
-    sized = lookup(members, shared, "component").select(
+    sized = salted_lookup(members, shared, "component").select(
         "payment_id",
         F.coalesce("first_payment", "payment_id").alias("group_id"),
         F.coalesce("payments", F.lit(1)).alias("group_payments"),

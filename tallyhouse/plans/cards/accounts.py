@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.dates import instant, interval
 from tallyhouse.functions.money import is_yen, or_zero, total
 from tallyhouse.operators.joins import lookup
+from tallyhouse.plans.cards.life_cycle import current_cards
 from tallyhouse.plans.payments.replay import REBUILD_COLUMNS, rebuild_payments
 from tallyhouse.plans.service_views import operations_of
 from tallyhouse.policy import RETAIL_VALIDITY
@@ -81,10 +82,10 @@ def available_balances(
     """Derive what each account can spend at a UTC time: its settled balance less the holds on its cards."""
     lake = Lakehouse(spark, data_dir, lake_dir)
     holds = active_holds(lake.input("payment_operations"), as_of)
-    return subtract_holds(lake.input("accounts"), lake.input("cards"), holds)
+    return subtract_holds(lake.input("accounts"), current_cards(lake), holds)
 
 
 def customer_portfolio(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
     """Summarise each customer's accounts, cards and approved spending."""
     lake = Lakehouse(spark, data_dir, lake_dir)
-    return summarise_customers(*map(lake.input, ("accounts", "cards", "payment_operations")))
+    return summarise_customers(lake.input("accounts"), current_cards(lake), lake.input("payment_operations"))

@@ -26,6 +26,9 @@ from tallyhouse.sources.lakehouse import Lakehouse
 from tallyhouse.sources.scratch import checkpoint
 from tallyhouse.vocabulary import CARD_SCHEMES
 
+# Which request each enrolled card came from.
+ENROLMENTS = "cards/enrolments"
+
 KEY_VARIABLE = "TALLYHOUSE_TOKEN_KEY"
 
 # The published key of the sample data. It protects nothing, and only trial runs fall back on it.
@@ -82,8 +85,9 @@ def judge_enrolments(requests: DataFrame, accounts: DataFrame, cards: DataFrame,
 
 
 def new_cards(enrolments: DataFrame) -> DataFrame:
-    """The rows that the ISSUED calls add to the cards table. A call does not say which bank issued the card."""
+    """Each ISSUED call's id, and the row that it adds to the cards. A call does not say which bank issued the card."""
     return enrolments.where(F.col("verdict") == "ISSUED").select(
+        "request_id",
         uuid7("received_at", "card_token").alias("card_id"),
         "account_id",
         F.lit(None).cast("string").alias("issuer_id"),
@@ -98,13 +102,24 @@ def new_cards(enrolments: DataFrame) -> DataFrame:
     )
 
 
-def card_tokenisation(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
-    """Enrol the cards in the gateway's log under the key in ``$TALLYHOUSE_TOKEN_KEY``, each number only once."""
-    key = os.environ.get(KEY_VARIABLE, None if lake_dir else EXAMPLE_KEY)
+def token_key(is_trial: bool) -> str:
+    key = os.environ.get(KEY_VARIABLE, EXAMPLE_KEY if is_trial else None)
     if key is None:
         raise ConfigurationError(f"set {KEY_VARIABLE} to enrol cards in a lakehouse that is kept")
-    lake = Lakehouse(spark, data_dir, lake_dir)
+    return key
+
+
+def enrol(lake: Lakehouse, key: str) -> DataFrame:
+    """Add the cards that the gateway's log asks for to the stored ones, and return every call with its verdict."""
     cards = stored_cards(lake)
     enrolments = checkpoint(judge_enrolments(lake.input("api_requests"), lake.input("accounts"), cards.read(), key))
-    cards.append(new_cards(enrolments))
+    issued = new_cards(enrolments)
+    lake.table(ENROLMENTS).append_new(issued.select("card_id", "request_id"), ["card_id"])
+    cards.append(issued.drop("request_id"))
+    return enrolments
+
+
+def card_tokenisation(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
+    """Enrol the cards in the gateway's log under the key in ``$TALLYHOUSE_TOKEN_KEY``, each number only once."""
+    enrolments = enrol(Lakehouse(spark, data_dir, lake_dir), token_key(is_trial=not lake_dir))
     return enrolments.select("request_id", "verdict", "card_token", "pan_masked")

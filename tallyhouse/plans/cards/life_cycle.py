@@ -18,12 +18,20 @@ from tallyhouse.sources.scratch import measure
 from tallyhouse.sources.table import Table
 from tallyhouse.vocabulary import CARD_MOVES
 
+CARDS = "cards/current"
+
 CARD_LIFE_CYCLE = StateMachine(CARD_MOVES, start="ACTIVE")
 
 
 def stored_cards(lake: Lakehouse) -> Table:
     """The cards as the banks delivered them, with the enrolments and expiries since."""
-    return lake.continued("cards/current", "cards")
+    return lake.continued(CARDS, "cards")
+
+
+def current_cards(lake: Lakehouse) -> DataFrame:
+    """The rows of :func:`stored_cards`, for jobs that only read them."""
+    table = lake.table(CARDS)
+    return table.read() if table.exists else lake.input("cards")
 
 
 def status_periods(cards: DataFrame, events: DataFrame) -> DataFrame:
@@ -85,16 +93,26 @@ def with_card_expiry(cards: DataFrame, business_date: date) -> DataFrame:
     )
 
 
+def sweep_cards(lake: Lakehouse, business_date: date) -> DataFrame:
+    """Expire the stored cards that have lapsed by a date, and return all cards as :func:`with_card_expiry` does."""
+    table = stored_cards(lake)
+    cards = table.read()
+    swept = with_card_expiry(cards, business_date)
+    updates = swept.where("changed").withColumns({"status": F.col("new_status"), "updated_at": instant(run_stamp())})
+    table.upsert(updates.select(cards.columns), ["card_id"])
+    return swept
+
+
 def card_status_history(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
     """Turn card events into periods of validity per status, ignoring the changes that the life cycle forbids."""
     lake = Lakehouse(spark, data_dir, lake_dir)
-    return status_periods(lake.input("cards"), lake.input("audit_events"))
+    return status_periods(current_cards(lake), lake.input("audit_events"))
 
 
 def inactive_card_use(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
     """Find the requests made, and the approvals given, while a card was blocked, expired or cancelled."""
     lake = Lakehouse(spark, data_dir, lake_dir)
-    periods = status_periods(lake.input("cards"), lake.input("audit_events"))
+    periods = status_periods(current_cards(lake), lake.input("audit_events"))
     return status_when_used(periods, lake.input("payment_operations")).where(F.col("card_status") != "ACTIVE")
 
 
@@ -102,9 +120,5 @@ def card_expiry_sweep(
     spark: SparkSession, data_dir: str, lake_dir: str | None = None, business_date: str = "2026-04-30"
 ) -> DataFrame:
     """Mark stored cards as EXPIRED once the last day of their expiry month lies before a business date."""
-    table = stored_cards(Lakehouse(spark, data_dir, lake_dir))
-    cards = table.read()
-    swept = with_card_expiry(cards, date.fromisoformat(business_date))
-    updates = swept.where("changed").withColumns({"status": F.col("new_status"), "updated_at": instant(run_stamp())})
-    table.upsert(updates.select(cards.columns), ["card_id"])
+    swept = sweep_cards(Lakehouse(spark, data_dir, lake_dir), date.fromisoformat(business_date))
     return swept.select("card_id", "last_valid_day", "old_status", "new_status", "changed", "usable")

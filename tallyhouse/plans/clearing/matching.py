@@ -90,6 +90,11 @@ def match_three_ways(payments: DataFrame, clearing: DataFrame, entries: DataFram
     return nets.withColumn("verdict", first_match(verdicts, otherwise="BOTH_DIFFER"))
 
 
+def find_clearing_exceptions(lake: Lakehouse) -> DataFrame:
+    payments, clearing = read_silver(lake, PAYMENTS), read_silver(lake, CLEARING)
+    return purchase_mismatches(payments, clearing, lake.input("merchant_categories"))
+
+
 def clearing_coverage(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
     """Check both ways that cleared payments and clearing records cover each other."""
     lake = Lakehouse(spark, data_dir, lake_dir)
@@ -99,9 +104,7 @@ def clearing_coverage(spark: SparkSession, data_dir: str, lake_dir: str | None =
 def clearing_exceptions(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
     """Reconcile payments with their delivered purchase records, and open an exception for each new mismatch."""
     lake = Lakehouse(spark, data_dir, lake_dir)
-    payments, clearing = read_silver(lake, PAYMENTS), read_silver(lake, CLEARING)
-    found = purchase_mismatches(payments, clearing, lake.input("merchant_categories"))
-    return open_exceptions(lake, "clearing", found, ["payment_id", "problem"])
+    return open_exceptions(lake, "clearing", find_clearing_exceptions(lake), ["payment_id", "problem"])
 
 
 def three_way_match(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:

@@ -7,12 +7,22 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.common import all_matches, first_match, holds, missing, present, translated
+from tallyhouse.functions.common import (
+    ColumnOrName,
+    all_matches,
+    as_column,
+    first_match,
+    holds,
+    missing,
+    present,
+    translated,
+)
 from tallyhouse.functions.dates import business_date_of, business_window, card_expired_on, instant, interval, run_stamp
 from tallyhouse.functions.money import MONEY_TOTAL, is_yen
 from tallyhouse.operators.groups import OrderedGroups
-from tallyhouse.operators.joins import lookup
+from tallyhouse.operators.skew import salted_lookup
 from tallyhouse.operators.timeline import Contribution, with_standing_totals
+from tallyhouse.plans.cards.life_cycle import current_cards
 from tallyhouse.plans.service_views import OPERATION_ORDER, operations_of, terminals
 from tallyhouse.policy import DEFAULT_LIMITS, RiskLimits
 from tallyhouse.sources.lakehouse import Lakehouse
@@ -40,26 +50,32 @@ def positive_yen() -> Column:
     return F.when(is_yen() & (F.col("amount") > 0), F.col("amount"))
 
 
-def _with_card(requests: DataFrame, cards: DataFrame) -> DataFrame:
+def card_objections(status: ColumnOrName, business_date: ColumnOrName) -> dict[str, Column]:
+    """The reasons, in order, for which a known card cannot pay on a date."""
+    return {"CARD_NOT_ACTIVE": as_column(status) != "ACTIVE", "CARD_EXPIRED": card_expired_on(business_date)}
+
+
+def _with_card(requests: DataFrame, cards: DataFrame, keys_like: DataFrame) -> DataFrame:
     states = cards.select("card_id", F.col("status").alias("card_status"), "expiry_year", "expiry_month")
-    return lookup(requests, states, "card_id").withColumn("business_date", business_date_of("occurred_at"))
+    found = salted_lookup(requests, states, "card_id", keys_like=keys_like)
+    return found.withColumn("business_date", business_date_of("occurred_at"))
 
 
 def decide_usability(operations: DataFrame, cards: DataFrame, merchants: DataFrame) -> DataFrame:
     """Each authorisation request once, USABLE or with the first reason against its card, merchant or terminal."""
     needed = ("payment_id", "card_id", "merchant_id", "terminal_id", "occurred_at")
-    requests = _with_card(operations_of(operations, "AUTHORIZE", *needed).distinct(), cards)
+    sent = operations_of(operations, "AUTHORIZE", *needed)
     sellers = merchants.select("merchant_id", F.col("status").alias("merchant_status"))
     listed = terminals(merchants).select("terminal_id", F.lit(True).alias("listed")).distinct()
     reasons = {
         "CARD_NOT_FOUND": missing("card_status"),
         "MERCHANT_NOT_FOUND": missing("merchant_status"),
         "TERMINAL_NOT_FOUND": present("terminal_id") & missing("listed"),
-        "CARD_NOT_ACTIVE": F.col("card_status") != "ACTIVE",
-        "CARD_EXPIRED": card_expired_on("business_date"),
+        **card_objections("card_status", "business_date"),
         "MERCHANT_NOT_ACTIVE": F.col("merchant_status") != "ACTIVE",
     }
-    decided = lookup(lookup(requests, sellers, "merchant_id"), listed, "terminal_id").select(
+    requests = salted_lookup(_with_card(sent.distinct(), cards, sent), sellers, "merchant_id", keys_like=sent)
+    decided = salted_lookup(requests, listed, "terminal_id", keys_like=sent).select(
         "operation_id", "payment_id", "business_date", first_match(reasons, otherwise="USABLE").alias("decision")
     )
     return decided.withColumn("error_code", translated("decision", ERROR_CODES))
@@ -81,7 +97,7 @@ def apply_risk_rules(operations: DataFrame, cards: DataFrame, limits: RiskLimits
         "CARD_NOT_USABLE": ~holds((F.col("card_status") == "ACTIVE") & ~card_expired_on("business_date")),
     }
     points = sum(F.when(fired, RULE_POINTS[name]).otherwise(0) for name, fired in rules.items())
-    scored = _with_card(with_standing_totals(per_card, activity), cards).withColumns(
+    scored = _with_card(with_standing_totals(per_card, activity), cards, requests).withColumns(
         {"rules_fired": all_matches(rules), "risk_score": F.least(points, F.lit(MAX_SCORE))}
     )
     score = F.col("risk_score")
@@ -95,7 +111,7 @@ def apply_risk_rules(operations: DataFrame, cards: DataFrame, limits: RiskLimits
 def usability_decisions(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
     """Decide for every authorisation request whether its card and merchant may transact."""
     lake = Lakehouse(spark, data_dir, lake_dir)
-    return decide_usability(*map(lake.input, ("payment_operations", "cards", "merchants")))
+    return decide_usability(lake.input("payment_operations"), current_cards(lake), lake.input("merchants"))
 
 
 def risk_decisions(
@@ -109,6 +125,6 @@ def risk_decisions(
     """Screen every authorisation against the risk limits, and store each decision so that it can be explained."""
     lake = Lakehouse(spark, data_dir, lake_dir)
     limits = RiskLimits(amount_ceiling, hourly_count, daily_value)
-    decisions = apply_risk_rules(lake.input("payment_operations"), lake.input("cards"), limits)
+    decisions = apply_risk_rules(lake.input("payment_operations"), current_cards(lake), limits)
     stored = lake.store("risk/decisions", decisions.withColumn("decided_at", instant(run_stamp())), "business_date")
     return stored.drop("occurred_at", "business_date", "decided_at")

@@ -8,23 +8,27 @@ again under the same id, by which the bank knows not to pay it twice.
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Callable
 from decimal import Decimal
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.common import first_match, missing
+from tallyhouse.functions.common import first_match, missing, present
 from tallyhouse.functions.dates import run_stamp
 from tallyhouse.operators.joins import lookup
 from tallyhouse.operators.ranking import keep_first
-from tallyhouse.plans.settlement.netting import POSITION_KEY, POSITIONS
+from tallyhouse.plans.settlement.netting import POSITIONS, POSITION_KEY, settle
+from tallyhouse.session import side_by_side
 from tallyhouse.sources.lakehouse import Lakehouse
 from tallyhouse.sources.scratch import checkpoint, measure
 from tallyhouse.sources.table import Table
 
 EXECUTION_LOG = "settlement/execution_log"
 
+MAX_ATTEMPTS = 3
+
 # Takes instructions; returns ``instruction_id`` and ``paid`` for those that it answers. Spark may evaluate its
 # result more than once, so it must act only once per instruction id.
 Bank = Callable[[DataFrame], DataFrame]
@@ -33,22 +37,28 @@ _BATCH = ("run", "business_date")
 
 
 def execute_settlements(
-    lake: Lakehouse, bank: Bank, approval_limit: Decimal | None = None, max_attempts: int = 3
+    lake: Lakehouse,
+    bank: Bank,
+    approval_limit: Decimal | None = None,
+    max_attempts: int = MAX_ATTEMPTS,
+    decisions: DataFrame | None = None,
 ) -> DataFrame:
     """Approve and execute the stored positions as far as they will go, and return where each one stands.
 
-    A batch, one run's positions for one date, is approved as a whole if it nets to zero and none of its
-    positions exceeds ``approval_limit``. Otherwise it stays PENDING, with the reason in ``held_for``.
+    A batch, one run's positions for one date, can be approved if it nets to zero and none of its positions exceeds
+    ``approval_limit``. Given operators' ``decisions``, a position also needs APPROVE as its latest. Otherwise it
+    stays PENDING, with the reason in ``held_for``; a hold that comes later stops further attempts.
     """
     log = lake.table(EXECUTION_LOG)
-    positions = checkpoint(_with_hold_reason(lake.table(POSITIONS).read(), approval_limit))
+    positions = _with_hold_reason(lake.table(POSITIONS).read(), approval_limit)
+    positions = checkpoint(positions if decisions is None else _with_decision(positions, decisions))
     status, attempts = F.col("status"), F.col("attempts")
 
     approvable = _standing(positions, log).where((status == "PENDING") & missing("held_for"))
     log.append(_steps(approvable, F.lit("APPROVED"), attempts))
     for _ in range(max_attempts):
         due = _standing(positions, log).where(status.isin("APPROVED", "FAILED") & (attempts < max_attempts))
-        log.append(_steps(due, F.lit("INSTRUCTED"), attempts + 1))
+        log.append(_steps(due.where(missing("held_for")), F.lit("INSTRUCTED"), attempts + 1))
         if not _ask_bank(bank, _standing(positions, log).where(status == "INSTRUCTED"), log):
             break
     held_for = F.when(status == "PENDING", F.col("held_for")).alias("held_for")
@@ -64,6 +74,15 @@ def _with_hold_reason(positions: DataFrame, approval_limit: Decimal | None) -> D
     return lookup(positions.drop("status"), positions.groupBy(*_BATCH).agg(reason.alias("held_for")), *_BATCH)
 
 
+def _with_decision(positions: DataFrame, decisions: DataFrame) -> DataFrame:
+    """Anything but APPROVE and HOLD, as spelled, is no decision."""
+    valid = decisions.where(F.col("decision").isin("APPROVE", "HOLD"))
+    latest = keep_first(valid, POSITION_KEY, [F.desc("decided_at"), F.desc("approval_id")])
+    reason = first_match({"NO_DECISION": missing("decision"), "ON_HOLD": F.col("decision") == "HOLD"})
+    decided = lookup(positions, latest.select(*POSITION_KEY, "decision"), *POSITION_KEY)
+    return decided.withColumn("held_for", F.coalesce("held_for", reason)).drop("decision")
+
+
 def _standing(positions: DataFrame, log: Table) -> DataFrame:
     """Positions with the number, status and attempt count of their latest step."""
     start = {"step": 0, "status": "PENDING", "attempts": 0}
@@ -94,3 +113,60 @@ def _ask_bank(bank: Bank, instructed: DataFrame, log: Table) -> int:
     outcome = F.when(F.col("paid"), "EXECUTED").otherwise("FAILED")
     log.append(_steps(answered.rows, outcome, F.col("attempts")))
     return answered.figures["refused"]
+
+
+def recorded_transfers(results: DataFrame) -> DataFrame:
+    """Per position, the ``first_paid`` and ``last_paid`` attempt in the bank's answers, and how many attempts are over.
+
+    An attempt is over once it is refused or a later one is on record. A timeout alone does not end it, because cash
+    may have moved. Outcomes in any other spelling are no answer.
+    """
+    attempt, outcome = F.col("attempt"), F.col("outcome")
+    answers = results.where(outcome.isin("PAID", "REFUSED", "TIMEOUT") & (attempt >= 1))
+    return answers.groupBy(*POSITION_KEY).agg(
+        F.min(F.when(outcome == "PAID", attempt)).alias("first_paid"),
+        F.max(F.when(outcome == "PAID", attempt)).alias("last_paid"),
+        F.max(F.when(outcome == "REFUSED", attempt).otherwise(attempt - 1)).alias("attempts_over"),
+    )
+
+
+def execute_as_recorded(
+    lake: Lakehouse, approval_limit: Decimal | None = None, max_attempts: int = MAX_ATTEMPTS
+) -> DataFrame:
+    """Net what is unsettled, and execute it by the input tables of operators' decisions and of the bank's answers.
+
+    Cash that the bank moved twice, without approval, or after the last allowed attempt is reported.
+    """
+    _, transfers = side_by_side(
+        lake.spark, lambda: settle(lake), lambda: checkpoint(recorded_transfers(lake.input("transfer_results")))
+    )
+
+    def bank(instructions: DataFrame) -> DataFrame:
+        attempt = F.col("attempts")
+        paid = F.when(attempt >= F.col("first_paid"), True).when(attempt <= F.col("attempts_over"), False)
+        return lookup(instructions, transfers, *POSITION_KEY).select("instruction_id", paid.alias("paid"))
+
+    decisions = lake.input("settlement_approvals")
+    standing = checkpoint(execute_settlements(lake, bank, approval_limit, max_attempts, decisions))
+    irregularities = {
+        "UNKNOWN_POSITION": missing("status"),
+        "PAID_WITHOUT_APPROVAL": F.col("status") == "PENDING",
+        "PAID_AFTER_FAILURE": F.col("status") == "FAILED",
+        "PAID_TWICE": F.col("first_paid") != F.col("last_paid"),
+    }
+    paid_out = transfers.where(present("first_paid")).join(standing, list(POSITION_KEY), "left")
+    irregular = paid_out.select(*POSITION_KEY, "net_amount", first_match(irregularities).alias("problem"))
+    lake.report("irregular_transfers", irregular.where(present("problem")), "transfers were not ordered", logging.ERROR)
+    return standing
+
+
+def settlement_execution(
+    spark: SparkSession,
+    data_dir: str,
+    lake_dir: str | None = None,
+    approval_limit: str | None = None,
+    max_attempts: int = MAX_ATTEMPTS,
+) -> DataFrame:
+    """Take each net position through the operators' decisions and the bank's answers, and say where it stands."""
+    limit = None if approval_limit is None else Decimal(approval_limit)
+    return execute_as_recorded(Lakehouse(spark, data_dir, lake_dir), limit, max_attempts).drop("settlement_id")

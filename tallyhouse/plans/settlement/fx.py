@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.contract import CLEARING, FEES
@@ -10,22 +10,35 @@ from tallyhouse.errors import IntegrityError
 from tallyhouse.functions.common import holds, present
 from tallyhouse.functions.money import MONEY, is_yen
 from tallyhouse.operators.joins import lookup
+from tallyhouse.operators.ranking import keep_first
 from tallyhouse.plans.silver.build import read_silver
 from tallyhouse.sources.lakehouse import Lakehouse
 from tallyhouse.sources.scratch import checkpoint, measure
-from tallyhouse.vocabulary import YEN
+from tallyhouse.vocabulary import CURRENCIES, YEN
 
 FX_RATES = "settlement/fx_rates"
 CONVERTED_RECORDS = "settlement/converted_records"
 
-# A rate bridges weekends and holidays, but is not used for longer than this.
+# A rate bridges weekends and holidays, but by default is not used for longer than this.
 RATE_VALID_DAYS = 7
 
 _RATE_KEY = ["currency", "rate_date"]
 
 
+def latest_quotes(published: DataFrame) -> DataFrame:
+    """For each currency and date the rate last published.
+
+    A rate that is not positive does not count, nor do different rates that were published at the same instant.
+    """
+    rate = F.col("yen_per_unit")
+    usable = published.where(F.col("currency").isin(*CURRENCIES) & (rate > 0))
+    agreed = F.when(F.min(rate) == F.max(rate), F.min(rate)).alias("yen_per_unit")
+    unanimous = usable.groupBy(*_RATE_KEY, "published_at").agg(agreed).where(present(rate))
+    return keep_first(unanimous, _RATE_KEY, [F.desc("published_at")]).drop("published_at")
+
+
 def store_rates(lake: Lakehouse, rates: DataFrame) -> None:
-    """Add rows of ``currency``, ``rate_date`` and ``yen_per_unit``. A stored rate is never changed."""
+    """Add rows of ``currency``, ``rate_date`` and ``yen_per_unit``. They correct any stored for the same day."""
     rate = F.col("yen_per_unit").cast("decimal(12,6)")
     quotes = measure(
         rates.groupBy(_RATE_KEY).agg(F.min(rate).alias("yen_per_unit"), F.max(rate).alias("highest")),
@@ -33,7 +46,7 @@ def store_rates(lake: Lakehouse, rates: DataFrame) -> None:
     )
     if unusable := quotes.figures["unusable"]:
         raise IntegrityError(f"{unusable} exchange rates are incomplete, not positive or contradict each other")
-    lake.table(FX_RATES).append_new(quotes.rows.drop("highest"), _RATE_KEY)
+    lake.table(FX_RATES).upsert(quotes.rows.drop("highest"), _RATE_KEY)
 
 
 def daily_rates(rates: DataFrame, valid_days: int = RATE_VALID_DAYS) -> DataFrame:
@@ -44,12 +57,13 @@ def daily_rates(rates: DataFrame, valid_days: int = RATE_VALID_DAYS) -> DataFram
     return periods.select(*rates.columns, F.explode(F.sequence("rate_date", "last_day")).alias("business_date"))
 
 
-def convert_to_yen(clearing: DataFrame, rates: DataFrame) -> DataFrame:
+def convert_to_yen(clearing: DataFrame, rates: DataFrame, valid_days: int = RATE_VALID_DAYS) -> DataFrame:
     """The foreign records in yen, beside their original gross and the rate; amounts are null without a rate.
 
     The merchant's net is what remains of the converted gross, so the shares still add up exactly.
     """
-    rated = lookup(clearing.where(~is_yen()), daily_rates(rates), "currency", "business_date")
+    in_force = measure(daily_rates(rates, valid_days)).join_side
+    rated = lookup(clearing.where(~is_yen()), in_force, "currency", "business_date")
     yen = {name: F.round(F.col(name) * F.col("yen_per_unit")) for name in ("gross_amount", *FEES)}
     yen["net_to_merchant"] = yen["gross_amount"] - sum(yen[name] for name in FEES)
     originals = {"original_currency": F.col("currency"), "original_gross": F.col("gross_amount")}
@@ -59,14 +73,29 @@ def convert_to_yen(clearing: DataFrame, rates: DataFrame) -> DataFrame:
     )
 
 
-def convert_foreign_records(lake: Lakehouse) -> DataFrame:
+def convert_foreign_records(lake: Lakehouse, valid_days: int = RATE_VALID_DAYS) -> DataFrame:
     """Convert the foreign records that have not been yet, store them for the next settlement run, and return them.
 
     A record keeps its first conversion. Those without a rate or an amount are reported and tried again next time.
     """
     table, clearing = lake.table(CONVERTED_RECORDS), read_silver(lake, CLEARING)
     waiting = clearing.join(table.read(or_like=clearing), "clearing_record_id", "left_anti")
-    converted = checkpoint(convert_to_yen(waiting, lake.table(FX_RATES).read()))
+    converted = checkpoint(convert_to_yen(waiting, lake.table(FX_RATES).read(), valid_days))
     usable = present(*CLEARING.money)
     lake.report("unconverted_records", converted.where(~usable), "foreign records lack a rate or an amount")
     return table.append(converted.where(usable)).read(lake.spark)
+
+
+def fx_settlement(
+    spark: SparkSession, data_dir: str, lake_dir: str | None = None, rate_valid_days: int = RATE_VALID_DAYS
+) -> DataFrame:
+    """Store the published rates, and convert the foreign clearing records to yen for the next settlement run.
+
+    A record whose latest rate is ``rate_valid_days`` old or more is reported, and waits for a fresher one.
+    """
+    lake = Lakehouse(spark, data_dir, lake_dir)
+    store_rates(lake, latest_quotes(lake.input("fx_rates")))
+    return convert_foreign_records(lake, rate_valid_days).select(
+        "clearing_record_id", "business_date", "original_currency", "original_gross", "rate_date", "yen_per_unit",
+        *CLEARING.money,
+    )

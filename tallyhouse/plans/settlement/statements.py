@@ -8,13 +8,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.contract import CLEARING, LEDGER_ENTRIES, SETTLEMENT
-from tallyhouse.functions.common import differs, first_match, missing, present, translated
+from tallyhouse.functions.common import differs, first_match, holds, missing, present, translated
 from tallyhouse.functions.money import MONEY_TOTAL, is_yen, or_zero, signed_amount, total
 from tallyhouse.operators.joins import union_all
 from tallyhouse.plans.exception_queue import open_exceptions
 from tallyhouse.plans.settlement.netting import NETTING_COLUMNS, POSITION_KEY, net_positions, settled_by_bank
 from tallyhouse.plans.silver.build import read_silver
 from tallyhouse.plans.silver.conform import typed_columns, valid_rows
+from tallyhouse.plans.silver.rules import rules_in_force
 from tallyhouse.sources.lakehouse import Lakehouse
 from tallyhouse.sources.scratch import checkpoint
 from tallyhouse.vocabulary import YEN
@@ -36,7 +37,7 @@ def conservation(lines: DataFrame) -> DataFrame:
     )
 
 
-def statement_differences(positions: DataFrame, lines: DataFrame, raw_lines: DataFrame) -> DataFrame:
+def statement_differences(positions: DataFrame, lines: DataFrame, valid_raw_lines: DataFrame) -> DataFrame:
     """For each bank and date on which positions and cleaned statement lines disagree, the first difference.
 
     The network's own lines are left out, as the bank may book it under several ids. The raw lines show second
@@ -47,8 +48,7 @@ def statement_differences(positions: DataFrame, lines: DataFrame, raw_lines: Dat
         *key, F.col("net_amount").alias("internal_net"), F.col("transaction_count").alias("legs")
     )
     settled_twice = (
-        valid_rows(raw_lines, SETTLEMENT)
-        .withColumns(typed_columns(SETTLEMENT))
+        valid_raw_lines.withColumns(typed_columns(SETTLEMENT))
         .groupBy(key)
         .agg((F.min("settlement_id") != F.max("settlement_id")).alias("settled_twice"))
     )
@@ -72,17 +72,32 @@ def statement_differences(positions: DataFrame, lines: DataFrame, raw_lines: Dat
     return compared.where(present("problem"))
 
 
+def find_settlement_exceptions(lake: Lakehouse) -> DataFrame:
+    raw_lines = lake.raw(SETTLEMENT)
+    nettable = read_silver(lake, CLEARING).where(is_yen() & present(*NETTING_COLUMNS))
+    settled = nettable.join(settled_by_bank(lake.raw(CLEARING), raw_lines), "clearing_record_id", "left_semi")
+    valid_lines = valid_rows(raw_lines, SETTLEMENT, rules_in_force(lake, SETTLEMENT))
+    return statement_differences(net_positions(settled), read_silver(lake, SETTLEMENT), valid_lines)
+
+
 def tie_out(lines: DataFrame, entries: DataFrame) -> DataFrame:
-    """Per date, currency and type of participant, the net of the executed lines and of the settlement journals."""
-    key = ("business_date", "currency", "participant_type")
-    stated = lines.where(F.col("status") == "EXECUTED").select(*key, "net_amount")
+    """Per date, currency and type of participant, the net of the executed lines and of the settlement journals.
+
+    Their ``difference`` is split into ``unexecuted_net``, which the statement lists without cash having moved yet,
+    and the ``unexplained`` rest.
+    """
+    key, executed = ("business_date", "currency", "participant_type"), holds(F.col("status") == "EXECUTED")
     posted = entries.where(F.col("journal_type") == "SETTLEMENT").withColumns(
         {"participant_type": translated("account_code", SETTLEMENT_ACCOUNTS), "credited": -signed_amount()}
     )
-    nets = union_all([stated, posted.select(*key, "credited")]).groupBy(*key).agg(
-        total("net_amount").alias("statement_net"), total("credited").alias("ledger_net")
+    stated, booked, waiting = total("net_amount", executed), total("credited"), total("net_amount", ~executed)
+    return union_all([lines.select(*key, "status", "net_amount"), posted.select(*key, "credited")]).groupBy(*key).agg(
+        stated.alias("statement_net"),
+        booked.alias("ledger_net"),
+        (booked - stated).alias("difference"),
+        waiting.alias("unexecuted_net"),
+        (booked - stated - waiting).alias("unexplained"),
     )
-    return nets.withColumn("difference", F.col("ledger_net") - F.col("statement_net"))
 
 
 def settlement_conservation(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
@@ -96,11 +111,7 @@ def settlement_conservation(spark: SparkSession, data_dir: str, lake_dir: str |
 def settlement_exceptions(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
     """Net the settled clearing records again, and open an exception wherever the bank's statement differs."""
     lake = Lakehouse(spark, data_dir, lake_dir)
-    raw_lines = lake.raw(SETTLEMENT)
-    nettable = read_silver(lake, CLEARING).where(is_yen() & present(*NETTING_COLUMNS))
-    settled = nettable.join(settled_by_bank(lake.raw(CLEARING), raw_lines), "clearing_record_id", "left_semi")
-    found = statement_differences(net_positions(settled), read_silver(lake, SETTLEMENT), raw_lines)
-    return open_exceptions(lake, "settlement", found, [*POSITION_KEY, "problem"])
+    return open_exceptions(lake, "settlement", find_settlement_exceptions(lake), [*POSITION_KEY, "problem"])
 
 
 def settlement_ledger_tie_out(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:

@@ -7,12 +7,12 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
-from tallyhouse.contract import CLEARING
+from tallyhouse.contract import CLEARING, LEDGER_ENTRIES
 from tallyhouse.errors import ConcurrentWriteError, IntegrityError, UnbalancedLedgerError
 from tallyhouse.functions.ids import UUID7_FORM
 from tallyhouse.plans.bronze.ingest import ingest
 from tallyhouse.plans.clearing import batches
-from tallyhouse.plans.clearing.journals import POSTINGS, general_ledger, journal_posting, post
+from tallyhouse.plans.clearing.journals import journal_posting, post
 from tallyhouse.plans.clearing.matching import clearing_exceptions
 from tallyhouse.plans.exception_queue import resolve_exceptions, unresolved_exceptions
 from tallyhouse.plans.settlement import netting
@@ -20,6 +20,7 @@ from tallyhouse.plans.settlement.execution import EXECUTION_LOG, execute_settlem
 from tallyhouse.plans.settlement.fx import convert_foreign_records, store_rates
 from tallyhouse.plans.settlement.statements import settlement_exceptions
 from tallyhouse.plans.silver.build import read_silver
+from tallyhouse.plans.silver.rules import posted_here
 from tallyhouse.sources.inputs import literal_frame
 from tests.rows import (
     LATER_STAMP,
@@ -76,8 +77,8 @@ def test_only_the_missing_journals_are_posted_and_only_once(lake_with):
         ("REFUND", "CREDIT", "DUE_FROM_ISSUER", 1000),
     }
     assert run(journal_posting, lake).count() == 0
-    assert general_ledger(lake).count() == 7
-    journals = by_key(lake.table(POSTINGS).read(), "entry_id", "journal_id")
+    assert read_silver(lake, LEDGER_ENTRIES).count() == 7
+    journals = by_key(read_silver(lake, LEDGER_ENTRIES).where(posted_here()), "entry_id", "journal_id")
     assert len(set(journals.values())) == 2
     assert all(re.fullmatch(UUID7_FORM, one) for one in (*journals, *journals.values()))
 
@@ -91,10 +92,10 @@ def test_unsound_journals_are_not_written(spark, lake_with, credit, failure):
     legs = literal_frame(
         spark, rows, "journal_id string, direction string, account_code string, amount int, currency string"
     )
-    lake = lake_with()
+    lake, unknown = lake_with(), dict.fromkeys(("correlation_id", "payment_id", "business_date"), F.lit(None))
     with pytest.raises(failure):
-        post(lake.table(POSTINGS), legs)
-    assert not lake.table(POSTINGS).exists
+        post(lake.bronze(LEDGER_ENTRIES), legs.withColumns(unknown))
+    assert lake.raw(LEDGER_ENTRIES).count() == 0
 
 
 def test_exceptions_are_opened_once_and_stay_resolved(lake_with):
