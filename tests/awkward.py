@@ -62,8 +62,38 @@ class AwkwardTables:
             "accounts": [self._account(number) for number in range(8)],
             "merchants": [self._merchant(number) for number in range(6)],
             "merchant_categories": CATEGORIES,
+            "followup_lines": rows.landing_lines(self._files(raw)),
+            "fx_rates": self._with_copies([self._rate() for _ in range(60)]),
+            "settlement_approvals": self._with_copies([self._decision(n, raw["raw_clearing"]) for n in range(80)]),
+            "transfer_results": self._with_copies([self._answer(n, raw["raw_clearing"]) for n in range(80)]),
         }
 
+    def _rate(self):
+        return {
+            "currency": self.pick(["USD", "EUR", "INR", "usd"]),
+            "rate_date": rows.after(days=self.random.randrange(-9, 9)).date(),
+            "yen_per_unit": self.pick([None, *map(Decimal, ("0", "-1", "1.805", "150.25", "162.000001"))]),
+            "published_at": rows.after(hours=self.random.randrange(2)),
+        }
+
+    def _position(self, records):
+        record, kind = self.pick(records), self.pick(["issuer", "acquirer", "network"])
+        day = rows.DAY if record["business_date"] in DATES else record["business_date"]
+        return {
+            "business_date": datetime.fromisoformat(day).date(),
+            "participant_type": kind.upper(),
+            "participant_id": record.get(f"{kind}_id") or "NETWORK",
+        }
+
+    def _decision(self, number, records):
+        decision, at = self._mostly("APPROVE", ["HOLD", "approve", None], 0.6), rows.after(hours=number % 3)
+        return self._position(records) | {"approval_id": number, "decision": decision, "decided_at": at}
+
+    def _answer(self, number, records):
+        outcome, attempt = self.pick(["PAID", "REFUSED", "TIMEOUT", "paid", None]), self.pick([1, 1, 2, 3, 4])
+        answer = {"result_id": number, "attempt": attempt, "outcome": outcome, "answered_at": rows.START}
+        return self._position(records) | answer
+
     def _mostly(self, usual, others, share=0.8):
         return usual if self.random.random() < share else self.pick(others)
 
