@@ -21,11 +21,13 @@ from pyspark.sql import functions as F
 
 from tallyhouse.llm.arrays import mix, runs
 from tallyhouse.llm.parcels import PARCELS, Post
-from tallyhouse.llm.tasks import CHUNK_BYTES, Columns, map_each_chunk, parts_for
+from tallyhouse.llm.tasks import Columns, map_each_chunk, parts_for
 from tallyhouse.llm.words import Words, window_hashes
 from tallyhouse.operators.skew import salted_lookup
 from tallyhouse.sources.scratch import short_lived_shuffles, spill
 
+GROUP_BYTES = 4 << 20
+
 _WALKS = "doc_id bigint, start bigint, source_id bigint, enters bigint, leaves bigint"
 
 
@@ -41,7 +43,7 @@ class CompactedGraph:
     visits: DataFrame
 
 
-def compact(texts: DataFrame, k: int, group_bytes: int = CHUNK_BYTES) -> CompactedGraph:
+def compact(texts: DataFrame, k: int, group_bytes: int = GROUP_BYTES) -> CompactedGraph:
     """The paths that a document shares with one of smaller ``doc_id``. A task matches the edges of ``group_bytes``."""
     with short_lived_shuffles(texts.sparkSession):
         walks = spill(_repeated_walks(texts, k, group_bytes)).rows

@@ -17,14 +17,14 @@ from pyspark.sql import functions as F
 
 from tallyhouse.llm.arrays import lists, merged_ranges, offsets_of, ranges
 from tallyhouse.llm.corpus import texts_of
-from tallyhouse.llm.de_bruijn import compact
-from tallyhouse.llm.tasks import CHUNK_BYTES, Columns, map_each_chunk
+from tallyhouse.llm.de_bruijn import GROUP_BYTES, compact
+from tallyhouse.llm.tasks import Columns, map_each_chunk
 from tallyhouse.llm.words import SPANS_TYPE, Words
 from tallyhouse.operators.skew import salted_lookup
 from tallyhouse.sources.scratch import measure, short_lived_shuffles, spill
 
 
-def remove_repeated_passages(docs: DataFrame, window: int = 13, group_bytes: int = CHUNK_BYTES) -> DataFrame:
+def remove_repeated_passages(docs: DataFrame, window: int = 13, group_bytes: int = GROUP_BYTES) -> DataFrame:
     """``doc_id``, ``n_words``, ``n_removed``, the ``removed`` ranges of words and the kept ``text`` for every row.
 
     Words are runs of anything but ASCII white space. A word is removed if it lies in ``window`` consecutive words that

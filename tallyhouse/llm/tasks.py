@@ -23,7 +23,9 @@ from tallyhouse.sources.filesystem import FileSystem
 from tallyhouse.sources.scratch import scratch_folder
 
 # How much text a task works on at once. A longer document is a chunk of its own.
-CHUNK_BYTES = 4 << 20
+CHUNK_BYTES = 2 << 20
+
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 Columns = Sequence[pa.Array | np.ndarray | list]
 Value = TypeVar("Value")
@@ -32,8 +34,15 @@ Value = TypeVar("Value")
 def map_chunks(
     rows: DataFrame, work: Callable[[Iterator[pa.RecordBatch]], Iterable[Columns]], schema: str
 ) -> DataFrame:
-    """Hand each partition to ``work`` in chunks; rows with a ``text`` are chunked by its size."""
-    as_batch = _batch_maker(rows.sparkSession, schema)
+    """Hand each partition to ``work`` in chunks; rows with a ``text`` are chunked by its size.
+
+    Spark's Arrow batches lie outside the heap on both sides, and larger ones than a chunk gain nothing. A session that
+    does not set their size is therefore given that of a chunk.
+    """
+    spark = rows.sparkSession
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, CHUNK_BYTES)
+    as_batch = _batch_maker(spark, schema)
     return rows.mapInArrow(lambda batches: map(as_batch, work(_chunks(batches))), schema)
 
 
@@ -78,6 +87,7 @@ def _chunks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield from map(batch.slice, *runs(offsets_of(sizes)[:-1] // CHUNK_BYTES, sizes > CHUNK_BYTES))
         elif batch.num_rows:
             yield batch
+        pa.default_memory_pool().release_unused()
 
 
 def _ship_package(spark: SparkSession) -> None:
