@@ -92,7 +92,8 @@ def test_unsound_journals_are_not_written(spark, lake_with, credit, failure):
     legs = literal_frame(
         spark, rows, "journal_id string, direction string, account_code string, amount int, currency string"
     )
-    lake, unknown = lake_with(), dict.fromkeys(("correlation_id", "payment_id", "business_date"), F.lit(None))
+    lake = lake_with()
+    unknown = dict.fromkeys(("correlation_id", "payment_id", "journal_type", "business_date"), F.lit(None))
     with pytest.raises(failure):
         post(lake.bronze(LEDGER_ENTRIES), legs.withColumns(unknown))
     assert lake.raw(LEDGER_ENTRIES).count() == 0

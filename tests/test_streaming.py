@@ -36,17 +36,17 @@ def lake(lake_with):
 @pytest.fixture
 def catch_up(monkeypatch):
     """Runs a stream until it has caught up. With ``crash_at``, a first try dies on committing that table."""
-    rename = FileSystem.rename
+    rename = FileSystem.try_rename
 
     def run(start, crash_at=None):
         def fragile_rename(files, source, target):
             if crash_at in target:
                 raise OSError("the machine was lost")
-            rename(files, source, target)
+            return rename(files, source, target)
 
         if crash_at:
             with monkeypatch.context() as patched, pytest.raises(StreamingQueryException, match="machine was lost"):
-                patched.setattr(FileSystem, "rename", fragile_rename)
+                patched.setattr(FileSystem, "try_rename", fragile_rename)
                 start().awaitTermination()
         start().awaitTermination()
 
