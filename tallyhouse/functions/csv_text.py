@@ -39,16 +39,14 @@ def ends_inside_quotes(line: ColumnOrName, starts_inside: bool = False) -> Colum
 def parse_record(record: ColumnOrName, columns: Sequence[str]) -> Column:
     """A struct of text columns filled by position, untrimmed; empty and missing fields are null.
 
-    A record with too few or too many fields also has its whole text in ``rescued_data``. The parser fails on some
-    thousands of fields, so of a long record it sees only enough to notice a surplus.
+    ``rescued_data`` is filled if a record has too few or too many fields. The parser fails on some thousands of
+    fields, so of a long record it sees, and rescues, only enough to notice a surplus.
     """
-    record = as_column(record)
     leading = F.regexp_replace(record, rf"(?s)\A((?:{_FIELD},){{{len(columns)}}}).*", "$1")
+    parsable = F.when(F.octet_length(record) < _PARSER_FIELDS, as_column(record)).otherwise(leading)
     schema = ", ".join(f"{name} string" for name in (*columns, RESCUED))
     options = {"escape": QUOTE, "lineSep": "\n", "mode": "PERMISSIVE", "columnNameOfCorruptRecord": RESCUED}
-    parsed = F.from_csv(leading, schema, options)
-    rescued = parsed.withField(RESCUED, F.when(parsed[RESCUED].isNotNull(), record))
-    return F.when(F.octet_length(record) < _PARSER_FIELDS, F.from_csv(record, schema, options)).otherwise(rescued)
+    return F.from_csv(parsable, schema, options)
 
 
 def split_record(record: ColumnOrName) -> Column:

@@ -13,7 +13,7 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.contract import DATASETS, Dataset
+from tallyhouse.contract import DATASETS, RESCUED, Dataset
 from tallyhouse.functions.common import holds
 from tallyhouse.functions.csv_text import QUOTE, ends_inside_quotes, parse_record, without_line_ending
 from tallyhouse.functions.money import or_zero
@@ -116,5 +116,6 @@ def _lines_of_long_records(lines: DataFrame) -> DataFrame:
 def contract_rows(records: DataFrame, dataset: Dataset) -> DataFrame:
     """A dataset's records as its contract columns, ``rescued_data`` and ``source_file``, all text."""
     own = records.where(F.col("file_name").startswith(f"{dataset.name}_") & (F.col("line_no") != HEADER_LINE))
-    parsed = own.select(parse_record("record", dataset.columns).alias("fields"), "file_name")
-    return parsed.select("fields.*", F.col("file_name").alias("source_file"))
+    parsed = own.withColumn("fields", parse_record("record", dataset.columns))
+    rows = parsed.select("fields.*", F.col("file_name").alias("source_file"), "record")
+    return rows.withColumn(RESCUED, F.when(F.isnotnull(RESCUED), F.col("record"))).drop("record")
