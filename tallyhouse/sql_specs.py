@@ -57,22 +57,32 @@ def with_definitions(statement: str) -> str:
         if name not in uses:
             uses[name] = _used_by(_statements()[name])
             pending += uses[name]
-    definitions = ",\n".join(f"{name} AS (\n{_statements()[name]})" for name in TopologicalSorter(uses).static_order())
+    definitions = ",\n".join(map(_definition, TopologicalSorter(uses).static_order()))
     return f"WITH {definitions}\nSELECT * FROM (\n{statement})" if uses else statement
 
 
+def arrived_rows(dataset: Dataset, ingested_at: str) -> str:
+    """A dataset's raw rows in ``arrivals``, which holds the result of the statement ``ingested_records``."""
+    fields = ", ".join(f"fields[{place}]" for place in range(1, len(dataset.columns) + 1))
+    return f"""
+        SELECT {fields}, if(rescued, 'rescued', NULL), source_file, '{ingested_at}'
+        FROM arrivals WHERE dataset = '{dataset.name}'"""
+
+
 def _after_ingestion(statement: str, ingested_at: str) -> str:
     """A statement over raw tables that have grown by the acceptable landing files."""
-    grown = []
-    for dataset in DATASETS:
-        fields = ", ".join(f"fields[{place}]" for place in range(1, len(dataset.columns) + 1))
-        grown.append(f"""raw_{dataset.name} AS (
-            FROM main.raw_{dataset.name}
-            UNION ALL
-            SELECT {fields}, if(rescued, 'rescued', NULL), source_file, '{ingested_at}'
-            FROM arrivals WHERE dataset = '{dataset.name}')""")
+    grown = (
+        f"raw_{dataset.name} AS (FROM main.raw_{dataset.name} UNION ALL {arrived_rows(dataset, ingested_at)})"
+        for dataset in DATASETS
+    )
     return f"WITH arrivals AS ({spec('ingested_records')}), {', '.join(grown)}\nSELECT * FROM ({statement})"
 
 
+def _definition(name: str) -> str:
+    """DuckDB at times pushes a join's filter below ``DISTINCT ON``, which changes the winner, unless told to wait."""
+    statement = _statements()[name]
+    return f"{name} AS {'MATERIALIZED ' if 'DISTINCT ON' in statement else ''}(\n{statement})"
+
+
 def _used_by(statement: str) -> list[str]:
     return sorted(set(re.findall(r"\b(?:FROM|JOIN) (\w+)", statement)) & _statements().keys())
