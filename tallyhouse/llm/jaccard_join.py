@@ -2,8 +2,7 @@
 
 Copies are collapsed first, and only small sketches take part in the chosen-path join, which finds the neighbourhoods
 of texts that may be similar. Just those texts are read again, and every link within a neighbourhood is established on
-the whole shingle sets. A large neighbourhood is cut into blocks that different tasks compare, and a task reports
-counts and a spanning forest rather than its pairs.
+the whole shingle sets. Tasks report counts and spanning forests, so pairs are listed only when they are asked for.
 """
 
 from __future__ import annotations
@@ -17,28 +16,25 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.llm.arrays import byte_strings, join_sets, lists, mix
+from tallyhouse.llm.arrays import byte_strings, lists, mix
 from tallyhouse.llm.chosen_path import SAMPLES, ChosenPath, candidate_links
 from tallyhouse.llm.corpus import annotate, only_rows, without_rows
+from tallyhouse.llm.neighbourhoods import Neighbourhoods
 from tallyhouse.llm.shingles import ShingleSets
-from tallyhouse.llm.tasks import Columns, map_groups
+from tallyhouse.llm.tasks import Columns
 from tallyhouse.operators.components import connected_components
 from tallyhouse.operators.skew import salted_lookup
 from tallyhouse.sources.scratch import checkpoint, measure, short_lived_shuffles, spill
 
-_BLOCK_SHINGLES = 500_000
-_TILE = ["component", "low", "high"]
-
 
 @dataclass(frozen=True)
 class JaccardJoin:
     """The outcome of :func:`jaccard_join`. A *class* is a set of documents that links connect, directly or not."""
 
     docs: DataFrame
-    threshold: float
     _rows: DataFrame
     _sets: DataFrame
-    _tiles: DataFrame
+    _neighbourhoods: Neighbourhoods
 
     def classes(self) -> DataFrame:
         """For every row: ``doc_id``, ``class_id`` (its class's smallest id) and ``n_links`` (other similar rows)."""
@@ -47,8 +43,7 @@ class JaccardJoin:
 
     def pairs(self) -> DataFrame:
         """``doc_id``, ``other_id`` and ``similarity`` of every link between different sets, by their first rows."""
-        schema = "doc_id bigint, other_id bigint, similarity double"
-        return map_groups(self._tiles, _TILE, partial(_list_links, self.threshold), schema)
+        return self._neighbourhoods.pairs()
 
     def survivors(self) -> DataFrame:
         """One row of each class with all its columns: that with the smallest id."""
@@ -65,8 +60,7 @@ class JaccardJoin:
     @cached_property
     def _classified(self) -> DataFrame:
         """Every row with the ``head`` of its class and its ``n_links``; both are null if it has no link."""
-        schema = "key binary, leader binary, links bigint"
-        linked = checkpoint(map_groups(self._tiles, _TILE, partial(_count_links, self.threshold), schema))
+        linked = checkpoint(self._neighbourhoods.link_counts())
         components = connected_components(linked.select("key", "leader")).withColumnRenamed("node", "key")
         links = linked.groupBy("key").agg(F.sum("links").alias("links")).join(components, "key")
         sets = self._sets.join(links, "key", "left").select(
@@ -92,16 +86,16 @@ def jaccard_join(
     sorts last.
     """
     plan = ChosenPath(threshold, recall)
-    schema = "key binary, size bigint, tokens array<int>, sketch binary"
+    schema = "key binary, tokens array<int>, sketch binary"
     with short_lived_shuffles(docs.sparkSession):
         rows = spill(annotate(docs, partial(_sketch, width), schema)).rows
-        same_in_copies = (F.first(name).alias(name) for name in ("size", "tokens", "sketch"))
+        same_in_copies = (F.first(name).alias(name) for name in ("tokens", "sketch"))
         copies = rows.where(F.col("key").isNotNull()).groupBy("key")
         sets = spill(copies.agg(F.count("*").alias("copies"), F.min(_rank()).alias("first"), *same_in_copies)).rows
-        neighbourhoods = connected_components(candidate_links(sets, plan)).withColumnRenamed("node", "key")
-        members = checkpoint(neighbourhoods.join(sets.select("key", "copies", "first", "size"), "key"))
-    tiles = _tiles(docs, members, width, block_sets)
-    return JaccardJoin(docs, threshold, rows.select("doc_id", "text_hash", "key"), sets, tiles)
+        components = connected_components(candidate_links(sets, plan)).withColumnRenamed("node", "key")
+        members = checkpoint(components.join(sets.select("key", "copies", "first"), "key"))
+        neighbourhoods = Neighbourhoods.of(_with_shingles(members, docs, width), threshold, block_sets)
+    return JaccardJoin(docs, rows.select("doc_id", "text_hash", "key"), sets, neighbourhoods)
 
 
 def _rank() -> Column:
@@ -114,7 +108,7 @@ def _sketch(width: int, texts: pa.Array) -> Columns:
     tokens, each = sets.samples(SAMPLES).ravel(), np.full(len(texts), SAMPLES)
     keys = pc.if_else(texts.is_valid(), pa.array(sets.digests(), pa.binary()), None)
     sketches = byte_strings(SAMPLES * np.arange(len(texts) + 1), mix(tokens).astype(np.uint8))
-    return [keys, sets.sizes, lists(each, tokens.view(np.int32)), sketches]
+    return [keys, lists(each, tokens.view(np.int32)), sketches]
 
 
 def _whole_sets(width: int, texts: pa.Array) -> Columns:
@@ -122,39 +116,7 @@ def _whole_sets(width: int, texts: pa.Array) -> Columns:
     return [sets.digests(), sets.to_binary()]
 
 
-def _tiles(docs: DataFrame, members: DataFrame, width: int, block_sets: int) -> DataFrame:
-    """The members' shingles, once for every pair of their neighbourhood's blocks that includes their own."""
-    load = F.greatest(F.count("*") / block_sets, F.sum("size") / _BLOCK_SHINGLES)
-    blocks = measure(members.groupBy("component").agg(F.least(F.ceil(load), F.count("*")).alias("blocks")))
-    placed = salted_lookup(members, blocks, "component").withColumn("block", F.pmod(F.xxhash64("key"), "blocks"))
+def _with_shingles(members: DataFrame, docs: DataFrame, width: int) -> DataFrame:
     texts = only_rows(docs.select("doc_id", "text"), members.select("first.*"))
-    shingles = annotate(texts, partial(_whole_sets, width), "key binary, shingles binary").select("key", "shingles")
-    paired = placed.join(shingles.dropDuplicates(["key"]), "key").withColumn(
-        "other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
-    )
-    ends = F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high")
-    return paired.select("component", *ends, "block", "key", "first.doc_id", "copies", "shingles")
-
-
-def _links(threshold: float, tile: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The two rows and the similarity of each link between a tile's two blocks, or within its only one."""
-    low, high = (np.flatnonzero(pc.equal(tile["block"], tile[end])) for end in ("low", "high"))
-    similarities = ShingleSets.from_binary(tile["shingles"]).similarities(low, high)
-    similar = similarities >= threshold
-    left, right = np.nonzero(np.triu(similar, 1) if tile["low"][0] == tile["high"][0] else similar)
-    return low[left], high[right], similarities[left, right]
-
-
-def _list_links(threshold: float, tile: pa.RecordBatch) -> Columns:
-    left, right, similarities = _links(threshold, tile)
-    ids = tile["doc_id"].take(left), tile["doc_id"].take(right)
-    return [pc.min_element_wise(*ids), pc.max_element_wise(*ids, skip_nulls=False), similarities]
-
-
-def _count_links(threshold: float, tile: pa.RecordBatch) -> Columns:
-    left, right, _ = _links(threshold, tile)
-    leaders, copies = np.arange(len(tile)), tile["copies"].to_numpy()
-    join_sets(leaders, left, right)
-    links = np.bincount(left, copies[right], len(tile)) + np.bincount(right, copies[left], len(tile))
-    linked = np.flatnonzero(links)
-    return [tile["key"].take(linked), tile["key"].take(leaders[linked]), links[linked].astype(np.int64)]
+    shingles = annotate(texts, partial(_whole_sets, width), "key binary, shingles binary")
+    return members.join(shingles.dropDuplicates(["key"]), "key")

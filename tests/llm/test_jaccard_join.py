@@ -77,6 +77,13 @@ def test_hot_groups_are_split_in_tasks_or_by_spark_and_lose_no_link(spark, task_
     assert found == brute_force_classes(rows)
 
 
+def test_a_large_group_of_close_copies_needs_no_comparison_of_its_pairs(spark):
+    base, copies = prose(7, 60), 30_000
+    docs = spark.range(copies).selectExpr("id AS doc_id", f"concat('{base} visit', id) AS text")
+    classes = jaccard_join(docs, recall=0.9, block_sets=2).classes()
+    assert values(classes, "class_id", "n_links") == {(0, copies - 1): copies}
+
+
 def test_pairs_just_at_the_threshold_are_found_as_often_as_asked(spark):
     texts = [prose(seed, 54).split() for seed in range(400)]
     rows = [(2 * seed + cut, " ".join(words[: 54 - 10 * cut])) for seed, words in enumerate(texts) for cut in (0, 1)]
