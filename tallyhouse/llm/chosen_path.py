@@ -112,7 +112,8 @@ def _descend(sets: DataFrame, new_runs: range, plan: ChosenPath) -> Iterator[Dat
         if not shared.figures["crowded"]:
             return
 
-        judged = _with_dense_partner(spill(shared.rows.where(too_large).join(tokens, "key")).rows, plan)
+        too_many = measure(shared.rows.where(too_large)).join_side
+        judged = _with_dense_partner(spill(tokens.join(too_many, "key")).rows, plan)
         crowded = judged.where(F.col("partner").isNull())
         tokens = crowded.select("key", "tokens").dropDuplicates(["key"])
         yield judged.where(F.col("partner").isNotNull()).select("run", "depth", "key", "partner")
