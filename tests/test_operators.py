@@ -17,10 +17,11 @@ from tallyhouse.operators.joins import count_copies, lookup, without
 from tallyhouse.operators.leases import LEASE_ROWS, take_leases
 from tallyhouse.operators.ranking import keep_first
 from tallyhouse.operators.rules import RuleBook, violations
+from tallyhouse.operators.skew import salted_lookup
 from tallyhouse.operators.state_machine import WALK_ROWS, StateMachine
 from tallyhouse.operators.timeline import Contribution, with_standing_totals
 from tallyhouse.sources.inputs import literal_frame
-from tallyhouse.sources.scratch import measure
+from tallyhouse.sources.scratch import MAX_BROADCAST_BYTES, measure
 from tests.rows import START, by_key, settings, values
 
 GROUP_SIZES = {"hot": 300, "warm": 40, "pair": 2, "single": 1}
@@ -205,3 +206,20 @@ def test_rules_keep_their_order_and_let_unknown_pass(spark):
     for name in ("EVEN", "A,B"):
         with pytest.raises(ValueError, match="rule"):
             book.plus(name, F.lit(True))
+
+
+@pytest.mark.parametrize("how", ["left", "inner"])
+def test_salting_spreads_hot_and_null_keys_without_adaptive_execution(spark, how):
+    key = F.when(F.col("id") % 3 == 0, 7).when(F.col("id") % 3 == 1, F.col("id"))
+    facts, dimension = spark.range(3000).withColumn("key", key), spark.range(50).selectExpr("id AS key", "-id AS value")
+    plain = {"spark.sql.adaptive.enabled": False, "spark.sql.autoBroadcastJoinThreshold": -1}
+    with settings(spark, {**plain, "spark.sql.shuffle.partitions": 16, GROUP_ROWS_SETTING: 40}):
+        joined = salted_lookup(facts, dimension, "key", how=how)
+        assert values(joined) == values(facts.join(dimension, "key", how))
+        assert max(values(joined, F.spark_partition_id()).values()) < 500
+
+
+def test_a_few_long_keys_are_not_broadcast(spark):
+    keys = spark.range(2).select(F.repeat(F.col("id").cast("string"), MAX_BROADCAST_BYTES // 2).alias("key"))
+    assert not measure(keys).is_small
+    assert measure(keys.limit(1)).is_small
