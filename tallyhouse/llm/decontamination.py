@@ -37,7 +37,8 @@ def find_contamination(
     of a benchmark item's ``text`` are a window; an item with fewer, but some, is one window. ``spans`` are the disjoint
     ranges of a document's words that lie in an occurrence of a window, and ``n_hit`` is their total length. ``items``
     are the sorted ``item_id`` of those windows, as strings; an item without an id causes hits but is not listed.
-    Null has no words. An empty benchmark hits nothing.
+    Texts of any length are searched whole, and null has no words. A null ``doc_id`` is passed on, further columns are
+    ignored, an empty benchmark hits nothing, and an empty table gives no rows.
     """
     scans = (_scan(docs, _Index(part, window)) for part in _parts(benchmark, part_bytes))
     found = next(scans)

@@ -83,7 +83,8 @@ def jaccard_join(
     No link is false, and one at the threshold is found with at least the probability ``recall``; closer ones are
     likelier. Words are runs of anything but ASCII white space, unchanged. A text of fewer words is one shingle, so
     blank texts are copies of each other, while a null text is linked to nothing. Repeated rows are copies. A null id
-    sorts last.
+    sorts last, and equal ids by the hash of their text. Texts of any length count whole, further columns play no part,
+    and an empty table has no classes.
     """
     plan = ChosenPath(threshold, recall)
     schema = "key binary, tokens array<int>, sketch binary"

@@ -110,7 +110,8 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """``doc_id``, ``text_hash``, ``lang_pred`` and ``score`` (0 to 1) for the whole text of every row.
 
     A text that is null or has no letter is ``und`` with score 0, as is every text if the model knows no language.
-    Ties go to the language that sorts first, and repeated rows are judged alike.
+    Ties go to the language that sorts first. Repeated rows and null ids are judged like any others, further columns
+    are ignored, and an empty table gives no rows.
     """
     shared = share(docs.sparkSession, model)
     return annotate(docs, lambda texts: shared.value.predict(texts), "lang_pred string, score double")

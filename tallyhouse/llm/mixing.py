@@ -76,7 +76,8 @@ def mix_sources(
     for each of its patterns. If overlapping sources ask for more than they can give together, some fall short.
 
     Null is a source like any other. Documents without sources, weight or size are not taken. Rows that agree in id and
-    sources, null ids included, are taken or left together. The same seed gives the same mix under any partitioning.
+    sources, null ids included, are taken or left together. The same seed gives the same mix under any partitioning,
+    ties in its order going by id. Further columns of any name pass through, and an empty table gives an empty mix.
     """
     listed = F.array("source") if sources is None else F.coalesce(sources, F.array())
     membership = F.sort_array(F.array_distinct(listed.cast("array<string>")))

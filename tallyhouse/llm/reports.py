@@ -14,7 +14,7 @@ from tallyhouse.llm.secret_scan import KNOWN_FORMS, find_secrets
 from tallyhouse.llm.substring_dedup import remove_repeated_passages
 from tallyhouse.llm.top_k import quantised, top_k_search
 from tallyhouse.llm.toxicity import fit_toxicity, score_toxicity
-from tallyhouse.llm.url_filter import BLOCK, fitting_rule, grow_templates, host_of, judge_urls, path_of
+from tallyhouse.llm.url_filter import grow_templates, judge_urls, weak_labels
 from tallyhouse.sources.inputs import literal_frame
 
 
@@ -78,11 +78,8 @@ def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether to crawl every page's URL. Templates learn from the rules, and where none fits from the page's words."""
-    pages, url = read_table(spark, data_dir, "pages"), F.col("url")
-    by_rule = fitting_rule(host_of(url), path_of(url), URL_RULES)["verdict"] == BLOCK
-    by_words = F.col("html").rlike(rf"(?i)\b(?:{'|'.join(SPAM_WORDS)})\b")
-    tree = grow_templates(pages.select(url, F.coalesce(by_rule, by_words).alias("bad")))
-    return judge_urls(pages, tree, URL_RULES)
+    pages = read_table(spark, data_dir, "pages")
+    return judge_urls(pages, grow_templates(weak_labels(pages, URL_RULES, SPAM_WORDS)), URL_RULES)
 
 
 def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -60,6 +60,8 @@ def find_secrets(
     A span is a ``kind`` with a ``start`` and an exclusive ``end`` in code points; they are ordered by start. Each of
     ``KNOWN_FORMS`` gives its whole leftmost matches. Kind ``random`` marks the further strings of at least
     ``min_length`` characters that have fewer than ``max_chars_per_token`` under the ``.tiktoken`` vocabulary.
+    Spans with the same start go by kind, ``random`` last. Texts of any length are scanned whole, a null id is passed
+    on, further columns are ignored, and an empty table gives no rows.
     """
     shared = share(docs.sparkSession, Scanner(read_ranks(vocabulary), min_length, max_chars_per_token))
     schema = "spans array<struct<kind:string, start:bigint, end:bigint>>"

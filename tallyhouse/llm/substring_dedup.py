@@ -30,6 +30,8 @@ def remove_repeated_passages(docs: DataFrame, window: int = 13, group_bytes: int
     Words are runs of anything but ASCII white space. A word is removed if it lies in ``window`` consecutive words that
     a document with a smaller id has too, judged on the input; the rest are joined by single spaces. Null has no words.
     Rows with the same id take nothing from each other, and a row without an id neither loses nor takes any word.
+    Repeated rows each get their result, texts of any length count whole, further columns are ignored, and an empty
+    table gives no rows.
     """
     texts = texts_of(docs).drop("text_hash")
     graph = compact(texts, window, group_bytes)

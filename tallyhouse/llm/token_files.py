@@ -38,7 +38,8 @@ def write_tokens(
 
     Ids take the fewest bits that the ``tokenizers`` file's vocabulary allows, in blocks of about ``block_ids``. A null
     text is empty and so just the end id. Every repeat of a row is written; rows with the same id are ordered by the
-    hash of their text, and null ids come first. An empty table gives an empty stream. Nothing is overwritten.
+    hash of their text, and null ids come first. Further columns are ignored, and an empty table gives an empty stream.
+    There are as many shards as the session has shuffle partitions, at most. Nothing is overwritten.
     """
     spark, encoder = docs.sparkSession, Encoder(locate(tokenizer).read_text(encoding="utf-8"))
     width = bits_for(max(encoder.highest_id, end_id))

@@ -75,7 +75,8 @@ def fit_toxicity(
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """``doc_id``, ``text_hash`` and ``score`` (0 to 1) for every row, repeated or not, from its whole text.
 
-    Null and empty texts score what any text without a term does: the rate of toxicity that no term explains.
+    Null and empty texts score what any text without a term does: the rate of toxicity that no term explains. Length
+    alone changes no score. A null id is passed on, further columns are ignored, and an empty table gives no rows.
     """
     shared = share(docs.sparkSession, model)
     return annotate(docs, lambda texts: [shared.value.score(texts)], "score double")

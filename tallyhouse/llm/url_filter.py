@@ -7,8 +7,9 @@ is common and not shown to behave like its siblings; all others merge, with thei
 
 from __future__ import annotations
 
+import re
 import string
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -70,6 +71,17 @@ def fitting_rule(host: Column, path: Column, rules: Iterable[Rule]) -> Column:
     return F.coalesce(*map(if_fits, longest_first), F.lit(None).cast("struct<name:string, verdict:string>"))
 
 
+def weak_labels(pages: DataFrame, rules: Iterable[Rule], spam_words: Sequence[str]) -> DataFrame:
+    """``url`` and ``bad`` for crawled pages that nobody has reviewed, so that their verdicts carry over to new URLs.
+
+    A fitting rule says whether a page is bad. Otherwise it is if its ``html`` has a spam word, and unknown if null.
+    """
+    url = F.col("url")
+    by_rule = fitting_rule(host_of(url), path_of(url), rules)["verdict"] == BLOCK
+    by_words = F.col("html").rlike(rf"(?i)\b(?:{'|'.join(map(re.escape, spam_words)) or '(?!)'})\b")
+    return pages.select(url, F.coalesce(by_rule, by_words).alias("bad"))
+
+
 def grow_templates(
     examples: DataFrame, max_depth: int = 6, min_support: int = 5, max_z: float = 2.0, smoothing: float = 2.0
 ) -> TemplateTree:
@@ -97,7 +109,8 @@ def judge_urls(pages: DataFrame, tree: TemplateTree, rules: Iterable[Rule] = (),
 
     A fitting rule decides. Otherwise a URL is blocked if its template's purity is at least ``min_purity``; one whose
     template was never seen has no purity and is allowed. A null or malformed URL has an empty host and path, and is
-    judged like any other. Repeated rows are judged alike, and other columns are ignored.
+    judged like any other. Repeated rows are judged alike, a null id is passed on, further columns are ignored, and an
+    empty table gives no rows.
     """
     parts = pages.select("page_id", host_of(F.col("url")).alias("host"), path_of(F.col("url")).alias("path"))
     shaped = parts.withColumn("shape", _segments(F.col("path"), tree.max_depth))

@@ -1,5 +1,6 @@
 """The flow is the cheapest there is, and the documents taken meet it."""
 
+import math
 import random
 from collections import Counter
 from itertools import product
@@ -66,10 +67,11 @@ def test_a_hot_source_is_split_without_changing_the_mix_and_targets_are_met(spar
     for source, target in mix.targets.items():
         own = [row for row in plan if row.sources == [source]]
         assert abs(sum(row.size * row.copies for row in own) - target) <= max(row.size for row in own) / 2
-    assert {row.copies for row in plan} == {1, 2}
+        passes = target / mix.source_sizes[source]
+        assert {row.copies for row in own} == {math.floor(passes), math.ceil(passes)} <= {0, 1, 2}
     mixed = mix.documents()
     assert mixed.columns == docs.columns
-    assert values(mixed, "doc_id") == {row.doc_id: row.copies for row in plan}
+    assert values(mixed, "doc_id") == {row.doc_id: row.copies for row in plan if row.copies}
 
 
 def test_another_seed_takes_other_documents(spark):

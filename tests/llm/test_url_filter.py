@@ -6,7 +6,16 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.recipe import URL_RULES
-from tallyhouse.llm.url_filter import ALLOW, Rule, fitting_rule, grow_templates, host_of, judge_urls, path_of
+from tallyhouse.llm.url_filter import (
+    ALLOW,
+    Rule,
+    fitting_rule,
+    grow_templates,
+    host_of,
+    judge_urls,
+    path_of,
+    weak_labels,
+)
 from tallyhouse.sources.inputs import literal_frame
 from tests.llm.samples import with_clashing_columns
 from tests.rows import by_key, evaluate, values
@@ -46,6 +55,12 @@ def test_urls_are_split_and_the_longest_rule_fits(spark):
     assert evaluate(spark, F.struct(host, path, rule), cases) == [*cases.values()]
 
 
+def test_pages_are_labelled_by_their_rule_or_else_by_their_words(spark):
+    rows = [("://a.org/fr/", "poker"), ("://a.net/", None), ("://b/", "<b>Poker"), ("://c/", "pokers"), (None, None)]
+    labelled = weak_labels(literal_frame(spark, rows, "url string, html string"), URL_RULES, ["poker"])
+    assert [bad for _, bad in labelled.collect()] == [False, True, True, False, None]
+
+
 def test_variable_segments_and_similar_branches_merge_while_differing_ones_stay(tree):
     assert by_key(tree.templates.rows, F.concat("host", "template"), "urls", "labelled", "bad", "purity") == {
         "mixed.test/ads/{*}": (20, 20, 20, 21 / 22),
