@@ -3,7 +3,8 @@
     spark-submit --conf spark.checkpoint.dir=SHARED_FOLDER corpus_pipeline.py DATA_DIR OUTPUT_DIR
 
 Every stage reads the Parquet table that the one before it wrote, so a lost executor costs part of one stage at most.
-All stages but the last return rows of their input with all their columns, and an empty table stays empty.
+All stages but the last return rows of their input with all their columns, whatever those are named. Texts of any
+length are judged whole, a null id is no obstacle, and an empty table stays empty.
 """
 
 from __future__ import annotations
@@ -23,27 +24,39 @@ from tallyhouse.sources.scratch import scratch_folder
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the documents whose text is clearly in one of the labelled languages. Null and letterless texts go."""
+    """Keep the documents whose text is clearly in one of the labelled languages. Null and letterless texts go.
+
+    A row's own ``lang`` teaches the model, but may be null. Repeated rows stay or go together.
+    """
     return keep_identified(docs, fit_languages(docs))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of copies and near copies, and a repeated row once."""
+    """Keep the document with the smallest id of each group of copies and near copies, and a repeated row once.
+
+    A null id sorts last, and a null text is similar to no other.
+    """
     return jaccard_join(docs).survivors()
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that share ten consecutive words, or a whole shorter item, with the ``benchmark`` table."""
+    """Drop the documents that share ten consecutive words, or a whole shorter item, with the ``benchmark`` table.
+
+    Null and empty texts share nothing. Repeated rows stay or go together.
+    """
     return drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give each document as often as the house mix takes it: never, once, or twice under the same id."""
+    """Give each document as often as the house mix takes it: never, once, or twice under the same id.
+
+    Null is a source like any other, a text without words is not taken, and repeated rows are taken together.
+    """
     return house_mix(docs).documents()
 
 
 def tokenise(spark: SparkSession, docs: DataFrame, sf_dir: str, folder: str | None = None) -> DataFrame:
-    """Write every row to packed token files, and return where each lies in them."""
+    """Write every row, repeats too, to packed token files, and return where each lies. Null is the empty text."""
     return tokenise_with_manifest(docs, folder)
 
 
