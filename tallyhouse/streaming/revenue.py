@@ -23,6 +23,7 @@ from tallyhouse.plans.silver.conform import (
     valid_rows,
     winning_rows,
 )
+from tallyhouse.plans.silver.rules import rules_in_force
 from tallyhouse.session import side_by_side
 from tallyhouse.sources.lakehouse import Lakehouse
 from tallyhouse.sources.scratch import checkpoint
@@ -38,9 +39,9 @@ REVENUE_KEY = ("merchant_id", "business_date", "currency")
 AMOUNTS = ("gross_amount", "net_to_merchant")
 
 
-def _candidates(raw: DataFrame) -> DataFrame:
+def _candidates(lake: Lakehouse, raw: DataFrame) -> DataFrame:
     """A batch's Silver rows. They keep their text, which decides between copies of one file that arrive apart."""
-    winners = winning_rows(valid_rows(raw, CLEARING).drop(RESCUED), CLEARING)
+    winners = winning_rows(valid_rows(raw, CLEARING, rules_in_force(lake, CLEARING)).drop(RESCUED), CLEARING)
     return winners.withColumns({**typed_columns(CLEARING), "as_sent": F.array(*CLEARING.columns)})
 
 
@@ -66,7 +67,7 @@ def _added_up(*bookings: DataFrame) -> DataFrame:
 
 
 def _merge(lake: Lakehouse, raw: DataFrame, number: int) -> None:
-    records = MicroBatch(lake, number, _candidates(raw), CLEARING.key, age_of_id(CLEARING.id_column))
+    records = MicroBatch(lake, number, _candidates(lake, raw), CLEARING.key, age_of_id(CLEARING.id_column))
     holders = checkpoint(records.stored(RECORDS))
     rivals = holders.unionByName(records.rows)
     winners = checkpoint(keep_first(rivals, CLEARING.key, [*latest_delivery_first(), "as_sent"]))
@@ -81,7 +82,8 @@ def _merge(lake: Lakehouse, raw: DataFrame, number: int) -> None:
 
 
 def _set_aside(lake: Lakehouse, raw: DataFrame, number: int) -> None:
-    append_batch(lake, QUARANTINE, number, safe_to_store(quarantine(raw, CLEARING), CLEARING, run_stamp()))
+    invalid = quarantine(raw, CLEARING, rules_in_force(lake, CLEARING))
+    append_batch(lake, QUARANTINE, number, safe_to_store(invalid, CLEARING, run_stamp()))
 
 
 def start_revenue(lake: Lakehouse, raw_clearing: DataFrame, every: str | None = None) -> StreamingQuery:
@@ -95,7 +97,7 @@ def start_revenue(lake: Lakehouse, raw_clearing: DataFrame, every: str | None =
 
 def current_revenue(lake: Lakehouse) -> DataFrame:
     """The stored totals per merchant, business date and currency."""
-    totals = read_changelog(lake, TOTALS, like=_added_up(_bookings(_candidates(lake.raw(CLEARING)), 1)))
+    totals = read_changelog(lake, TOTALS, like=_added_up(_bookings(_candidates(lake, lake.raw(CLEARING)), 1)))
     amounts = (F.when(F.col(f"stated_{name}") > 0, F.col(name)).alias(name) for name in AMOUNTS)
     return totals.select(*REVENUE_KEY, "transaction_count", "refund_count", *amounts)
 
