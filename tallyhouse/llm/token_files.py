@@ -46,7 +46,7 @@ def write_tokens(
     ordered = texts_of(docs).repartitionByRange("doc_id", "text_hash").sortWithinPartitions("doc_id", "text_hash")
     sharded = ordered.select(F.spark_partition_id().alias("shard"), "doc_id", "text")
     blocks = map_chunks(sharded, partial(_encode_shard, share(spark, encoder), width, end_id, block_ids), _BLOCKS)
-    blocks.write.option("parquet.block.size", _ROW_GROUP_BYTES).parquet(f"{folder}/blocks", compression="none")
+    blocks.write.option("parquet.block.size", _ROW_GROUP_BYTES).parquet(f"{folder}/blocks", compression="zstd")
 
     sizes = _read(spark, folder, "blocks", _BLOCKS).groupBy("shard").agg(F.max("end").alias("size"))
     stop = F.sum("size").over(Window.orderBy("shard"))
