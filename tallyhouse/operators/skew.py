@@ -19,7 +19,7 @@ _SAMPLED_ROWS_PER_SALT = 32
 def salted_lookup(
     facts: DataFrame, dimension: DataFrame | Measured, *key: str, how: str = "left", keys_like: DataFrame | None = None
 ) -> DataFrame:
-    """Join facts to a side with one row per key, dealing the facts of each hot key, null included, over many tasks.
+    """Join facts to a side with few rows per key, dealing the facts of each hot key, null included, over many tasks.
 
     A sample of the facts' keys decides how they are routed and nothing else. If the facts are costly to compute twice,
     ``keys_like`` names a cheaper frame to sample. A dimension that was measured and proved small is broadcast instead.

@@ -13,6 +13,7 @@ from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType
 
 from tallyhouse.errors import ConfigurationError
 
@@ -21,6 +22,7 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 MAX_BROADCAST_ROWS = 200_000
 MAX_BROADCAST_BYTES = 32 << 20
 
+_WORD_BYTES = 8
 _SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _SETTING_UP = threading.Lock()
 
@@ -113,6 +115,30 @@ def _measured(rows: DataFrame, save: Callable[[DataFrame], DataFrame], aggregate
 
 
 def _row_bytes(rows: DataFrame) -> Column:
-    """About what a row takes in memory: a word for each column, and the length of its texts."""
-    texts = (rows[name] for name, data_type in rows.dtypes if data_type in ("string", "binary"))
-    return sum((F.zeroifnull(F.octet_length(text)) for text in texts), F.lit(8 * len(rows.columns)).cast("bigint"))
+    """About what a row takes in memory: a word for each value, however deeply nested, and the length of its texts."""
+    return _fields_bytes(rows, rows.schema)
+
+
+def _fields_bytes(record: DataFrame | Column, schema: StructType) -> Column:
+    contents = (_content_bytes(record[field.name], field.dataType) for field in schema if _has_content(field.dataType))
+    return sum(contents, F.lit(_WORD_BYTES * len(schema)).cast("bigint"))
+
+
+def _has_content(data_type: DataType) -> bool:
+    return isinstance(data_type, StringType | BinaryType | ArrayType | MapType | StructType)
+
+
+def _content_bytes(value: Column, data_type: DataType) -> Column:
+    """What a value of varying size takes beside its own word."""
+    match data_type:
+        case StructType():
+            return _fields_bytes(value, data_type)
+        case MapType(keyType=key_type, valueType=value_type):
+            keys = _content_bytes(F.map_keys(value), ArrayType(key_type))
+            return keys + _content_bytes(F.map_values(value), ArrayType(value_type))
+        case ArrayType(elementType=element_type):
+            size = F.array_size(value).cast("bigint") * _WORD_BYTES
+            if _has_content(element_type):
+                size = F.aggregate(value, size, lambda total, element: total + _content_bytes(element, element_type))
+            return F.coalesce(size, F.lit(0))
+    return F.coalesce(F.octet_length(value), F.lit(0))

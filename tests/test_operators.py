@@ -223,3 +223,17 @@ def test_a_few_long_keys_are_not_broadcast(spark):
     keys = spark.range(2).select(F.repeat(F.col("id").cast("string"), MAX_BROADCAST_BYTES // 2).alias("key"))
     assert not measure(keys).is_small
     assert measure(keys.limit(1)).is_small
+
+
+@pytest.mark.parametrize(
+    ("value", "size"),
+    [
+        ("array(1, 2, 3)", 8 + 24),
+        ("array('ab', NULL, 'cde')", 8 + 24 + 5),
+        ("CAST(NULL AS array<string>)", 8),
+        ("map('key', array('ab'))", 8 + 11 + 18),
+        ("array(named_struct('n', 1, 'parts', array('abcd')))", 8 + 8 + 16 + 12),
+    ],
+)
+def test_nested_values_count_towards_the_size_of_a_broadcast(spark, value, size):
+    assert measure(spark.range(3).selectExpr(f"{value} AS value")).size_in_bytes == 3 * size
