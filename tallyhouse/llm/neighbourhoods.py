@@ -2,7 +2,8 @@
 
 Jaccard distance is a metric, so the sets within half the allowed distance of one pivot are all linked to each other.
 That *core* takes one comparison for each set, however many near copies it holds. The pairs with a set outside it are
-compared in tiles: a neighbourhood is cut into blocks of bounded size, and each pair of blocks goes to a task.
+compared in tiles: a neighbourhood is cut into blocks of bounded size, and a pair of blocks goes to a task. In a
+neighbourhood of many blocks, a set goes only to the tiles where the prefix filter leaves it a possible partner.
 """
 
 from __future__ import annotations
@@ -17,7 +18,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.arrays import join_sets
-from tallyhouse.llm.shingles import ShingleSets
+from tallyhouse.llm.prefix_filter import blocks_to_meet
+from tallyhouse.llm.shingles import ROUNDING_SLACK, ShingleSets
 from tallyhouse.llm.tasks import Columns, map_each_chunk, map_groups
 from tallyhouse.operators.skew import salted_lookup
 from tallyhouse.sources.scratch import checkpoint, measure
@@ -25,7 +27,8 @@ from tallyhouse.sources.scratch import checkpoint, measure
 _MEMBER = "component binary, key binary, doc_id bigint, copies bigint, shingles binary, in_core boolean"
 _TILE = ["component", "low", "high"]
 _BLOCK_SHINGLES = 500_000
-_ROUNDING_SLACK = 1e-9
+# Sending each set to this many blocks costs about as much as ranking its shingles for the prefix filter.
+_MOST_UNFILTERED_BLOCKS = 32
 
 
 @dataclass(frozen=True)
@@ -66,12 +69,17 @@ class Neighbourhoods:
             return F.least(F.ceil(F.greatest(sets / self.block_sets, shingles / _BLOCK_SHINGLES)), sets)
 
         counts = blocks_for(~settled).alias("open_blocks"), blocks_for(settled).alias("settled_blocks")
-        sized = salted_lookup(self.members, measure(self.members.groupBy("component").agg(*counts)), "component")
         open_blocks, settled_blocks, draw = F.col("open_blocks"), F.col("settled_blocks"), F.xxhash64("key")
+        wide = open_blocks > _MOST_UNFILTERED_BLOCKS
+        sizes = measure(self.members.groupBy("component").agg(*counts), wide=F.count_if(wide))
         block = F.when(settled, open_blocks + F.pmod(draw, settled_blocks)).otherwise(F.pmod(draw, open_blocks))
         to_meet = open_blocks + F.when(settled, 0).otherwise(settled_blocks)
-        placed = sized.where(open_blocks > 0).withColumn("block", block)
-        paired = placed.withColumn("other", F.explode(F.sequence(F.lit(0), to_meet - 1)))
+        sized = salted_lookup(self.members, sizes, "component")
+        placed = sized.where(open_blocks > 0).withColumns({"block": block, "settled": settled})
+        paired = placed.where(~wide).withColumn("other", F.explode(F.sequence(F.lit(0), to_meet - 1)))
+        if sizes.figures["wide"]:
+            filtered = placed.where(wide)
+            paired = paired.unionByName(filtered.join(blocks_to_meet(filtered, self.threshold), "key"))
         ends = F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high")
         return paired.select("component", *ends, "block", "key", "doc_id", "copies", "shingles")
 
@@ -83,7 +91,7 @@ def _mark_core(threshold: float, sets: pa.RecordBatch) -> Columns:
         return 1 - common / (len(own) + len(pivot) - common)
 
     distances = np.fromiter(map(distance, sets["shingles"].to_pylist(), sets["pivot"].to_pylist()), float)
-    return [*sets.drop_columns("pivot").columns, 2 * distances + _ROUNDING_SLACK <= 1 - threshold]
+    return [*sets.drop_columns("pivot").columns, 2 * distances + ROUNDING_SLACK <= 1 - threshold]
 
 
 def _links(threshold: float, tile: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

@@ -12,6 +12,9 @@ import xxhash
 from tallyhouse.llm.arrays import byte_strings, mix, offsets_of, owners_of, ranges, raw_bytes, runs
 from tallyhouse.llm.words import Words, window_hashes
 
+# Bounds on a similarity are widened by this, so that rounding never decides a pair.
+ROUNDING_SLACK = 1e-9
+
 _SHINGLES_IN_CACHE = 32_768
 _COLUMNS_AT_ONCE = 2048
 

@@ -10,8 +10,10 @@ import pytest
 
 from tallyhouse.llm.chosen_path import SAMPLES, ChosenPath
 from tallyhouse.llm.jaccard_join import jaccard_join
+from tallyhouse.llm.prefix_filter import blocks_to_meet
 from tallyhouse.llm.shingles import ShingleSets
 from tallyhouse.operators.groups import GROUP_ROWS_SETTING
+from tallyhouse.sources.inputs import literal_frame
 from tests.llm.samples import ODD_ROWS, documents, prose, windows_of, words_of
 from tests.rows import settings, values
 
@@ -84,6 +86,34 @@ def test_a_large_group_of_close_copies_needs_no_comparison_of_its_pairs(spark):
     assert values(classes, "class_id", "n_links") == {(0, copies - 1): copies}
 
 
+def test_a_neighbourhood_of_many_blocks_loses_no_link_to_the_prefix_filter(spark):
+    base, chain = prose(8, 104), prose(9, 900).split()
+    rows = [
+        *((number, edited(base, number, 1 + number % 3)) for number in range(90)),
+        *((100 + cut, " ".join(base.split()[: 104 - cut])) for cut in range(0, 40, 2)),
+        *((200 + step, " ".join(chain[5 * step : 5 * step + 94])) for step in range(150)),
+    ]
+    joined = jaccard_join(documents(spark, rows), block_sets=2)
+    assert values(joined.classes()) == brute_force_classes(rows)
+    links = {(rows[a][0], rows[b][0], value): 1 for (a, b), value in similarities(rows).items() if value >= 0.8}
+    assert values(joined.pairs()) == links
+    assert {(100, 120, 0.8), (200, 202, 0.8)} <= links.keys()
+
+
+def test_the_prefix_filter_parts_fillings_of_a_template_and_distant_revisions(spark):
+    template, chain = prose(10, 100), prose(11, 1100).split()
+    texts = [
+        *(" ".join(chain[10 * step : 10 * step + 94]) for step in range(100)),
+        *(f"{template} {prose(seed, 15, vocabulary=10**9)}" for seed in range(100)),
+    ]
+    sets = ShingleSets.of(pa.array(texts), 5).to_binary().to_pylist()
+    rows = [(b"all", bytes([block]), block, False, own) for block, own in enumerate(sets)]
+    placed = literal_frame(spark, rows, "component binary, key binary, block bigint, settled boolean, shingles binary")
+    met = {(key[0], other) for key, other in blocks_to_meet(placed, 0.8).collect()}
+    assert all({(step, step + 1), (step + 1, step)} <= met for step in range(99))
+    assert all(own < 100 and abs(own - other) <= 8 for own, other in met)
+
+
 def test_pairs_just_at_the_threshold_are_found_as_often_as_asked(spark):
     texts = [prose(seed, 54).split() for seed in range(400)]
     rows = [(2 * seed + cut, " ".join(words[: 54 - 10 * cut])) for seed, words in enumerate(texts) for cut in (0, 1)]
