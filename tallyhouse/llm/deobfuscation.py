@@ -7,6 +7,7 @@ algorithm finds the cheapest path through that lattice, for thousands of distinc
 
 from __future__ import annotations
 
+import re
 import unicodedata
 from functools import cache
 
@@ -14,7 +15,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from tallyhouse.llm.arrays import byte_strings, lists, offsets_of, owners_of, raw_bytes, runs
+from tallyhouse.llm.arrays import byte_strings, lists, offsets_of, owners_of, ranges, raw_bytes, runs
 from tallyhouse.llm.character_model import BOUNDARY, CONTEXTS, STEPS_PER_NAT, SYMBOL_OF, SYMBOLS
 from tallyhouse.llm.words import Words
 
@@ -42,13 +43,19 @@ LOOKALIKES = {
 FILLERS, BLANK = " .,-_*~'/", "*"
 
 # What the channel charges, in nats.
-_IMITATION, _BLANKED_VOWEL, _FILLER, _DOUBLING, _STRETCHING, _STRAY_SYMBOL = 2.0, 3.0, 1.0, 4.0, 0.25, 2.5
+_IMITATION, _BLANKED_VOWEL, _DOUBLING, _STRETCHING = 2.0, 3.0, 4.0, 0.25
+_LONE_FILLER, _INTERLEAVED_FILLER = 1.0, 0.5
+_STRAY_SYMBOL, _STRAY_DIGIT = 2.5, 4.5
 _PUNCTUATION = "!(*"
+# Fillers that end a word unless they are interleaved, as in a possessive or the wider gap between two spaced words.
+_SEPARATORS = " '/"
 
-# A byte is the first of its kind, the second of two, or a repeat in a longer run.
-_FIRST, _DOUBLED, _STRETCHED = range(3)
+# A byte is the first of its kind, the second of two, a repeat in a longer run, or a filler among single characters.
+_SITUATIONS = _FIRST, _DOUBLED, _STRETCHED, _INTERLEAVED = range(4)
 _DROPPED, _IMPOSSIBLE = 0, -1
 
+_STRETCHED_OTHER_LETTER = re.compile(r"([^\x00-\x7F])\1{2,}")
+
 _FEWEST_SPACED_LETTERS = 3
 _LONGEST_LATTICE = 64
 _LATTICES_AT_ONCE = 8192
@@ -64,24 +71,27 @@ def restored_words(texts: pa.Array, character_costs: np.ndarray) -> pa.ListArray
     return lists(np.diff(by_token.offsets.to_numpy()[tokens.bounds]), by_token.flatten())
 
 
-def readings_of(character: str, repetition: int) -> dict[str, float]:
+def readings_of(character: str, situation: int) -> dict[str, float]:
     """What a byte may stand for, with the channel's cost. The plain reading is first; an empty one drops it."""
-    is_stray = character in LOOKALIKES and character not in _PUNCTUATION
-    readings = {character: 0.0} if SYMBOL_OF[ord(character)] != BOUNDARY else {" ": _STRAY_SYMBOL * is_stray}
+    readings = {character if SYMBOL_OF[ord(character)] != BOUNDARY else " ": 0.0}
+    if character in LOOKALIKES and character not in _PUNCTUATION:
+        readings[" "] = _STRAY_DIGIT if character.isdigit() else _STRAY_SYMBOL
     readings |= dict.fromkeys(LOOKALIKES.get(character, ""), _IMITATION)
-    if character == BLANK and repetition == _FIRST:
+    if character == BLANK and situation in (_FIRST, _INTERLEAVED):
         readings |= dict.fromkeys("aeiou", _BLANKED_VOWEL)
-    if character in FILLERS:
-        readings[""] = _FILLER if repetition == _FIRST else 0.0
-    elif repetition != _FIRST and character.isascii():
-        readings[""] = _DOUBLING if repetition == _DOUBLED else _STRETCHING
+    if situation == _INTERLEAVED:
+        readings[""] = _INTERLEAVED_FILLER
+    elif character in FILLERS and character not in _SEPARATORS:
+        readings[""] = _LONE_FILLER if situation == _FIRST else 0.0
+    elif situation != _FIRST and character.isascii():
+        readings[""] = _DOUBLING if situation == _DOUBLED else _STRETCHING
     return readings
 
 
 @cache
 def _channel() -> tuple[np.ndarray, np.ndarray]:
-    """The readings as bytes, and their costs, with a row for every ``repetition * 256 + byte``."""
-    rows = [readings_of(chr(byte), repetition) for repetition in range(3) for byte in range(256)]
+    """The readings as bytes, and their costs, with a row for every ``situation * 256 + byte``."""
+    rows = [readings_of(chr(byte), situation) for situation in _SITUATIONS for byte in range(256)]
     shape = len(rows), max(map(len, rows))
     outputs, costs = np.zeros(shape, np.uint8), np.full(shape, _IMPOSSIBLE)
     for row, readings in enumerate(rows):
@@ -103,10 +113,14 @@ def _with_spaced_letters_joined(words: Words) -> Words:
 
 
 def _normalised(tokens: pa.Array) -> pa.Array:
-    """Fold styled letters to plain ones, and let other non-ASCII marks, visible or not, be fillers."""
+    """Fold styled letters to plain ones, and let other non-ASCII marks, visible or not, be fillers.
+
+    The character model cannot tell letters beyond a to z apart, so those are unstretched here and not in the lattice.
+    """
     unusual = pc.invert(pc.string_is_ascii(tokens))
-    composed = [unicodedata.normalize("NFKC", token) for token in tokens.filter(unusual).to_pylist()]
-    plain = pc.utf8_lower(pa.array(composed, pa.string()))
+    composed = (unicodedata.normalize("NFKC", token) for token in tokens.filter(unusual).to_pylist())
+    unstretched = pa.array([_STRETCHED_OTHER_LETTER.sub(r"\1", token) for token in composed], pa.string())
+    plain = pc.replace_substring(pc.utf8_lower(unstretched), "\N{RIGHT SINGLE QUOTATION MARK}", "'")
     folded = pc.replace_with_mask(tokens, unusual, pc.replace_substring_regex(plain, r"[^\pL\pM\x00-\x7F]", "."))
     return pc.ascii_trim(folded, ".,")
 
@@ -115,10 +129,7 @@ def _decode(tokens: pa.Array, character_costs: np.ndarray) -> pa.Array:
     """The cheapest reading of each token. One without a letter, such as a number, is read plainly."""
     offsets, raw = raw_bytes(tokens)
     data, owners = np.frombuffer(raw, np.uint8), owners_of(np.diff(offsets))
-    starts, sizes = runs(data, owners)
-    repetition = np.repeat(np.minimum(sizes - 1, _STRETCHED), sizes)
-    repetition[starts] = _FIRST
-    observed = repetition * 256 + data
+    observed = _situations(data, owners) * 256 + data
 
     outputs, costs = _channel()
     reading = outputs[observed, 0]
@@ -132,6 +143,22 @@ def _decode(tokens: pa.Array, character_costs: np.ndarray) -> pa.Array:
     return byte_strings(offsets_of(kept)[offsets], reading[kept])
 
 
+def _situations(data: np.ndarray, owners: np.ndarray) -> np.ndarray:
+    """The situation of each byte in its token. Fillers are interleaved if a like gap is one character away."""
+    starts, sizes = runs(data, owners)
+    situations = np.repeat(np.minimum(sizes - 1, _STRETCHED), sizes)
+    situations[starts] = _FIRST
+
+    is_filler = np.isin(data, list(FILLERS.encode()))
+    starts, sizes = runs(is_filler, owners)
+    gaps, widths = starts[is_filler[starts]], sizes[is_filler[starts]]
+    characters_before = offsets_of(~is_filler & (data & 0xC0 != 0x80))[gaps]
+    _, in_a_row = runs(owners[gaps], data[gaps], widths, characters_before - np.arange(len(gaps)))
+    regular = np.repeat(in_a_row > 1, in_a_row)
+    situations[ranges(gaps[regular], widths[regular])] = _INTERLEAVED
+    return situations
+
+
 def _viterbi(
     observed: np.ndarray, starts: np.ndarray, ends: np.ndarray, character_costs: np.ndarray, reading: np.ndarray
 ) -> None:

@@ -50,6 +50,11 @@ def model(spark):
         ("the i d i o t, who", "the idiot who"),
         ("looooserrrr iddiot l*ser", "loser idiot loser"),
         ("lo\N{ZERO WIDTH SPACE}ser “ｉｄｉｏｔ”", "loser idiot"),
+        ("the 1 d 1 0 7 and l-0-5-3-r", "the idiot and loser"),
+        ("the loser's w'o'r't'h'l'e's's idiot’s", "the loser s worthless idiot s"),
+        ("y o u   l o s e r   i  d  i  o  t", "you loser idiot"),
+        ("loser/idiot i. d. i. o. t.", "loser idiot idiot"),
+        ("caféééé c.a.f.é", "café café"),
         ("Good, little café: 2024 kind-person$$$", "good little café kind person"),
     ],
 )
