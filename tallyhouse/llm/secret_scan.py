@@ -2,7 +2,8 @@
 
 A vocabulary learned from prose and code spends three or more characters on a token of either, but has no long pieces
 for random strings. A long run of key characters with few characters per token is therefore reported, unless it has
-the form of a digest or an identifier, which look random without being secret.
+the form of a digest or an identifier, which look random without being secret. Where a run as a whole is not
+random, the parts between its separators are tested, so that a long path or prefix cannot dilute a key.
 """
 
 from __future__ import annotations
@@ -98,16 +99,25 @@ class Scanner:
         reported = np.zeros(len(text), bool)
         for _, start, end in known:
             reported[start:end] = True
-        for match in self._candidates.finditer(text):
-            if _HARMLESS.fullmatch(match[0]) or reported[match.start() : match.end()].all():
+        for run in self._candidates.finditer(text):
+            if _HARMLESS.fullmatch(run[0]):
                 continue
-            if self.chars_per_token(match[0]) < self.max_chars_per_token:
-                yield RANDOM, *match.span()
+            parts = self._parts.finditer(text, *run.span())
+            for match in [run] if self._is_random(run) else filter(self._is_random, parts):
+                if not reported[match.start() : match.end()].all():
+                    yield RANDOM, *match.span()
+
+    def _is_random(self, match: re.Match) -> bool:
+        return not _HARMLESS.fullmatch(match[0]) and self.chars_per_token(match[0]) < self.max_chars_per_token
 
     @cached_property
     def _candidates(self) -> re.Pattern:
         return re.compile(f"[A-Za-z0-9+/_-]{{{self.min_length},}}={{0,2}}")
 
+    @cached_property
+    def _parts(self) -> re.Pattern:
+        return re.compile(f"[A-Za-z0-9+]{{{self.min_length},}}={{0,2}}")
+
     @cached_property
     def _encoding(self) -> tiktoken.Encoding:
         return tiktoken.Encoding("secrets", pat_str=_PIECES, mergeable_ranks=self.ranks, special_tokens={})

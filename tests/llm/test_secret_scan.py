@@ -31,6 +31,10 @@ def scanner():
         (f"x{HEX[1:]} x{HEX}0x", [("hex", 34, 67)]),
         ("AKIAMADEUP12345 xAKIAMADEUP123456y", [("access", 17, 33)]),
         (f"use {RANDOM_KEY}.", [("random", 4, 28)]),
+        (f"https://example.com/{'application/' * 6}{RANDOM_KEY}/messages", [("random", 92, 116)]),
+        (f"made_up_{RANDOM_KEY}", [("random", 0, 32)]),
+        (f"{'production_' * 6}{RANDOM_KEY}", [("random", 66, 90)]),
+        (f"https://example.com/organisation/repository/development/history/commits/{HEX.upper()}", []),
         (f"secret: {RANDOM_KEY}", [("assign", 0, 32)]),
         (f"{HEX.upper()} sha384-{RANDOM_KEY} 019cac00-1b2d-7e4f-8a90-3c5d7e9f1a2b", []),
         ("AbstractSingletonProxyFactoryBean XQZ_KFJ_WVX_PQZ_JJX_42 /usr/lib/x86_64/qzx2/vvk tzpfxqzvkwjtzpfxqzvk", []),
