@@ -16,7 +16,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.joins import lookup
+from tallyhouse.operators.skew import salted_lookup
 from tallyhouse.sources.scratch import checkpoint, spill
 
 # The most edges that a task holds in memory at a time.
@@ -34,10 +34,10 @@ def connected_components(edges: DataFrame, edges_at_once: int = EDGES_AT_ONCE) -
     while remaining.count:
         tasks = math.ceil(remaining.count / edges_at_once)
         renames = checkpoint(_renames(remaining.rows, tasks, salt, edges_at_once))
-        labels = checkpoint(_renamed(labels, "component", renames)) if salt else renames.toDF("node", "component")
+        labels = checkpoint(_renamed(labels, renames, "component")) if salt else renames.toDF("node", "component")
         if tasks == 1:
             break
-        remaining = spill(_proper(_renamed(_renamed(remaining.rows, "a", renames), "b", renames)))
+        remaining = spill(_proper(_renamed(remaining.rows, renames, "a", "b")))
         salt += 1
     return labels
 
@@ -47,9 +47,13 @@ def _proper(edges: DataFrame) -> DataFrame:
     return edges.where(F.col("a") != F.col("b")).select(*ends).distinct()
 
 
-def _renamed(rows: DataFrame, column: str, renames: DataFrame) -> DataFrame:
-    joined = lookup(rows, renames.toDF(column, "_new_name"), column)
-    return joined.withColumn(column, F.coalesce("_new_name", column)).select(rows.columns)
+def _renamed(stored: DataFrame, renames: DataFrame, *columns: str) -> DataFrame:
+    """A large component soon has one name in most of its rows, so the joins are salted."""
+    rows = stored
+    for column in columns:
+        joined = salted_lookup(rows, renames.toDF(column, "_new_name"), column, keys_like=stored)
+        rows = joined.withColumn(column, F.coalesce("_new_name", column)).select(stored.columns)
+    return rows
 
 
 def _renames(edges: DataFrame, tasks: int, salt: int, edges_at_once: int) -> DataFrame:

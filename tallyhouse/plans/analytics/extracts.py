@@ -16,6 +16,7 @@ from tallyhouse.plans.cards.life_cycle import current_cards
 from tallyhouse.plans.service_views import cards_by_token, terminals
 from tallyhouse.plans.silver.build import read_silver
 from tallyhouse.sources.lakehouse import Lakehouse
+from tallyhouse.sources.scratch import measure
 from tallyhouse.sources.table import Table
 
 AUDIENCE_SHARDS = 256
@@ -58,7 +59,7 @@ def enrich_payments(
 def mask_for_analysts(payments: DataFrame, merchants: DataFrame) -> DataFrame:
     """Payments without token or readable card number, each for one ``audience``: its merchant's acquirer."""
     audiences = merchants.where(present("acquirer_id")).select("merchant_id", F.col("acquirer_id").alias("audience"))
-    return lookup(payments, audiences, "merchant_id", how="inner").select(
+    return salted_lookup(payments, measure(audiences), "merchant_id", how="inner").select(
         "payment_id", "audience", "merchant_id", "business_date", "amount", "currency", "status",
         redact_unless_masked("pan_masked").alias("pan_masked"),
         *(mask_pans(name).alias(name) for name in ("auth_code", "decline_reason")),

@@ -8,18 +8,19 @@ from pyspark.sql import functions as F
 from tallyhouse.contract import CLEARING, FEES, PAYMENTS
 from tallyhouse.functions.common import any_of, present
 from tallyhouse.functions.money import MONEY_TOTAL, fee, total
-from tallyhouse.operators.joins import lookup
 from tallyhouse.operators.rules import violations
+from tallyhouse.operators.skew import salted_lookup
 from tallyhouse.plans.clearing.fees import with_shares
 from tallyhouse.plans.silver.build import read_silver
 from tallyhouse.policy import DEFAULT_RATES, FeeRates
 from tallyhouse.sources.lakehouse import Lakehouse
+from tallyhouse.sources.scratch import measure
 
 
 def audit_fees(clearing: DataFrame, merchants: DataFrame, categories: DataFrame) -> DataFrame:
     """One row per complete record and problem, with how much more than its schedule the merchant was charged."""
     complete = clearing.where(present("currency", "transaction_type", *CLEARING.money))
-    categorised = lookup(complete, merchants.select("merchant_id", "mcc"), "merchant_id")
+    categorised = salted_lookup(complete, measure(merchants.select("merchant_id", "mcc")), "merchant_id")
     is_refund = F.col("transaction_type") == "REFUND"
     problems = {
         "GROSS_SIGN": is_refund != (F.col("gross_amount") < 0),

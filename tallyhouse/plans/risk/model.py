@@ -22,7 +22,8 @@ from tallyhouse.functions.dates import instant, interval, run_stamp
 from tallyhouse.functions.money import is_yen
 from tallyhouse.functions.text import MCC_FORM, matches
 from tallyhouse.operators.groups import OrderedGroups
-from tallyhouse.operators.joins import lookup, union_all
+from tallyhouse.operators.joins import union_all
+from tallyhouse.operators.skew import salted_lookup
 from tallyhouse.operators.timeline import Contribution, with_standing_totals
 from tallyhouse.plans.risk.screening import VELOCITY_PERIOD
 from tallyhouse.plans.service_views import OPERATION_ORDER, operations_of
@@ -62,7 +63,8 @@ def examples(operations: DataFrame, merchants: DataFrame) -> DataFrame:
         {"recent_attempts": Contribution(F.lit(1), until=F.col("occurred_at") + interval(VELOCITY_PERIOD))},
         include_ties=False,
     )
-    answered = lookup(counted.where(present("approved")), merchants.select("merchant_id", "mcc"), "merchant_id")
+    sellers = merchants.select("merchant_id", "mcc")
+    answered = salted_lookup(counted.where(present("approved")), sellers, "merchant_id", keys_like=attempts)
     features = (value.cast("string").alias(name) for name, value in _features().items())
     return answered.select("operation_id", "occurred_at", (~F.col("approved")).alias("declined"), *features)
 
