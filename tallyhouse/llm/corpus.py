@@ -8,11 +8,12 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.llm.tasks import Columns, map_each_chunk
+from tallyhouse.llm.tasks import Columns, judge_chunks, map_each_chunk
 from tallyhouse.sources.inputs import input_path
 from tallyhouse.sources.scratch import measure
 
@@ -40,6 +41,11 @@ def annotate(docs: DataFrame, describe: Callable[[pa.Array], Columns], schema: s
     )
 
 
+def keep_texts(docs: DataFrame, accepts: Callable[[pa.Array], np.ndarray]) -> DataFrame:
+    """The documents, with all their columns, whose text is accepted. They are read once, and nothing is shuffled."""
+    return docs.where(judge_chunks(docs.sparkSession, valid_text(), accepts))
+
+
 def without_rows(docs: DataFrame, named: DataFrame) -> DataFrame:
     """The documents, with all their columns, but for those whose ``doc_id`` and ``text_hash`` are named."""
     return _joined_by_name(docs, named, "left_anti")

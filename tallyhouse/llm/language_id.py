@@ -18,7 +18,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.llm.corpus import annotate, valid_text, without_rows
+from tallyhouse.llm.corpus import annotate, keep_texts, valid_text
 from tallyhouse.llm.piece_lattice import Lattice, Pieces
 from tallyhouse.llm.tasks import Columns, map_chunks, map_each_chunk, share
 from tallyhouse.llm.vocabularies import read_ranks
@@ -124,8 +124,13 @@ def keep_identified(docs: DataFrame, model: LanguageModel, min_score: float = 0.
     """
     if not model.languages:
         return docs.where(F.col("text").rlike(r"\p{L}"))
-    doubtful = (F.col("lang_pred") == UNDETERMINED) | (F.col("score") < min_score)
-    return without_rows(docs, identify_languages(docs, model).where(doubtful))
+    shared = share(docs.sparkSession, model)
+
+    def identified(texts: pa.Array) -> np.ndarray:
+        languages, scores = map(np.asarray, shared.value.predict(texts))
+        return (languages != UNDETERMINED) & (scores >= min_score)
+
+    return keep_texts(docs, identified)
 
 
 def _words(texts: pa.Array) -> Words:

@@ -13,7 +13,8 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast, SparkContext
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -34,15 +35,9 @@ Value = TypeVar("Value")
 def map_chunks(
     rows: DataFrame, work: Callable[[Iterator[pa.RecordBatch]], Iterable[Columns]], schema: str
 ) -> DataFrame:
-    """Hand each partition to ``work`` in chunks; rows with a ``text`` are chunked by its size.
-
-    Spark's Arrow batches lie outside the heap on both sides, and larger ones than a chunk gain nothing. A session that
-    does not set their size is therefore given that of a chunk.
-    """
-    spark = rows.sparkSession
-    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
-        spark.conf.set(_BATCH_BYTES_SETTING, CHUNK_BYTES)
-    as_batch = _batch_maker(spark, schema)
+    """Hand each partition to ``work`` in chunks; rows with a ``text`` are chunked by its size."""
+    _limit_batches(rows.sparkSession)
+    as_batch = _batch_maker(rows.sparkSession, schema)
     return rows.mapInArrow(lambda batches: map(as_batch, work(_chunks(batches))), schema)
 
 
@@ -63,6 +58,19 @@ def map_groups(
     return rows.groupBy(*key).applyInArrow(on_group, schema)
 
 
+def judge_chunks(spark: SparkSession, text: Column, accepts: Callable[[pa.Array], np.ndarray]) -> Column:
+    """What ``accepts`` says of each text, as a condition. No other column of a row is sent to Python."""
+    _limit_batches(spark)
+    _ship_package(spark)
+
+    @F.arrow_udf("boolean")
+    def accepted(texts: pa.Array) -> pa.Array:
+        verdicts = [accepts(chunk["text"]) for chunk in _chunks([pa.record_batch({"text": texts})])]
+        return pa.chunked_array(verdicts, pa.bool_()).combine_chunks()
+
+    return accepted(text)
+
+
 def share(spark: SparkSession, value: Value) -> Broadcast[Value]:
     """Send a model of bounded size to every executor once."""
     _ship_package(spark)
@@ -74,6 +82,12 @@ def parts_for(amount: int | None, per_part: int) -> int:
     return max(math.ceil((amount or 0) / per_part), 1)
 
 
+def _limit_batches(spark: SparkSession) -> None:
+    """Give Arrow batches the size of a chunk, unless the session sets one: they lie outside the heap on both sides."""
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, CHUNK_BYTES)
+
+
 def _batch_maker(spark: SparkSession, schema: str) -> Callable[[Columns], pa.RecordBatch]:
     _ship_package(spark)
     arrow_schema = to_arrow_schema(StructType.fromDDL(schema))

@@ -2,10 +2,13 @@
 
 import random
 import re
+from contextlib import redirect_stdout
+from io import StringIO
 
 from pyspark.sql import functions as F
 
 from tallyhouse.sources.inputs import literal_frame
+from tests.rows import settings
 
 # Names that the operators use for their own columns.
 CLASHING = ("text_hash", "key", "name", "score", "size", "copies", "spans", "sources", "unit", "host", "path", "shard")
@@ -39,5 +42,12 @@ def windows_of(words, width):
     return [tuple(words[start : start + width]) for start in range(len(words) - width + 1)]
 
 
+def shuffles_text(rows):
+    """Whether the plan of some documents sends their text through a shuffle when nothing is broadcast unasked."""
+    with settings(rows.sparkSession, {"spark.sql.autoBroadcastJoinThreshold": -1}), redirect_stdout(StringIO()) as plan:
+        rows.select("*").explain("formatted")
+    return bool(re.search(r"\) Exchange\nInput .*\btext#", plan.getvalue()))
+
+
 def covered(spans):
     return [place for start, end in spans for place in range(start, end)]

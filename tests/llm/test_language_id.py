@@ -10,7 +10,7 @@ import pytest
 
 from tallyhouse.llm.language_id import fit_languages, identify_languages, keep_identified
 from tallyhouse.llm.piece_lattice import COUNT_SCALE, Lattice, Pieces
-from tests.llm.samples import ODD_ROWS, documents
+from tests.llm.samples import ODD_ROWS, documents, shuffles_text
 from tests.rows import by_key, values
 
 # Syllables of three made-up languages.
@@ -69,6 +69,7 @@ def test_a_long_text_is_judged_as_a_whole_and_odd_rows_have_defined_results(spar
 def test_the_filter_drops_texts_without_letters_or_in_an_unknown_script(spark, model):
     docs = documents(spark, [*ODD_ROWS[:4], (1, speech("aa", 500)), (2, "言語")])
     assert values(keep_identified(docs, model)) == values(docs.where("doc_id = 1"))
+    assert not shuffles_text(keep_identified(docs, model))
 
 
 def test_without_examples_no_language_is_known_and_no_worded_text_is_rejected(spark):
