@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.arrays import lists, merged_ranges, ranges, runs
-from tallyhouse.llm.corpus import annotate, valid_text, without_rows
+from tallyhouse.llm.corpus import annotate, keep_texts, valid_text, without_rows
 from tallyhouse.llm.tasks import Columns, share
 from tallyhouse.llm.words import LETTERS_AND_DIGITS, SPANS_TYPE, Words
 from tallyhouse.llm.wu_manber import WuManber
@@ -48,9 +48,18 @@ def find_contamination(
     return found.withColumn("n_hit", length)
 
 
-def drop_contaminated(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
-    """The documents, with all their columns, in which no window of the benchmark occurs."""
-    return without_rows(docs, find_contamination(docs, benchmark, window).where(F.col("n_hit") > 0))
+def drop_contaminated(
+    docs: DataFrame, benchmark: DataFrame, window: int = WINDOW_WORDS, part_bytes: int = PART_BYTES
+) -> DataFrame:
+    """The documents, with all their columns, in which no window of the benchmark occurs.
+
+    The benchmark's first part is a plain filter. What further parts find is dropped by name, so no task holds two.
+    """
+    indexes = (_Index(part, window) for part in _parts(benchmark, part_bytes))
+    first = share(docs.sparkSession, next(indexes))
+    kept = keep_texts(docs, lambda texts: first.value.is_clean(texts))
+    further = [checkpoint(_scan(docs, index).where(F.size("spans") > 0)) for index in indexes]
+    return without_rows(kept, union_all(further)) if further else kept
 
 
 @dataclass(frozen=True)
@@ -96,6 +105,13 @@ class _Index:
         spans = words.spans(*merged_ranges(np.concatenate(starts), np.concatenate(ends)))
         return [words.counts, spans, lists(np.bincount(quoting, minlength=len(texts)), self._item_ids.take(items))]
 
+    def is_clean(self, texts: pa.Array) -> np.ndarray:
+        words, clean = Words.of(texts, LETTERS_AND_DIGITS), np.ones(len(texts), bool)
+        for windows in self._by_length:
+            firsts, _ = windows.matcher.find(words)
+            clean[words.owners[firsts]] = False
+        return clean
+
 
 def _parts(benchmark: DataFrame, part_bytes: int) -> Iterator[pa.Table]:
     """The benchmark in at least one part. None is larger than ``part_bytes`` by more than one item."""

@@ -12,7 +12,7 @@ from tallyhouse.llm.decontamination import drop_contaminated, find_contamination
 from tallyhouse.llm.words import Words
 from tallyhouse.llm.wu_manber import WuManber
 from tallyhouse.sources.inputs import literal_frame
-from tests.llm.samples import ODD_ROWS, covered, documents, prose, windows_of, with_clashing_columns
+from tests.llm.samples import ODD_ROWS, covered, documents, prose, shuffles_text, windows_of, with_clashing_columns
 from tests.rows import values
 
 
@@ -68,6 +68,12 @@ def test_only_contaminated_rows_are_dropped(spark):
     docs = documents(spark, ODD_ROWS)
     kept = drop_contaminated(docs, benchmark(spark, [(1, "One ID")]))
     assert values(kept) == values(docs.where("text IS DISTINCT FROM 'one id'"))
+    assert not shuffles_text(kept)
+
+
+def test_every_part_of_a_large_benchmark_drops_its_rows(spark):
+    docs, items = documents(spark, ODD_ROWS), benchmark(spark, [(1, "One ID"), (2, "at all"), (3, "twice")])
+    assert values(drop_contaminated(docs, items, part_bytes=4), "doc_id") == Counter([901, 902, 903, 904, 906])
 
 
 def test_empty_tables(spark):
