@@ -3,7 +3,8 @@
 Spark sums the documents up by the set of sources that they belong to. A min-cost flow over those few totals decides
 how many words each such pattern gives to each source. The documents of a pattern are then laid end to end in a seeded
 order, and as many whole passes and as much of a last one are taken as the flow asks for. A large pattern is laid out
-by many tasks. No Python runs on the executors.
+by many tasks. Where each last pass ends is all that it takes to pick the documents, so their text is never shuffled.
+No Python runs on the executors.
 """
 
 from __future__ import annotations
@@ -13,11 +14,13 @@ from collections import Counter
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from fractions import Fraction
+from functools import partial
 from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.functions.common import holds
 from tallyhouse.llm.quota_flow import Pattern, Source, capped_targets, cheapest_flow
 from tallyhouse.operators.groups import OrderedGroups
 from tallyhouse.sources.inputs import literal_frame
@@ -28,6 +31,7 @@ MAX_PATTERNS = 200_000
 
 Weights = Mapping[Source, float] | Callable[[Sequence[Source]], Mapping[Source, float]]
 
+_WORD = r"[^\x20\x09-\x0D]+"
 _ROUTES = """
     sources array<string>, pattern int, capacity bigint, epochs int, remainder bigint,
     shares array<struct<source:string, until:bigint>>"""
@@ -35,28 +39,21 @@ _ROUTES = """
 
 @dataclass(frozen=True)
 class Mix:
-    """A mix of ``docs``. The ``plan`` has a row for each of theirs.
+    """A mix of documents. ``documents()`` gives them with all their columns, each as often as the mix takes it.
 
-    Its columns are ``doc_id``, ``sources``, ``size``, ``copies``, and the source ``credited`` with each copy.
+    The ``plan`` has a row for each: ``doc_id``, ``sources``, ``size``, ``copies``, and the source ``credited`` with
+    each copy.
     """
 
-    docs: DataFrame
-    membership: Column
     source_sizes: dict[Source, int]
     targets: dict[Source, Fraction]
     plan: DataFrame
-
-    def documents(self) -> DataFrame:
-        """The documents with all their columns, each as often as the mix takes it."""
-        unit, copy = (f"{purpose}_{uuid.uuid4().hex}" for purpose in ("unit", "copy"))
-        taken = self.plan.select(_unit(F.col("sources")).alias(unit), F.col("credited").alias(copy)).distinct()
-        joined = self.docs.withColumn(unit, _unit(self.membership)).join(taken, unit)
-        return joined.withColumn(copy, F.explode(copy)).drop(unit, copy)
+    documents: Callable[[], DataFrame]
 
 
 def word_count(text: Column) -> Column:
     """The number of runs of anything but ASCII white space; 0 for null."""
-    return F.zeroifnull(F.regexp_count(text, F.lit(r"[^\x20\x09-\x0D]+")))
+    return F.zeroifnull(F.regexp_count(text, F.lit(_WORD)))
 
 
 def mix_sources(
@@ -75,12 +72,14 @@ def mix_sources(
     of words in its ``text``. Documents are taken whole, so a source misses its target by at most about one document
     for each of its patterns. If overlapping sources ask for more than they can give together, some fall short.
 
-    Null is a source like any other. Documents without sources, weight or size are not taken. Rows that agree in id and
-    sources, null ids included, are taken or left together. The same seed gives the same mix under any partitioning,
-    ties in its order going by id. Further columns of any name pass through, and an empty table gives an empty mix.
+    Null is a source like any other. Documents without sources, weight or size are not taken. Other rows that agree in
+    id and sources, null ids included, are taken or left together. The same seed gives the same mix under any
+    partitioning, ties in its order going by id. Further columns of any name pass through, and an empty table gives an
+    empty mix.
     """
     listed = F.array("source") if sources is None else F.coalesce(sources, F.array())
     membership = F.sort_array(F.array_distinct(listed.cast("array<string>")))
+    has_size = F.col("text").rlike(_WORD) if size is None else size.cast("bigint") > 0
     size = F.greatest((word_count(F.col("text")) if size is None else size).cast("bigint"), F.lit(0))
     rows = checkpoint(docs.select(_unit(membership).alias("unit"), size.alias("size")))
 
@@ -93,16 +92,37 @@ def mix_sources(
     flow = cheapest_flow(capacities, {source: round(target) for source, target in targets.items()}, max_epochs)
 
     routes = literal_frame(docs.sparkSession, _routes(capacities, flow), _ROUTES)
-    chosen = rows.join(_select(rows, routes, seed), "unit", "left")
-    credited = F.coalesce("credited", F.array())
+    selected = _select(rows, routes, seed)
+    chosen = rows.join(selected, "unit", "left")
+    credited = F.coalesce(F.when(F.col("size") > 0, F.col("credited")), F.array())
     plan = chosen.select("unit.*", "size", F.size(credited).alias("copies"), credited.alias("credited"))
-    return Mix(docs, membership, source_sizes, targets, plan)
+    return Mix(source_sizes, targets, plan, partial(_repeated, docs.where(has_size), _unit(membership), selected, seed))
 
 
 def _unit(sources: Column) -> Column:
     return F.struct(F.col("doc_id"), sources.alias("sources"))
 
 
+def _draw(unit: Column, seed: int) -> Column:
+    return F.xxhash64(unit["doc_id"], F.lit(seed)).alias("draw")
+
+
+def _repeated(docs: DataFrame, unit: Column, selected: DataFrame, seed: int) -> DataFrame:
+    """Each document once for every whole pass over its pattern, and once more if the last pass reaches it."""
+
+    def place(of: Column) -> Column:
+        return F.struct(_draw(of, seed), of["doc_id"].alias("doc_id"))
+
+    ends = (F.max(F.when(F.col(role), place(F.col("unit")))).alias(role) for role in ("fitting", "closing"))
+    name = f"passes_{uuid.uuid4().hex}"
+    by_pattern = selected.groupBy("unit.sources", "epochs").agg(*ends).select(F.struct("*").alias(name))
+    passes = F.col(name)
+    in_last_pass = holds((place(unit) <= passes["fitting"]) | (place(unit) == passes["closing"]))
+    each_copy = F.explode(F.array_repeat(F.lit(0), passes["epochs"] + in_last_pass.cast("int")))
+    joined = docs.join(F.broadcast(checkpoint(by_pattern)), unit["sources"] == passes["sources"])
+    return joined.withColumn(name, each_copy).drop(name)
+
+
 def _null_last(source: Source) -> tuple[bool, str]:
     return source is None, source or ""
 
@@ -127,12 +147,13 @@ def _routes(capacities: Mapping[Pattern, int], flow: Mapping[Pattern, Mapping[So
 def _select(rows: DataFrame, routes: DataFrame, seed: int) -> DataFrame:
     """The sources credited with the copies of each unit of rows.
 
-    The last pass takes units in their seeded order while they fit, and then the one that best fills the gap.
+    After the whole ``epochs``, a last pass takes the ``fitting`` units in their seeded order, and then the ``closing``
+    one that best fills the gap.
     """
     size, start, remainder, filled = F.col("size"), F.col("start"), F.col("remainder"), F.col("filled")
     units = rows.groupBy("unit").agg(F.sum("size").alias("size")).where(size > 0)
     routed = units.join(F.broadcast(routes.select("sources", "pattern", "remainder")), F.expr("unit.sources = sources"))
-    drawn = routed.select("unit", "size", "pattern", "remainder", F.xxhash64("unit.doc_id", F.lit(seed)).alias("draw"))
+    drawn = routed.select("unit", "size", "pattern", "remainder", _draw(F.col("unit"), seed))
 
     fits, miss = start + size <= remainder, F.abs(remainder - filled - size)
     laid_out = (
@@ -150,6 +171,7 @@ def _select(rows: DataFrame, routes: DataFrame, seed: int) -> DataFrame:
         paid = F.size(F.filter("shares", lambda share: share["until"] < middle))
         return F.get("shares", F.least(paid, F.size("shares") - 1))["source"]
 
-    copies = F.col("epochs") + (fits | start.eqNullSafe(F.col("closer.start"))).cast("int")
-    credited = F.transform(F.sequence(F.lit(0), copies - 1), source_of)
-    return laid_out.where(copies > 0).select("unit", credited.alias("credited"))
+    closes = start.eqNullSafe(F.col("closer.start"))
+    copies = F.col("epochs") + (fits | closes).cast("int")
+    credited = F.transform(F.sequence(F.lit(0), copies - 1), source_of).alias("credited")
+    return laid_out.where(copies > 0).select("unit", credited, "epochs", fits.alias("fitting"), closes.alias("closing"))

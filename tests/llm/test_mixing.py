@@ -12,7 +12,7 @@ from tallyhouse.llm.mixing import mix_sources
 from tallyhouse.llm.quota_flow import COST_STEPS_PER_EPOCH, capped_targets, cheapest_flow
 from tallyhouse.llm.recipe import house_mix
 from tallyhouse.operators.groups import GROUP_ROWS_SETTING
-from tests.llm.samples import ODD_ROWS, documents, prose
+from tests.llm.samples import ODD_ROWS, documents, prose, shuffles_text
 from tests.rows import settings, values
 
 
@@ -74,6 +74,20 @@ def test_a_hot_source_is_split_without_changing_the_mix_and_targets_are_met(spar
     assert values(mixed, "doc_id") == {row.doc_id: row.copies for row in plan if row.copies}
 
 
+@pytest.mark.parametrize("volume", [0.3, 0.7, 1.6])
+def test_the_documents_are_those_of_the_plan_and_their_text_is_not_shuffled(spark, volume):
+    chance = random.Random(volume)
+    ids = [*range(40), *[None] * 8]
+    rows = [(chance.choice(ids), prose(n, chance.randint(0, 9)), chance.choice(["a", "b", None])) for n in range(150)]
+    docs = documents(spark, rows, ", source string")
+    mix = mix_sources(docs, {"a": 2, "b": 1, None: 1}, volume)
+    planned = Counter((row.doc_id, *row.sources, row.size) for row in mix.plan.collect() for _ in range(row.copies))
+    mixed = mix.documents()
+    assert Counter((row.doc_id, row.source, len(row.text.split())) for row in mixed.collect()) == planned
+    assert not shuffles_text(mixed)
+    assert shuffles_text(mixed.distinct())
+
+
 def test_another_seed_takes_other_documents(spark):
     docs = documents(spark, [(number, "word", "s") for number in range(40)], ", source string")
     first, second = (values(mix_sources(docs, {"s": 1}, 0.5, seed=seed).documents(), "doc_id") for seed in (1, 2))
