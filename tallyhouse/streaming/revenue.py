@@ -41,7 +41,8 @@ AMOUNTS = ("gross_amount", "net_to_merchant")
 
 def _candidates(lake: Lakehouse, raw: DataFrame) -> DataFrame:
     """A batch's Silver rows. They keep their text, which decides between copies of one file that arrive apart."""
-    winners = winning_rows(valid_rows(raw, CLEARING, rules_in_force(lake, CLEARING)).drop(RESCUED), CLEARING)
+    valid = valid_rows(raw, CLEARING, rules_in_force(lake, CLEARING)).drop(RESCUED)
+    winners = winning_rows(valid, CLEARING, keys_like=raw)
     return winners.withColumns({**typed_columns(CLEARING), "as_sent": F.array(*CLEARING.columns)})
 
 
@@ -97,7 +98,7 @@ def start_revenue(lake: Lakehouse, raw_clearing: DataFrame, every: str | None =
 
 def current_revenue(lake: Lakehouse) -> DataFrame:
     """The stored totals per merchant, business date and currency."""
-    totals = read_changelog(lake, TOTALS, like=_added_up(_bookings(_candidates(lake, lake.raw(CLEARING)), 1)))
+    totals = read_changelog(lake, TOTALS, like=_added_up(_bookings(_candidates(lake, lake.raw(CLEARING).limit(0)), 1)))
     amounts = (F.when(F.col(f"stated_{name}") > 0, F.col(name)).alias(name) for name in AMOUNTS)
     return totals.select(*REVENUE_KEY, "transaction_count", "refund_count", *amounts)
 

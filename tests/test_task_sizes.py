@@ -3,11 +3,15 @@
 import pytest
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.groups import OrderedGroups
+from tallyhouse.contract import LEDGER_ENTRIES, SETTLEMENT
+from tallyhouse.operators.groups import GROUP_ROWS_SETTING, OrderedGroups
 from tallyhouse.operators.partitions import TASK_ROWS_SETTING
+from tallyhouse.operators.ranking import deduplicate, keep_first
 from tallyhouse.plans.audit.coverage import audit_gaps
 from tallyhouse.plans.payments.replay import judge_operations
-from tests.rows import event, frame, operation, settings, values
+from tallyhouse.plans.silver.conform import conform
+from tallyhouse.plans.silver.merge import merge_increment
+from tests.rows import LATER_STAMP, by_key, entry, event, frame, operation, settings, statement_line, values
 
 TASK_ROWS = 100
 ROWS = 20 * TASK_ROWS
@@ -40,3 +44,35 @@ def test_light_groups_beside_a_heavy_one_get_tasks_of_bounded_size(spark):
     groups = OrderedGroups.of(rows, ["key"], ["id"], TASK_ROWS).with_totals(size=F.count("*"))
     assert largest_task(groups.light) < 2 * TASK_ROWS
     assert values(groups.rows(), "size") == {2: ROWS, ROWS: ROWS}
+
+
+def test_silver_rows_are_sorted_once_in_tasks_of_bounded_size(lake_with, capsys):
+    later = [entry("e0", amount="7", ingested_at=LATER_STAMP), entry("e1", amount="x", ingested_at=LATER_STAMP)]
+    lake = lake_with(raw_ledger_entries=[entry(f"e{n}") for n in range(ROWS)] + later * 2)
+    clean = conform(lake.raw(LEDGER_ENTRIES), LEDGER_ENTRIES)
+    assert largest_task(clean) < 2 * TASK_ROWS
+    assert by_key(clean, "entry_id", "amount") == {f"e{n}": 5000 if n else 7 for n in range(ROWS)}
+    clean.explain()
+    _, before_the_shuffle = capsys.readouterr().out.split("Exchange")
+    assert "Sort" not in before_the_shuffle
+
+
+def test_a_merge_by_typed_keys_is_written_by_tasks_of_bounded_size(spark, lake_with):
+    lake = lake_with(raw_settlement=[statement_line(participant_id=f"b{n}") for n in range(ROWS)])
+    lake.store("silver/settlement", conform(lake.raw(SETTLEMENT), SETTLEMENT))
+    later = statement_line(net=7, participant_id="b0", ingested_at=LATER_STAMP)
+    merge_increment(lake, SETTLEMENT, frame(spark, "raw_settlement", [later]))
+    merged = lake.table("silver/settlement").read()
+    assert max(values(merged, "_metadata.file_path").values()) < 2 * TASK_ROWS
+    assert by_key(merged, "participant_id", "net_amount") == {f"b{n}": 4900 if n else 7 for n in range(ROWS)}
+
+
+def test_hot_and_null_keys_are_dealt_out_and_thinned_before_they_meet(spark, capsys):
+    key = F.when(F.col("id") % 3 == 0, 7).when(F.col("id") % 3 == 1, F.col("id") % 500)
+    rows, order = spark.range(ROWS).withColumn("key", key), [F.desc("id")]
+    with settings(spark, {GROUP_ROWS_SETTING: 40}):
+        firsts = deduplicate(rows, ["key"], order)
+    firsts.explain()
+    above_the_deal, _ = capsys.readouterr().out.split("RoundRobinPartitioning")
+    assert "row_number(), 1, Partial" in above_the_deal.rpartition("hashpartitioning")[2]
+    assert values(firsts) == values(keep_first(rows, ["key"], order))
