@@ -9,9 +9,23 @@ from tallyhouse.operators.partitions import TASK_ROWS_SETTING
 from tallyhouse.operators.ranking import deduplicate, keep_first
 from tallyhouse.plans.audit.coverage import audit_gaps
 from tallyhouse.plans.payments.replay import judge_operations
+from tallyhouse.plans.service_export import service_payments
 from tallyhouse.plans.silver.conform import conform
 from tallyhouse.plans.silver.merge import merge_increment
-from tests.rows import LATER_STAMP, by_key, entry, event, frame, operation, settings, statement_line, values
+from tallyhouse.sources.file_writer import stage_lines, write_contract_files
+from tests.rows import (
+    LATER_STAMP,
+    by_key,
+    card,
+    entry,
+    event,
+    frame,
+    merchant,
+    operation,
+    settings,
+    statement_line,
+    values,
+)
 
 TASK_ROWS = 100
 ROWS = 20 * TASK_ROWS
@@ -27,6 +41,18 @@ def largest_task(rows):
     return max(values(rows.withColumn("task", F.spark_partition_id()), "task").values())
 
 
+def widest_stage(spark, group, work):
+    """The most tasks that any stage of some work has."""
+    context, tracker = spark.sparkContext, spark.sparkContext.statusTracker()
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        work()
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    stages = (stage for job in tracker.getJobIdsForGroup(group) for stage in tracker.getJobInfo(job).stageIds)
+    return max(stage.numTasks for stage in map(tracker.getStageInfo, stages) if stage)
+
+
 def test_operations_are_judged_in_tasks_of_bounded_size(spark):
     operations = [operation(f"o{n}", "AUTHORIZE", 100, payment_id=f"p{n}") for n in range(ROWS)]
     events = [event(f"a{n}", "AUTHORIZED", entity_id=f"p{n}") for n in range(1, ROWS + 1)]
@@ -76,3 +102,25 @@ def test_hot_and_null_keys_are_dealt_out_and_thinned_before_they_meet(spark, cap
     above_the_deal, _ = capsys.readouterr().out.split("RoundRobinPartitioning")
     assert "row_number(), 1, Partial" in above_the_deal.rpartition("hashpartitioning")[2]
     assert values(firsts) == values(keep_first(rows, ["key"], order))
+
+
+def test_payments_are_rebuilt_for_export_in_tasks_of_bounded_size(lake_with):
+    operations = [operation(f"o{n}", "AUTHORIZE", 100, payment_id=f"p{n}") for n in range(ROWS)]
+    lake = lake_with(payment_operations=operations, cards=[card()], merchants=[merchant()])
+    payments = service_payments(*map(lake.input, ("payment_operations", "cards", "merchants")))
+    assert largest_task(payments) < 2 * TASK_ROWS
+    assert values(payments, "status", "correlation_id", "left_out_for") == {("AUTHORIZED", "trace", None): ROWS}
+
+
+@pytest.mark.parametrize("writer", ["records", "lines"])
+def test_more_lines_are_written_by_more_tasks(spark, tmp_path, writer):
+    lines = spark.range(0, ROWS, 1, 2).selectExpr("'long.csv' AS file_name", "id AS line_no", "string(id) AS line_text")
+    records, folder = lines.withColumnRenamed("line_text", "csv_record"), str(tmp_path)
+    header, write = {
+        "records": ([SETTLEMENT.header], lambda: write_contract_files(records, SETTLEMENT, folder, TASK_ROWS)),
+        "lines": ([], lambda: stage_lines(lines, folder, TASK_ROWS).publish()),
+    }[writer]
+    assert widest_stage(spark, folder, write) >= ROWS / TASK_ROWS
+    written = (tmp_path / "long.csv").read_text().splitlines()
+    assert written[: len(header)] == header
+    assert sorted(map(int, written[len(header) :])) == list(range(ROWS))
