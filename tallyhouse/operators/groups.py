correlation_trace: shuffle less to drop copies of records

Symptom: correlation_trace shuffled nearly four times its input, most of it before any trace was laid out.
Evidence: Dropping copies took 213 of 352 MB: 142 MB of whole Bronze rows, of which a trace shows three columns, and 71 MB of audit events and operations that were then shuffled again by correlation id.
Fix: Silver is asked for those three columns only. Copies of events and operations are dropped in the sort that numbers the steps, without a hash table; those of a hot id are still thinned before they meet. Repeated rows of the gateway's log still each count.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 835 -> 749 s, shuffle 4.09 -> 1.97 GB, spill 0.00 -> 0.00 GB, read 1.32 -> 1.19 GB, longest task 5 -> 6 s, peak JVM execution memory of a task 302 -> 117 MB; at 6 GB of input CPU 3280 -> 2823 s, shuffle 33.18 -> 19.71 GB, spill 4.09 -> 0.00 GB, read 8.31 -> 7.56 GB, longest task 14 -> 11 s, peak JVM execution memory of a task 1309 -> 738 MB; with hot keys, at 1 GB of input CPU 746 -> 813 s, shuffle 4.10 -> 2.25 GB, spill 0.00 -> 0.00 GB, read 1.34 -> 1.34 GB, longest task 6 -> 5 s, peak JVM execution memory of a task 336 -> 201 MB.

@@ -85,7 +85,7 @@ class OrderedGroups:
         elif drop_copies:
             light = light.repartition(*key)
         if drop_copies:
-            light = light.distinct()
+            light = _without_copies(light, key, order)
         if heavy is not None:
             heavy = _positioned(heavy, [*key, *order], heavy_rows)
         return cls(tuple(key), tuple(order), limit, light, heavy, heavy_rows)
@@ -234,6 +234,15 @@ def _split(rows: DataFrame, key: Sequence[str], limit: int) -> tuple[DataFrame,
     return light, light_rows, heavy, math.ceil(large.figures["rows_in_all"])
 
 
+def _without_copies(light: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """Each row once. If key and order cover all columns, the windows' own sort finds copies without a hash table."""
+    if set(light.columns) != {*key, *order}:
+        return light.distinct()
+    in_order = Window.partitionBy(*key).orderBy(*order)
+    is_first = F.row_number().over(in_order) == F.rank().over(in_order)
+    return light.withColumn("_is_first", is_first).where("_is_first").drop("_is_first")
+
+
 def _tasks_for(spark: SparkSession, rows: int) -> int:
     """All cores, or more tasks if each would get too many rows, or fewer if each would get only a handful."""
     tasks = max(spark.sparkContext.defaultParallelism, math.ceil(rows / _MOST_ROWS_PER_TASK))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.contract import CLEARING, LEDGER_ENTRIES, PAYMENTS
+from tallyhouse.contract import CLEARING, LEDGER_ENTRIES, PAYMENTS, Dataset
 from tallyhouse.functions.common import missing, present
 from tallyhouse.functions.ids import id_shard
 from tallyhouse.operators.components import connected_components
@@ -19,7 +19,7 @@ from tallyhouse.sources.table import Table
 
 
 def traceable_records(lake: Lakehouse) -> DataFrame:
-    """Every record that carries a correlation id, once, from the gateway, the service and the cleaned tables."""
+    """Every record with a correlation id, copies included, from the gateway, the service and the cleaned tables."""
 
     def records(origin: str, rows: DataFrame, record_id: str, happened_at: str) -> DataFrame:
         return rows.where(present("correlation_id")).select(
@@ -29,22 +29,32 @@ def traceable_records(lake: Lakehouse) -> DataFrame:
             F.col(happened_at).alias("happened_at"),
         )
 
+    def cleaned(origin: str, dataset: Dataset, record_id: str, happened_at: str) -> DataFrame:
+        rows = read_silver(lake, dataset, columns=[record_id, "correlation_id", happened_at])
+        return records(origin, rows, record_id, happened_at)
+
     return union_all(
         [
             records("API", lake.input("api_requests"), "request_id", "received_at"),
-            records("AUDIT", lake.input("audit_events"), "audit_event_id", "occurred_at").distinct(),
-            records("CLEARING", read_silver(lake, CLEARING), "clearing_record_id", "cleared_at"),
-            records("LEDGER", read_silver(lake, LEDGER_ENTRIES), "entry_id", "posted_at"),
-            records("OPERATION", lake.input("payment_operations"), "operation_id", "occurred_at").distinct(),
-            records("PAYMENT", read_silver(lake, PAYMENTS), "payment_id", "created_at"),
+            records("AUDIT", lake.input("audit_events"), "audit_event_id", "occurred_at"),
+            cleaned("CLEARING", CLEARING, "clearing_record_id", "cleared_at"),
+            cleaned("LEDGER", LEDGER_ENTRIES, "entry_id", "posted_at"),
+            records("OPERATION", lake.input("payment_operations"), "operation_id", "occurred_at"),
+            cleaned("PAYMENT", PAYMENTS, "payment_id", "created_at"),
         ]
     )
 
 
 def number_steps(records: DataFrame) -> DataFrame:
-    """Number each correlation id's records from 1 in time order, those without a time last."""
-    dated = measure(records.withColumn("undated", missing("happened_at")))
-    traces = OrderedGroups.of(dated, ["correlation_id"], ["undated", "happened_at", "origin", "record_id"])
+    """Number each correlation id's records from 1 in time order, those without a time last.
+
+    Copies of a record count once. They share its correlation id, so dropping them needs no shuffle of its own.
+    Every row of the gateway's log is a call, though, and gets a number that keeps it apart from an equal one.
+    """
+    call = F.when(F.col("origin") == "API", F.monotonically_increasing_id())
+    dated = measure(records.withColumns({"undated": missing("happened_at"), "call": call}))
+    order = ["undated", "happened_at", "origin", "record_id", "call"]
+    traces = OrderedGroups.of(dated, ["correlation_id"], order, drop_copies=True)
     return traces.with_sums_before(earlier=F.lit(1)).rows().select(
         "origin", "record_id", "correlation_id", (F.col("earlier") + 1).alias("step"), "happened_at"
     )
