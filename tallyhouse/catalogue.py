@@ -29,8 +29,12 @@ def jobs() -> dict[str, Job]:
 
 
 def options_of(job: Job) -> list[inspect.Parameter]:
-    """The parameters that a job has beyond those of every job."""
-    return list(inspect.signature(job).parameters.values())[len(JOB_PARAMETERS) :]
+    """The parameters that a job has beyond those of every job.
+
+    Keyword-only ones are no options: through them a calling job hands over what it has computed already.
+    """
+    own = list(inspect.signature(job).parameters.values())[len(JOB_PARAMETERS) :]
+    return [parameter for parameter in own if parameter.kind is not parameter.KEYWORD_ONLY]
 
 
 def _is_job(member: object) -> bool:

landing_to_gold: let its steps share what they read about files

Symptom: landing_to_gold read 5.2 million rows in 149 stages for 255,000 landed lines.
Evidence: Ingest, the file trail and the COUNT check each read, numbered and stitched the landing files. Five more scans of Bronze served the trail and the file checks, and COUNT shuffled every record of both sides (62 MB) to compare their numbers.
Fix: A run reads the landing files once and counts Bronze per file once, and hands both to its steps. COUNT compares these counts first, and compares record by record only the files that differ, so it stores the same offenders.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1032 -> 952 s, shuffle 1.47 -> 0.74 GB, spill 0.00 -> 0.00 GB, read 3.07 -> 1.54 GB, longest task 7 -> 8 s, peak JVM execution memory of a task 218 -> 210 MB; at 6 GB of input CPU 3986 -> 2975 s, shuffle 9.04 -> 4.58 GB, spill 0.00 -> 0.00 GB, read 19.83 -> 10.10 GB, longest task 21 -> 23 s, peak JVM execution memory of a task 319 -> 243 MB; with hot keys, at 1 GB of input CPU 1291 -> 885 s, shuffle 1.47 -> 0.74 GB, spill 0.00 -> 0.00 GB, read 3.07 -> 1.54 GB, longest task 9 -> 7 s, peak JVM execution memory of a task 218 -> 210 MB.

@@ -10,9 +10,11 @@ from tallyhouse.functions.common import first_match, holds, translated
 from tallyhouse.functions.csv_text import BOM, without_bom, without_line_ending
 from tallyhouse.functions.file_names import name_fact
 from tallyhouse.functions.ids import batch_date
+from tallyhouse.functions.money import or_zero
 from tallyhouse.functions.text import read_date
 from tallyhouse.operators.joins import union_all
 from tallyhouse.plans.bronze.landing_zone import waiting_files
+from tallyhouse.plans.bronze.loads import bronze_lineage
 from tallyhouse.sources.inputs import literal_frame
 from tallyhouse.sources.lakehouse import Lakehouse
 from tallyhouse.sources.landing import LandingFolder
@@ -130,12 +132,16 @@ def missing_days(files: DataFrame) -> DataFrame:
     return gaps.where("days_missing > 0")
 
 
-def known_files(lake: Lakehouse, landing_dir: str | None = None) -> DataFrame:
-    """Every ``file_name`` that Bronze cites or that waits in the landing zone, with its ``rows_ingested``."""
-    ingested = (raw.select(F.col("source_file").alias("file_name"), "ingested_at") for raw in lake.all_raw().values())
-    mentions = union_all([*ingested, waiting_files(lake, landing_dir)])
+def known_files(lake: Lakehouse, landing_dir: str | None = None, loads: DataFrame | None = None) -> DataFrame:
+    """Every ``file_name`` that Bronze cites or that waits in the landing zone, with its ``rows_ingested``.
+
+    Bronze is not scanned if its ``loads`` are given.
+    """
+    loads = bronze_lineage(lake) if loads is None else loads
+    mentions = union_all([loads.withColumnRenamed("source_file", "file_name"), waiting_files(lake, landing_dir)])
+    ingested = or_zero(F.sum(F.when(F.isnotnull("ingested_at"), F.col("rows"))))
     # The checkpoint keeps tests of a name from being pushed down to every row of its file.
-    return checkpoint(mentions.groupBy("file_name").agg(F.count("ingested_at").alias("rows_ingested")))
+    return checkpoint(mentions.groupBy("file_name").agg(ingested.alias("rows_ingested")))
 
 
 def landing_text_audit(
@@ -156,10 +162,15 @@ def schema_drift(
 
 
 def late_files(
-    spark: SparkSession, data_dir: str, lake_dir: str | None = None, landing_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    lake_dir: str | None = None,
+    landing_dir: str | None = None,
+    *,
+    loads: DataFrame | None = None,
 ) -> DataFrame:
     """Flag the files, ingested or waiting, that missed their cut-off, and book them to the next business date."""
-    return flag_late(known_files(Lakehouse(spark, data_dir, lake_dir), landing_dir)).select(
+    return flag_late(known_files(Lakehouse(spark, data_dir, lake_dir), landing_dir, loads)).select(
         "file_name", "dataset", "batch_id", "file_date", "batch_date", "late", "booked_date", "rows_ingested"
     )
 

@@ -15,7 +15,7 @@ from tallyhouse.operators.joins import count_copies, union_all
 from tallyhouse.plans.bronze.ingest import already_ingested, rows_of_files
 from tallyhouse.plans.bronze.landing_zone import lay_out_landing, waiting_files
 from tallyhouse.sources.lakehouse import Lakehouse
-from tallyhouse.sources.landing import LandingFolder, contract_rows
+from tallyhouse.sources.landing import HEADER_LINE, LandingFolder, RecordsOf, contract_rows
 
 _COMPARED = ("source_file", "amount", "fields")
 
@@ -46,18 +46,40 @@ def compare_files(sent: Mapping[Dataset, DataFrame], stored: Mapping[Dataset, Da
     )
 
 
-def compare_redeliveries(lake: Lakehouse, landing_dir: str | None = None) -> DataFrame:
-    """:func:`compare_files` for the waiting files whose names Bronze already cites. Bronze is only read."""
-    raw = lake.all_raw()
-    names = sorted(already_ingested(raw, [name for (name,) in waiting_files(lake, landing_dir).collect()]))
+def compare_redeliveries(
+    lake: Lakehouse,
+    landing_dir: str | None = None,
+    records_of: RecordsOf | None = None,
+    miscounted_in: DataFrame | None = None,
+) -> DataFrame:
+    """:func:`compare_files` for the waiting files whose names Bronze already cites. Bronze is only read.
+
+    Given Bronze's loads as ``miscounted_in``, only the files with another number of records are parsed and compared.
+    """
+    raw = cited = lake.all_raw()
+    if miscounted_in is not None:
+        cited = {dataset: miscounted_in.where(F.col("dataset") == dataset.name) for dataset in raw}
+    names = sorted(already_ingested(cited, [name for (name,) in waiting_files(lake, landing_dir).collect()]))
     landing = LandingFolder(lake.spark, landing_dir or lay_out_landing(lake, F.col("file_name").isin(names)))
-    records = landing.records(names)
+    records = (records_of or landing.records)(names)
+    if miscounted_in is not None:
+        names = _miscounted(names, records, miscounted_in)
+        records = records.where(F.col("file_name").isin(names))
     return compare_files(
         {dataset: contract_rows(records, dataset) for dataset in raw},
         {dataset: rows_of_files(rows, _own(names, dataset)) for dataset, rows in raw.items()},
     )
 
 
+def _miscounted(names: list[str], records: DataFrame, loads: DataFrame) -> list[str]:
+    """The files that have more or fewer records than their dataset's Bronze table has rows of them."""
+    sent = records.where(F.col("line_no") != HEADER_LINE).select("file_name", F.lit(1).alias("rows"))
+    own_loads = rows_of_files(loads, names).where(F.col("dataset") == name_fact("source_file", "dataset"))
+    both = sent.union(own_loads.select("source_file", -F.col("rows")))
+    surplus = dict(both.groupBy("file_name").sum("rows").collect())
+    return [name for name in names if surplus[name]]
+
+
 def _own(names: list[str], dataset: Dataset) -> list[str]:
     return [name for name in names if name.startswith(dataset.name)]
 

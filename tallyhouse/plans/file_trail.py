@@ -15,6 +15,7 @@ from tallyhouse.functions.text import read_money
 from tallyhouse.operators.joins import union_all
 from tallyhouse.plans.bronze.file_audits import flag_late, late_files
 from tallyhouse.plans.bronze.landing_zone import lay_out_landing
+from tallyhouse.plans.bronze.loads import bronze_loads
 from tallyhouse.plans.end_to_end import INGEST_LOG, run_lakehouse
 from tallyhouse.plans.gold.build import MARTS_WITH_LINEAGE, current_rows
 from tallyhouse.plans.gold.proofs import gold_lineage_audit
@@ -22,30 +23,30 @@ from tallyhouse.plans.quality.scorecard import reconciliation_scorecard
 from tallyhouse.plans.silver.build import read_quarantine, read_silver
 from tallyhouse.session import side_by_side
 from tallyhouse.sources.lakehouse import Lakehouse
-from tallyhouse.sources.landing import LandingFolder, contract_rows
+from tallyhouse.sources.landing import LandingFolder, RecordsOf, SharedRecords, contract_rows
 
 FILE_TRAIL = "scorecard/file_trail"
 
 
-def figures_by_file(lake: Lakehouse, landing: LandingFolder) -> DataFrame:
+def figures_by_file(lake: Lakehouse, records: DataFrame, loads: DataFrame) -> DataFrame:
     """Per ``file_name``, the rows and main amounts that the file itself has, and those that each layer has of it."""
 
-    def layer(name: str, rows: DataFrame, amount: Column | None = None) -> DataFrame:
-        return rows.select("source_file", F.lit(name), F.lit(amount)).toDF("file_name", "layer", "amount")
+    def layer(name: str, rows: DataFrame, amount: Column | None = None, count: Column | int = 1) -> DataFrame:
+        figures = rows.select("source_file", F.lit(name), F.lit(amount), F.lit(count))
+        return figures.toDF("file_name", "layer", "amount", "rows")
 
     def rows_in(name: str) -> Column:
-        return F.count_if(F.col("layer") == name).alias(f"{name}_rows")
+        return or_zero(F.sum(F.when(F.col("layer") == name, F.col("rows")))).alias(f"{name}_rows")
 
     def amount_in(name: str) -> Column:
         return total("amount", F.col("layer") == name).alias(f"{name}_amount")
 
-    records = landing.records(filter(parse_file_name, landing.names))
     cited = F.explode("source_files").alias("source_file")
     layers = [layer("gold", current_rows(lake, mart).select(cited)) for mart in MARTS_WITH_LINEAGE]
+    layers.append(layer("bronze", loads, count=F.col("rows")))
     for dataset in DATASETS:
         layers += [
             layer("source", contract_rows(records, dataset), read_money(dataset.main_amount)),
-            layer("bronze", lake.raw(dataset)),
             layer("quarantine", read_quarantine(lake, dataset)),
             layer("silver", read_silver(lake, dataset), F.col(dataset.main_amount)),
         ]
@@ -55,10 +56,11 @@ def figures_by_file(lake: Lakehouse, landing: LandingFolder) -> DataFrame:
     )
 
 
-def _trail(lake: Lakehouse, landing_dir: str, run_at: str) -> DataFrame:
+def _trail(lake: Lakehouse, landing_dir: str, run_at: str, records_of: RecordsOf, loads: DataFrame) -> DataFrame:
     """A file that an earlier run ingested counts as ingested."""
     verdicts = lake.table(INGEST_LOG).read().where(F.col("run_at") == run_at).replace("SKIPPED", "INGESTED", "verdict")
-    figures = figures_by_file(lake, LandingFolder(lake.spark, landing_dir))
+    names = list(filter(parse_file_name, LandingFolder(lake.spark, landing_dir).names))
+    figures = figures_by_file(lake, records_of(names), loads)
     return flag_late(verdicts).join(figures, "file_name", "left").select(
         "file_name", "dataset", "verdict", "late", *(or_zero(name).alias(name) for name in figures.columns[1:])
     )
@@ -69,11 +71,13 @@ def landing_to_gold(
 ) -> DataFrame:
     """Build and check a lake from a landing folder alone, and follow each file's rows from source to Gold."""
     landing_dir, run_at = landing_dir or lay_out_landing(Lakehouse(spark, data_dir)), run_stamp()
-    lake = Lakehouse(spark, None, lake_dir)
-    run_lakehouse(lake, landing_dir, run_at)
+    lake, records_of = Lakehouse(spark, None, lake_dir), SharedRecords(spark, landing_dir).of
+    run_lakehouse(lake, landing_dir, run_at, records_of=records_of)
+    loads = bronze_loads(lake)
 
     def check_lateness() -> None:
-        lake.report("late_files", late_files(spark, None, lake.root, landing_dir).where("late"), "files came late")
+        late = late_files(spark, None, lake.root, landing_dir, loads=loads).where("late")
+        lake.report("late_files", late, "files came late")
 
     def check_lineage() -> None:
         lost = gold_lineage_audit(spark, None, lake.root, landing_dir).where("NOT traceable")
@@ -81,8 +85,8 @@ def landing_to_gold(
 
     trail, *_ = side_by_side(
         spark,
-        lambda: lake.store(FILE_TRAIL, _trail(lake, landing_dir, run_at)),
-        lambda: reconciliation_scorecard(spark, None, lake.root, landing_dir),
+        lambda: lake.store(FILE_TRAIL, _trail(lake, landing_dir, run_at, records_of, loads)),
+        lambda: reconciliation_scorecard(spark, None, lake.root, landing_dir, records_of=records_of, loads=loads),
         check_lateness,
         check_lineage,
     )

@@ -13,6 +13,7 @@ from tallyhouse.contract import CLEARING, LEDGER_ENTRIES, PAYMENTS, SETTLEMENT
 from tallyhouse.functions.cards import mask_pans
 from tallyhouse.functions.text import blank
 from tallyhouse.operators.joins import union_all
+from tallyhouse.plans.bronze.loads import bronze_lineage, bronze_loads
 from tallyhouse.plans.bronze.redelivery import compare_redeliveries
 from tallyhouse.plans.clearing.matching import coverage_gaps
 from tallyhouse.plans.gold.build import MARTS_WITH_LINEAGE, RECONCILIATION, current_rows
@@ -24,12 +25,15 @@ from tallyhouse.plans.silver.merge import refresh_silver
 from tallyhouse.session import side_by_side
 from tallyhouse.sources.inputs import literal_frame
 from tallyhouse.sources.lakehouse import Lakehouse
+from tallyhouse.sources.landing import RecordsOf
 
 log = logging.getLogger(__name__)
 
 
-def _miscounted_files(lake: Lakehouse, landing_dir: str | None = None) -> DataFrame:
-    return compare_redeliveries(lake, landing_dir).where("file_rows != raw_rows")
+def _miscounted_files(
+    lake: Lakehouse, landing_dir: str | None = None, records_of: RecordsOf | None = None, loads: DataFrame | None = None
+) -> DataFrame:
+    return compare_redeliveries(lake, landing_dir, records_of, miscounted_in=loads).where("file_rows != raw_rows")
 
 
 def _batches_that_lost_money(lake: Lakehouse) -> DataFrame:
@@ -57,11 +61,8 @@ def _mart_rows_without_batch(lake: Lakehouse) -> DataFrame:
     return union_all(marts).where(blank("batch_id"))
 
 
-def _files_ingested_twice(lake: Lakehouse) -> DataFrame:
-    loads = union_all(
-        rows.select(F.lit(dataset.name).alias("dataset"), "source_file", "ingested_at")
-        for dataset, rows in lake.all_raw().items()
-    )
+def _files_ingested_twice(lake: Lakehouse, loads: DataFrame | None = None) -> DataFrame:
+    loads = bronze_lineage(lake) if loads is None else loads
     return loads.groupBy("dataset", "source_file").agg(F.count_distinct("ingested_at").alias("runs")).where("runs > 1")
 
 
@@ -93,12 +94,22 @@ def run_check(lake: Lakehouse, name: str, check: Callable[[Lakehouse], DataFrame
 
 
 def reconciliation_scorecard(
-    spark: SparkSession, data_dir: str, lake_dir: str | None = None, landing_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    lake_dir: str | None = None,
+    landing_dir: str | None = None,
+    *,
+    records_of: RecordsOf | None = None,
+    loads: DataFrame | None = None,
 ) -> DataFrame:
     """Run the nine checks on one build of Silver, and store a PASS or FAIL for each beside its offending rows."""
     lake = Lakehouse(spark, data_dir, lake_dir)
     refresh_silver(lake)
-    checks = CHECKS | {"COUNT": partial(_miscounted_files, landing_dir=landing_dir)}
+    loads = bronze_loads(lake) if loads is None else loads
+    checks = CHECKS | {
+        "COUNT": partial(_miscounted_files, landing_dir=landing_dir, records_of=records_of, loads=loads),
+        "IDEMPOTENCY": partial(_files_ingested_twice, loads=loads),
+    }
     counts = side_by_side(spark, *(partial(run_check, lake, name, check) for name, check in checks.items()))
     verdicts = (
         (number, name, count, "FAIL" if count else "PASS")

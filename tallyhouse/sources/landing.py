@@ -8,7 +8,8 @@ an open quote are shuffled, to be joined first.
 from __future__ import annotations
 
 import re
-from collections.abc import Iterable
+import threading
+from collections.abc import Callable, Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,6 +17,7 @@ from pyspark.sql import functions as F
 from tallyhouse.contract import DATASETS, RESCUED, Dataset
 from tallyhouse.functions.common import holds
 from tallyhouse.functions.csv_text import QUOTE, ends_inside_quotes, parse_record, without_line_ending
+from tallyhouse.functions.file_names import parse_file_name
 from tallyhouse.functions.money import or_zero
 from tallyhouse.operators.groups import OrderedGroups, earlier_rows
 from tallyhouse.sources.filesystem import FileSystem
@@ -24,6 +26,9 @@ from tallyhouse.sources.scratch import checkpoint, measure
 
 HEADER_LINE = 1
 
+# Gives the records of the named files.
+RecordsOf = Callable[[list[str]], DataFrame]
+
 _GLOB_CHARACTER = r"[*?{}\[\]\\]"
 
 
@@ -43,6 +48,24 @@ class LandingFolder:
         return assemble_records(self.lines(names))
 
 
+class SharedRecords:
+    """The records of a folder's contract-named files, read once for all steps of a run, even for those side by side."""
+
+    def __init__(self, spark: SparkSession, folder: str) -> None:
+        self._spark, self._folder, self._reading = spark, folder, threading.Lock()
+        self._names: set[str] = set()
+        self._records: DataFrame | None = None
+
+    def of(self, names: list[str]) -> DataFrame:
+        """Like :meth:`LandingFolder.records`. The folder is read again only if one of the files has arrived since."""
+        with self._reading:
+            if self._records is None or not self._names.issuperset(names):
+                landing = LandingFolder(self._spark, self._folder)
+                waiting = {*filter(parse_file_name, landing.names), *names}
+                self._records, self._names = landing.records(sorted(waiting)), waiting
+            return self._records if self._names == set(names) else self._records.where(F.col("file_name").isin(names))
+
+
 def located(text: DataFrame) -> DataFrame:
     """Tag each ``value`` of a text source, batch or streaming, with its ``file_name`` and ``split`` offset."""
     in_uri = F.col("_metadata.file_name")
